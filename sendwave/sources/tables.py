@@ -7,6 +7,7 @@ pushdown reach the scan.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
     conf = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
+    if sc.master.startswith("local"):
+        # A single-machine session has no cluster folder: its own temporary
+        # folder is shared by all of its tasks.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sendwave-"))
+        return sc._jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: configure a shared folder for job outputs and checkpoints"
     )
