@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sendwave.functions.address import decode_token
 from sendwave.functions.status import delivery_rank, event_rank, rank_status
-from sendwave.functions.text import is_json_object, is_json_string
+from sendwave.functions.text import is_json_string
+from sendwave.sources.tables import spread
 
 FEEDBACK_COLUMNS = ["seq", "provider_message_id", "type", "provider_event_id", "received_at"]
 
@@ -51,7 +52,9 @@ def parse_webhooks(raw_webhooks: DataFrame) -> DataFrame:
     ses = F.col("provider") == "ses"
     resend = F.col("provider") == "resend"
     body = F.try_parse_json(F.col("body"))
-    staged = raw_webhooks.select("seq", "provider", "received_at", body.alias("_v"))
+    staged = spread(raw_webhooks).select(
+        "seq", "provider", "received_at", F.col("body").alias("_body"), body.alias("_v")
+    )
     v = F.col("_v")
 
     # SES: a Message member holding a JSON string is the real event.
@@ -78,7 +81,9 @@ def parse_webhooks(raw_webhooks: DataFrame) -> DataFrame:
         "seq",
         "provider",
         "received_at",
-        is_json_object(v).alias("_obj"),
+        # A body that parses is an object exactly when it opens with '{'; this
+        # avoids deriving the schema of every body.
+        (v.isNotNull() & F.col("_body").rlike(r"\A[ \t\n\r]*\{")).alias("_obj"),
         (F.col("_msg_is_str") & F.col("_parsed").isNull()).alias("_bad_msg"),
         handshake.alias("_handshake"),
         msg_id.alias("provider_message_id"),

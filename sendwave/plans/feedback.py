@@ -19,24 +19,33 @@ def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def _parsed(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Parse every body once and write the result; later steps read it back."""
+    parsed = fb.parse_webhooks(read_table(spark, root, "raw_webhooks"))
+    return materialize(spark, parsed, f"{new_run_dir(spark, job)}/parsed")
+
+
+def _parse_provider(spark: SparkSession, root: str, provider: str, causes: tuple[str, ...]) -> DataFrame:
+    raw = read_table(spark, root, "raw_webhooks").filter(F.col("provider") == provider)
+    run = new_run_dir(spark, f"parse_{provider}_feedback")
+    parsed = materialize(spark, fb.parse_webhooks(raw), f"{run}/parsed")
+    write_table(parsed.filter(F.col("cause").isin(*causes)).select("seq", "provider", "cause"), f"{run}/rejects")
+    return parsed.filter(F.col("cause").isNull()).select(*fb.FEEDBACK_COLUMNS)
+
+
 def parse_ses_feedback(spark: SparkSession, root: str) -> DataFrame:
     """SES webhook bodies as feedback rows; writes the rejected bodies."""
-    feedback, rejects = fb.parse_ses_feedback(read_table(spark, root, "raw_webhooks"))
-    write_table(rejects, f"{new_run_dir(spark, 'parse_ses_feedback')}/rejects")
-    return feedback
+    return _parse_provider(spark, root, "ses", ("not_json", "bad_message"))
 
 
 def parse_resend_feedback(spark: SparkSession, root: str) -> DataFrame:
     """Resend webhook bodies as feedback rows; writes the rejected bodies."""
-    feedback, rejects = fb.parse_resend_feedback(read_table(spark, root, "raw_webhooks"))
-    write_table(rejects, f"{new_run_dir(spark, 'parse_resend_feedback')}/rejects")
-    return feedback
+    return _parse_provider(spark, root, "resend", ("not_json",))
 
 
-def _resolved(spark: SparkSession, root: str):
-    raw, recipients = _read(spark, root, "raw_webhooks", "recipients")
-    parsed = fb.parse_webhooks(raw)
-    return fb.resolve_feedback(fb.feedback_rows(parsed), recipients)
+def _resolved(spark: SparkSession, root: str, job: str = "resolve_feedback"):
+    parsed = _parsed(spark, root, job)
+    return fb.resolve_feedback(fb.feedback_rows(parsed), read_table(spark, root, "recipients"))
 
 
 def resolve_feedback(spark: SparkSession, root: str) -> DataFrame:
@@ -46,8 +55,8 @@ def resolve_feedback(spark: SparkSession, root: str) -> DataFrame:
     return resolved.select("seq", "recipient_id", "campaign_id", "email", "type", "provider_event_id", "received_at")
 
 
-def _new_events(spark: SparkSession, root: str) -> DataFrame:
-    resolved, _ = _resolved(spark, root)
+def _new_events(spark: SparkSession, root: str, job: str = "append_feedback_events") -> DataFrame:
+    resolved, _ = _resolved(spark, root, job)
     return fb.append_feedback_events(read_table(spark, root, "audit_events"), resolved)
 
 
@@ -124,17 +133,17 @@ def feedback_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 def webhook_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every webhook body that yields no feedback, with its cause."""
-    return fb.webhook_rejects(fb.parse_webhooks(read_table(spark, root, "raw_webhooks")))
+    return fb.webhook_rejects(_parsed(spark, root, "webhook_rejects"))
 
 
 def webhook_replays(spark: SparkSession, root: str) -> DataFrame:
     """Feedback event ids received more than once."""
-    return fb.webhook_replays(fb.feedback_rows(fb.parse_webhooks(read_table(spark, root, "raw_webhooks"))))
+    return fb.webhook_replays(fb.feedback_rows(_parsed(spark, root, "webhook_replays")))
 
 
 def webhook_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay percentiles from send to webhook receipt."""
-    return fb.webhook_latency_quantiles(fb.feedback_rows(fb.parse_webhooks(read_table(spark, root, "raw_webhooks"))))
+    return fb.webhook_latency_quantiles(fb.feedback_rows(_parsed(spark, root, "webhook_latency_quantiles")))
 
 
 def ingest_batch(

@@ -76,3 +76,18 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return it read back from there."""
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields too few tasks.
+
+    A large file written as a single row group is read by one task; for
+    expensive per-row work (JSON parsing) a round-robin repartition to the
+    default parallelism pays for itself. Scans that already split well are
+    left alone.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -54,6 +54,7 @@ class FeedbackState:
         self.snapshots = f"{self.folder}/snapshots"
         self.orphans = f"{self.folder}/orphans"
         self.rejects = f"{self.folder}/rejects"
+        self.parsed = f"{self.folder}/parsed"
         self.checkpoint = f"{self.folder}/_checkpoint"
 
 
@@ -86,7 +87,8 @@ def feedback_batch(
     state: FeedbackState,
 ) -> None:
     """Apply one micro-batch of raw webhook rows; write its outputs idempotently."""
-    parsed = fb.parse_webhooks(batch)
+    write_batch(fb.parse_webhooks(batch), state.parsed, batch_id)
+    parsed = spark.read.parquet(f"{state.parsed}/batch={batch_id}")
     write_batch(fb.webhook_rejects(parsed), state.rejects, batch_id)
     feedback = fb.feedback_rows(parsed)
     resolved, orphans = fb.resolve_feedback(feedback, recipients)
