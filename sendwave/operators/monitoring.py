@@ -189,6 +189,7 @@ def rate_limit_audit(batch_log: DataFrame, rate: int = 400, block_s: int = 3600)
     )
 
 
+BREAKER_SCHEMA_COLUMNS = ["campaign_id", "ts", "from_state", "to_state", "pause", "resume", "slow_down"]
 BREAKER_SCHEMA = (
     "campaign_id string, ts timestamp, from_state string, to_state string, "
     "pause boolean, resume boolean, slow_down boolean"
