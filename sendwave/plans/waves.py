@@ -37,18 +37,27 @@ def run_waves(
     rendering, dispatching through ``send_batch`` and applying the outcomes;
     its recipients table is written before the next wave reads it, so the
     lineage never grows. The clock advances past the claim timeout between
-    waves, so claims left in flight are reaped. Every row ends sent, failed,
+    waves, so claims left in flight (or in flight with no claim time) are
+    reaped. Every row ends sent, failed,
     suppressed or dead-lettered, unless ``max_waves`` waves pass first.
     Returns (final recipients, per-wave outcome counts).
     """
-    state = recipients
-    counts = []
     clock = as_of
+    # A row in flight without a claim time cannot age out; treat its claim as
+    # already stale so the first reaping pass returns it to the queue.
+    lost = (F.col("send_status") == "sending") & F.col("claimed_at").isNull()
+    expired = F.lit(clock - timedelta(seconds=timeout_s + 1)).cast("timestamp")
+    state = recipients.withColumn("claimed_at", F.when(lost, expired).otherwise(F.col("claimed_at")))
+    counts = []
     for n in range(max_waves):
         state, _ = lifecycle.reap_stale_claims(state, clock, timeout_s, max_attempts)
         if not _open_in_running(state, campaigns):
             break
         nxt, claimed = wave.claim_pending(state, campaigns, clock)
+        if not claimed.limit(1).collect():
+            # Only claims still in flight remain; let the clock reach their timeout.
+            clock = clock + timedelta(seconds=timeout_s + 1)
+            continue
         prepared = materialize(spark, wave.prepare_wave(claimed, campaigns, suppression), f"{run}/wave={n}/prepared")
         results = materialize(spark, dispatch_batches(prepared, send_batch), f"{run}/wave={n}/results")
         oc = outcomes.classify_outcomes(prepared, outcomes.propagate_throttle(results), max_attempts)
