@@ -163,3 +163,10 @@ def register_campaigns(
         .withColumn("total_recipients", F.when(F.col("accepted"), F.lit(0).cast("long")))
         .withColumn("from_email", F.coalesce(F.col("from_email"), F.lit(default_from)))
     )
+
+
+# DuckDB statement of addresses repeated within a campaign.
+AUDIENCE_DUPLICATES_SQL = """
+SELECT campaign_id, email, CAST(count(*) AS BIGINT) AS copies, min(id) AS first_id
+FROM recipients GROUP BY campaign_id, email HAVING count(*) >= 2
+"""

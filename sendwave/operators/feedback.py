@@ -362,3 +362,17 @@ def webhook_latency_quantiles(feedback: DataFrame, accuracy: int = 10000) -> Dat
         )
         .select("provider", "type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
     )
+
+
+# DuckDB statement of recipients whose stored delivery status the audit log contradicts.
+DELIVERY_STATE_FROM_LOG_SQL = """
+WITH p AS (
+  SELECT recipient_id, max(CASE type WHEN 'delivered' THEN 1 WHEN 'bounce' THEN 2 WHEN 'complaint' THEN 3 END) AS r
+  FROM audit_events WHERE recipient_id IS NOT NULL AND type IN ('delivered', 'bounce', 'complaint')
+  GROUP BY recipient_id
+)
+SELECT x.id AS recipient_id, x.campaign_id, x.delivery_status AS stored_status,
+       ['unknown', 'delivered', 'bounced', 'complained'][coalesce(p.r, 0) + 1] AS rebuilt_status
+FROM recipients x LEFT JOIN p ON p.recipient_id = x.id
+WHERE x.delivery_status IS DISTINCT FROM ['unknown', 'delivered', 'bounced', 'complained'][coalesce(p.r, 0) + 1]
+"""

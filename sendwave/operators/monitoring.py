@@ -262,3 +262,26 @@ def breaker_frames(snapshots: DataFrame) -> DataFrame:
 def reputation_breaker(snapshots: DataFrame, **kw) -> DataFrame:
     """Transitions of the three-state reputation breaker over progress frames."""
     return breaker_frames(snapshots).groupBy("campaign_id").applyInPandas(breaker_fold(**kw), BREAKER_SCHEMA)
+
+
+# DuckDB statement of the per-account 2-second tick summary.
+THROTTLE_TICKS_SQL = """
+SELECT account, to_timestamp(floor(epoch_us(ts) / 2000000) * 2) AS tick,
+       CAST(count(*) AS BIGINT) AS batches, CAST(sum(size) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE throttled) AS BIGINT) AS throttled
+FROM batch_log GROUP BY ALL
+"""
+
+# DuckDB statement of the first breaching snapshot per campaign.
+SNAPSHOT_BREACH_SCAN_SQL = """
+WITH f AS (
+  SELECT campaign_id, ts, delivered + bounced + complained AS sample,
+         CASE WHEN bounced::DOUBLE / (delivered + bounced + complained) > 0.05 THEN 'bounce' ELSE 'complaint' END AS reason
+  FROM snapshots
+  WHERE delivered + bounced + complained >= 500
+    AND (bounced::DOUBLE / (delivered + bounced + complained) > 0.05
+         OR complained::DOUBLE / (delivered + bounced + complained) > 0.001)
+)
+SELECT campaign_id, min(ts) AS first_ts, arg_min(sample, ts) AS sample, arg_min(reason, ts) AS reason
+FROM f GROUP BY campaign_id
+"""

@@ -352,3 +352,12 @@ def export_outbox(prepared: DataFrame, ses_configuration_set: str | None = None)
         )
     )
     return per_message.unionByName(per_batch)
+
+
+# DuckDB statement of the claimed rows of the next wave at the default as_of.
+CLAIM_PENDING_SQL = """
+SELECT r.id, r.campaign_id, 'sending' AS send_status, r.attempts + 1 AS attempts,
+       TIMESTAMPTZ '2026-03-30 00:00:00+00' AS claimed_at, TIMESTAMPTZ '2026-03-30 00:00:00+00' AS updated_at
+FROM recipients r JOIN campaigns c ON c.id = r.campaign_id
+WHERE r.send_status = 'pending' AND c.status = 'running'
+"""
