@@ -104,7 +104,7 @@ def parse_webhooks(raw_webhooks: DataFrame) -> DataFrame:
     ).otherwise(F.concat_ws(":", F.col("provider_message_id"), F.col("type"), F.col("_created")))
     # The one-row inline is a barrier: filters on these columns stay above it
     # instead of being rewritten into the parse expressions, which would
-    # parse every body once per reference.
+    # parse every body once per use.
     return staged.select(
         F.inline(
             F.array(

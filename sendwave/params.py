@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-# Send pipeline: ids per chunk, attempts before dead-lettering, claim timeout.
+# Send waves: ids per chunk, attempts before dead-lettering, claim timeout.
 CHUNK_SIZE = 500
 MAX_ATTEMPTS = 3
 CLAIM_TIMEOUT_S = 120
