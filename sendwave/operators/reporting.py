@@ -33,11 +33,14 @@ def _counter_aggs() -> list[Column]:
     return [*send, *delivery, retried, dlq]
 
 
-def campaign_stats_recount(campaigns: DataFrame, recipients: DataFrame, with_rows: bool = False) -> DataFrame:
+def campaign_stats_recount(
+    campaigns: DataFrame, recipients: DataFrame, with_rows: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The ten authoritative counters of every campaign, recounted from recipients.
 
     One row per campaign id, zero-filled; recipients of unknown campaigns are
-    ignored. ``with_rows`` adds ``rows``, the campaign's recipient count.
+    ignored. ``with_rows`` adds ``rows``, the campaign's recipient count;
+    ``keep`` carries campaign columns along, so the campaigns table is read once.
     """
     aggs = _counter_aggs()
     if with_rows:
@@ -45,9 +48,9 @@ def campaign_stats_recount(campaigns: DataFrame, recipients: DataFrame, with_row
     counts = recipients.groupBy("campaign_id").agg(*aggs)
     cols = list(COUNTERS) + (["rows"] if with_rows else [])
     return (
-        campaigns.select(F.col("id").alias("campaign_id"))
+        campaigns.select(F.col("id").alias("campaign_id"), *keep)
         .join(counts, "campaign_id", "left")
-        .select("campaign_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+        .select("campaign_id", *keep, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
     )
 
 
@@ -110,14 +113,11 @@ def reputation_check(stats: DataFrame, **thresholds) -> DataFrame:
 
 def campaign_dashboard(campaigns: DataFrame, recipients: DataFrame, **thresholds) -> DataFrame:
     """Recount, progress and reputation breach of every campaign in one report."""
-    counts = campaign_stats_recount(campaigns, recipients, with_rows=True)
+    counts = campaign_stats_recount(campaigns, recipients, with_rows=True, keep=("name", "status"))
     rep = breach_columns(F.col("delivered"), F.col("bounced"), F.col("complained"), **thresholds)
     processed = F.col("sent") + F.col("failed") + F.col("suppressed")
     return (
-        counts.join(
-            campaigns.select(F.col("id").alias("campaign_id"), "name", "status"), "campaign_id"
-        )
-        .withColumn("total", F.col("rows"))
+        counts.withColumn("total", F.col("rows"))
         .withColumn("processed", processed)
         .select(
             "campaign_id",
