@@ -92,20 +92,26 @@ def account_ceiling(account: Column) -> Column:
     )
 
 
-def _aimd_fold(start: int, floor: int, step: int, factor: float):
+def _aimd_fold(start: int, floor: int, step: int, factor: float, fixed: bool):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("tick", kind="stable")
         ceiling = int(pdf["ceiling"].iloc[0])
         floor_rate = min(floor, ceiling)
         rate = min(start, ceiling)
         out = []
-        for throttled in pdf["throttled"].to_numpy():
-            if throttled > 0:
+        for throttled, slow, active in zip(pdf["throttled"].to_numpy(), pdf["slow_down"].to_numpy(), pdf["active"].to_numpy()):
+            if fixed:
+                rate = ceiling
+            elif slow:
+                rate = floor_rate
+            elif throttled > 0:
                 rate = max(floor_rate, int(math.floor(rate * factor)))
-            else:
+            elif active:
                 rate = min(ceiling, rate + step)
             out.append(rate)
-        return pd.DataFrame({"account": pdf["account"].to_numpy(), "tick": pdf["tick"].to_numpy(), "rate": out})
+        return pd.DataFrame(
+            {"account": pdf["account"].to_numpy(), "tick": pdf["tick"].to_numpy(), "rate": out, "active": pdf["active"].to_numpy()}
+        )
 
     return fold
 
@@ -117,20 +123,36 @@ def send_rate_recommendation(
     step: int = params.RATE_STEP,
     factor: float = params.RATE_FACTOR,
     width_s: int = params.RATE_TICK_S,
+    alerts: DataFrame | None = None,
+    fixed: bool = False,
 ) -> DataFrame:
     """Replay the additive-increase, multiplicative-decrease rule per account.
 
     Any throttle in a tick multiplies the rate by ``factor`` (not below
     ``min(floor, ceiling)``); a clean tick with sends adds ``step`` (not above
     the ceiling); idle ticks leave it unchanged, so only ticks with batches
-    are folded. The log is first reduced to one row per account and tick.
+    are folded. ``alerts`` (account, tick) rows are breaker slow-downs that
+    reset the rate to the floor in that tick; ``fixed`` pins every account
+    to its ceiling. The log is first reduced to one row per account and tick.
     """
     ticks = throttle_ticks(batch_log, width_s).select(
-        "account", "tick", "throttled", account_ceiling(F.col("account")).alias("ceiling")
+        "account", "tick", "throttled", account_ceiling(F.col("account")).alias("ceiling"), F.lit(True).alias("active")
     )
-    return ticks.groupBy("account").applyInPandas(
-        _aimd_fold(start, floor, step, factor), "account string, tick timestamp, rate long"
+    if alerts is not None:
+        slow = alerts.select("account", tick_of(F.col("tick"), width_s).alias("tick")).distinct().withColumn("slow_down", F.lit(True))
+        ticks = (
+            ticks.join(slow, ["account", "tick"], "full")
+            .withColumn("throttled", F.coalesce(F.col("throttled"), F.lit(0)))
+            .withColumn("ceiling", account_ceiling(F.col("account")))
+            .withColumn("active", F.coalesce(F.col("active"), F.lit(False)))
+        )
+    else:
+        ticks = ticks.withColumn("slow_down", F.lit(False))
+    ticks = ticks.withColumn("slow_down", F.coalesce(F.col("slow_down"), F.lit(False)))
+    out = ticks.groupBy("account").applyInPandas(
+        _aimd_fold(start, floor, step, factor, fixed), "account string, tick timestamp, rate long, active boolean"
     )
+    return out.filter("active").drop("active")
 
 
 def rate_limit_audit(batch_log: DataFrame, rate: int = 400, block_s: int = 3600) -> DataFrame:

@@ -58,24 +58,41 @@ def _progress(processed: Column, total: Column) -> Column:
     return F.when(total == 0, F.lit(0.0)).otherwise(F.try_divide(processed, total).cast("double"))
 
 
-def campaign_progress(campaigns: DataFrame, stats: DataFrame) -> DataFrame:
+def provider_ceiling(provider: Column) -> Column:
+    """Default send rate (messages per second) of a campaign's provider."""
+    return (
+        F.when(provider == "ses", params.SES_CEILING)
+        .when(provider == "resend", params.RESEND_CEILING)
+        .otherwise(params.DRYRUN_CEILING)
+    )
+
+
+def campaign_progress(campaigns: DataFrame, stats: DataFrame, rates: DataFrame | None = None) -> DataFrame:
     """Each campaign with its stored counters, processed count and progress.
 
     Missing counters are 0; ``progress = (sent + failed + suppressed) /
     total_recipients`` and is not clamped, so a shrunken audience can exceed 1.
+    With ``rates`` (provider, rate_per_sec), a ``rate`` column is added: the
+    provider's current rate, or its ceiling when missing or not positive.
     """
     s = stats.select("campaign_id", *COUNTERS)
+    extra = ["provider"] if rates is not None else []
     joined = campaigns.select(
-        F.col("id").alias("campaign_id"), "status", F.col("total_recipients").alias("total")
+        F.col("id").alias("campaign_id"), "status", F.col("total_recipients").alias("total"), *extra
     ).join(s, "campaign_id", "left")
     counters = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTERS]
     processed = F.col("sent") + F.col("failed") + F.col("suppressed")
-    return (
-        joined.select("campaign_id", "status", "total", *counters)
+    out = (
+        joined.select("campaign_id", "status", "total", *extra, *counters)
         .withColumn("processed", processed)
         .withColumn("progress", _progress(F.col("processed"), F.col("total")))
-        .select("campaign_id", "status", "total", "processed", "progress", *COUNTERS)
     )
+    cols = ["campaign_id", "status", "total", "processed", "progress", *COUNTERS]
+    if rates is None:
+        return out.select(*cols)
+    r = rates.select("provider", F.col("rate_per_sec").alias("_rate"))
+    rate = F.when(F.col("_rate") > 0, F.col("_rate")).otherwise(provider_ceiling(F.col("provider")))
+    return out.join(r, "provider", "left").select(*cols, rate.cast("long").alias("rate"))
 
 
 def breach_columns(
@@ -165,13 +182,21 @@ def stats_reconcile(
     return next_stats, drift
 
 
-def list_campaigns(campaigns: DataFrame, stats: DataFrame) -> DataFrame:
-    """Campaigns in creation order (ties by id) with percent done and action flags."""
+def list_campaigns(campaigns: DataFrame, stats: DataFrame, newest_first: bool = False) -> DataFrame:
+    """Campaigns in creation order (ties by id) with percent done and action flags.
+
+    ``position`` counts from the oldest campaign, or from the newest with
+    ``newest_first`` (the dashboard's order).
+    """
     prog = campaign_progress(campaigns, stats)
     base = campaigns.select(F.col("id").alias("campaign_id"), "name", "created_at").join(
         prog, "campaign_id"
     )
-    ranked = global_position(base, [F.col("created_at").asc(), F.col("campaign_id").asc()])
+    if newest_first:
+        order = [F.col("created_at").desc(), F.col("campaign_id").desc()]
+    else:
+        order = [F.col("created_at").asc(), F.col("campaign_id").asc()]
+    ranked = global_position(base, order)
     return ranked.select(
         "campaign_id",
         "position",

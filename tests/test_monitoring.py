@@ -74,3 +74,13 @@ def test_throughput_eta(spark):
         rows.append(("c1", T0 + timedelta(seconds=sec), "running", 1000, 0, 0, processed, 0, 0, 0, 0, 0, 0, 0))
     got = [(r.throughput, r.eta_s) for r in monitoring.throughput_eta(spark.createDataFrame(rows, SNAPSHOTS)).orderBy("second").collect()]
     assert got == [(0, None), (100, 9.0), (0, None)]
+
+
+def test_rate_rule_slow_down_and_fixed_mode(spark):
+    rows = [("dryrun:local", i * 2000, 10, False) for i in range(3)]
+    alerts = spark.createDataFrame([("dryrun:local", T0 + timedelta(seconds=2)), ("dryrun:local", T0 + timedelta(seconds=10))],
+                                   "account string, tick timestamp")
+    got = [r.rate for r in monitoring.send_rate_recommendation(_log(spark, rows), alerts=alerts).orderBy("tick").collect()]
+    assert got == [400, 50, 250]
+    fixed = [r.rate for r in monitoring.send_rate_recommendation(_log(spark, rows), fixed=True).orderBy("tick").collect()]
+    assert fixed == [2000, 2000, 2000]

@@ -60,3 +60,24 @@ def test_list_positions_are_a_total_order(spark):
     want = {f"c{i:03d}": pos + 1 for pos, i in enumerate(order)}
     assert {r.campaign_id: r.position for r in out} == want
     assert {r.campaign_id: r.percent for r in out}["c001"] == 60
+
+
+def test_progress_rate_falls_back_to_ceiling(spark):
+    camps = spark.createDataFrame([("a", "running", 10, "ses"), ("b", "running", 0, "resend"), ("c", "draft", 5, "dryrun")],
+                                  "id string, status string, total_recipients long, provider string")
+    stats = spark.createDataFrame([("a", 3, 1, 1)], "campaign_id string, sent long, failed long, suppressed long")
+    for c in ["pending", "sending", "delivered", "bounced", "complained", "retried", "dlq"]:
+        stats = stats.withColumn(c, F.lit(0).cast("long"))
+    rates = spark.createDataFrame([("ses", 7), ("resend", 0)], "provider string, rate_per_sec long")
+    got = {r.campaign_id: (r.progress, r.rate) for r in reporting.campaign_progress(camps, stats, rates).collect()}
+    assert got == {"a": (0.5, 7), "b": (0.0, 10), "c": (0.0, 2000)}
+
+
+def test_list_newest_first(spark):
+    camps = spark.createDataFrame([(f"c{i}", "n", "draft", 1, i) for i in range(5)],
+                                  "id string, name string, status string, total_recipients long, h int"
+                                  ).withColumn("created_at", F.timestamp_seconds(F.col("h"))).drop("h")
+    stats = spark.createDataFrame([], "campaign_id string, " + ", ".join(f"{c} long" for c in
+                                  ["pending", "sending", "sent", "failed", "suppressed", "delivered", "bounced", "complained", "retried", "dlq"]))
+    got = {r.campaign_id: r.position for r in reporting.list_campaigns(camps, stats, newest_first=True).collect()}
+    assert got == {"c4": 1, "c3": 2, "c2": 3, "c1": 4, "c0": 5}
