@@ -71,3 +71,14 @@ def decode_token(token: Column) -> Column:
     raw = F.unbase64(padded)
     text = F.make_valid_utf8(raw.cast("string"))
     return F.when(token.isNotNull() & well_formed, text)
+
+
+# The address test as a DuckDB expression over a column named ``email``, for
+# cross-checking the jobs in tests.
+VALID_EMAIL_DUCKDB = (
+    "coalesce(length(email) + length(regexp_replace(email, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) <= 254"
+    " AND regexp_full_match(email, '[^@\\t\\n\\x0B\\f\\r \\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+    "\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]+@[^@\\t\\n\\x0B\\f\\r \\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}"
+    "\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]+\\.[^@\\t\\n\\x0B\\f\\r \\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]+'), false)"
+)

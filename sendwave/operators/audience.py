@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendwave import params
-from sendwave.functions.address import is_valid_email
+from sendwave.functions.address import VALID_EMAIL_DUCKDB, is_valid_email
 from sendwave.functions.ordering import global_position
 
 
@@ -170,3 +170,24 @@ AUDIENCE_DUPLICATES_SQL = """
 SELECT campaign_id, email, CAST(count(*) AS BIGINT) AS copies, min(id) AS first_id
 FROM recipients GROUP BY campaign_id, email HAVING count(*) >= 2
 """
+
+# DuckDB statement of invalid addresses per campaign.
+VALIDATE_ADDRESSES_SQL = f"""
+SELECT campaign_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE NOT {VALID_EMAIL_DUCKDB}) AS BIGINT) AS invalid
+FROM recipients GROUP BY campaign_id
+"""
+
+# DuckDB statement of create-request validation over the campaigns table.
+CAMPAIGN_REGISTRATION_SQL = """
+SELECT id, reject_reason IS NULL AS accepted, reject_reason,
+       CASE WHEN reject_reason IS NULL THEN 'draft' END AS status,
+       coalesce(from_email, 'news@mail.example') AS from_email
+FROM (
+  SELECT *, CASE WHEN coalesce(name, '') = '' THEN 'name'
+                 WHEN coalesce(subject, '') = '' THEN 'subject'
+                 WHEN coalesce(body_template, '') = '' THEN 'body_template'
+                 WHEN provider IS NULL OR provider NOT IN ('dryrun', 'ses', 'resend') THEN 'provider' END AS reject_reason
+  FROM campaigns
+)
+"""

@@ -307,3 +307,20 @@ WITH f AS (
 SELECT campaign_id, min(ts) AS first_ts, arg_min(sample, ts) AS sample, arg_min(reason, ts) AS reason
 FROM f GROUP BY campaign_id
 """
+
+# DuckDB statement of per-second throughput and time to finish.
+THROUGHPUT_ETA_SQL = """
+WITH k AS (
+  SELECT campaign_id, to_timestamp(floor(epoch_us(ts) / 1000000)) AS second,
+         arg_max(sent + failed + suppressed, ts) AS processed, arg_max(total, ts) AS total
+  FROM snapshots GROUP BY 1, 2
+), l AS (
+  SELECT *, processed - lag(processed) OVER w AS dp, epoch(second) - epoch(lag(second) OVER w) AS ds
+  FROM k WINDOW w AS (PARTITION BY campaign_id ORDER BY second)
+), m AS (
+  SELECT *, CAST(CASE WHEN dp IS NULL THEN 0 ELSE greatest(0, round(dp::DOUBLE / ds)) END AS BIGINT) AS throughput FROM l
+)
+SELECT campaign_id, second, processed, throughput,
+       CASE WHEN total - processed > 0 AND throughput > 0 THEN (total - processed)::DOUBLE / throughput END AS eta_s
+FROM m
+"""

@@ -446,3 +446,64 @@ FIND_CAMPAIGNS_SQL = """
 SELECT id, name, status FROM campaigns
 WHERE status IN ('running', 'paused') AND contains(lower(name), 'sale')
 """
+
+_REASON_SQL = (
+    "CASE WHEN json_valid(payload) AND json_type(payload, '$.reason') = 'VARCHAR' "
+    "THEN json_extract_string(payload, '$.reason') END"
+)
+
+# DuckDB statement of dead letters with their latest logged reason.
+DEAD_LETTER_REPORT_SQL = f"""
+WITH d AS (
+  SELECT id, campaign_id, email, last_error, attempts FROM recipients
+  WHERE send_status = 'failed' AND last_error IN ('retries_exhausted', 'reaped_after_max_attempts')
+), f AS (
+  SELECT recipient_id, arg_max_null({_REASON_SQL}, (created_at, id)) AS last_reason, count(*) AS n
+  FROM audit_events WHERE type = 'fail' AND recipient_id IS NOT NULL GROUP BY recipient_id
+)
+SELECT d.id, d.campaign_id, d.email, d.last_error, d.attempts, f.last_reason,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS fail_events
+FROM d LEFT JOIN f ON f.recipient_id = d.id
+"""
+
+# DuckDB statement of the campaign list in creation order.
+LIST_CAMPAIGNS_SQL = """
+SELECT c.id AS campaign_id, CAST(row_number() OVER (ORDER BY c.created_at, c.id) AS INTEGER) AS position,
+       c.name, c.status,
+       CAST(floor(CASE WHEN c.total_recipients = 0 THEN 0.0
+                       ELSE (coalesce(s.sent, 0) + coalesce(s.failed, 0) + coalesce(s.suppressed, 0))::DOUBLE
+                            / c.total_recipients END * 100) AS INTEGER) AS percent,
+       c.status IN ('draft', 'send_complete') AS can_start, coalesce(s.dlq, 0) > 0 AS has_dlq
+FROM campaigns c LEFT JOIN campaign_stats s ON s.campaign_id = c.id
+"""
+
+
+def _stats_reconcile_sql() -> str:
+    recount = ",\n".join(
+        f"CAST(count(r.id) FILTER (WHERE {cond}) AS BIGINT) AS {name}"
+        for name, cond in [
+            *[(c, f"r.send_status = '{c}'") for c in SEND_COUNTERS],
+            *[(c, f"r.delivery_status = '{c}'") for c in DELIVERY_COUNTERS],
+            ("retried", "r.attempts > 1"),
+            ("dlq", "r.send_status = 'failed' AND r.last_error IN ('retries_exhausted', 'reaped_after_max_attempts')"),
+        ]
+    )
+    parts = " UNION ALL ".join(
+        f"SELECT campaign_id, '{c}' AS counter, coalesce(s_{c}, 0) AS stored, {c} AS recount, "
+        f"{c} - coalesce(s_{c}, 0) AS drift FROM j WHERE {c} <> coalesce(s_{c}, 0)"
+        for c in COUNTERS
+    )
+    stored = ", ".join(f"s.{c} AS s_{c}" for c in COUNTERS)
+    return f"""
+WITH k AS (
+  SELECT a.id AS campaign_id, {recount}
+  FROM campaigns a LEFT JOIN recipients r ON r.campaign_id = a.id
+  WHERE a.status IN ('running', 'paused', 'send_complete')
+  GROUP BY a.id
+), j AS (SELECT k.*, {stored} FROM k LEFT JOIN campaign_stats s ON s.campaign_id = k.campaign_id)
+{parts}
+"""
+
+
+# DuckDB statement of the per-counter drift of active campaigns.
+STATS_RECONCILE_SQL = _stats_reconcile_sql()

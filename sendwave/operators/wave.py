@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendwave import params
-from sendwave.functions.address import JS_WHITESPACE, is_valid_email, unsubscribe_url
+from sendwave.functions.address import JS_WHITESPACE, VALID_EMAIL_DUCKDB, is_valid_email, unsubscribe_url
 from sendwave.functions.text import html_escape
 
 NEXT_STATE_COLUMNS = (
@@ -361,3 +361,42 @@ SELECT r.id, r.campaign_id, 'sending' AS send_status, r.attempts + 1 AS attempts
 FROM recipients r JOIN campaigns c ON c.id = r.campaign_id
 WHERE r.send_status = 'pending' AND c.status = 'running'
 """
+
+_VALID = VALID_EMAIL_DUCKDB.replace("email", "r.email")
+
+# DuckDB statement of the verdicts of the next wave's claimed rows.
+SCREEN_RECIPIENTS_SQL = f"""
+SELECT r.id, r.campaign_id, r.email,
+       CASE WHEN NOT {_VALID} THEN 'invalid'
+            WHEN r.email IN (SELECT email FROM suppression) THEN 'suppressed' ELSE 'sendable' END AS verdict
+FROM recipients r JOIN campaigns c ON c.id = r.campaign_id
+WHERE r.send_status = 'pending' AND c.status = 'running'
+"""
+
+# DuckDB statement of chunk, batch and position of the next wave's sendable rows.
+ASSIGN_BATCHES_SQL = f"""
+WITH s AS ({SCREEN_RECIPIENTS_SQL}),
+k AS (
+  SELECT s.id, s.campaign_id, s.verdict,
+         (s.id - min(s.id) OVER (PARTITION BY s.campaign_id)) // 500 AS chunk,
+         CASE WHEN c.provider = 'ses' THEN 50 ELSE 100 END AS size
+  FROM s LEFT JOIN campaigns c ON c.id = s.campaign_id
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY campaign_id, chunk ORDER BY id) - 1 AS n FROM k WHERE verdict = 'sendable')
+SELECT id, campaign_id, CAST(chunk AS BIGINT) AS chunk, CAST(n // size AS INTEGER) AS batch, CAST(n % size AS INTEGER) AS pos FROM n
+"""
+
+# DuckDB statement of open rows per campaign that screening would drop.
+SUPPRESSION_COVERAGE_SQL = f"""
+WITH v AS (
+  SELECT r.campaign_id,
+         CASE WHEN NOT {_VALID} THEN 'invalid'
+              WHEN r.email IN (SELECT email FROM suppression) THEN 'suppressed' ELSE 'sendable' END AS verdict
+  FROM recipients r WHERE r.send_status IN ('pending', 'sending')
+)
+SELECT campaign_id, CAST(count(*) AS BIGINT) AS open_rows,
+       CAST(count(*) FILTER (WHERE verdict = 'invalid') AS BIGINT) AS invalid,
+       CAST(count(*) FILTER (WHERE verdict = 'suppressed') AS BIGINT) AS suppressed,
+       CAST(count(*) FILTER (WHERE verdict = 'sendable') AS BIGINT) AS sendable
+FROM v GROUP BY campaign_id
+"""

@@ -2,10 +2,10 @@
 
 import pytest
 
-from sendwave.operators import audience, feedback, lifecycle, monitoring, wave
+from sendwave.operators import audience, feedback, lifecycle, monitoring, reporting, wave
 from sendwave.plans import feedback as feedback_jobs
-from sendwave.plans import maintenance, monitor, send
-from tests.conftest import assert_matches_sql
+from sendwave.plans import maintenance, monitor, reports, send
+from tests.conftest import assert_matches_sql, data_dir
 
 CASES = [
     (maintenance.stale_claims_report, lifecycle.STALE_CLAIMS_REPORT_SQL),
@@ -18,9 +18,25 @@ CASES = [
     (monitor.snapshot_breach_scan, monitoring.SNAPSHOT_BREACH_SCAN_SQL),
     (feedback_jobs.delivery_state_from_log, feedback.DELIVERY_STATE_FROM_LOG_SQL),
     (send.claim_pending, wave.CLAIM_PENDING_SQL),
+    (send.screen_recipients, wave.SCREEN_RECIPIENTS_SQL),
+    (send.assign_batches, wave.ASSIGN_BATCHES_SQL),
+    (send.suppression_coverage, wave.SUPPRESSION_COVERAGE_SQL),
+    (maintenance.validate_addresses, audience.VALIDATE_ADDRESSES_SQL),
+    (maintenance.campaign_registration, audience.CAMPAIGN_REGISTRATION_SQL),
+    (maintenance.stale_claim_reaper, lifecycle.STALE_CLAIM_REAPER_SQL),
+    (reports.dead_letter_report, reporting.DEAD_LETTER_REPORT_SQL),
+    (reports.list_campaigns, reporting.LIST_CAMPAIGNS_SQL),
+    (reports.stats_reconcile, reporting.STATS_RECONCILE_SQL),
+    (monitor.throughput_eta, monitoring.THROUGHPUT_ETA_SQL),
 ]
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, root, job, sql):
     assert_matches_sql(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    odd = data_dir("odd")
+    assert_matches_sql(job(spark, odd), sql, odd)
