@@ -376,3 +376,142 @@ SELECT x.id AS recipient_id, x.campaign_id, x.delivery_status AS stored_status,
 FROM recipients x LEFT JOIN p ON p.recipient_id = x.id
 WHERE x.delivery_status IS DISTINCT FROM ['unknown', 'delivered', 'bounced', 'complained'][coalesce(p.r, 0) + 1]
 """
+
+
+# DuckDB statement of the webhook parse: every raw row with its feedback
+# fields or the cause it yields none. Building block of the statements below.
+PARSED_WEBHOOKS_SQL = """
+WITH b AS (
+  SELECT seq, provider, received_at,
+         CASE WHEN json_valid(body) AND regexp_matches(body, '^[ \t\n\r]*\{') THEN body END AS jbody
+  FROM raw_webhooks
+), m AS (
+  SELECT *, jbody IS NOT NULL AS obj,
+         CASE WHEN json_type(jbody, '$.Message') = 'VARCHAR' THEN json_extract_string(jbody, '$.Message') END AS msg_text
+  FROM b
+), s AS (
+  SELECT *,
+         msg_text IS NOT NULL AND NOT coalesce(json_valid(msg_text), false) AS bad_msg,
+         CASE WHEN msg_text IS NULL THEN jbody WHEN json_valid(msg_text) THEN msg_text END AS msg
+  FROM m
+), f AS (
+  SELECT seq, provider, received_at, obj, bad_msg,
+         coalesce(json_extract_string(jbody, '$.Type') = 'SubscriptionConfirmation', false) AS handshake,
+         CASE WHEN provider = 'ses' THEN json_extract_string(msg, '$.mail.messageId')
+              WHEN provider = 'resend' AND json_type(jbody, '$.data.email_id') = 'VARCHAR'
+                   THEN json_extract_string(jbody, '$.data.email_id') END AS provider_message_id,
+         CASE WHEN provider = 'ses' THEN
+                CASE lower(CASE WHEN json_type(msg, '$.eventType') = 'VARCHAR' AND json_extract_string(msg, '$.eventType') <> ''
+                                THEN json_extract_string(msg, '$.eventType')
+                                ELSE json_extract_string(msg, '$.notificationType') END)
+                  WHEN 'delivery' THEN 'delivered' WHEN 'bounce' THEN 'bounce' WHEN 'complaint' THEN 'complaint' END
+              WHEN provider = 'resend' THEN
+                CASE json_extract_string(jbody, '$.type')
+                  WHEN 'email.delivered' THEN 'delivered' WHEN 'email.bounced' THEN 'bounce'
+                  WHEN 'email.complained' THEN 'complaint' END END AS type,
+         CASE WHEN provider = 'resend' AND obj THEN coalesce(json_extract_string(jbody, '$.created_at'), '') END AS created
+  FROM s
+)
+SELECT seq, provider, provider_message_id, type,
+       CASE WHEN provider = 'ses' THEN provider_message_id || ':' || type
+            ELSE provider_message_id || ':' || type || ':' || created END AS provider_event_id,
+       received_at,
+       CASE WHEN provider NOT IN ('ses', 'resend') THEN 'provider'
+            WHEN NOT obj THEN 'not_json'
+            WHEN provider = 'ses' AND bad_msg THEN 'bad_message'
+            WHEN provider = 'ses' AND handshake THEN 'handshake'
+            WHEN coalesce(provider_message_id, '') = '' THEN 'no_id'
+            WHEN type IS NULL THEN 'other_kind' END AS cause
+FROM f
+"""
+
+# DuckDB statement of the SES feedback rows.
+PARSE_SES_FEEDBACK_SQL = f"""
+SELECT seq, provider_message_id, type, provider_event_id, received_at
+FROM ({PARSED_WEBHOOKS_SQL}) WHERE provider = 'ses' AND cause IS NULL
+"""
+
+# DuckDB statement of the Resend feedback rows.
+PARSE_RESEND_FEEDBACK_SQL = f"""
+SELECT seq, provider_message_id, type, provider_event_id, received_at
+FROM ({PARSED_WEBHOOKS_SQL}) WHERE provider = 'resend' AND cause IS NULL
+"""
+
+# DuckDB statement of the bodies that yield no feedback.
+WEBHOOK_REJECTS_SQL = f"""
+SELECT seq, provider, cause FROM ({PARSED_WEBHOOKS_SQL}) WHERE cause IS NOT NULL
+"""
+
+# DuckDB statement of replayed event ids.
+WEBHOOK_REPLAYS_SQL = f"""
+SELECT provider_event_id, CAST(count(*) AS BIGINT) AS copies, min(seq) AS first_seq,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS span_s
+FROM ({PARSED_WEBHOOKS_SQL}) WHERE cause IS NULL
+GROUP BY provider_event_id HAVING count(*) >= 2
+"""
+
+_OWNERS_SQL = """
+SELECT provider_message_id, min(id) AS rid FROM recipients WHERE provider_message_id IS NOT NULL GROUP BY provider_message_id
+"""
+
+# DuckDB statement of feedback resolved to its recipient.
+RESOLVE_FEEDBACK_SQL = f"""
+SELECT f.seq, r.id AS recipient_id, r.campaign_id, r.email, f.type, f.provider_event_id, f.received_at
+FROM ({PARSED_WEBHOOKS_SQL}) f
+JOIN ({_OWNERS_SQL}) o ON o.provider_message_id = f.provider_message_id
+JOIN recipients r ON r.id = o.rid
+WHERE f.cause IS NULL
+"""
+
+# DuckDB statement of orphan feedback per provider and type.
+FEEDBACK_ORPHANS_SQL = f"""
+SELECT f.provider, f.type, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT f.provider_message_id) AS BIGINT) AS distinct_ids
+FROM ({PARSED_WEBHOOKS_SQL}) f
+WHERE f.cause IS NULL AND f.provider_message_id NOT IN (SELECT provider_message_id FROM recipients WHERE provider_message_id IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+# DuckDB statement of the new feedback events.
+APPEND_FEEDBACK_EVENTS_SQL = f"""
+SELECT provider_event_id, min(seq) AS seq, arg_min(campaign_id, seq) AS campaign_id,
+       arg_min(recipient_id, seq) AS recipient_id, arg_min(type, seq) AS type, arg_min(email, seq) AS email,
+       arg_min(received_at, seq) AS created_at
+FROM ({RESOLVE_FEEDBACK_SQL})
+WHERE provider_event_id NOT IN (SELECT provider_event_id FROM audit_events WHERE provider_event_id IS NOT NULL)
+GROUP BY provider_event_id
+"""
+
+_RANK = "CASE {0} WHEN 'unknown' THEN 0 WHEN 'delivered' THEN 1 WHEN 'bounced' THEN 2 WHEN 'complained' THEN 3 ELSE -1 END"
+_EVENT_RANK = "CASE {0} WHEN 'delivered' THEN 1 WHEN 'bounce' THEN 2 WHEN 'complaint' THEN 3 END"
+_STATUS = "['unknown', 'delivered', 'bounced', 'complained'][{0} + 1]"
+
+# DuckDB statement of the delivery status raised by new events.
+APPLY_DELIVERY_FEEDBACK_SQL = f"""
+WITH e AS (
+  SELECT recipient_id, max({_EVENT_RANK.format('type')}) AS r FROM ({APPEND_FEEDBACK_EVENTS_SQL}) GROUP BY recipient_id
+)
+SELECT x.id AS recipient_id, x.campaign_id, x.delivery_status AS old_status,
+       {_STATUS.format("greatest(" + _RANK.format("x.delivery_status") + ", e.r)")} AS new_status
+FROM recipients x JOIN e ON e.recipient_id = x.id
+"""
+
+# DuckDB statement of the live counter increments of new events.
+FEEDBACK_COUNTER_DELTAS_SQL = f"""
+WITH e AS (
+  SELECT n.*, greatest({_RANK.format("x.delivery_status")},
+                       coalesce(max({_EVENT_RANK.format("n.type")}) OVER (PARTITION BY n.recipient_id ORDER BY n.seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1)) AS prior
+  FROM ({APPEND_FEEDBACK_EVENTS_SQL}) n JOIN recipients x ON x.id = n.recipient_id
+)
+SELECT campaign_id,
+       CAST(count(*) FILTER (WHERE type = 'delivered' AND prior = 0) AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE type = 'bounce' AND prior <> 3) AS BIGINT) AS bounced,
+       CAST(count(*) FILTER (WHERE type = 'complaint') AS BIGINT) AS complained
+FROM e GROUP BY campaign_id
+"""
+
+# DuckDB statement of the whole ingest: recipients whose delivery status changes.
+FEEDBACK_INGEST_BATCH_SQL = f"""
+SELECT recipient_id, campaign_id, new_status AS delivery_status
+FROM ({APPLY_DELIVERY_FEEDBACK_SQL}) WHERE new_status <> old_status
+"""

@@ -40,3 +40,24 @@ def test_job_matches_sql(spark, root, job, sql):
 def test_job_matches_sql_on_odd_rows(spark, job, sql):
     odd = data_dir("odd")
     assert_matches_sql(job(spark, odd), sql, odd)
+
+
+FEEDBACK_CASES = [
+    (feedback_jobs.parse_ses_feedback, feedback.PARSE_SES_FEEDBACK_SQL),
+    (feedback_jobs.parse_resend_feedback, feedback.PARSE_RESEND_FEEDBACK_SQL),
+    (feedback_jobs.webhook_rejects, feedback.WEBHOOK_REJECTS_SQL),
+    (feedback_jobs.webhook_replays, feedback.WEBHOOK_REPLAYS_SQL),
+    (feedback_jobs.resolve_feedback, feedback.RESOLVE_FEEDBACK_SQL),
+    (feedback_jobs.feedback_orphans, feedback.FEEDBACK_ORPHANS_SQL),
+    (feedback_jobs.append_feedback_events, feedback.APPEND_FEEDBACK_EVENTS_SQL),
+    (feedback_jobs.apply_delivery_feedback, feedback.APPLY_DELIVERY_FEEDBACK_SQL),
+    (feedback_jobs.feedback_counter_deltas, feedback.FEEDBACK_COUNTER_DELTAS_SQL),
+    (feedback_jobs.feedback_ingest_batch, feedback.FEEDBACK_INGEST_BATCH_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", FEEDBACK_CASES, ids=[c[0].__name__ for c in FEEDBACK_CASES])
+def test_feedback_job_matches_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
