@@ -151,12 +151,11 @@ def webhook_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("cause").isNotNull()).select("seq", "provider", "cause")
 
 
-def resolve_feedback(feedback: DataFrame, recipients: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Attach recipient id, campaign and address by provider message id.
+def match_feedback(feedback: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Feedback rows with ``_r``, the owning recipient (id, campaign_id, email) or NULL.
 
-    Returns (resolved, orphans). When several recipients carry the id, the
-    lowest recipient id wins. Only recipients whose message id occurs in the
-    feedback are aggregated.
+    When several recipients carry the id, the lowest recipient id wins. Only
+    recipients whose message id occurs in the feedback are aggregated.
     """
     ids = feedback.select("provider_message_id").distinct()
     owners = (
@@ -166,7 +165,28 @@ def resolve_feedback(feedback: DataFrame, recipients: DataFrame) -> tuple[DataFr
         .groupBy("provider_message_id")
         .agg(F.min(F.struct("id", "campaign_id", "email")).alias("_r"))
     )
-    joined = feedback.join(owners, "provider_message_id", "left")
+    return feedback.join(owners, "provider_message_id", "left")
+
+
+def split_matched(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(resolved, orphans) of :func:`match_feedback` output."""
+    feedback_cols = [c for c in joined.columns if c != "_r"]
+    resolved = joined.filter(F.col("_r").isNotNull()).select(
+        *[c for c in feedback_cols if c != "provider_message_id"],
+        "provider_message_id",
+        F.col("_r.id").alias("recipient_id"),
+        F.col("_r.campaign_id").alias("campaign_id"),
+        F.col("_r.email").alias("email"),
+    )
+    return resolved, joined.filter(F.col("_r").isNull()).drop("_r")
+
+
+def resolve_feedback(feedback: DataFrame, recipients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Attach recipient id, campaign and address by provider message id.
+
+    Returns (resolved, orphans); see :func:`match_feedback`.
+    """
+    joined = match_feedback(feedback, recipients)
     resolved = joined.filter(F.col("_r").isNotNull()).select(
         *[c for c in feedback.columns if c != "provider_message_id"],
         "provider_message_id",

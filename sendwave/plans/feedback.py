@@ -163,7 +163,8 @@ def ingest_batch(
     """
     parsed = materialize(spark, fb.parse_webhooks(raw_webhooks), f"{run}/parsed")
     write_table(fb.webhook_rejects(parsed), f"{run}/rejects")
-    resolved, orphans = fb.resolve_feedback(fb.feedback_rows(parsed), recipients)
+    matched = materialize(spark, fb.match_feedback(fb.feedback_rows(parsed), recipients), f"{run}/matched")
+    resolved, orphans = fb.split_matched(matched)
     write_table(orphans, f"{run}/orphans")
     events = materialize(spark, fb.append_feedback_events(audit_events, resolved), f"{run}/new_events")
     write_table(with_fresh_ids(fb.as_audit_rows(events), audit_events), f"{run}/audit_events_appended")

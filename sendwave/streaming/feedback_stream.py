@@ -55,6 +55,7 @@ class FeedbackState:
         self.orphans = f"{self.folder}/orphans"
         self.rejects = f"{self.folder}/rejects"
         self.parsed = f"{self.folder}/parsed"
+        self.matched = f"{self.folder}/matched"
         self.checkpoint = f"{self.folder}/_checkpoint"
 
 
@@ -90,8 +91,8 @@ def feedback_batch(
     write_batch(fb.parse_webhooks(batch), state.parsed, batch_id)
     parsed = spark.read.parquet(f"{state.parsed}/batch={batch_id}")
     write_batch(fb.webhook_rejects(parsed), state.rejects, batch_id)
-    feedback = fb.feedback_rows(parsed)
-    resolved, orphans = fb.resolve_feedback(feedback, recipients)
+    write_batch(fb.match_feedback(fb.feedback_rows(parsed), recipients), state.matched, batch_id)
+    resolved, orphans = fb.split_matched(spark.read.parquet(f"{state.matched}/batch={batch_id}"))
     write_batch(orphans, state.orphans, batch_id)
     logged = audit_events.select("provider_event_id").unionByName(
         read_batches(spark, state.events, EVENTS, batch_id).select("provider_event_id")
