@@ -83,3 +83,52 @@ def run_available(
     )
     if trigger is None:
         q.awaitTermination()
+
+
+def _batches_between(spark: SparkSession, table: str, schema: StructType, lo: int, hi: int) -> DataFrame:
+    rows = read_batches(spark, table, schema, hi)
+    return rows.filter(rows["batch"] >= lo).drop("batch")
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _compacted(
+    spark: SparkSession, table: str, schema: StructType, upto: int, reduce: Callable[[DataFrame], DataFrame], every: int
+) -> DataFrame:
+    """The reduced output of batches below ``upto``, written once."""
+    path = f"{table}/_compact/upto={upto}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        prev = upto - every
+        parts = [_compacted(spark, table, schema, prev, reduce, every)] if prev > 0 else []
+        parts.append(_batches_between(spark, table, schema, max(prev, 0), upto))
+        reduce(_union(parts)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_prior(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    before: int,
+    reduce: Callable[[DataFrame], DataFrame],
+    every: int = 16,
+) -> DataFrame:
+    """What micro-batches below ``before`` wrote to ``table``, reduced by ``reduce``.
+
+    Every ``every`` batches the earlier output is compacted once into
+    ``<table>/_compact/upto=<n>`` (built from the previous compaction plus
+    the batches since), so a micro-batch reads one compacted table and fewer
+    than ``every`` batch folders instead of the whole history. ``reduce``
+    must be idempotent over its own output (a distinct set or a per-key
+    maximum); compactions are deterministic, so a replay rewrites the same
+    files.
+    """
+    upto = (before // every) * every
+    parts = [_compacted(spark, table, schema, upto, reduce, every)] if upto > 0 else []
+    parts.append(_batches_between(spark, table, schema, upto, before))
+    return reduce(_union(parts))

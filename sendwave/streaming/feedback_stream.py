@@ -17,7 +17,7 @@ from sendwave import params
 from sendwave.functions.status import delivery_rank, rank_status
 from sendwave.operators import feedback as fb
 from sendwave.operators import reporting
-from sendwave.streaming.common import read_batches, run_available, write_batch
+from sendwave.streaming.common import read_batches, read_prior, run_available, write_batch
 
 EVENTS = StructType(
     [
@@ -42,6 +42,22 @@ DELTAS = StructType(
 )
 
 
+def _event_ids(df: DataFrame) -> DataFrame:
+    return df.select("provider_event_id").distinct()
+
+
+def _top_rank(df: DataFrame) -> DataFrame:
+    return df.groupBy("recipient_id").agg(F.max("rank").alias("rank"))
+
+
+def _latest(df: DataFrame) -> DataFrame:
+    return df.agg(F.max("clock").alias("clock")).filter(F.col("clock").isNotNull())
+
+
+def _emails(df: DataFrame) -> DataFrame:
+    return df.select("email").distinct()
+
+
 class FeedbackState:
     """Where a feedback stream keeps its per-micro-batch outputs."""
 
@@ -64,10 +80,8 @@ def _current_status(spark: SparkSession, recipients: DataFrame, state: FeedbackS
     stored = recipients.select("id", "campaign_id", "delivery_status").join(
         ids.select(F.col("recipient_id").alias("id")), "id", "left_semi"
     )
-    prior = (
-        read_batches(spark, state.delivery, DELIVERY, before)
-        .groupBy("recipient_id")
-        .agg(F.max("rank").alias("_r"))
+    prior = read_prior(spark, state.delivery, DELIVERY, before, _top_rank).select(
+        "recipient_id", F.col("rank").alias("_r")
     )
     joined = stored.join(prior, stored["id"] == prior["recipient_id"], "left")
     rank = F.greatest(delivery_rank(F.col("delivery_status")), F.coalesce(F.col("_r"), F.lit(-1)))
@@ -95,7 +109,7 @@ def feedback_batch(
     resolved, orphans = fb.split_matched(spark.read.parquet(f"{state.matched}/batch={batch_id}"))
     write_batch(orphans, state.orphans, batch_id)
     logged = audit_events.select("provider_event_id").unionByName(
-        read_batches(spark, state.events, EVENTS, batch_id).select("provider_event_id")
+        read_prior(spark, state.events, EVENTS, batch_id, _event_ids)
     )
     new_events = fb.append_feedback_events(logged, resolved)
     write_batch(new_events, state.events, batch_id)
@@ -109,7 +123,7 @@ def feedback_batch(
     )
     write_batch(fb.feedback_counter_deltas(events, current), state.deltas, batch_id)
     listed = suppression.select("email").unionByName(
-        read_batches(spark, state.suppression, SUPPRESSION, batch_id).select("email")
+        read_prior(spark, state.suppression, SUPPRESSION, batch_id, _emails)
     )
     write_batch(fb.update_suppression(listed, fb.suppression_candidates(events)), state.suppression, batch_id)
 
@@ -199,7 +213,7 @@ def early_feedback_batch(
     new = fb.feedback_rows(fb.parse_webhooks(batch)).select(*HELD.fieldNames())
     prev_held = read_batches(spark, held_path, HELD).filter(F.col("batch") == batch_id - 1).drop("batch")
     clock_schema = StructType([StructField("clock", TimestampType())])
-    prev_clock = read_batches(spark, clock_path, clock_schema, batch_id).select("clock")
+    prev_clock = read_prior(spark, clock_path, clock_schema, batch_id, _latest)
     clock = prev_clock.unionByName(new.select(F.col("received_at").alias("clock"))).agg(F.max("clock").alias("clock"))
     write_batch(clock, clock_path, batch_id)
     now = read_batches(spark, clock_path, clock_schema).filter(F.col("batch") == batch_id).select("clock")

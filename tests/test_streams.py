@@ -87,3 +87,23 @@ def test_breaker_stream_equals_batch(spark, root):
     got = {tuple(r) for r in spark.read.parquet(f"{folder}/transitions").select(*monitoring.BREAKER_SCHEMA_COLUMNS).collect()}
     want = {tuple(r) for r in monitoring.reputation_breaker(snaps).select(*monitoring.BREAKER_SCHEMA_COLUMNS).collect()}
     assert got == want and len(want) > 0
+
+
+def test_prior_reads_compact_history(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from sendwave.streaming.common import read_prior, write_batch
+
+    table = tempfile.mkdtemp(prefix="sendwave-compact-") + "/t"
+    schema = StructType([StructField("k", LongType())])
+    for b in range(11):
+        write_batch(spark.createDataFrame([(b,), (b % 3,)], schema), table, b)
+
+    def distinct(df):
+        return df.select("k").distinct()
+
+    for before in (0, 3, 4, 9, 11):
+        got = sorted(r.k for r in read_prior(spark, table, schema, before, distinct, every=4).collect())
+        want = sorted({x for b in range(before) for x in (b, b % 3)})
+        assert got == want, before
+    assert os.path.exists(f"{table}/_compact/upto=8")
