@@ -107,3 +107,24 @@ def test_prior_reads_compact_history(spark):
         want = sorted({x for b in range(before) for x in (b, b % 3)})
         assert got == want, before
     assert os.path.exists(f"{table}/_compact/upto=8")
+
+
+def test_early_feedback_stream_holds_and_expires(spark, root):
+    raw, recipients = read_table(spark, root, "raw_webhooks"), read_table(spark, root, "recipients")
+    folder = tempfile.mkdtemp(prefix="sendwave-early-")
+    chunks = _split(raw, "seq", 3, folder)
+    landing = f"{folder}/landing"
+    os.makedirs(landing)
+    _arrive(spark, chunks, landing, 3)
+    from sendwave.streaming.common import run_available
+
+    run_available(
+        read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1),
+        lambda b, i: fs.early_feedback_batch(spark, b, i, recipients, f"{folder}/state"),
+        f"{folder}/_checkpoint",
+    )
+    got = {r.seq: r.expires_at for r in fs.never_matched(spark, f"{folder}/state").collect()}
+    _, orphans = fb.resolve_feedback(fb.feedback_rows(fb.parse_webhooks(raw)), recipients)
+    want = {r.seq: r.received_at for r in orphans.collect()}
+    assert set(got) == set(want) and len(want) > 0
+    assert all((got[s] - want[s]).total_seconds() == 30 for s in want)
