@@ -42,11 +42,27 @@ def throughput_eta(snapshots: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(_processed().alias("processed"), F.col("total")), F.col("ts")).alias("_f"))
         .select("campaign_id", "second", F.col("_f.processed").alias("processed"), F.col("_f.total").alias("total"))
     )
-    w = Window.partitionBy("campaign_id").orderBy("second")
-    dp = F.col("processed") - F.lag("processed").over(w)
-    ds = F.unix_seconds(F.col("second")) - F.unix_seconds(F.lag("second").over(w))
+    # The previous kept second comes from the same (campaign, day) window, or
+    # for a day's first second from the last second of the campaign's
+    # previous day with frames; that second pass sees one row per day.
+    kept = kept.withColumn("_day", F.floor(F.unix_seconds("second") / 86400))
+    w = Window.partitionBy("campaign_id", "_day").orderBy("second")
+    days = kept.groupBy("campaign_id", "_day").agg(
+        F.max_by(F.struct("second", "processed"), "second").alias("_last")
+    )
+    wd = Window.partitionBy("campaign_id").orderBy("_day")
+    days = days.select("campaign_id", "_day", F.lag("_last").over(wd).alias("_before"))
+    staged = (
+        kept.withColumn("_ps", F.lag("second").over(w))
+        .withColumn("_pp", F.lag("processed").over(w))
+        .join(days, ["campaign_id", "_day"], "left")
+        .withColumn("_ps", F.coalesce(F.col("_ps"), F.col("_before.second")))
+        .withColumn("_pp", F.coalesce(F.col("_pp"), F.col("_before.processed")))
+    )
+    dp = F.col("processed") - F.col("_pp")
+    ds = F.unix_seconds(F.col("second")) - F.unix_seconds(F.col("_ps"))
     rate = F.coalesce(F.greatest(F.lit(0), F.round(F.try_divide(dp.cast("double"), ds))).cast("long"), F.lit(0).cast("long"))
-    out = kept.withColumn("throughput", rate)
+    out = staged.withColumn("throughput", rate)
     remaining = F.col("total") - F.col("processed")
     eta = F.when((remaining > 0) & (F.col("throughput") > 0), remaining / F.col("throughput"))
     return out.select("campaign_id", "second", "processed", "throughput", eta.cast("double").alias("eta_s"))

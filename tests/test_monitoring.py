@@ -84,3 +84,12 @@ def test_rate_rule_slow_down_and_fixed_mode(spark):
     assert got == [400, 50, 250]
     fixed = [r.rate for r in monitoring.send_rate_recommendation(_log(spark, rows), fixed=True).orderBy("tick").collect()]
     assert fixed == [2000, 2000, 2000]
+
+
+def test_throughput_eta_across_midnight(spark):
+    rows = []
+    base = datetime(2026, 3, 10, 23, 59, 59, tzinfo=timezone.utc)
+    for sec, processed in [(0, 10), (1, 30), (3, 70)]:
+        rows.append(("c1", base + timedelta(seconds=sec), "running", 1000, 0, 0, processed, 0, 0, 0, 0, 0, 0, 0))
+    got = [r.throughput for r in monitoring.throughput_eta(spark.createDataFrame(rows, SNAPSHOTS)).orderBy("second").collect()]
+    assert got == [0, 20, 20]
