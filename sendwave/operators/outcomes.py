@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendwave import params
+from sendwave.functions.address import VALID_EMAIL_DUCKDB
 from sendwave.operators.wave import NEXT_STATE_COLUMNS
 
 BATCH_KEY = ["campaign_id", "chunk", "batch"]
@@ -309,3 +310,155 @@ def retry_ranges(outcomes: DataFrame, reaped: DataFrame | None = None) -> DataFr
         )
     )
     return again.unionByName(back)
+
+
+# DuckDB statement of the wave in flight: 'sending' rows with verdict, chunk,
+# batch and position. Building block of the statements below.
+WAVE_IN_FLIGHT_SQL = f"""
+WITH s AS (
+  SELECT r.id AS recipient_id, r.campaign_id, r.attempts AS attempt, r.idempotency_key, c.provider,
+         CASE WHEN NOT {VALID_EMAIL_DUCKDB.replace("email", "r.email")} THEN 'invalid'
+              WHEN r.email IN (SELECT email FROM suppression) THEN 'suppressed' ELSE 'sendable' END AS verdict
+  FROM recipients r LEFT JOIN campaigns c ON c.id = r.campaign_id
+  WHERE r.send_status = 'sending'
+), k AS (
+  SELECT *, (recipient_id - min(recipient_id) OVER (PARTITION BY campaign_id)) // 500 AS chunk,
+         CASE WHEN provider = 'ses' THEN 50 ELSE 100 END AS size
+  FROM s
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id, chunk, verdict ORDER BY recipient_id) - 1 AS n FROM k
+)
+SELECT recipient_id, campaign_id, attempt, idempotency_key, provider, verdict, CAST(chunk AS BIGINT) AS chunk,
+       CASE WHEN verdict = 'sendable' THEN CAST(n // size AS INTEGER) END AS batch,
+       CASE WHEN verdict = 'sendable' THEN CAST(n % size AS INTEGER) END AS pos
+FROM n
+"""
+
+# DuckDB statement of SES send results.
+NORMALIZE_SES_RESPONSES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ses_responses),
+b AS (
+  SELECT *, bool_or(ok) OVER w AS any_ok,
+         bool_or(coalesce(error_name IN ('ThrottlingException', 'TooManyRequestsException'), false)) OVER w AS any_thr
+  FROM d WINDOW w AS (PARTITION BY campaign_id, chunk, batch)
+)
+SELECT campaign_id, chunk, batch, recipient_id, attempt,
+       CASE WHEN NOT any_ok AND any_thr THEN 'throttled' WHEN ok THEN 'sent' ELSE 'failed' END AS status,
+       NOT (NOT any_ok AND any_thr) AND NOT ok
+         AND coalesce(error_name IN ('MessageRejected', 'MailFromDomainNotVerifiedException', 'AccountSuspendedException'), false) AS permanent,
+       CASE WHEN NOT (NOT any_ok AND any_thr) AND ok THEN coalesce(message_id, 'ses-' || idempotency_key) END AS provider_message_id,
+       CASE WHEN NOT (NOT any_ok AND any_thr) AND NOT ok THEN coalesce(error_name, 'UnknownError') END AS error
+FROM b
+"""
+
+# DuckDB statement of Resend send results by position.
+NORMALIZE_RESEND_RESPONSES_SQL = f"""
+WITH w AS (SELECT * FROM ({WAVE_IN_FLIGHT_SQL}) WHERE verdict = 'sendable' AND provider = 'resend'),
+r AS (SELECT DISTINCT ON (campaign_id, chunk, batch) * FROM resend_responses),
+j AS (
+  SELECT w.*, r.ok, r.ids, r.error_name,
+         coalesce(contains(r.error_name, 'rate_limit') OR contains(r.error_name, '429'), false) AS thr
+  FROM w JOIN r ON r.campaign_id = w.campaign_id AND r.chunk = w.chunk AND r.batch = w.batch
+)
+SELECT campaign_id, chunk, batch, recipient_id, attempt,
+       CASE WHEN thr THEN 'throttled' WHEN NOT ok THEN 'failed' ELSE 'sent' END AS status,
+       false AS permanent,
+       CASE WHEN NOT thr AND ok THEN coalesce(ids[pos + 1], 'resend-' || idempotency_key) END AS provider_message_id,
+       CASE WHEN NOT thr AND NOT ok THEN CASE WHEN coalesce(error_name, '') = '' THEN 'resend batch error' ELSE error_name END END AS error
+FROM j
+"""
+
+# DuckDB statement of send results with throttling carried through each chunk.
+PROPAGATE_THROTTLE_SQL = f"""
+WITH u AS (SELECT * FROM ({NORMALIZE_SES_RESPONSES_SQL}) UNION ALL SELECT * FROM ({NORMALIZE_RESEND_RESPONSES_SQL})),
+m AS (SELECT *, min(CASE WHEN status = 'throttled' THEN batch END) OVER (PARTITION BY campaign_id, chunk) AS b0 FROM u)
+SELECT campaign_id, chunk, batch, recipient_id, attempt,
+       CASE WHEN batch >= b0 THEN 'throttled' ELSE status END AS status,
+       CASE WHEN batch >= b0 THEN false ELSE permanent END AS permanent,
+       CASE WHEN batch >= b0 THEN NULL ELSE provider_message_id END AS provider_message_id,
+       CASE WHEN batch >= b0 THEN NULL ELSE error END AS error
+FROM m
+"""
+
+# DuckDB statement of the seven outcomes of the wave in flight.
+CLASSIFY_OUTCOMES_SQL = f"""
+WITH r AS (
+  SELECT recipient_id, attempt,
+         arg_min(status, (CASE WHEN status = 'sent' THEN 0 WHEN status = 'failed' AND permanent THEN 1
+                               WHEN status = 'failed' THEN 2 ELSE 3 END, status, permanent, provider_message_id, error)) AS status,
+         arg_min(permanent, (CASE WHEN status = 'sent' THEN 0 WHEN status = 'failed' AND permanent THEN 1
+                                  WHEN status = 'failed' THEN 2 ELSE 3 END, status, permanent, provider_message_id, error)) AS permanent,
+         arg_min(provider_message_id, (CASE WHEN status = 'sent' THEN 0 WHEN status = 'failed' AND permanent THEN 1
+                                  WHEN status = 'failed' THEN 2 ELSE 3 END, status, permanent, provider_message_id, error)) AS pmid,
+         arg_min(error, (CASE WHEN status = 'sent' THEN 0 WHEN status = 'failed' AND permanent THEN 1
+                                  WHEN status = 'failed' THEN 2 ELSE 3 END, status, permanent, provider_message_id, error)) AS error
+  FROM ({PROPAGATE_THROTTLE_SQL}) GROUP BY recipient_id, attempt
+), j AS (
+  SELECT w.recipient_id, w.campaign_id, w.chunk, w.attempt, w.verdict, r.status, r.permanent, r.pmid, r.error
+  FROM ({WAVE_IN_FLIGHT_SQL}) w LEFT JOIN r ON r.recipient_id = w.recipient_id AND r.attempt = w.attempt
+), o AS (
+  SELECT *, CASE WHEN verdict = 'invalid' THEN 'invalid' WHEN verdict = 'suppressed' THEN 'suppressed'
+                 WHEN status = 'sent' THEN 'sent' WHEN status = 'throttled' THEN 'throttled'
+                 WHEN status = 'failed' AND permanent THEN 'permanent'
+                 WHEN status = 'failed' AND attempt >= 3 THEN 'exhausted'
+                 WHEN status = 'failed' THEN 'retry' END AS outcome
+  FROM j
+)
+SELECT recipient_id, campaign_id, chunk, attempt, outcome,
+       CASE WHEN outcome = 'sent' THEN pmid END AS provider_message_id,
+       CASE WHEN outcome IN ('permanent', 'exhausted', 'retry')
+            THEN coalesce(error, CASE WHEN permanent THEN 'permanent_failure' ELSE 'transient' END) END AS error
+FROM o WHERE outcome IS NOT NULL
+"""
+
+# DuckDB statement of the rows the outcomes change, at the default as_of.
+APPLY_OUTCOMES_SQL = f"""
+SELECT x.id,
+       CASE WHEN o.outcome IN ('invalid', 'permanent', 'exhausted') THEN 'failed'
+            WHEN o.outcome = 'suppressed' THEN 'suppressed' WHEN o.outcome = 'sent' THEN 'sent' ELSE 'pending' END AS send_status,
+       CASE WHEN o.outcome = 'throttled' THEN greatest(x.attempts - 1, 0) ELSE x.attempts END AS attempts,
+       CASE o.outcome WHEN 'invalid' THEN 'invalid_email' WHEN 'sent' THEN NULL WHEN 'permanent' THEN 'permanent_failure'
+                      WHEN 'exhausted' THEN 'retries_exhausted' ELSE x.last_error END AS last_error,
+       CASE WHEN o.outcome = 'sent' THEN o.provider_message_id ELSE x.provider_message_id END AS provider_message_id,
+       CAST(NULL AS TIMESTAMPTZ) AS claimed_at, TIMESTAMPTZ '2026-03-30 00:00:00+00' AS updated_at
+FROM recipients x JOIN ({CLASSIFY_OUTCOMES_SQL}) o ON o.recipient_id = x.id AND o.attempt = x.attempts
+WHERE x.send_status = 'sending'
+"""
+
+# DuckDB statement of the wave's fail events.
+FAILURE_EVENTS_SQL = f"""
+SELECT recipient_id, campaign_id, 'fail' AS type, CAST(NULL AS VARCHAR) AS provider_event_id,
+       CASE outcome WHEN 'invalid' THEN 'invalid_email' WHEN 'permanent' THEN error ELSE 'retries_exhausted' END AS reason,
+       TIMESTAMPTZ '2026-03-30 00:00:00+00' AS created_at
+FROM ({CLASSIFY_OUTCOMES_SQL}) WHERE outcome IN ('invalid', 'permanent', 'exhausted')
+"""
+
+# DuckDB statement of the wave's live counter increments.
+SEND_COUNTER_DELTAS_SQL = f"""
+SELECT campaign_id,
+       CAST(count(*) FILTER (WHERE outcome = 'sent') AS BIGINT) AS sent,
+       CAST(count(*) FILTER (WHERE outcome = 'suppressed') AS BIGINT) AS suppressed,
+       CAST(count(*) FILTER (WHERE outcome IN ('invalid', 'permanent', 'exhausted')) AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE outcome = 'retry') AS BIGINT) AS retried,
+       CAST(count(*) FILTER (WHERE outcome = 'exhausted') AS BIGINT) AS dlq
+FROM ({CLASSIFY_OUTCOMES_SQL}) GROUP BY campaign_id
+"""
+
+# DuckDB statement of the ranges going round again after the wave and reaping.
+RETRY_RANGES_SQL = f"""
+SELECT 'retry' AS kind, campaign_id, chunk, min(recipient_id) AS lo, max(recipient_id) AS hi,
+       CAST(CASE WHEN bool_or(outcome = 'throttled') THEN 1500 ELSE 500 END AS BIGINT) AS delay_ms
+FROM ({CLASSIFY_OUTCOMES_SQL}) WHERE outcome IN ('retry', 'throttled') GROUP BY campaign_id, chunk
+UNION ALL
+SELECT 'reaped', campaign_id, CAST(NULL AS BIGINT), min(id), max(id), CAST(0 AS BIGINT)
+FROM recipients
+WHERE send_status = 'sending' AND claimed_at IS NOT NULL AND attempts < 3
+  AND claimed_at < TIMESTAMPTZ '2026-03-30 00:00:00+00' - INTERVAL 120 SECOND
+GROUP BY campaign_id
+"""
+
+# DuckDB statement of the recorded wave: outcome and new state per changed row.
+SEND_WAVE_RECORD_SQL = f"""
+SELECT a.id, o.campaign_id, o.outcome, a.send_status, a.attempts, a.last_error, a.provider_message_id, a.claimed_at
+FROM ({APPLY_OUTCOMES_SQL}) a JOIN ({CLASSIFY_OUTCOMES_SQL}) o ON o.recipient_id = a.id
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sendwave.operators import audience, feedback, lifecycle, monitoring, reporting, wave
+from sendwave.operators import audience, feedback, lifecycle, monitoring, outcomes, reporting, wave
 from sendwave.plans import feedback as feedback_jobs
 from sendwave.plans import maintenance, monitor, reports, send
 from tests.conftest import assert_matches_sql, data_dir
@@ -61,3 +61,23 @@ FEEDBACK_CASES = [
 def test_feedback_job_matches_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+SEND_CASES = [
+    (send.normalize_ses_responses, outcomes.NORMALIZE_SES_RESPONSES_SQL),
+    (send.normalize_resend_responses, outcomes.NORMALIZE_RESEND_RESPONSES_SQL),
+    (send.propagate_throttle, outcomes.PROPAGATE_THROTTLE_SQL),
+    (send.classify_outcomes, outcomes.CLASSIFY_OUTCOMES_SQL),
+    (send.apply_outcomes, outcomes.APPLY_OUTCOMES_SQL),
+    (send.failure_events, outcomes.FAILURE_EVENTS_SQL),
+    (send.send_counter_deltas, outcomes.SEND_COUNTER_DELTAS_SQL),
+    (send.retry_ranges, outcomes.RETRY_RANGES_SQL),
+    (send.send_wave_record, outcomes.SEND_WAVE_RECORD_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("job, sql", SEND_CASES, ids=[c[0].__name__ for c in SEND_CASES])
+def test_send_job_matches_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
