@@ -403,7 +403,7 @@ WHERE x.delivery_status IS DISTINCT FROM ['unknown', 'delivered', 'bounced', 'co
 PARSED_WEBHOOKS_SQL = """
 WITH b AS (
   SELECT seq, provider, received_at,
-         CASE WHEN json_valid(body) AND regexp_matches(body, '^[ \t\n\r]*\{') THEN body END AS jbody
+         CASE WHEN json_valid(body) AND regexp_matches(body, '^[ \\t\\n\\r]*[{]') THEN body END AS jbody
   FROM raw_webhooks
 ), m AS (
   SELECT *, jbody IS NOT NULL AS obj,
