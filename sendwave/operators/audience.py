@@ -191,3 +191,20 @@ FROM (
   FROM campaigns
 )
 """
+
+# DuckDB statement of the rows an audience load adds, ids aside.
+AUDIENCE_LOAD_SQL = """
+WITH a AS (
+  SELECT u.* FROM audience_uploads u
+  WHERE u.email IS NOT NULL AND u.campaign_id IN (SELECT id FROM campaigns)
+), w AS (
+  SELECT campaign_id, idempotency_key,
+         arg_min(email, (uploaded_at, email, name IS NOT NULL, name)) AS email,
+         arg_min_null(name, (uploaded_at, email, name IS NOT NULL, name)) AS name
+  FROM a GROUP BY campaign_id, idempotency_key
+)
+SELECT campaign_id, idempotency_key, email, coalesce(name, '') AS name, 'pending' AS send_status,
+       'unknown' AS delivery_status, 0 AS attempts, TIMESTAMPTZ '2026-03-30 00:00:00+00' AS updated_at
+FROM w
+WHERE NOT EXISTS (SELECT 1 FROM recipients r WHERE r.campaign_id = w.campaign_id AND r.idempotency_key = w.idempotency_key)
+"""

@@ -535,3 +535,25 @@ FEEDBACK_INGEST_BATCH_SQL = f"""
 SELECT recipient_id, campaign_id, new_status AS delivery_status
 FROM ({APPLY_DELIVERY_FEEDBACK_SQL}) WHERE new_status <> old_status
 """
+
+# DuckDB statement of stream feedback that never finds its recipient.
+EARLY_FEEDBACK_SQL = f"""
+SELECT seq, provider_message_id, type, received_at + INTERVAL 30 SECOND AS expires_at
+FROM ({PARSED_WEBHOOKS_SQL})
+WHERE cause IS NULL
+  AND provider_message_id NOT IN (SELECT provider_message_id FROM recipients WHERE provider_message_id IS NOT NULL)
+"""
+
+# DuckDB statement of live delivery counters after all feedback, with progress.
+LIVE_COUNTERS_SQL = f"""
+SELECT c.id AS campaign_id,
+       coalesce(s.delivered, 0) + coalesce(d.delivered, 0) AS delivered,
+       coalesce(s.bounced, 0) + coalesce(d.bounced, 0) AS bounced,
+       coalesce(s.complained, 0) + coalesce(d.complained, 0) AS complained,
+       CASE WHEN c.total_recipients = 0 THEN 0.0
+            ELSE (coalesce(s.sent, 0) + coalesce(s.failed, 0) + coalesce(s.suppressed, 0))::DOUBLE / c.total_recipients END
+         AS progress
+FROM campaigns c
+LEFT JOIN campaign_stats s ON s.campaign_id = c.id
+LEFT JOIN ({FEEDBACK_COUNTER_DELTAS_SQL}) d ON d.campaign_id = c.id
+"""

@@ -340,3 +340,9 @@ SELECT campaign_id, second, processed, throughput,
        CASE WHEN total - processed > 0 AND throughput > 0 THEN (total - processed)::DOUBLE / throughput END AS eta_s
 FROM m
 """
+
+# DuckDB statement of finished recipients per campaign and second.
+THROUGHPUT_STREAM_SQL = """
+SELECT campaign_id, to_timestamp(floor(epoch_us(updated_at) / 1000000)) AS window_start, CAST(count(*) AS BIGINT) AS finished
+FROM recipients WHERE send_status IN ('sent', 'failed', 'suppressed') GROUP BY 1, 2
+"""

@@ -400,3 +400,11 @@ SELECT campaign_id, CAST(count(*) AS BIGINT) AS open_rows,
        CAST(count(*) FILTER (WHERE verdict = 'sendable') AS BIGINT) AS sendable
 FROM v GROUP BY campaign_id
 """
+
+# DuckDB statement of every recipient's unsubscribe link.
+UNSUBSCRIBE_LINKS_SQL = """
+SELECT id, campaign_id,
+       'https://u.example/unsub?t=' || replace(replace(replace(to_base64(encode(campaign_id || ':' || email)), '+', '-'), '/', '_'), '=', '')
+         AS unsubscribe_url
+FROM recipients
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from sendwave.operators import audience, feedback, lifecycle, monitoring, outcomes, reporting, wave
 from sendwave.plans import feedback as feedback_jobs
-from sendwave.plans import maintenance, monitor, reports, send
+from sendwave.plans import maintenance, monitor, reports, send, streams
 from tests.conftest import assert_matches_sql, data_dir
 
 CASES = [
@@ -81,3 +81,19 @@ SEND_CASES = [
 def test_send_job_matches_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+MORE_CASES = [
+    (send.unsubscribe_links, wave.UNSUBSCRIBE_LINKS_SQL),
+    (maintenance.audience_load, audience.AUDIENCE_LOAD_SQL),
+    (streams.early_feedback_stream, feedback.EARLY_FEEDBACK_SQL),
+    (streams.live_counters_stream, feedback.LIVE_COUNTERS_SQL),
+    (streams.throughput_stream, monitoring.THROUGHPUT_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_jobs_match_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
