@@ -136,3 +136,26 @@ def test_status_history_last_command_wins(spark):
     got = {r.campaign_id: (r.status, r.started_at, r.completed_at, r.commands) for r in lifecycle.campaign_status_history(cmds).collect()}
     assert got["u1"][0] == "send_complete" and got["u1"][3] == 4
     assert got["u2"][0] == "cancelled" and got["u2"][1] is None
+
+
+def test_integrity_checks(spark):
+    from sendwave.schemas import AUDIT_EVENTS, CAMPAIGN_STATS, CAMPAIGNS, SUPPRESSION
+
+    t = AS_OF
+    camps = spark.createDataFrame(
+        [("a", "n", "s", "b", "f", "ses", "running", 1, t, None, None), ("a", "n", "s", "b", "f", "ses", "weird", 1, t, None, None)],
+        CAMPAIGNS,
+    )
+    rec = _recipients(spark, [(1, "a", "pending", 0, None, None), (1, "zz", "lost", 0, None, None)])
+    audit = spark.createDataFrame([(1, "a", 1, "fail", None, None, t), (2, "a", 1, "fail", None, None, t)], AUDIT_EVENTS)
+    stats = spark.createDataFrame([], CAMPAIGN_STATS)
+    sup = spark.createDataFrame([("x@y.z", "manual", t), ("x@y.z", "bounce", t)], SUPPRESSION)
+    got = {(r.table_name, r.check_name): r.violations for r in lifecycle.audit_integrity(camps, rec, audit, stats, sup).collect()}
+    assert got == {
+        ("campaigns", "duplicate_id"): 1,
+        ("campaigns", "status_enum"): 1,
+        ("recipients", "duplicate_id"): 1,
+        ("recipients", "send_status_enum"): 1,
+        ("recipients", "orphan_campaign"): 1,
+        ("suppression", "duplicate_email"): 1,
+    }
