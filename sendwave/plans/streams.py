@@ -9,13 +9,15 @@ same functions keep running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sendwave import schemas
 from sendwave.sources.tables import new_run_dir, read_table
 from sendwave.streaming import feedback_stream as fs
 from sendwave.streaming import monitor_stream as ms
+from sendwave.streaming import progress_stream as ps
 from sendwave.streaming import unsubscribe_stream as us
-from sendwave.streaming.common import run_available, table_stream
+from sendwave.streaming.common import read_stream, run_available, table_stream
 
 
 def feedback_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -28,22 +30,22 @@ def feedback_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_counters_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Live delivery counters and progress per campaign as feedback streams in."""
+    """Live delivery counters and progress per campaign as feedback streams in.
+
+    The ingest stream writes per-micro-batch counter deltas; a second stream
+    reads that table and keeps running sums per campaign in a streaming
+    aggregation, emitting a progress frame per micro-batch.
+    """
     recipients, audit, suppression, campaigns, stats = (
         read_table(spark, root, n) for n in ("recipients", "audit_events", "suppression", "campaigns", "campaign_stats")
     )
     state = fs.FeedbackState(new_run_dir(spark, "live_counters_stream"))
     stream = table_stream(spark, root, "raw_webhooks", schemas.RAW_WEBHOOKS)
-    fs.run_feedback_stream(
-        spark,
-        stream,
-        recipients,
-        audit,
-        suppression,
-        state,
-        on_batch=lambda i: fs.snapshot_live_counters(spark, campaigns, stats, state, i),
-    )
-    return fs.live_counters(spark, campaigns, stats, state)
+    fs.run_feedback_stream(spark, stream, recipients, audit, suppression, state)
+    deltas = read_stream(spark, state.deltas, StructType([*ps.DELTA_SCHEMA.fields, StructField("batch", LongType())]))
+    progress = f"{state.folder}/progress"
+    ps.run_progress_stream(spark, deltas.drop("batch"), campaigns, stats, progress)
+    return fs.live_counters(spark, campaigns, stats, progress)
 
 
 def early_feedback_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from sendwave.functions.status import delivery_rank, rank_status
 from sendwave.operators import feedback as fb
 from sendwave.operators import reporting
 from sendwave.streaming.common import read_batches, read_prior, run_available, write_batch
+from sendwave.streaming.progress_stream import latest_frames
 
 EVENTS = StructType(
     [
@@ -161,31 +162,22 @@ def delivery_changes(spark: SparkSession, recipients: DataFrame, state: Feedback
     )
 
 
-def live_counters(spark: SparkSession, campaigns: DataFrame, stats: DataFrame, state: FeedbackState) -> DataFrame:
-    """Stored counters plus every micro-batch's feedback deltas, with progress."""
-    deltas = (
-        read_batches(spark, state.deltas, DELTAS)
-        .groupBy("campaign_id")
-        .agg(*[F.sum(c).alias(f"_d_{c}") for c in ("delivered", "bounced", "complained")])
+def live_counters(spark: SparkSession, campaigns: DataFrame, stats: DataFrame, progress_folder: str) -> DataFrame:
+    """Every campaign's live delivery counters and progress.
+
+    Campaigns with feedback take their newest progress frame; the others keep
+    their stored counters.
+    """
+    frames = latest_frames(spark, progress_folder).select(
+        "campaign_id", *[F.col(c).alias(f"_f_{c}") for c in ("delivered", "bounced", "complained")]
     )
-    prog = reporting.campaign_progress(campaigns, stats)
-    out = prog.join(deltas, "campaign_id", "left")
+    stored = reporting.campaign_progress(campaigns, stats)
+    out = stored.join(frames, "campaign_id", "left")
     for c in ("delivered", "bounced", "complained"):
-        out = out.withColumn(c, F.col(c) + F.coalesce(F.col(f"_d_{c}"), F.lit(0)))
+        out = out.withColumn(c, F.coalesce(F.col(f"_f_{c}"), F.col(c)))
     return out.select("campaign_id", "delivered", "bounced", "complained", "progress")
 
 
-def snapshot_live_counters(spark: SparkSession, campaigns: DataFrame, stats: DataFrame, state: FeedbackState, batch_id: int) -> None:
-    """Write one progress frame per campaign touched by a micro-batch."""
-    touched = read_batches(spark, state.deltas, DELTAS).filter(F.col("batch") == batch_id).select("campaign_id")
-    frame = (
-        live_counters(spark, campaigns, stats, state)
-        .join(touched, "campaign_id", "left_semi")
-        .withColumn("ts", F.current_timestamp())
-    )
-    write_batch(frame, state.snapshots, batch_id)
-
-
 HELD = StructType(
     [
         StructField("seq", LongType()),

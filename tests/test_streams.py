@@ -128,3 +128,33 @@ def test_early_feedback_stream_holds_and_expires(spark, root):
     want = {r.seq: r.received_at for r in orphans.collect()}
     assert set(got) == set(want) and len(want) > 0
     assert all((got[s] - want[s]).total_seconds() == 30 for s in want)
+
+
+def test_progress_stream_sums_deltas_across_restart(spark):
+    from sendwave.schemas import CAMPAIGN_STATS, COUNTERS
+    from sendwave.streaming import progress_stream as ps
+
+    folder = tempfile.mkdtemp(prefix="sendwave-progress-")
+    landing = f"{folder}/landing"
+    camps = spark.createDataFrame([("a", "running", 10), ("b", "running", 4)], "id string, status string, total_recipients long")
+    from datetime import datetime, timezone
+
+    stats = spark.createDataFrame([("a", *([1] * 10), datetime(2026, 3, 1, tzinfo=timezone.utc))], CAMPAIGN_STATS)
+    waves = [[("a", 2, 1), ("b", 1, 0)], [("a", 3, 0)], [("b", 0, 2)]]
+    for i, rows in enumerate(waves):
+        df = spark.createDataFrame(rows, "campaign_id string, sent long, bounced long")
+        df.coalesce(1).write.parquet(f"{landing}/w{i}")
+    stream = read_stream(spark, f"{landing}/w0", ps.DELTA_SCHEMA)
+    ps.run_progress_stream(spark, stream, camps, stats, f"{folder}/p0")
+    # One folder of arrivals, fed twice with a restart in between.
+    import shutil
+
+    os.makedirs(f"{folder}/all")
+    for i in range(3):
+        for f in os.listdir(f"{landing}/w{i}"):
+            if f.endswith(".parquet"):
+                shutil.copy(f"{landing}/w{i}/{f}", f"{folder}/all/w{i}.parquet")
+        ps.run_progress_stream(spark, read_stream(spark, f"{folder}/all", ps.DELTA_SCHEMA, max_files_per_trigger=1), camps, stats, f"{folder}/p")
+    got = {r.campaign_id: (r.sent, r.bounced, r.processed, r.progress) for r in ps.latest_frames(spark, f"{folder}/p").collect()}
+    assert got == {"a": (6, 2, 8, 0.8), "b": (1, 2, 1, 0.25)}
+    assert set(COUNTERS) <= set(ps.FRAME_SCHEMA.fieldNames())
