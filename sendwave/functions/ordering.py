@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sendwave.sources.tables import shared_dir
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position", parts: int | None = None) -> DataFrame:
     """Add a 1-based position of each row in the total order ``order``.
@@ -18,7 +20,11 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # The range bounds come from a sample, so the numbered rows are written
+    # once: counts and numbering then see the same partition of every row,
+    # even if a lost task is recomputed.
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
