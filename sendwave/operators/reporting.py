@@ -507,3 +507,91 @@ WITH k AS (
 
 # DuckDB statement of the per-counter drift of active campaigns.
 STATS_RECONCILE_SQL = _stats_reconcile_sql()
+
+
+def _domain(email: Column) -> Column:
+    """Lower-cased text after the last '@' of an address, or NULL without one."""
+    return F.when(email.contains("@"), F.lower(F.substring_index(email, "@", -1)))
+
+
+def domain_deliverability(recipients: DataFrame, min_sent: int = 1) -> DataFrame:
+    """Delivery, bounce and complaint rates per receiving domain.
+
+    Mailbox providers judge a sender per domain, so this is where a
+    reputation problem shows first. Counts sent rows per lower-cased domain;
+    rates are over sent rows. A dominant domain is just another group:
+    partial aggregation runs before the shuffle.
+    """
+    sent = recipients.filter(F.col("send_status") == "sent").select(
+        _domain(F.col("email")).alias("domain"), "delivery_status"
+    )
+    return (
+        sent.groupBy("domain")
+        .agg(
+            F.count(F.lit(1)).alias("sent"),
+            F.count_if(F.col("delivery_status") == "delivered").cast("long").alias("delivered"),
+            F.count_if(F.col("delivery_status") == "bounced").cast("long").alias("bounced"),
+            F.count_if(F.col("delivery_status") == "complained").cast("long").alias("complained"),
+        )
+        .filter(F.col("sent") >= min_sent)
+        .withColumn("bounce_rate", F.col("bounced") / F.col("sent"))
+        .withColumn("complaint_rate", F.col("complained") / F.col("sent"))
+    )
+
+
+def provider_outcomes(campaigns: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Send and delivery counters per provider across all campaigns.
+
+    Provider names outside dryrun, ses and resend route to dryrun, as sending does.
+    """
+    route = F.when(F.col("provider").isin("ses", "resend"), F.col("provider")).otherwise("dryrun")
+    per_campaign = recipients.groupBy("campaign_id").agg(*_counter_aggs())
+    routed = campaigns.select(F.col("id").alias("campaign_id"), route.alias("provider")).join(per_campaign, "campaign_id")
+    return routed.groupBy("provider").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTERS])
+
+
+def suppression_growth(suppression: DataFrame) -> DataFrame:
+    """New suppression entries per UTC day and reason, with the running total per reason."""
+    day = F.to_date(F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 86400) * 86400), "yyyy-MM-dd")
+    daily = suppression.groupBy(day.alias("day"), "reason").agg(F.count(F.lit(1)).alias("added"))
+    w = Window.partitionBy("reason").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("total", F.sum("added").over(w).cast("long"))
+
+
+# DuckDB statement of deliverability per receiving domain.
+DOMAIN_DELIVERABILITY_SQL = """
+SELECT domain, CAST(count(*) AS BIGINT) AS sent,
+       CAST(count(*) FILTER (WHERE delivery_status = 'delivered') AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE delivery_status = 'bounced') AS BIGINT) AS bounced,
+       CAST(count(*) FILTER (WHERE delivery_status = 'complained') AS BIGINT) AS complained,
+       count(*) FILTER (WHERE delivery_status = 'bounced')::DOUBLE / count(*) AS bounce_rate,
+       count(*) FILTER (WHERE delivery_status = 'complained')::DOUBLE / count(*) AS complaint_rate
+FROM (SELECT CASE WHEN contains(email, '@') THEN lower(split_part(email, '@', -1)) END AS domain, delivery_status
+      FROM recipients WHERE send_status = 'sent')
+GROUP BY domain
+"""
+
+# DuckDB statement of counters per provider.
+PROVIDER_OUTCOMES_SQL = """
+SELECT CASE WHEN c.provider IN ('ses', 'resend') THEN c.provider ELSE 'dryrun' END AS provider,
+       CAST(count(*) FILTER (WHERE r.send_status = 'pending') AS BIGINT) AS pending,
+       CAST(count(*) FILTER (WHERE r.send_status = 'sending') AS BIGINT) AS sending,
+       CAST(count(*) FILTER (WHERE r.send_status = 'sent') AS BIGINT) AS sent,
+       CAST(count(*) FILTER (WHERE r.send_status = 'failed') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE r.send_status = 'suppressed') AS BIGINT) AS suppressed,
+       CAST(count(*) FILTER (WHERE r.delivery_status = 'delivered') AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE r.delivery_status = 'bounced') AS BIGINT) AS bounced,
+       CAST(count(*) FILTER (WHERE r.delivery_status = 'complained') AS BIGINT) AS complained,
+       CAST(count(*) FILTER (WHERE r.attempts > 1) AS BIGINT) AS retried,
+       CAST(count(*) FILTER (WHERE r.send_status = 'failed'
+            AND r.last_error IN ('retries_exhausted', 'reaped_after_max_attempts')) AS BIGINT) AS dlq
+FROM recipients r JOIN campaigns c ON c.id = r.campaign_id
+GROUP BY 1
+"""
+
+# DuckDB statement of daily suppression growth per reason.
+SUPPRESSION_GROWTH_SQL = """
+SELECT day, reason, added, CAST(sum(added) OVER (PARTITION BY reason ORDER BY day) AS BIGINT) AS total
+FROM (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, reason, CAST(count(*) AS BIGINT) AS added
+      FROM suppression GROUP BY 1, 2)
+"""

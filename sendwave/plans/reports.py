@@ -94,3 +94,18 @@ def dead_letter_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct addresses per campaign and overall."""
     return reporting.approx_distinct_addresses(read_table(spark, root, "recipients"))
+
+
+def domain_deliverability(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery, bounce and complaint rates per receiving domain."""
+    return reporting.domain_deliverability(read_table(spark, root, "recipients"))
+
+
+def provider_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Send and delivery counters per provider across all campaigns."""
+    return reporting.provider_outcomes(read_table(spark, root, "campaigns"), read_table(spark, root, "recipients"))
+
+
+def suppression_growth(spark: SparkSession, root: str) -> DataFrame:
+    """New suppression entries per day and reason with running totals."""
+    return reporting.suppression_growth(read_table(spark, root, "suppression"))

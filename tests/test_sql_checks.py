@@ -97,3 +97,17 @@ MORE_CASES = [
 def test_more_jobs_match_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+ADDED_CASES = [
+    (reports.domain_deliverability, reporting.DOMAIN_DELIVERABILITY_SQL),
+    (reports.provider_outcomes, reporting.PROVIDER_OUTCOMES_SQL),
+    (reports.suppression_growth, reporting.SUPPRESSION_GROWTH_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", ADDED_CASES, ids=[c[0].__name__ for c in ADDED_CASES])
+def test_added_reports_match_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
