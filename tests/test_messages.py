@@ -67,3 +67,27 @@ def test_link_then_decode_round_trip(spark):
     decoded = fb.decode_unsubscribe_tokens(toks).collect()
     assert sorted(r.email for r in decoded) == sorted(emails)
     assert all(r.accepted and r.campaign_id == "6ecd18ad-a2ee-40ef-bbeb-000000000000" for r in decoded)
+
+
+def test_outbox_requests(spark):
+    import json
+
+    rows = [
+        ("c1", 0, 0, 1, 10, 1, "sendable", "x@y.io", "S", "<p>1</p>", "https://u/1", "n", "k10", "ses", "f@x.io"),
+        ("c2", 0, 0, 1, 21, 1, "sendable", "b@y.io", "S2", "<p>b</p>", "https://u/b", "n", "k21", "resend", "g@x.io"),
+        ("c2", 0, 0, 0, 20, 1, "sendable", "a@y.io", "S2", "<p>a</p>", "https://u/a", "n", "k20", "resend", "g@x.io"),
+        ("c3", 0, 0, 0, 30, 1, "sendable", "z@y.io", "S3", "<p>z</p>", "https://u/z", "n", "k30", "SES", "h@x.io"),
+        ("c3", 0, None, None, 31, 1, "invalid", "bad", None, None, None, "n", "k31", "SES", "h@x.io"),
+    ]
+    cols = ("campaign_id string, chunk long, batch int, pos int, recipient_id long, attempt int, verdict string, "
+            "to_email string, subject string, html string, unsubscribe_url string, name string, idempotency_key string, "
+            "provider string, from_email string")
+    out = {(r.provider, r.campaign_id): r for r in wave.export_outbox(spark.createDataFrame(rows, cols)).collect()}
+    assert set(out) == {("ses", "c1"), ("resend", "c2"), ("dryrun", "c3")}
+    ses = json.loads(out[("ses", "c1")].request)
+    assert ses["Destination"]["ToAddresses"] == ["x@y.io"]
+    assert ses["Content"]["Simple"]["Body"]["Html"] == {"Data": "<p>1</p>", "Charset": "UTF-8"}
+    batch = json.loads(out[("resend", "c2")].request)
+    assert [m["to"] for m in batch] == [["a@y.io"], ["b@y.io"]]
+    assert batch[0]["headers"] == {"List-Unsubscribe": "<https://u/a>", "List-Unsubscribe-Post": "List-Unsubscribe=One-Click"}
+    assert out[("resend", "c2")].messages == 2
