@@ -29,9 +29,10 @@ def utf16_length(col: Column) -> Column:
 def is_valid_email(col: Column | str) -> Column:
     """True for a syntactically valid address, False otherwise (NULL included)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(
-        (utf16_length(c) <= MAX_ADDRESS_UNITS) & c.rlike(ADDRESS_PATTERN), F.lit(False)
-    )
+    # A string never has more UTF-16 units than UTF-8 bytes, so the exact
+    # count is only needed for the rare long address.
+    short = (F.octet_length(c) <= MAX_ADDRESS_UNITS) | (utf16_length(c) <= MAX_ADDRESS_UNITS)
+    return F.coalesce(short & c.rlike(ADDRESS_PATTERN), F.lit(False))
 
 
 def base64url(col: Column) -> Column:

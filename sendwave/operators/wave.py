@@ -216,24 +216,29 @@ def prepare_wave(
     chunk_size: int = params.CHUNK_SIZE,
     base_url: str = params.DEFAULT_BASE_URL,
     attempt: Column | None = None,
+    escape_subject: bool = True,
 ) -> DataFrame:
     """Screen, batch and render claimed rows.
 
     One row per claimed row: campaign_id, recipient_id, attempt, verdict,
     chunk, batch, pos, to_email, subject, html, unsubscribe_url, plus the
     provider, sender and idempotency key the outbox needs. Batch places and
-    messages are NULL unless the verdict is 'sendable'.
+    messages are NULL unless the verdict is 'sendable'. The compiled
+    templates join once per row (one row per campaign, so the planner can
+    broadcast them) and only sendable rows are merged.
     """
-    screened = screen_recipients(claimed, suppression)
-    batched = assign_batches(screened, campaigns, chunk_size)
-    templates = compile_templates(campaigns)
-    sendable = batched.filter(F.col("verdict") == "sendable")
-    rendered = render_messages(sendable.select("id", "campaign_id", "email", "name"), templates, base_url)
-    msgs = rendered.select("id", "subject", "html", "unsubscribe_url")
-    meta = campaigns.select(F.col("id").alias("campaign_id"), "provider", "from_email")
+    batched = assign_batches(screen_recipients(claimed, suppression), campaigns, chunk_size)
+    sendable = F.col("verdict") == "sendable"
+    url = unsubscribe_url(base_url, F.col("campaign_id"), F.col("email"))
+    raw = {
+        "name": F.coalesce(F.col("name"), F.lit("")),
+        "email": F.coalesce(F.col("email"), F.lit("")),
+        "unsubscribeUrl": F.col("_url"),
+    }
+    escaped = {k: html_escape(v) for k, v in raw.items()}
     return (
-        batched.join(msgs, "id", "left")
-        .join(meta, "campaign_id", "left")
+        batched.join(compile_templates(campaigns), "campaign_id", "left")
+        .withColumn("_url", F.when(sendable, url))
         .select(
             "campaign_id",
             F.col("id").alias("recipient_id"),
@@ -243,9 +248,9 @@ def prepare_wave(
             "batch",
             "pos",
             F.col("email").alias("to_email"),
-            "subject",
-            "html",
-            "unsubscribe_url",
+            F.when(sendable, _merge(F.col("subject_lits"), F.col("subject_keys"), escaped if escape_subject else raw)).alias("subject"),
+            F.when(sendable, _merge(F.col("body_template_lits"), F.col("body_template_keys"), escaped)).alias("html"),
+            F.col("_url").alias("unsubscribe_url"),
             "name",
             "idempotency_key",
             "provider",
