@@ -346,3 +346,88 @@ THROUGHPUT_STREAM_SQL = """
 SELECT campaign_id, to_timestamp(floor(epoch_us(updated_at) / 1000000)) AS window_start, CAST(count(*) AS BIGINT) AS finished
 FROM recipients WHERE send_status IN ('sent', 'failed', 'suppressed') GROUP BY 1, 2
 """
+
+_BREACH_SQL = (
+    "({d} + {b} + {c} >= 500 AND ({b}::DOUBLE / ({d} + {b} + {c}) > 0.05 OR {c}::DOUBLE / ({d} + {b} + {c}) > 0.001))"
+)
+
+# DuckDB statement of the breaker as a recursive fold over each campaign's frames.
+REPUTATION_BREAKER_SQL = f"""
+WITH RECURSIVE f AS (
+  SELECT campaign_id, ts, status, delivered AS d, bounced AS b, complained AS c,
+         row_number() OVER (PARTITION BY campaign_id ORDER BY ts) AS n
+  FROM (SELECT DISTINCT campaign_id, ts, status, delivered, bounced, complained FROM snapshots)
+), r AS (
+  SELECT campaign_id, 0::BIGINT AS n, 'CLOSED' AS state, CAST(NULL AS TIMESTAMPTZ) AS opened_at,
+         0::BIGINT AS bd, 0::BIGINT AS bb, 0::BIGINT AS bc, CAST(NULL AS VARCHAR) AS step,
+         CAST(NULL AS TIMESTAMPTZ) AS ts, CAST(NULL AS VARCHAR) AS status
+  FROM (SELECT DISTINCT campaign_id FROM f)
+  UNION ALL
+  SELECT x.campaign_id, x.n,
+         CASE x.step WHEN 'trip' THEN 'OPEN' WHEN 'probe' THEN 'HALF_OPEN' WHEN 'retrip' THEN 'OPEN'
+                     WHEN 'close' THEN 'CLOSED' ELSE x.state END,
+         CASE WHEN x.step IN ('trip', 'retrip') THEN x.ts ELSE x.opened_at END,
+         CASE WHEN x.step = 'probe' THEN x.d ELSE x.bd END,
+         CASE WHEN x.step = 'probe' THEN x.b ELSE x.bb END,
+         CASE WHEN x.step = 'probe' THEN x.c ELSE x.bc END,
+         x.step, x.ts, x.status
+  FROM (
+    SELECT r.state, r.opened_at, r.bd, r.bb, r.bc, f.*,
+           CASE WHEN f.status NOT IN ('running', 'paused') THEN NULL
+                WHEN r.state = 'CLOSED' AND f.status = 'running'
+                     AND {_BREACH_SQL.format(d="f.d", b="f.b", c="f.c")} THEN 'trip'
+                WHEN r.state = 'OPEN' AND epoch_us(f.ts) - epoch_us(r.opened_at) >= 30000000 THEN 'probe'
+                WHEN r.state = 'HALF_OPEN' AND (f.d - r.bd) + (f.b - r.bb) + (f.c - r.bc) >= 500 THEN
+                  CASE WHEN {_BREACH_SQL.format(d="(f.d - r.bd)", b="(f.b - r.bb)", c="(f.c - r.bc)")} THEN 'retrip' ELSE 'close' END
+           END AS step
+    FROM r JOIN f ON f.campaign_id = r.campaign_id AND f.n = r.n + 1
+  ) x
+)
+SELECT campaign_id, ts,
+       CASE step WHEN 'trip' THEN 'CLOSED' WHEN 'probe' THEN 'OPEN' ELSE 'HALF_OPEN' END AS from_state,
+       CASE step WHEN 'probe' THEN 'HALF_OPEN' WHEN 'close' THEN 'CLOSED' ELSE 'OPEN' END AS to_state,
+       step = 'trip' OR (step = 'retrip' AND status = 'running') AS pause,
+       step = 'probe' AND status = 'paused' AS resume,
+       step <> 'close' AS slow_down
+FROM r WHERE step IS NOT NULL
+"""
+
+# DuckDB statement of the rate rule as a recursive fold over each account's ticks.
+SEND_RATE_RECOMMENDATION_SQL = """
+WITH RECURSIVE t AS (
+  SELECT account, to_timestamp(floor(epoch_us(ts) / 2000000) * 2) AS tick, count(*) FILTER (WHERE throttled) AS thr
+  FROM batch_log GROUP BY 1, 2
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY account ORDER BY tick) AS k,
+         CASE WHEN starts_with(account, 'ses:') THEN 14 WHEN account = 'resend:main' THEN 10 ELSE 2000 END AS ceiling
+  FROM t
+), r AS (
+  SELECT account, 0::BIGINT AS k, least(200, max(ceiling))::BIGINT AS rate, CAST(NULL AS TIMESTAMPTZ) AS tick
+  FROM n GROUP BY account
+  UNION ALL
+  SELECT n.account, n.k,
+         CASE WHEN n.thr > 0 THEN greatest(least(50, n.ceiling), floor(r.rate * 0.5))
+              ELSE least(n.ceiling, r.rate + 200) END::BIGINT,
+         n.tick
+  FROM r JOIN n ON n.account = r.account AND n.k = r.k + 1
+)
+SELECT account, tick, rate FROM r WHERE k > 0
+"""
+
+# DuckDB statement of the token-bucket audit as the per-batch recursion at 400/s,
+# in micro-message units.
+RATE_LIMIT_AUDIT_SQL = """
+WITH RECURSIVE n AS (
+  SELECT seq, account, epoch_us(ts) AS t, size, row_number() OVER (PARTITION BY account ORDER BY ts, seq) AS k
+  FROM batch_log
+), r AS (
+  SELECT account, seq, k, t, size, size * 1000000 AS d FROM n WHERE k = 1
+  UNION ALL
+  SELECT n.account, n.seq, n.k, n.t, n.size, greatest(0, r.d - 400 * (n.t - r.t)) + n.size * 1000000
+  FROM r JOIN n ON n.account = r.account AND n.k = r.k + 1
+)
+SELECT seq, account, d / 1e6 AS deficit, d > greatest(400, size) * 1000000 AS over,
+       CAST(CASE WHEN d > greatest(400, size) * 1000000
+                 THEN (d - greatest(400, size) * 1000000 + 399999) // 400000 ELSE 0 END AS BIGINT) AS wait_ms
+FROM r
+"""

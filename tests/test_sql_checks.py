@@ -111,3 +111,18 @@ ADDED_CASES = [
 def test_added_reports_match_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+FOLD_CASES = [
+    (monitor.reputation_breaker, monitoring.REPUTATION_BREAKER_SQL),
+    (streams.reputation_breaker_stream, monitoring.REPUTATION_BREAKER_SQL),
+    (monitor.send_rate_recommendation, monitoring.SEND_RATE_RECOMMENDATION_SQL),
+    (monitor.rate_limit_audit, monitoring.RATE_LIMIT_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", FOLD_CASES, ids=[c[0].__name__ for c in FOLD_CASES])
+def test_folds_match_recursive_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
