@@ -208,3 +208,16 @@ SELECT campaign_id, idempotency_key, email, coalesce(name, '') AS name, 'pending
 FROM w
 WHERE NOT EXISTS (SELECT 1 FROM recipients r WHERE r.campaign_id = w.campaign_id AND r.idempotency_key = w.idempotency_key)
 """
+
+# DuckDB statement of the generated audience with the default seed '0'.
+AUDIENCE_GENERATE_SQL = """
+WITH d AS (
+  SELECT id AS campaign_id, total_recipients AS n, row_number() OVER (ORDER BY id) AS ordinal
+  FROM campaigns WHERE status = 'draft' AND total_recipients BETWEEN 1 AND 5000000
+), g AS (SELECT campaign_id, ordinal, unnest(generate_series(1, n)) AS g FROM d)
+SELECT ordinal * 5000000 + g AS id, campaign_id, 'r' || g AS idempotency_key, 'User ' || g AS name,
+       CASE WHEN ('0x' || substr(md5('0:' || campaign_id || ':' || g), 1, 8))::UBIGINT / 4294967296.0 < 0.01
+            THEN 'invalid-address-' || g ELSE 'user' || g || '@example.com' END AS email,
+       'pending' AS send_status, 'unknown' AS delivery_status, 0 AS attempts
+FROM g
+"""

@@ -413,3 +413,11 @@ SELECT id, campaign_id,
          AS unsubscribe_url
 FROM recipients
 """
+
+# DuckDB statement of the outbox safety law: sendable rows of the next wave
+# whose address is invalid or suppressed. It states that none exist.
+OUTBOX_SAFETY_CHECK_SQL = f"""
+SELECT id AS recipient_id, campaign_id, email AS to_email
+FROM ({SCREEN_RECIPIENTS_SQL})
+WHERE verdict = 'sendable' AND (NOT {VALID_EMAIL_DUCKDB} OR email IN (SELECT email FROM suppression))
+"""

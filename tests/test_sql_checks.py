@@ -126,3 +126,14 @@ FOLD_CASES = [
 def test_folds_match_recursive_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job, sql",
+    [(maintenance.audience_generate, audience.AUDIENCE_GENERATE_SQL), (send.outbox_safety_check, wave.OUTBOX_SAFETY_CHECK_SQL)],
+    ids=["audience_generate", "outbox_safety_check"],
+)
+def test_generation_and_safety_match_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
