@@ -421,3 +421,56 @@ SELECT id AS recipient_id, campaign_id, email AS to_email
 FROM ({SCREEN_RECIPIENTS_SQL})
 WHERE verdict = 'sendable' AND (NOT {VALID_EMAIL_DUCKDB} OR email IN (SELECT email FROM suppression))
 """
+
+_WS_SQL = "[\\t\\n\\x0B\\f\\r \\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]*"
+_PH_SQL = "\\{\\{" + _WS_SQL + "[A-Za-z0-9_]+" + _WS_SQL + "\\}\\}"
+_PHK_SQL = "\\{\\{" + _WS_SQL + "([A-Za-z0-9_]+)" + _WS_SQL + "\\}\\}"
+
+
+def _esc_sql(x: str) -> str:
+    return (
+        f"replace(replace(replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+        f"'\"', '&quot;'), '''', '&#39;')"
+    )
+
+
+def _merge_sql(lits: str, keys: str) -> str:
+    return (
+        f"array_to_string(list_transform({keys}, lambda k, i: {lits}[i] || CASE k WHEN 'name' THEN vn "
+        f"WHEN 'email' THEN ve WHEN 'unsubscribeUrl' THEN vu ELSE '' END), '') || {lits}[len({lits})]"
+    )
+
+
+_URL_SQL = (
+    "'https://u.example/unsub?t=' || replace(replace(replace(to_base64(encode(campaign_id || ':' || email)), "
+    "'+', '-'), '/', '_'), '=', '')"
+)
+
+# DuckDB statement of the next wave's rendered messages.
+RENDER_MESSAGES_SQL = f"""
+WITH t AS (
+  SELECT id AS campaign_id,
+         string_split_regex(subject, '{_PH_SQL}') AS sl, regexp_extract_all(subject, '{_PHK_SQL}', 1) AS sk,
+         string_split_regex(body_template, '{_PH_SQL}') AS bl, regexp_extract_all(body_template, '{_PHK_SQL}', 1) AS bk
+  FROM campaigns
+), v AS (
+  SELECT s.id, s.campaign_id, {_esc_sql("coalesce(r.name, '')")} AS vn, {_esc_sql("s.email")} AS ve,
+         {_esc_sql(_URL_SQL.replace("campaign_id", "s.campaign_id").replace("email)", "s.email)"))} AS vu, t.sl, t.sk, t.bl, t.bk
+  FROM ({SCREEN_RECIPIENTS_SQL}) s JOIN recipients r ON r.id = s.id JOIN t ON t.campaign_id = s.campaign_id
+  WHERE s.verdict = 'sendable'
+)
+SELECT id, campaign_id, {_merge_sql("sl", "sk")} AS subject, {_merge_sql("bl", "bk")} AS html FROM v
+"""
+
+# DuckDB statement of the prepared wave: placement and messages of every claimed row.
+SEND_WAVE_PREPARE_SQL = f"""
+SELECT s.campaign_id, s.id AS recipient_id, r.attempts + 1 AS attempt, s.verdict,
+       CAST((s.id - min(s.id) OVER (PARTITION BY s.campaign_id)) // 500 AS BIGINT) AS chunk,
+       a.batch, a.pos, s.email AS to_email, m.subject, m.html,
+       CASE WHEN s.verdict = 'sendable' THEN {_URL_SQL.replace("campaign_id", "s.campaign_id").replace("email)", "s.email)")} END
+         AS unsubscribe_url
+FROM ({SCREEN_RECIPIENTS_SQL}) s
+JOIN recipients r ON r.id = s.id
+LEFT JOIN ({ASSIGN_BATCHES_SQL}) a ON a.id = s.id
+LEFT JOIN ({RENDER_MESSAGES_SQL}) m ON m.id = s.id
+"""

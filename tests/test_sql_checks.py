@@ -137,3 +137,14 @@ def test_folds_match_recursive_sql(spark, job, sql, scale):
 def test_generation_and_safety_match_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job, sql",
+    [(send.render_messages, wave.RENDER_MESSAGES_SQL), (send.send_wave_prepare, wave.SEND_WAVE_PREPARE_SQL)],
+    ids=["render_messages", "send_wave_prepare"],
+)
+def test_rendering_matches_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
