@@ -148,3 +148,9 @@ def test_generation_and_safety_match_sql(spark, job, sql, scale):
 def test_rendering_matches_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_integrity_audit_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(maintenance.audit_integrity(spark, folder), lifecycle.AUDIT_INTEGRITY_SQL, folder)
