@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Delivery status only moves up this order; a value outside it ranks lowest.
 DELIVERY_ORDER = ("unknown", "delivered", "bounced", "complained")
 
-# Feedback event type to the delivery status it proves.
-EVENT_STATUS = {"delivered": "delivered", "bounce": "bounced", "complaint": "complained"}
-
 
 def delivery_rank(status: Column) -> Column:
     """0..3 along unknown < delivered < bounced < complained; -1 for other values."""

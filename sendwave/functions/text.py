@@ -27,8 +27,3 @@ def json_string_member(doc: Column, member: str) -> Column:
 def is_json_string(value: Column) -> Column:
     """True when a variant holds a JSON string."""
     return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
-
-
-def is_json_object(value: Column) -> Column:
-    """True when a variant holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))

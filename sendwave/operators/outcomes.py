@@ -16,17 +16,6 @@ from sendwave.functions.address import VALID_EMAIL_DUCKDB
 from sendwave.operators.wave import NEXT_STATE_COLUMNS
 
 BATCH_KEY = ["campaign_id", "chunk", "batch"]
-RESULT_COLUMNS = [
-    "campaign_id",
-    "chunk",
-    "batch",
-    "recipient_id",
-    "attempt",
-    "status",
-    "permanent",
-    "provider_message_id",
-    "error",
-]
 
 # SES error names that mean the account is being throttled.
 SES_THROTTLE_ERRORS = ("ThrottlingException", "TooManyRequestsException")

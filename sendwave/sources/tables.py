@@ -32,10 +32,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
