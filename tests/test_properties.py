@@ -141,3 +141,36 @@ def test_partition_count_changes_nothing(spark, root):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_distinct_estimate_within_five_percent(spark, root):
+    rec = read_table(spark, root, "recipients")
+    est = {r.campaign_id: r.distinct_est for r in reporting.approx_distinct_addresses(rec).collect()}
+    exact = {r.campaign_id: r.n for r in rec.groupBy("campaign_id").agg(F.countDistinct("email").alias("n")).collect()}
+    exact[None] = rec.select("email").distinct().count()
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_latency_percentiles_within_one_percent_of_rank(spark, root):
+    fb_rows = feedback.feedback_rows(feedback.parse_webhooks(read_table(spark, root, "raw_webhooks")))
+    got = {(r.provider, r.type): r for r in feedback.webhook_latency_quantiles(fb_rows).collect()}
+    delays = (
+        fb_rows.filter(F.col("sent_at").isNotNull())
+        .select("provider", "type", ((F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6).alias("d"))
+        .collect()
+    )
+    groups = {}
+    for r in delays:
+        groups.setdefault((r.provider, r.type), []).append(r.d)
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key].n == n
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = getattr(got[key], name)
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n + 1, (key, name)
