@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sendwave.operators import feedback as fb
 from sendwave.operators.outcomes import with_fresh_ids
-from sendwave.sources.tables import materialize, new_run_dir, read_table, write_table
+from sendwave.sources.tables import RECIPIENT_ORDER, materialize, new_run_dir, read_table, write_table
 
 
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -75,7 +75,7 @@ def apply_delivery_feedback(spark: SparkSession, root: str) -> DataFrame:
     """Delivery status raised by new feedback; writes the next recipients table."""
     recipients = read_table(spark, root, "recipients")
     nxt, changes = fb.apply_delivery_feedback(recipients, _new_events(spark, root))
-    write_table(nxt, f"{new_run_dir(spark, 'apply_delivery_feedback')}/recipients")
+    write_table(nxt, f"{new_run_dir(spark, 'apply_delivery_feedback')}/recipients", sort_by=RECIPIENT_ORDER)
     return changes
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sendwave import params
 from sendwave.operators import lifecycle, outcomes, wave
-from sendwave.sources.tables import materialize, new_run_dir, read_table, write_table
+from sendwave.sources.tables import RECIPIENT_ORDER, materialize, new_run_dir, read_table, write_table
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -33,7 +33,7 @@ def claim_pending(spark: SparkSession, root: str) -> DataFrame:
     """Claim pending recipients of running campaigns; write the next recipients table."""
     nxt, _, _, _ = _claimed(spark, root)
     run = new_run_dir(spark, "claim_pending")
-    state = materialize(spark, nxt, f"{run}/recipients")
+    state = materialize(spark, nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
     # Claimed rows are the ones this run stamped: sending, claimed and updated at as_of.
     now = F.lit(params.AS_OF).cast("timestamp")
     stamped = (F.col("send_status") == "sending") & (F.col("claimed_at") == now) & (F.col("updated_at") == now)
@@ -97,7 +97,7 @@ def send_wave_prepare(spark: SparkSession, root: str) -> DataFrame:
     """
     nxt, prepared, _ = _prepared(spark, root)
     run = new_run_dir(spark, "send_wave_prepare")
-    write_table(nxt, f"{run}/recipients")
+    write_table(nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
     wave_rows = materialize(spark, prepared, f"{run}/wave")
     write_table(wave.export_outbox(wave_rows), f"{run}/outbox", partition_by="provider")
     screened_out = wave_rows.filter(F.col("verdict").isin("invalid", "suppressed")).select(
@@ -199,7 +199,7 @@ def apply_outcomes(spark: SparkSession, root: str) -> DataFrame:
     recipients, _, oc = _outcomes(spark, root)
     nxt, _ = outcomes.apply_outcomes(recipients, oc, params.AS_OF)
     run = new_run_dir(spark, "apply_outcomes")
-    state = materialize(spark, nxt, f"{run}/recipients")
+    state = materialize(spark, nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
     return state.join(oc.select(F.col("recipient_id").alias("id")), "id", "left_semi").filter(
         F.col("updated_at") == F.lit(params.AS_OF)
     ).select("id", "send_status", "attempts", "last_error", "provider_message_id", "claimed_at", "updated_at")
@@ -242,7 +242,7 @@ def send_wave_record(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "send_wave_record")
     oc = materialize(spark, oc, f"{run}/outcomes")
     nxt, changed = outcomes.apply_outcomes(recipients, oc, params.AS_OF)
-    state = materialize(spark, nxt, f"{run}/recipients")
+    state = materialize(spark, nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
     audit = read_table(spark, root, "audit_events")
     fails = outcomes.failure_events(oc, params.AS_OF)
     write_table(outcomes.with_fresh_ids(fails, audit).select(*audit.columns), f"{run}/audit_events_appended")

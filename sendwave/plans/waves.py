@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sendwave import params
 from sendwave.operators import lifecycle, outcomes, wave
 from sendwave.operators.dispatch import SendBatch, dispatch_batches
-from sendwave.sources.tables import materialize, write_table
+from sendwave.sources.tables import RECIPIENT_ORDER, materialize, write_table
 
 
 def _open_in_running(recipients: DataFrame, campaigns: DataFrame) -> bool:
@@ -63,7 +63,7 @@ def run_waves(
         oc = outcomes.classify_outcomes(prepared, outcomes.propagate_throttle(results), max_attempts)
         oc = materialize(spark, oc, f"{run}/wave={n}/outcomes")
         state, _ = outcomes.apply_outcomes(nxt, oc, clock)
-        state = materialize(spark, state, f"{run}/wave={n}/recipients")
+        state = materialize(spark, state, f"{run}/wave={n}/recipients", sort_by=RECIPIENT_ORDER)
         counts.append(oc.groupBy("campaign_id", "outcome").count().withColumn("wave", F.lit(n)))
         clock = clock + timedelta(seconds=timeout_s + 1)
     done = lifecycle.detect_completion(campaigns, state, clock)

@@ -17,6 +17,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster: let adaptive execution size shuffle
+# partitions (start high, coalesce to about 256 MB), read input splits of
+# 256 MB, split skewed join partitions early, and keep streaming state in
+# RocksDB rather than on the heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings above to an existing session."""
     for k, v in RECOMMENDED_CONF.items():

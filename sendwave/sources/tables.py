@@ -60,17 +60,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/sendwave/{job}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a result once; later steps read it back, which cuts the lineage."""
+# Recipients files are sorted by campaign and id inside each file, so the
+# Parquet row-group statistics let a per-campaign or id-range read skip most
+# of the table.
+RECIPIENT_ORDER = ("campaign_id", "id")
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: str | None = None, sort_by: tuple[str, ...] | None = None
+) -> None:
+    """Write a result once; later steps read it back, which cuts the lineage.
+
+    ``sort_by`` sorts rows within each task (no shuffle) before writing.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, path: str, sort_by: tuple[str, ...] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return it read back from there."""
-    write_table(df, path)
+    write_table(df, path, sort_by=sort_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
