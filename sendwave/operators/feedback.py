@@ -260,7 +260,12 @@ def feedback_counter_deltas(new_events: DataFrame, recipients: DataFrame) -> Dat
     status and earlier new events: delivered counts only from unknown, a
     bounce unless already complained, a complaint always.
     """
-    stored = recipients.select(F.col("id").alias("recipient_id"), F.col("delivery_status").alias("_stored"))
+    # Only the recipients the events touch are read into the join; the small
+    # id set is what gets broadcast, not the recipients table.
+    touched = new_events.select("recipient_id").distinct()
+    stored = recipients.select(F.col("id").alias("recipient_id"), F.col("delivery_status").alias("_stored")).join(
+        touched, "recipient_id", "left_semi"
+    )
     ev = new_events.join(stored, "recipient_id", "left")
     w = Window.partitionBy("recipient_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(
