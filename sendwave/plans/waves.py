@@ -13,10 +13,16 @@ from sendwave.operators.dispatch import SendBatch, dispatch_batches
 from sendwave.sources.tables import RECIPIENT_ORDER, materialize, write_table
 
 
-def _open_in_running(recipients: DataFrame, campaigns: DataFrame) -> bool:
+def _open_work(recipients: DataFrame, campaigns: DataFrame) -> tuple[int, int]:
+    """(open rows, claimable rows) of running campaigns, in one aggregation."""
     running = campaigns.filter(F.col("status") == "running").select(F.col("id").alias("campaign_id"))
-    open_rows = recipients.filter(F.col("send_status").isin("pending", "sending")).join(running, "campaign_id", "left_semi")
-    return len(open_rows.limit(1).collect()) > 0
+    row = (
+        recipients.filter(F.col("send_status").isin("pending", "sending"))
+        .join(running, "campaign_id", "left_semi")
+        .agg(F.count(F.lit(1)).alias("open"), F.count_if(F.col("send_status") == "pending").alias("claimable"))
+        .first()
+    )
+    return int(row["open"]), int(row["claimable"])
 
 
 def run_waves(
@@ -51,13 +57,14 @@ def run_waves(
     counts = []
     for n in range(max_waves):
         state, _ = lifecycle.reap_stale_claims(state, clock, timeout_s, max_attempts)
-        if not _open_in_running(state, campaigns):
+        open_rows, claimable = _open_work(state, campaigns)
+        if open_rows == 0:
             break
-        nxt, claimed = wave.claim_pending(state, campaigns, clock)
-        if not claimed.limit(1).collect():
+        if claimable == 0:
             # Only claims still in flight remain; let the clock reach their timeout.
             clock = clock + timedelta(seconds=timeout_s + 1)
             continue
+        nxt, claimed = wave.claim_pending(state, campaigns, clock)
         prepared = materialize(spark, wave.prepare_wave(claimed, campaigns, suppression), f"{run}/wave={n}/prepared")
         results = materialize(spark, dispatch_batches(prepared, send_batch), f"{run}/wave={n}/results")
         oc = outcomes.classify_outcomes(prepared, outcomes.propagate_throttle(results), max_attempts)
