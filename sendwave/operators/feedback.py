@@ -562,3 +562,51 @@ FROM campaigns c
 LEFT JOIN campaign_stats s ON s.campaign_id = c.id
 LEFT JOIN ({FEEDBACK_COUNTER_DELTAS_SQL}) d ON d.campaign_id = c.id
 """
+
+# DuckDB statement of token decoding. Acceptance is decided on the bytes (the
+# first ':' byte splits them; replacement of invalid UTF-8 never moves a
+# colon); texts are the UTF-8 of each part.
+DECODE_UNSUBSCRIBE_TOKENS_SQL = """
+WITH t AS (
+  SELECT token, received_at, regexp_replace(coalesce(token, ''), '=+$', '') AS body,
+         length(coalesce(token, '')) - length(regexp_replace(coalesce(token, ''), '=+$', '')) AS pad
+  FROM unsubscribe_requests
+), v AS (
+  SELECT *, token IS NOT NULL AND regexp_full_match(body, '[A-Za-z0-9+/_-]+') AND length(body) % 4 <> 1
+            AND (pad = 0 OR ((length(body) + pad) % 4 = 0 AND pad <= 2)) AS ok
+  FROM t
+), h AS (
+  SELECT *, CASE WHEN ok THEN hex(from_base64(replace(replace(body, '-', '+'), '_', '/')
+                                   || repeat('=', CAST((4 - length(body) % 4) % 4 AS INTEGER)))) END AS hx
+  FROM v
+), p AS (
+  SELECT *, regexp_extract(hx, '^((?:..)*?)3A', 1) AS c_hex, regexp_extract(hx, '^(?:..)*?3A(.*)$', 1) AS e_hex,
+         regexp_matches(hx, '^(?:..)*?3A') AS has_colon
+  FROM h
+)
+SELECT token, received_at,
+       coalesce(has_colon AND c_hex <> '' AND e_hex <> '', false) AS accepted,
+       CASE WHEN has_colon AND c_hex <> '' AND e_hex <> '' THEN try(decode(unhex(c_hex))) END AS campaign_id,
+       CASE WHEN has_colon AND c_hex <> '' AND e_hex <> '' THEN try(decode(unhex(e_hex))) END AS email
+FROM p
+"""
+
+# DuckDB statement of the new 'unsubscribe' suppression rows.
+UNSUBSCRIBE_INGEST_SQL = f"""
+SELECT email, 'unsubscribe' AS reason, min(received_at) AS created_at
+FROM ({DECODE_UNSUBSCRIBE_TOKENS_SQL})
+WHERE accepted AND email NOT IN (SELECT email FROM suppression)
+GROUP BY email
+"""
+
+# DuckDB statement of all new suppression rows: bounces, complaints and unsubscribes.
+UPDATE_SUPPRESSION_SQL = f"""
+WITH c AS (
+  SELECT email, type AS reason, created_at FROM ({APPEND_FEEDBACK_EVENTS_SQL}) WHERE type IN ('bounce', 'complaint')
+  UNION ALL
+  SELECT email, 'unsubscribe', received_at FROM ({DECODE_UNSUBSCRIBE_TOKENS_SQL}) WHERE accepted
+)
+SELECT email, arg_min(reason, (created_at, reason)) AS reason, min(created_at) AS created_at
+FROM c WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM suppression)
+GROUP BY email
+"""

@@ -154,3 +154,18 @@ def test_rendering_matches_sql(spark, job, sql, scale):
 def test_integrity_audit_matches_sql(spark, scale):
     folder = data_dir(scale)
     assert_matches_sql(maintenance.audit_integrity(spark, folder), lifecycle.AUDIT_INTEGRITY_SQL, folder)
+
+
+TOKEN_CASES = [
+    (feedback_jobs.decode_unsubscribe_tokens, feedback.DECODE_UNSUBSCRIBE_TOKENS_SQL),
+    (feedback_jobs.unsubscribe_ingest, feedback.UNSUBSCRIBE_INGEST_SQL),
+    (streams.unsubscribe_stream, feedback.UNSUBSCRIBE_INGEST_SQL),
+    (feedback_jobs.update_suppression, feedback.UPDATE_SUPPRESSION_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("job, sql", TOKEN_CASES, ids=[c[0].__name__ for c in TOKEN_CASES])
+def test_token_jobs_match_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    assert_matches_sql(job(spark, folder), sql, folder)
