@@ -85,9 +85,20 @@ def run_available(
         q.awaitTermination()
 
 
+def read_batch(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows one micro-batch wrote, read from its own folder (no listing of the others)."""
+    path = batch_path(table, batch_id)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _batches_between(spark: SparkSession, table: str, schema: StructType, lo: int, hi: int) -> DataFrame:
-    rows = read_batches(spark, table, schema, hi)
-    return rows.filter(rows["batch"] >= lo).drop("batch")
+    """Rows of batches lo..hi-1, read folder by folder (fewer than ``every`` of them)."""
+    paths = [batch_path(table, i) for i in range(lo, hi) if path_exists(spark, batch_path(table, i))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -105,7 +116,7 @@ def _compacted(
     if not path_exists(spark, f"{path}/_SUCCESS"):
         prev = upto - every
         parts = [_compacted(spark, table, schema, prev, reduce, every)] if prev > 0 else []
-        parts.append(_batches_between(spark, table, schema, max(prev, 0), upto))
+        parts.append(reduce(_batches_between(spark, table, schema, max(prev, 0), upto)))
         reduce(_union(parts)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -130,5 +141,5 @@ def read_prior(
     """
     upto = (before // every) * every
     parts = [_compacted(spark, table, schema, upto, reduce, every)] if upto > 0 else []
-    parts.append(_batches_between(spark, table, schema, upto, before))
+    parts.append(reduce(_batches_between(spark, table, schema, upto, before)))
     return reduce(_union(parts))

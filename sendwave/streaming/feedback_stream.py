@@ -17,7 +17,7 @@ from sendwave import params
 from sendwave.functions.status import delivery_rank, rank_status
 from sendwave.operators import feedback as fb
 from sendwave.operators import reporting
-from sendwave.streaming.common import read_batches, read_prior, run_available, write_batch
+from sendwave.streaming.common import read_batch, read_batches, read_prior, run_available, write_batch
 from sendwave.streaming.progress_stream import latest_frames
 
 EVENTS = StructType(
@@ -62,8 +62,9 @@ def _emails(df: DataFrame) -> DataFrame:
 class FeedbackState:
     """Where a feedback stream keeps its per-micro-batch outputs."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, compact_every: int = 16):
         self.folder = folder.rstrip("/")
+        self.compact_every = compact_every
         self.events = f"{self.folder}/events"
         self.delivery = f"{self.folder}/delivery"
         self.suppression = f"{self.folder}/suppression"
@@ -81,7 +82,7 @@ def _current_status(spark: SparkSession, recipients: DataFrame, state: FeedbackS
     stored = recipients.select("id", "campaign_id", "delivery_status").join(
         ids.select(F.col("recipient_id").alias("id")), "id", "left_semi"
     )
-    prior = read_prior(spark, state.delivery, DELIVERY, before, _top_rank).select(
+    prior = read_prior(spark, state.delivery, DELIVERY, before, _top_rank, state.compact_every).select(
         "recipient_id", F.col("rank").alias("_r")
     )
     joined = stored.join(prior, stored["id"] == prior["recipient_id"], "left")
@@ -110,11 +111,11 @@ def feedback_batch(
     resolved, orphans = fb.split_matched(spark.read.parquet(f"{state.matched}/batch={batch_id}"))
     write_batch(orphans, state.orphans, batch_id)
     logged = audit_events.select("provider_event_id").unionByName(
-        read_prior(spark, state.events, EVENTS, batch_id, _event_ids)
+        read_prior(spark, state.events, EVENTS, batch_id, _event_ids, state.compact_every)
     )
     new_events = fb.append_feedback_events(logged, resolved)
     write_batch(new_events, state.events, batch_id)
-    events = read_batches(spark, state.events, EVENTS).filter(F.col("batch") == batch_id).drop("batch")
+    events = read_batch(spark, state.events, EVENTS, batch_id)
     current = _current_status(spark, recipients, state, batch_id, events.select("recipient_id").distinct())
     _, changes = fb.apply_delivery_feedback(current, events)
     write_batch(
@@ -124,7 +125,7 @@ def feedback_batch(
     )
     write_batch(fb.feedback_counter_deltas(events, current), state.deltas, batch_id)
     listed = suppression.select("email").unionByName(
-        read_prior(spark, state.suppression, SUPPRESSION, batch_id, _emails)
+        read_prior(spark, state.suppression, SUPPRESSION, batch_id, _emails, state.compact_every)
     )
     write_batch(fb.update_suppression(listed, fb.suppression_candidates(events)), state.suppression, batch_id)
 
@@ -203,12 +204,12 @@ def early_feedback_batch(
     """
     held_path, expired_path, clock_path = f"{folder}/held", f"{folder}/expired", f"{folder}/clock"
     new = fb.feedback_rows(fb.parse_webhooks(batch)).select(*HELD.fieldNames())
-    prev_held = read_batches(spark, held_path, HELD).filter(F.col("batch") == batch_id - 1).drop("batch")
+    prev_held = read_batch(spark, held_path, HELD, batch_id - 1)
     clock_schema = StructType([StructField("clock", TimestampType())])
     prev_clock = read_prior(spark, clock_path, clock_schema, batch_id, _latest)
     clock = prev_clock.unionByName(new.select(F.col("received_at").alias("clock"))).agg(F.max("clock").alias("clock"))
     write_batch(clock, clock_path, batch_id)
-    now = read_batches(spark, clock_path, clock_schema).filter(F.col("batch") == batch_id).select("clock")
+    now = read_batch(spark, clock_path, clock_schema, batch_id).select("clock")
     waiting = prev_held.unionByName(new)
     _, unmatched = fb.resolve_feedback(waiting, recipients)
     deadline = F.col("received_at") + F.expr(f"INTERVAL {grace_s} SECONDS")

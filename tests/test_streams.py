@@ -39,15 +39,16 @@ def _arrive(spark, chunks, landing, upto):
 def test_feedback_stream_equals_batch_across_restart(spark, root):
     raw, recipients, audit, suppression = (read_table(spark, root, n) for n in ("raw_webhooks", "recipients", "audit_events", "suppression"))
     folder = tempfile.mkdtemp(prefix="sendwave-stream-")
-    chunks = _split(raw, "seq", 4, folder)
+    chunks = _split(raw, "seq", 5, folder)
     landing = f"{folder}/landing"
     os.makedirs(landing)
-    state = fs.FeedbackState(f"{folder}/state")
+    # Compacting every two micro-batches exercises the compacted history too.
+    state = fs.FeedbackState(f"{folder}/state", compact_every=2)
     _arrive(spark, chunks, landing, 2)
     stream = read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1)
     fs.run_feedback_stream(spark, stream, recipients, audit, suppression, state)
     # Restart from the checkpoint after more files land.
-    _arrive(spark, chunks, landing, 4)
+    _arrive(spark, chunks, landing, 5)
     stream = read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1)
     fs.run_feedback_stream(spark, stream, recipients, audit, suppression, state)
     got = {(r.recipient_id, r.delivery_status) for r in fs.delivery_changes(spark, recipients, state).collect()}
@@ -57,6 +58,7 @@ def test_feedback_stream_equals_batch_across_restart(spark, root):
     assert events.count() == events.select("provider_event_id").distinct().count()
     batch_events = fb.append_feedback_events(audit, fb.resolve_feedback(fb.feedback_rows(fb.parse_webhooks(raw)), recipients)[0])
     assert events.count() == batch_events.count()
+    assert os.path.exists(f"{state.events}/_compact/upto=4")
 
 
 def test_unsubscribe_stream_equals_batch(spark, root):
