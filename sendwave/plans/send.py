@@ -167,8 +167,12 @@ def _results(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     return outcomes.propagate_throttle(ses.unionByName(_resend_results(spark, root, rows)))
 
 
-def _outcomes(spark: SparkSession, root: str):
+def _outcomes(spark: SparkSession, root: str, run: str | None = None):
     recipients, campaigns, rows = _in_flight(spark, root)
+    if run is not None:
+        # Written once, the placed wave feeds both the Resend join and the
+        # classification without being recomputed.
+        rows = materialize(spark, rows, f"{run}/wave")
     return recipients, campaigns, outcomes.classify_outcomes(rows, _results(spark, root, rows), params.MAX_ATTEMPTS)
 
 
@@ -238,8 +242,8 @@ def send_wave_record(spark: SparkSession, root: str) -> DataFrame:
     ids, per-campaign counter deltas, retry ranges, and the next campaigns
     table with finished campaigns marked send_complete.
     """
-    recipients, campaigns, oc = _outcomes(spark, root)
     run = new_run_dir(spark, "send_wave_record")
+    recipients, campaigns, oc = _outcomes(spark, root, run)
     oc = materialize(spark, oc, f"{run}/outcomes")
     nxt, changed = outcomes.apply_outcomes(recipients, oc, params.AS_OF)
     state = materialize(spark, nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
