@@ -80,7 +80,9 @@ def screen_recipients(claimed: DataFrame, suppression: DataFrame) -> DataFrame:
     Only valid addresses take part in the suppression join; one left join with
     a marker serves both the suppressed and the sendable side.
     """
-    sup = suppression.select(F.col("email").alias("_sup_email"), F.lit(True).alias("_suppressed")).distinct()
+    # Distinct on the address alone, so the de-duplication shuffle (when the
+    # list is too big to broadcast) already partitions it for the join.
+    sup = suppression.select(F.col("email").alias("_sup_email")).distinct().withColumn("_suppressed", F.lit(True))
     valid = is_valid_email(F.col("email"))
     staged = claimed.withColumn("_valid", valid).withColumn(
         "_probe", F.when(F.col("_valid"), F.col("email"))
