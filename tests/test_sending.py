@@ -159,3 +159,25 @@ def test_integrity_checks(spark):
         ("recipients", "orphan_campaign"): 1,
         ("suppression", "duplicate_email"): 1,
     }
+
+
+def test_wave_record_writes_its_side_tables(spark, root):
+    import glob
+    import os
+
+    from sendwave.plans import send
+    from sendwave.sources.tables import read_table, shared_dir
+
+    send.send_wave_record(spark, root).count()
+    base = shared_dir(spark).replace("file:", "")
+    run = max(glob.glob(f"{base}/sendwave/send_wave_record/*"), key=os.path.getmtime)
+    for name in ("outcomes", "recipients", "audit_events_appended", "counter_deltas", "retry_ranges", "campaigns"):
+        assert os.path.exists(f"{run}/{name}/_SUCCESS"), name
+    appended = spark.read.parquet(f"{run}/audit_events_appended")
+    top = read_table(spark, root, "audit_events").agg(F.max("id")).first()[0]
+    assert appended.count() > 0
+    assert appended.filter(F.col("id") <= top).count() == 0
+    assert appended.select("id").distinct().count() == appended.count()
+    state = spark.read.parquet(f"{run}/recipients")
+    assert state.count() == read_table(spark, root, "recipients").count()
+    assert state.select("id").distinct().count() == state.count()
