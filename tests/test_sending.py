@@ -181,3 +181,41 @@ def test_wave_record_writes_its_side_tables(spark, root):
     state = spark.read.parquet(f"{run}/recipients")
     assert state.count() == read_table(spark, root, "recipients").count()
     assert state.select("id").distinct().count() == state.count()
+
+
+def _latest_run(spark, job):
+    import glob
+    import os
+
+    from sendwave.sources.tables import shared_dir
+
+    base = shared_dir(spark).replace("file:", "")
+    return max(glob.glob(f"{base}/sendwave/{job}/*"), key=os.path.getmtime)
+
+
+def test_wave_prepare_writes_outbox_by_provider(spark, root):
+    import os
+
+    from sendwave.plans import send
+
+    prepared = send.send_wave_prepare(spark, root)
+    run = _latest_run(spark, "send_wave_prepare")
+    providers = sorted(d.split("=", 1)[1] for d in os.listdir(f"{run}/outbox") if d.startswith("provider="))
+    assert providers and set(providers) <= {"ses", "resend", "dryrun"}
+    outbox = spark.read.parquet(f"{run}/outbox")
+    sendable = prepared.filter("verdict = 'sendable'").count()
+    assert outbox.agg(F.sum("messages")).first()[0] == sendable
+    screened = spark.read.parquet(f"{run}/outcomes")
+    assert screened.count() == prepared.filter("verdict <> 'sendable'").count()
+
+
+def test_feedback_ingest_writes_its_side_tables(spark, root):
+    import os
+
+    from sendwave.plans import feedback as feedback_jobs
+
+    feedback_jobs.feedback_ingest_batch(spark, root).count()
+    run = _latest_run(spark, "feedback_ingest_batch")
+    for name in ("parsed", "rejects", "orphans", "new_events", "audit_events_appended", "delivery_changes",
+                 "counter_deltas", "new_suppression", "suppression"):
+        assert os.path.exists(f"{run}/{name}/_SUCCESS"), name
