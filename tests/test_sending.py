@@ -219,3 +219,22 @@ def test_feedback_ingest_writes_its_side_tables(spark, root):
     for name in ("parsed", "rejects", "orphans", "new_events", "audit_events_appended", "delivery_changes",
                  "counter_deltas", "new_suppression", "suppression"):
         assert os.path.exists(f"{run}/{name}/_SUCCESS"), name
+
+
+def test_next_tables_keep_every_row_once(spark, root):
+    from sendwave.plans import maintenance, reports
+    from sendwave.sources.tables import read_table
+
+    n_rec = read_table(spark, root, "recipients").count()
+    for job, name in ((maintenance.stale_claim_reaper, "stale_claim_reaper"), (maintenance.dead_letter_requeue, "dead_letter_requeue")):
+        job(spark, root).count()
+        state = spark.read.parquet(f"{_latest_run(spark, name)}/recipients")
+        assert state.count() == n_rec and state.select("id").distinct().count() == n_rec, name
+    reports.stats_reconcile(spark, root).count()
+    stats = spark.read.parquet(f"{_latest_run(spark, 'stats_reconcile')}/campaign_stats")
+    assert stats.select("campaign_id").distinct().count() == stats.count()
+    camps = read_table(spark, root, "campaigns")
+    active = camps.filter(F.col("status").isin("running", "paused", "send_complete")).select(F.col("id").alias("campaign_id"))
+    stamped = stats.join(active, "campaign_id", "left_semi")
+    assert stamped.count() == active.count()
+    assert stamped.filter(F.col("updated_at") != F.lit(AS_OF)).count() == 0
