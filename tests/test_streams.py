@@ -117,14 +117,16 @@ def test_early_feedback_stream_holds_and_expires(spark, root):
     chunks = _split(raw, "seq", 3, folder)
     landing = f"{folder}/landing"
     os.makedirs(landing)
-    _arrive(spark, chunks, landing, 3)
     from sendwave.streaming.common import run_available
 
-    run_available(
-        read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1),
-        lambda b, i: fs.early_feedback_batch(spark, b, i, recipients, f"{folder}/state"),
-        f"{folder}/_checkpoint",
-    )
+    # Two files, a stop, then the third: held rows survive the restart.
+    for upto in (2, 3):
+        _arrive(spark, chunks, landing, upto)
+        run_available(
+            read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1),
+            lambda b, i: fs.early_feedback_batch(spark, b, i, recipients, f"{folder}/state"),
+            f"{folder}/_checkpoint",
+        )
     got = {r.seq: r.expires_at for r in fs.never_matched(spark, f"{folder}/state").collect()}
     _, orphans = fb.resolve_feedback(fb.feedback_rows(fb.parse_webhooks(raw)), recipients)
     want = {r.seq: r.received_at for r in orphans.collect()}
