@@ -174,3 +174,31 @@ def test_latency_percentiles_within_one_percent_of_rank(spark, root):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n + 1, (key, name)
+
+
+def test_backlog_ranges_agree_with_brute_force(spark):
+    from datetime import datetime, timezone
+
+    from sendwave.operators import lifecycle
+    from sendwave.schemas import RECIPIENTS
+
+    rnd = random.Random(9)
+    t = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = []
+    for camp in ("a", "b", "c"):
+        for _ in range(rnd.randint(1, 40)):
+            i = rnd.randint(1, 20_000) * 3 + ord(camp)
+            status = rnd.choice(["pending", "sending", "sent", "failed"])
+            rows.append((i, camp, "x@y.z", "", status, "unknown", 1, None, f"k{i}{camp}", None, None, t))
+    df = spark.createDataFrame(rows, RECIPIENTS).dropDuplicates(["id"])
+    got = sorted(tuple(r) for r in lifecycle.backlog_ranges(df, 500, block=7).collect())
+    want = []
+    for camp in ("a", "b", "c"):
+        ids = sorted({r.id for r in df.collect() if r.campaign_id == camp and r.send_status in ("pending", "sending")})
+        if not ids:
+            continue
+        lo, hi = ids[0], ids[-1]
+        for start in range(lo, hi + 1, 500):
+            end = min(start + 499, hi)
+            want.append((camp, start, end, sum(1 for i in ids if start <= i <= end)))
+    assert got == sorted(want)
