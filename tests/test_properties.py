@@ -202,3 +202,14 @@ def test_backlog_ranges_agree_with_brute_force(spark):
             end = min(start + 499, hi)
             want.append((camp, start, end, sum(1 for i in ids if start <= i <= end)))
     assert got == sorted(want)
+
+
+def test_global_position_is_the_sorted_rank(spark):
+    from sendwave.functions.ordering import global_position
+
+    rnd = random.Random(21)
+    rows = [(i, rnd.randint(0, 30), rnd.choice("abc")) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, score int, tag string")
+    got = {r.id: r.position for r in global_position(df, [F.col("score").desc(), F.col("tag").asc(), F.col("id").asc()], parts=13).collect()}
+    order = sorted(rows, key=lambda r: (-r[1], r[2], r[0]))
+    assert got == {r[0]: pos + 1 for pos, r in enumerate(order)}
