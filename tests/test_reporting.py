@@ -81,3 +81,19 @@ def test_list_newest_first(spark):
                                   ["pending", "sending", "sent", "failed", "suppressed", "delivered", "bounced", "complained", "retried", "dlq"]))
     got = {r.campaign_id: r.position for r in reporting.list_campaigns(camps, stats, newest_first=True).collect()}
     assert got == {"c4": 1, "c3": 2, "c2": 3, "c1": 4, "c0": 5}
+
+
+def test_find_is_literal_and_case_insensitive(spark):
+    camps = spark.createDataFrame(
+        [("a", "50% SALE", "running"), ("b", "Sale_x", "paused"), ("c", "sales", "draft"), ("d", " Summer ", "running")],
+        "id string, name string, status string",
+    )
+
+    def ids(**kw):
+        return sorted(r.id for r in reporting.find_campaigns(camps, **kw).collect())
+
+    assert ids(statuses=["running", "paused"], text="  Sale ") == ["a", "b"]
+    assert ids(text="%") == ["a"]
+    assert ids(text="_") == ["b"]
+    assert ids(text="   ") == ["a", "b", "c", "d"]
+    assert ids(ids=["c", "d"], text="SUM") == ["d"]
