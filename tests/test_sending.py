@@ -238,3 +238,21 @@ def test_next_tables_keep_every_row_once(spark, root):
     stamped = stats.join(active, "campaign_id", "left_semi")
     assert stamped.count() == active.count()
     assert stamped.filter(F.col("updated_at") != F.lit(AS_OF)).count() == 0
+
+
+def test_registration_checks_in_order(spark):
+    from sendwave.operators import audience
+
+    reqs = spark.createDataFrame(
+        [("1", "", "", "", None, "ses"), ("2", " ", "s", "b", "f@x.io", "SES"), ("3", "n", "s", "", None, "ses"),
+         ("4", "n", "s", "b", None, "resend"), ("5", "n", "", "b", None, "")],
+        "id string, name string, subject string, body_template string, from_email string, provider string",
+    )
+    got = {r.id: (r.accepted, r.reject_reason, r.status, r.from_email) for r in audience.register_campaigns(reqs).collect()}
+    assert got == {
+        "1": (False, "name", None, "news@mail.example"),
+        "2": (False, "provider", None, "f@x.io"),
+        "3": (False, "body_template", None, "news@mail.example"),
+        "4": (True, None, "draft", "news@mail.example"),
+        "5": (False, "subject", None, "news@mail.example"),
+    }
