@@ -213,3 +213,22 @@ def test_global_position_is_the_sorted_rank(spark):
     got = {r.id: r.position for r in global_position(df, [F.col("score").desc(), F.col("tag").asc(), F.col("id").asc()], parts=13).collect()}
     order = sorted(rows, key=lambda r: (-r[1], r[2], r[0]))
     assert got == {r[0]: pos + 1 for pos, r in enumerate(order)}
+
+
+def test_generated_audience_share_and_shape(spark):
+    from datetime import datetime, timezone
+
+    t = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    camps = spark.createDataFrame(
+        [("big", "draft", 20000, t), ("small", "draft", 3, t), ("zero", "draft", 0, t), ("run", "running", 50, t)],
+        "id string, status string, total_recipients long, created_at timestamp",
+    )
+    out = audience.generate_recipients(camps, 0.01, seed="7", block=4096)
+    counts = {r.campaign_id: r.n for r in out.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {"big": 20000, "small": 3}
+    share = out.filter((F.col("campaign_id") == "big") & F.col("email").startswith("invalid-address-")).count() / 20000
+    assert 0.005 <= share <= 0.015
+    assert out.select("id").distinct().count() == out.count()
+    assert out.select("campaign_id", "idempotency_key").distinct().count() == out.count()
+    again = audience.generate_recipients(camps, 0.01, seed="7", block=1000)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
