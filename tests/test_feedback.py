@@ -105,3 +105,19 @@ def test_resolve_picks_lowest_recipient(spark):
     resolved, orphans = fb.resolve_feedback(feedback, recipients)
     assert [(r.seq, r.recipient_id, r.campaign_id) for r in resolved.collect()] == [(1, 3, "c2")]
     assert [r.seq for r in orphans.collect()] == [2]
+
+
+def test_unknown_stored_status_ranks_lowest(spark):
+    recipients = spark.createDataFrame(
+        [(1, "c1", "a@b.co", "sent", "weird", "m1"), (2, "c1", "b@b.co", "sent", "complained", "m2")],
+        "id long, campaign_id string, email string, send_status string, delivery_status string, provider_message_id string",
+    )
+    events = spark.createDataFrame(
+        [("m1:delivered", 1, "c1", 1, "delivered", "a@b.co", T0), ("m2:bounce", 2, "c1", 2, "bounce", "b@b.co", T0)],
+        "provider_event_id string, seq long, campaign_id string, recipient_id long, type string, email string, created_at timestamp",
+    )
+    _, changes = fb.apply_delivery_feedback(recipients, events)
+    assert {r.recipient_id: (r.old_status, r.new_status) for r in changes.collect()} == {
+        1: ("weird", "delivered"), 2: ("complained", "complained")}
+    d = fb.feedback_counter_deltas(events, recipients).collect()[0]
+    assert (d.delivered, d.bounced, d.complained) == (0, 0, 0)
