@@ -256,3 +256,10 @@ def test_registration_checks_in_order(spark):
         "4": (True, None, "draft", "news@mail.example"),
         "5": (False, "subject", None, "news@mail.example"),
     }
+
+
+def test_reaper_leaves_claims_without_time(spark):
+    rec = _recipients(spark, [(1, "c", "sending", 3, None, None), (2, "c", "pending", 0, None, AS_OF - timedelta(days=1))])
+    _, reaped = lifecycle.reap_stale_claims(rec, AS_OF, 120, 3)
+    assert reaped.count() == 0
+    assert lifecycle.stale_claims_report(rec, AS_OF, 120, 3).count() == 0
