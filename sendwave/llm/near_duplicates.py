@@ -33,10 +33,7 @@ from sendwave.llm.components import components
 from sendwave.llm.storage import keep
 from sendwave.llm.text import LOWER_CODES, Texts, arrays, mix, repeats, run_hashes, slices, windows
 
-BAND_RATIO = 1.6
-# Sketch words beyond the pigeonhole bound. A word that no shingle fell into says
-# nothing and is left out, unless a document has more empty words than this.
-SPARE_WORDS = 3
+BAND_RATIO = 1.25
 # Two more sketches of every set, whose Hamming distances sift the candidates: a
 # short one that travels with the join keys, a long one fetched for what is left.
 SIFT_LONGS = 8
@@ -61,6 +58,16 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array(limits + [max(limits[-1] + 1, math.ceil(limits[-1] * BAND_RATIO))])
 
 
+def spare_words(difference: np.ndarray) -> np.ndarray:
+    """Sketch words beyond the pigeonhole bound.
+
+    A word that no shingle fell into says nothing and is left out, unless a
+    document has more empty words than there are spare ones. About one word in
+    fifty is empty, so this grows with their number to keep such documents rare.
+    """
+    return 4 + -(-difference // 20)
+
+
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every document's distinct shingles, document by document, and their bounds."""
     words = texts.spans()
@@ -97,7 +104,9 @@ def sketch_words(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     docs.append(below)
     bands.append(np.zeros(len(below), dtype=np.int64))
     doc, band = np.concatenate(docs), np.concatenate(bands)
-    words = np.array([difference_bound(2 * (top - 1), percent) + 1 + SPARE_WORDS for top in limits[1:]], dtype=np.int64)[band]
+    bound = np.array([difference_bound(2 * (top - 1), percent) for top in limits[1:]], dtype=np.int64)[band]
+    spare = spare_words(bound)
+    words = bound + 1 + spare
     offset = np.concatenate(([0], np.cumsum(words)))
     size = sizes[doc]
     row = np.repeat(np.arange(len(doc)), size)
@@ -107,7 +116,7 @@ def sketch_words(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     np.bitwise_xor.at(sketch, place, mix(item))
     empty = np.bincount(place, minlength=offset[-1]) == 0
     owner = np.repeat(np.arange(len(doc)), words)
-    many_empty = np.bincount(owner[empty], minlength=len(doc)) > SPARE_WORDS
+    many_empty = np.bincount(owner[empty], minlength=len(doc)) > spare
     use = ~empty | many_empty[owner]
     position = np.arange(offset[-1]) - offset[owner]
     keys = mix(sketch ^ mix((band[owner].astype(np.uint64) << _U(40)) + position.astype(np.uint64) + _U(1)))
