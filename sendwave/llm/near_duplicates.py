@@ -34,10 +34,8 @@ from sendwave.llm.storage import keep
 from sendwave.llm.text import LOWER_CODES, Texts, arrays, mix, repeats, run_hashes, slices, windows
 
 BAND_RATIO = 1.25
-# Two more sketches of every set, whose Hamming distances sift the candidates: a
-# short one that travels with the join keys, a long one fetched for what is left.
+# A second, short sketch of every set, whose Hamming distance sifts the candidates.
 SIFT_LONGS = 8
-FINE_LONGS = 64
 
 _U = np.uint64
 
@@ -131,12 +129,12 @@ def set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix((total[bounds[1:]] - total[bounds[:-1]]) ^ np.diff(bounds).astype(np.uint64))
 
 
-def sift_sketches(values: np.ndarray, bounds: np.ndarray, longs: int = SIFT_LONGS) -> np.ndarray:
-    """A parity sketch of 64 * longs bits per set, one after the other."""
-    bit = mix(values ^ _U(0x2545F491)) % _U(64 * longs)
+def sift_sketches(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A parity sketch of 64 * SIFT_LONGS bits per set, one after the other."""
+    bit = mix(values ^ _U(0x2545F491)) % _U(64 * SIFT_LONGS)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    out = np.zeros((len(bounds) - 1) * longs, dtype=np.uint64)
-    np.bitwise_xor.at(out, row * longs + (bit >> _U(6)).astype(np.int64), _U(1) << (bit & _U(63)))
+    out = np.zeros((len(bounds) - 1) * SIFT_LONGS, dtype=np.uint64)
+    np.bitwise_xor.at(out, row * SIFT_LONGS + (bit >> _U(6)).astype(np.int64), _U(1) << (bit & _U(63)))
     return out
 
 
@@ -149,52 +147,56 @@ def _may_link(percent: int) -> Column:
     )
 
 
-def _signatures(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _signatures(width: int) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
             values, bounds = shingle_sets(texts, width)
-            keys, key_bounds = sketch_words(values, bounds, percent)
+            sift = arrays(sift_sketches(values, bounds), np.arange(len(texts) + 1) * SIFT_LONGS)
+            ids = pa.array(set_ids(values, bounds).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("text_id"),
-                    pa.array(np.diff(bounds)),
-                    pa.array(set_ids(values, bounds).view(np.int64)),
-                    arrays(sift_sketches(values, bounds), np.arange(len(texts) + 1) * SIFT_LONGS),
-                    arrays(keys, key_bounds),
-                ],
-                names=["doc_id", "text_id", "n_shingles", "node", "sift", "keys"],
+                [batch.column("doc_id"), batch.column("text_id"), pa.array(np.diff(bounds)), ids, sift],
+                names=["doc_id", "text_id", "n_shingles", "node", "sift"],
             )
 
     return run
 
 
-def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _keys(width: int, percent: int) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches, "text"):
             values, bounds = shingle_sets(texts, width)
-            ids = pa.array(set_ids(values, bounds).view(np.int64))
-            fine = arrays(sift_sketches(values, bounds, FINE_LONGS), np.arange(len(texts) + 1) * FINE_LONGS)
-            yield pa.RecordBatch.from_arrays([ids, fine, arrays(values, bounds)], names=["node", "fine", "shingles"])
+            keys, key_bounds = sketch_words(values, bounds, percent)
+            node = np.repeat(set_ids(values, bounds), np.diff(key_bounds))
+            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(keys.view(np.int64))], names=["node", "key"])
 
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the similarity."""
+def _sets(width: int) -> Batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in slices(batches, "text"):
+            values, bounds = shingle_sets(texts, width)
+            ids = pa.array(set_ids(values, bounds).view(np.int64))
+            yield pa.RecordBatch.from_arrays([ids, arrays(values, bounds)], names=["node", "shingles"])
+
+    return run
 
-    def ends(rows: DataFrame, column: str) -> DataFrame:
-        left = sets.select(F.col("node").alias("a"), F.size("shingles").alias("na"), F.col(column).alias("left"))
-        right = sets.select(F.col("node").alias("b"), F.size("shingles").alias("nb"), F.col(column).alias("right"))
-        return rows.join(left, "a").join(right, "b")
 
-    differing = F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
-    near = ends(pairs, "fine").filter(apart * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
-    near = keep(near.select("a", "b"), "sifted")
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets, made again from the texts, reach the similarity."""
+    pairs = keep(pairs, "candidate-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = keep(nodes.join(ends, "node").select("text_id"), "candidate-texts")
+    sets = keep(texts.join(wanted, "text_id", "left_semi").mapInArrow(_sets(width), "node bigint, shingles array<bigint>"), "shingles")
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
-    whole = F.col("na") + F.col("nb") - shared
-    return ends(near, "shingles").filter(shared * 100 >= whole * percent).select("a", "b")
+    whole = F.size("left") + F.size("right") - shared
+    linked = pairs.join(left, "a").join(right, "b").filter(shared * 100 >= whole * percent)
+    return keep(linked.select("a", "b"), "links")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -211,15 +213,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     id_type = documents.schema["doc_id"].dataType.simpleString()
     signed = keep(
         texts.mapInArrow(
-            _signatures(width, percent),
-            f"doc_id {id_type}, text_id bigint, n_shingles bigint, node bigint, sift array<bigint>, keys array<bigint>",
+            _signatures(width), f"doc_id {id_type}, text_id bigint, n_shingles bigint, node bigint, sift array<bigint>"
         ),
         "signatures",
     )
     filled = signed.filter("n_shingles > 0")
-    words = filled.select("node", "keys").dropDuplicates(["node"]).select("node", F.explode("keys").alias("key"))
+    # The sketch words are many, so they are made anew for each use rather than stored.
+    words = texts.mapInArrow(_keys(width, percent), "node bigint, key bigint")
     shared = words.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    found = keep(words.join(shared.select("key", "low"), "key"), "sketch-words")
+    found = keep(words.join(shared.select("key", "low"), "key").distinct(), "sketch-words")
     nodes = keep(
         filled.select("node", "text_id", F.col("n_shingles").alias("n"), "sift")
         .join(found.select("node").distinct(), "node", "left_semi")
@@ -227,12 +229,6 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "candidates",
     )
     members = keep(found.join(nodes.drop("text_id"), "node"), "members")
-    sets = keep(
-        texts.join(nodes.select("text_id"), "text_id", "left_semi")
-        .mapInArrow(_sets(width), "node bigint, fine array<bigint>, shingles array<bigint>")
-        .dropDuplicates(["node"]),
-        "shingles",
-    )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("key", *[F.col(c).alias(c + name) for c in rows.columns if c != "key"])
@@ -240,7 +236,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     # First each node against the smallest node of each of its sketch words.
     near = side(members.filter("node = low").drop("low"), "a").join(side(members.filter("node > low").drop("low"), "b"), "key")
     near = near.filter(_may_link(percent)).select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")).distinct()
-    links = keep(_verified(near, sets, percent), "links")
+    links = _verified(near, nodes, texts, width, percent)
     roots = components(links)
 
     # Then whatever shares a sketch word and is still unconnected.
@@ -249,7 +245,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     rest = keep(rooted.join(apart.select("key"), "key"), "unconnected")
     pairs = side(rest, "a").join(side(rest, "b"), "key").filter("nodea < nodeb and roota <> rootb")
     pairs = pairs.filter(_may_link(percent)).select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")).distinct()
-    more = keep(_verified(pairs, sets, percent), "links")
+    more = _verified(pairs, nodes, texts, width, percent)
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
