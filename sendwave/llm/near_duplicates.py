@@ -34,8 +34,10 @@ from sendwave.llm.storage import keep
 from sendwave.llm.text import LOWER_CODES, Texts, arrays, mix, repeats, run_hashes, slices, windows
 
 BAND_RATIO = 1.25
-# A second, short sketch of every set, whose Hamming distance sifts the candidates.
+# Two more sketches, whose Hamming distances sift the candidates: a short one of
+# every set, and a long one for the sets of candidates.
 SIFT_LONGS = 8
+FINE_LONGS = 64
 
 _U = np.uint64
 
@@ -56,14 +58,21 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array(limits + [max(limits[-1] + 1, math.ceil(limits[-1] * BAND_RATIO))])
 
 
-def spare_words(difference: np.ndarray) -> np.ndarray:
-    """Sketch words beyond the pigeonhole bound.
+def band_words(limits: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many words the sketches of each band have, and how many of them are spare.
 
-    A word that no shingle fell into says nothing and is left out, unless a
-    document has more empty words than there are spare ones. About one word in
-    fifty is empty, so this grows with their number to keep such documents rare.
+    One word more than linked sets can differ in would do, were none empty. A word
+    that no shingle fell into says nothing and is left out, unless a document has
+    more empty words than there are spare ones. The number of spare words is well
+    above what the smallest sets of the band are expected to leave empty.
     """
-    return 4 + -(-difference // 20)
+    bound = np.array([difference_bound(2 * (top - 1), percent) for top in limits[1:]], dtype=np.int64)
+    smallest = limits[:-1] * percent / 100
+    spare = np.full(len(bound), 4)
+    for _ in range(4):
+        words = bound + 1 + spare
+        spare = 4 + np.ceil(1.5 * words * np.exp(-smallest / words)).astype(np.int64)
+    return bound + 1 + spare, spare
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +111,7 @@ def sketch_words(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     docs.append(below)
     bands.append(np.zeros(len(below), dtype=np.int64))
     doc, band = np.concatenate(docs), np.concatenate(bands)
-    bound = np.array([difference_bound(2 * (top - 1), percent) for top in limits[1:]], dtype=np.int64)[band]
-    spare = spare_words(bound)
-    words = bound + 1 + spare
+    words, spare = (x[band] for x in band_words(limits, percent))
     offset = np.concatenate(([0], np.cumsum(words)))
     size = sizes[doc]
     row = np.repeat(np.arange(len(doc)), size)
@@ -129,12 +136,12 @@ def set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix((total[bounds[1:]] - total[bounds[:-1]]) ^ np.diff(bounds).astype(np.uint64))
 
 
-def sift_sketches(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A parity sketch of 64 * SIFT_LONGS bits per set, one after the other."""
-    bit = mix(values ^ _U(0x2545F491)) % _U(64 * SIFT_LONGS)
+def sift_sketches(values: np.ndarray, bounds: np.ndarray, longs: int = SIFT_LONGS) -> np.ndarray:
+    """A parity sketch of 64 * longs bits per set, one after the other."""
+    bit = mix(values ^ _U(0x2545F491)) % _U(64 * longs)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    out = np.zeros((len(bounds) - 1) * SIFT_LONGS, dtype=np.uint64)
-    np.bitwise_xor.at(out, row * SIFT_LONGS + (bit >> _U(6)).astype(np.int64), _U(1) << (bit & _U(63)))
+    out = np.zeros((len(bounds) - 1) * longs, dtype=np.uint64)
+    np.bitwise_xor.at(out, row * longs + (bit >> _U(6)).astype(np.int64), _U(1) << (bit & _U(63)))
     return out
 
 
@@ -180,7 +187,8 @@ def _sets(width: int) -> Batches:
         for _, texts in slices(batches, "text"):
             values, bounds = shingle_sets(texts, width)
             ids = pa.array(set_ids(values, bounds).view(np.int64))
-            yield pa.RecordBatch.from_arrays([ids, arrays(values, bounds)], names=["node", "shingles"])
+            fine = arrays(sift_sketches(values, bounds, FINE_LONGS), np.arange(len(texts) + 1) * FINE_LONGS)
+            yield pa.RecordBatch.from_arrays([ids, fine, arrays(values, bounds)], names=["node", "fine", "shingles"])
 
     return run
 
@@ -188,14 +196,22 @@ def _sets(width: int) -> Batches:
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets, made again from the texts, reach the similarity."""
     pairs = keep(pairs, "candidate-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = keep(nodes.join(ends, "node").select("text_id"), "candidate-texts")
-    sets = keep(texts.join(wanted, "text_id", "left_semi").mapInArrow(_sets(width), "node bigint, shingles array<bigint>"), "shingles")
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = keep(nodes.join(used, "node").select("text_id"), "candidate-texts")
+    sets = keep(texts.join(wanted, "text_id", "left_semi").mapInArrow(_sets(width), "node bigint, fine array<bigint>, shingles array<bigint>"), "shingles")
+
+    def ends_of(rows: DataFrame, column: str) -> DataFrame:
+        for end, name in (("a", "left"), ("b", "right")):
+            rows = rows.join(sets.select(F.col("node").alias(end), F.size("shingles").alias(f"n{end}"), F.col(column).alias(name)), end)
+        return rows
+
+    differing = F.aggregate(
+        F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+    )
+    near = ends_of(pairs, "fine").filter(differing * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
+    near = keep(near.select("a", "b"), "sifted-pairs")
     shared = F.size(F.array_intersect("left", "right"))
-    whole = F.size("left") + F.size("right") - shared
-    linked = pairs.join(left, "a").join(right, "b").filter(shared * 100 >= whole * percent)
+    linked = ends_of(near, "shingles").filter(shared * 100 >= (F.col("na") + F.col("nb") - shared) * percent)
     return keep(linked.select("a", "b"), "links")
 
 
