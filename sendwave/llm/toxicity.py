@@ -156,7 +156,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> Examples:
         terms,
         idf,
         weights,
-        weights.reshape(len(terms), -1, BLOCK).max(axis=2),
+        weights.reshape(len(terms), weights.shape[1] // BLOCK, BLOCK).max(axis=2),
         np.pad(label, (0, weights.shape[1] - len(label))),
         np.array([r["doc_id"] for r in rows] + [-1] * (weights.shape[1] - len(rows))),
         base,
