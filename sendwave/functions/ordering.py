@@ -33,6 +33,6 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     local = Window.partitionBy("_part").orderBy(*order)
     return (
         ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.row_number().over(local)).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.row_number().over(local)).cast("long"))
         .drop("_part", "_off")
     )

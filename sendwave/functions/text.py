@@ -14,13 +14,20 @@ def html_escape(col: Column) -> Column:
     return out
 
 
+def parse_json(text: Column) -> Column:
+    """The text as a variant; NULL unless it is one JSON value and nothing after it."""
+    # The parser stops after the first value, so the text is read as the only element of a list.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull() & F.try_parse_json(text).isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def json_string_member(doc: Column, member: str) -> Column:
     """The string value of a top-level JSON member, else NULL.
 
     NULL when the text is NULL or not JSON, when it is not an object, when the
     member is absent, and when its value is not a JSON string.
     """
-    value = F.try_variant_get(F.try_parse_json(doc), f"$.{member}", "variant")
+    value = F.try_variant_get(parse_json(doc), f"$.{member}", "variant")
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 

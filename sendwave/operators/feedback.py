@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sendwave.functions.address import decode_token
 from sendwave.functions.status import delivery_rank, event_rank, rank_status
-from sendwave.functions.text import is_json_string
+from sendwave.functions.text import is_json_string, parse_json
 from sendwave.sources.tables import spread
 
 FEEDBACK_COLUMNS = ["seq", "provider_message_id", "type", "provider_event_id", "received_at"]
@@ -51,7 +51,7 @@ def parse_webhooks(raw_webhooks: DataFrame) -> DataFrame:
     """
     ses = F.col("provider") == "ses"
     resend = F.col("provider") == "resend"
-    body = F.try_parse_json(F.col("body"))
+    body = parse_json(F.col("body"))
     staged = spread(raw_webhooks).select(
         "seq", "provider", "received_at", F.col("body").alias("_body"), body.alias("_v")
     )
@@ -59,7 +59,7 @@ def parse_webhooks(raw_webhooks: DataFrame) -> DataFrame:
 
     # SES: a Message member holding a JSON string is the real event.
     msg_is_str, msg_text = _string_at(v, "$.Message")
-    parsed_msg = F.try_parse_json(msg_text)
+    parsed_msg = parse_json(msg_text)
     staged = staged.withColumn("_msg_is_str", msg_is_str).withColumn("_parsed", parsed_msg)
     msg = F.when(F.col("_msg_is_str"), F.col("_parsed")).otherwise(v)
     handshake = F.coalesce(F.try_variant_get(v, "$.Type", "string") == "SubscriptionConfirmation", F.lit(False))

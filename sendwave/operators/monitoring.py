@@ -8,8 +8,10 @@ by how many messages were sent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -234,60 +236,62 @@ BREAKER_SCHEMA = (
 )
 
 
-def _breach(d: int, b: int, c: int, bounce: float, complaint: float, min_sample: int) -> bool:
-    n = d + b + c
-    return n >= min_sample and (b / n > bounce or c / n > complaint)
+CLOSED_BREAKER = ("CLOSED", 0, (0, 0, 0))
 
 
-def breaker_step(state: dict, frame, bounce: float, complaint: float, min_sample: int, cooldown_us: int):
-    """Advance one campaign's breaker by one frame; return the transition or None.
-
-    ``state`` holds state, opened_at (micros) and the baseline counters.
-    Only running or paused frames are evaluated.
-    """
-    status, ts_us = frame["status"], frame["ts_us"]
-    if status not in ("running", "paused"):
-        return None
-    d, b, c = int(frame["delivered"]), int(frame["bounced"]), int(frame["complained"])
-    s = state["state"]
-    if s == "CLOSED":
-        if status == "running" and _breach(d, b, c, bounce, complaint, min_sample):
-            state.update(state="OPEN", opened_at=ts_us)
-            return ("CLOSED", "OPEN", True, False, True)
-    elif s == "OPEN":
-        if ts_us - state["opened_at"] >= cooldown_us:
-            state.update(state="HALF_OPEN", base=(d, b, c))
-            return ("OPEN", "HALF_OPEN", False, status == "paused", True)
-    elif s == "HALF_OPEN":
-        bd, bb, bc = state["base"]
-        wd, wb, wc = d - bd, b - bb, c - bc
-        if wd + wb + wc >= min_sample:
-            if _breach(wd, wb, wc, bounce, complaint, min_sample):
-                state.update(state="OPEN", opened_at=ts_us)
-                return ("HALF_OPEN", "OPEN", status == "running", False, True)
-            state.update(state="CLOSED")
-            return ("HALF_OPEN", "CLOSED", False, False, False)
-    return None
-
-
-def breaker_fold(
+def breaker_transitions(
+    frames: pd.DataFrame,
+    start: tuple[str, int, tuple[int, int, int]] = CLOSED_BREAKER,
     bounce: float = params.BOUNCE_THRESHOLD,
     complaint: float = params.COMPLAINT_THRESHOLD,
     min_sample: int = params.MIN_SAMPLE,
     cooldown_s: int = params.BREAKER_COOLDOWN_S,
-):
-    """A pandas function folding one campaign's frames into transitions."""
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts_us", kind="stable")
-        state = {"state": "CLOSED", "opened_at": 0, "base": (0, 0, 0)}
-        out = []
-        for frame in pdf.to_dict("records"):
-            t = breaker_step(state, frame, bounce, complaint, min_sample, cooldown_s * 1_000_000)
-            if t is not None:
-                out.append((frame["campaign_id"], frame["ts"], *t))
-        return pd.DataFrame(out, columns=["campaign_id", "ts", "from_state", "to_state", "pause", "resume", "slow_down"])
+) -> tuple[pd.DataFrame, tuple[str, int, tuple[int, int, int]]]:
+    """Transitions over one campaign's frames in time order, and where the breaker then stands.
 
-    return fold
+    ``start`` is (state, time it opened, counters when it half-opened), so that
+    frames can be given in parts. What ends each state is a condition over all
+    frames at once; the walk goes from one transition to the next.
+    """
+    live = frames[frames["status"].isin(["running", "paused"])]
+    when, running = live["ts_us"].to_numpy(np.int64), (live["status"] == "running").to_numpy()
+    counters = live[["delivered", "bounced", "complained"]].to_numpy(np.int64)
+
+    def sampled(since: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray]:
+        grown = counters - np.array(since)
+        sample = grown.sum(axis=1)
+        shares = grown[:, 1:] / np.maximum(sample, 1)[:, None]
+        return sample >= min_sample, (shares > (bounce, complaint)).any(axis=1)
+
+    state, opened_at, base = start
+    enough, breaching = sampled((0, 0, 0))
+    trips = running & enough & breaching
+    at, found = 0, []
+    while at < len(when):
+        if state == "HALF_OPEN":
+            ends, breaching = sampled(base)
+        else:
+            ends = trips if state == "CLOSED" else when >= opened_at + cooldown_s * 1_000_000
+        if not ends[at:].any():
+            break
+        at += int(ends[at:].argmax())
+        before = state
+        if before == "OPEN":
+            state, base = "HALF_OPEN", tuple(counters[at].tolist())
+        elif before == "CLOSED" or breaching[at]:
+            state, opened_at = "OPEN", int(when[at])
+        else:
+            state = "CLOSED"
+        found.append((at, before, state))
+        at += 1
+    rows = live.iloc[[i for i, _, _ in found]][["campaign_id", "ts"]].reset_index(drop=True)
+    rows["from_state"], rows["to_state"] = [f for _, f, _ in found], [t for _, _, t in found]
+    was_running = running[[i for i, _, _ in found]] if found else np.zeros(0, dtype=bool)
+    rows["pause"] = (rows["to_state"] == "OPEN").to_numpy() & was_running
+    rows["resume"] = (rows["to_state"] == "HALF_OPEN").to_numpy() & ~was_running
+    rows["slow_down"] = rows["to_state"] != "CLOSED"
+    names = {c: object for c in ("campaign_id", "from_state", "to_state")}
+    return rows[BREAKER_SCHEMA_COLUMNS].astype(names), (state, opened_at, base)
 
 
 def breaker_frames(snapshots: DataFrame) -> DataFrame:
@@ -297,9 +301,23 @@ def breaker_frames(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def reputation_breaker(snapshots: DataFrame, **kw) -> DataFrame:
-    """Transitions of the three-state reputation breaker over progress frames."""
-    return breaker_frames(snapshots).groupBy("campaign_id").applyInPandas(breaker_fold(**kw), BREAKER_SCHEMA)
+def reputation_breaker(snapshots: DataFrame, **limits) -> DataFrame:
+    """Transitions of the three-state reputation breaker over progress frames.
+
+    Each campaign's frames pass in time order and in batches; only where its
+    breaker stands is carried from one batch to the next.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, stands = None, CLOSED_BREAKER
+        for batch in batches:
+            for campaign, frames in batch.groupby("campaign_id", sort=False, dropna=False):
+                rows, stands = breaker_transitions(frames, stands if campaign == last else CLOSED_BREAKER, **limits)
+                last = campaign
+                yield rows
+
+    in_order = breaker_frames(snapshots).repartition("campaign_id").sortWithinPartitions("campaign_id", "ts_us")
+    return in_order.mapInPandas(run, BREAKER_SCHEMA)
 
 
 # DuckDB statement of the per-account 2-second tick summary.

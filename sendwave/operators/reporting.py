@@ -199,7 +199,7 @@ def list_campaigns(campaigns: DataFrame, stats: DataFrame, newest_first: bool =
     ranked = global_position(base, order)
     return ranked.select(
         "campaign_id",
-        "position",
+        F.col("position").cast("int").alias("position"),
         "name",
         "status",
         F.floor(F.col("progress") * 100).cast("int").alias("percent"),

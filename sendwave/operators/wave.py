@@ -109,7 +109,8 @@ def assign_batches(
     ``chunk = (id - lowest screened id of the campaign) div chunk_size``.
     Sendable rows are numbered from 0 by id within (campaign, chunk);
     ``batch = n div size`` and ``pos = n mod size`` with the provider's batch
-    size. The numbering window is bounded by the chunk size.
+    size. Rows are dealt out by campaign and chunk, so a large campaign spreads
+    over many tasks and no window holds more than a chunk.
     """
     lows = screened.groupBy("campaign_id").agg(F.min("id").alias("_lo"))
     sizes = campaigns.select(
@@ -120,10 +121,11 @@ def assign_batches(
         .join(sizes, "campaign_id", "left")
         .withColumn("_size", F.coalesce(F.col("_size"), F.lit(params.DEFAULT_BATCH_SIZE)))
         .withColumn("chunk", F.floor((F.col("id") - F.col("_lo")) / chunk_size).cast("long"))
+        .repartition("campaign_id", "chunk")
     )
     sendable = F.col("verdict") == "sendable"
-    w = Window.partitionBy("campaign_id", "chunk", F.col("verdict")).orderBy("id")
-    n = F.row_number().over(w) - 1
+    w = Window.partitionBy("campaign_id", "chunk").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.count_if(sendable).over(w) - 1
     return (
         with_chunk.withColumn("_n", n)
         .withColumn("batch", F.when(sendable, (F.col("_n") / F.col("_size")).cast("int")))

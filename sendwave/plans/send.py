@@ -31,13 +31,9 @@ def _claimed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
 
 def claim_pending(spark: SparkSession, root: str) -> DataFrame:
     """Claim pending recipients of running campaigns; write the next recipients table."""
-    nxt, _, _, _ = _claimed(spark, root)
-    run = new_run_dir(spark, "claim_pending")
-    state = materialize(spark, nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
-    # Claimed rows are the ones this run stamped: sending, claimed and updated at as_of.
-    now = F.lit(params.AS_OF).cast("timestamp")
-    stamped = (F.col("send_status") == "sending") & (F.col("claimed_at") == now) & (F.col("updated_at") == now)
-    return state.filter(stamped).select("id", "campaign_id", "send_status", "attempts", "claimed_at", "updated_at")
+    nxt, claimed, _, _ = _claimed(spark, root)
+    write_table(nxt, f"{new_run_dir(spark, 'claim_pending')}/recipients", sort_by=RECIPIENT_ORDER)
+    return claimed.select("id", "campaign_id", "send_status", "attempts", "claimed_at", "updated_at")
 
 
 def screen_recipients(spark: SparkSession, root: str) -> DataFrame:

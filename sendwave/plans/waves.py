@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ def run_waves(
     as_of: datetime = params.AS_OF,
     max_attempts: int = params.MAX_ATTEMPTS,
     timeout_s: int = params.CLAIM_TIMEOUT_S,
-    max_waves: int = 50,
+    patience: int = 20,
 ) -> tuple[DataFrame, DataFrame]:
     """Claim, send and record waves until no running campaign has open rows.
 
@@ -45,7 +46,8 @@ def run_waves(
     lineage never grows. The clock advances past the claim timeout between
     waves, so claims left in flight (or in flight with no claim time) are
     reaped. Every row ends sent, failed,
-    suppressed or dead-lettered, unless ``max_waves`` waves pass first.
+    suppressed or dead-lettered. If ``patience`` waves in a row leave as many
+    open rows as before, the run ends with an error that names their number.
     Returns (final recipients, per-wave outcome counts).
     """
     clock = as_of
@@ -55,11 +57,16 @@ def run_waves(
     expired = F.lit(clock - timedelta(seconds=timeout_s + 1)).cast("timestamp")
     state = recipients.withColumn("claimed_at", F.when(lost, expired).otherwise(F.col("claimed_at")))
     counts = []
-    for n in range(max_waves):
+    fewest, idle = None, 0
+    for n in itertools.count():
         state, _ = lifecycle.reap_stale_claims(state, clock, timeout_s, max_attempts)
         open_rows, claimable = _open_work(state, campaigns)
         if open_rows == 0:
             break
+        idle = 0 if fewest is None or open_rows < fewest else idle + 1
+        fewest = open_rows if fewest is None else min(fewest, open_rows)
+        if idle > patience:
+            raise RuntimeError(f"{open_rows} recipients are still open after {idle} waves without progress")
         if claimable == 0:
             # Only claims still in flight remain; let the clock reach their timeout.
             clock = clock + timedelta(seconds=timeout_s + 1)

@@ -31,7 +31,10 @@ def read_stream(
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: StructType, **kw) -> DataFrame:
-    """One stored table of ``root`` (``<name>.parquet``) read as a stream."""
+    """One stored table of ``root`` read as a stream: a file ``<name>.parquet`` or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_stream(spark, path.toString(), schema, **kw)
     return read_stream(spark, root, schema, file_glob=f"{name}.parquet", **kw)
 
 

@@ -11,32 +11,23 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sendwave import params
-from sendwave.operators.monitoring import BREAKER_SCHEMA, breaker_step
+from sendwave.operators.monitoring import BREAKER_SCHEMA, CLOSED_BREAKER, breaker_transitions
 from sendwave.streaming.common import read_batches, run_available, write_batch
 
 BREAKER_STATE = "state string, opened_at long, bd long, bb long, bc long, last_ts long"
 
 
 def _stream_breaker(bounce: float, complaint: float, min_sample: int, cooldown_s: int):
-    cooldown_us = cooldown_s * 1_000_000
-
     def step(key, frames: Iterator[pd.DataFrame], gs: GroupState) -> Iterator[pd.DataFrame]:
+        stands, last = CLOSED_BREAKER, -1
         if gs.exists:
-            s, opened, bd, bb, bc, last = gs.get
-            state = {"state": s, "opened_at": opened, "base": (bd, bb, bc)}
-        else:
-            state, last = {"state": "CLOSED", "opened_at": 0, "base": (0, 0, 0)}, -1
-        pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates("ts_us").sort_values("ts_us", kind="stable")
-        out = []
-        for frame in pdf.to_dict("records"):
-            if frame["ts_us"] <= last:
-                continue
-            last = frame["ts_us"]
-            t = breaker_step(state, frame, bounce, complaint, min_sample, cooldown_us)
-            if t is not None:
-                out.append((frame["campaign_id"], frame["ts"], *t))
-        gs.update((state["state"], int(state["opened_at"]), *[int(x) for x in state["base"]], int(last)))
-        yield pd.DataFrame(out, columns=["campaign_id", "ts", "from_state", "to_state", "pause", "resume", "slow_down"])
+            state, opened_at, *base, last = gs.get
+            stands = (state, opened_at, tuple(base))
+        new = pd.concat(list(frames), ignore_index=True).drop_duplicates("ts_us").sort_values("ts_us", kind="stable")
+        new = new[new["ts_us"] > last]
+        rows, (state, opened_at, base) = breaker_transitions(new, stands, bounce, complaint, min_sample, cooldown_s)
+        gs.update((state, opened_at, *base, int(new["ts_us"].max()) if len(new) else last))
+        yield rows
 
     return step
 

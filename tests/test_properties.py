@@ -5,6 +5,7 @@ import html
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from sendwave.functions.address import decode_token, is_valid_email
@@ -232,3 +233,31 @@ def test_generated_audience_share_and_shape(spark):
     assert out.select("campaign_id", "idempotency_key").distinct().count() == out.count()
     again = audience.generate_recipients(camps, 0.01, seed="7", block=1000)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
+
+
+def test_rejects_text_after_a_json_value(spark):
+    from sendwave.functions.text import json_string_member
+
+    texts = ['{"reason":"r"}', '{"reason":"r"} junk', '{"reason":"a"}{"reason":"b"}', '{"reason":"a"},{"reason":"b"}', "junk", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", json_string_member(F.col("t"), "reason"))
+    assert dict(map(tuple, rows.collect())) == {0: "r", 1: None, 2: None, 3: None, 4: None, 5: None}
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_a_large_campaign_is_batched_in_several_tasks(spark, broadcast):
+    from sendwave.operators.wave import assign_batches
+
+    # Without this, adaptive execution puts the test's few rows back into one task.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(20_000).selectExpr("id", "'c' as campaign_id", "'sendable' as verdict")
+        campaigns = spark.createDataFrame([("c", "ses")], "id string, provider string")
+        placed = assign_batches(rows, campaigns).select("chunk", "batch", "pos", F.spark_partition_id().alias("task"))
+        found = placed.groupBy("task").agg(F.max("batch").alias("b"), F.max("pos").alias("p")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found) > 1 and max(r.b for r in found) == 9 and max(r.p for r in found) == 49
