@@ -3,106 +3,167 @@
 A byte is coded as eight binary decisions. Each decision has a context tree over
 the preceding bytes, and every node of it a Krichevsky-Trofimov estimate from
 its counts. Weighting mixes the estimates of all depths by how well each would
-have coded the corpus. These probabilities depend on the counts alone, not on the
-order of the texts, so the corpus is counted in parallel and the mixture worked
-out once, as a table of log10 probabilities by context and next byte.
-
-The contexts are the classes of the last three bytes: 64 classes for the last one
-and 32 for the two before it. That bounds the table at 2**24 cells whatever the
-size of the corpus, while its counts cover all of it. A text begins in the context
-of an end and is closed by an end byte, which no UTF-8 text contains.
+have coded the corpus. The mixture depends on the counts alone, not on the order
+of the texts, so the corpus is counted in parallel.
+
+Texts are spelled in units: a word with the white space or end after it, cut at
+``UNIT_BYTES``; characters of three or more bytes are units of their own. The
+context of a byte is the unit so far and one byte for what came before it, of
+which the last ``DEPTH`` bytes count. A unit thus has one probability wherever
+it stands, and each distinct unit is scored once. The tree holds every context
+of the corpus and grows with it. A context and the byte after it make one
+64-bit code; all codes with the same last two context bytes are a subtree, which
+one task works out as sorted arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from sendwave.llm.storage import keep
-from sendwave.llm.text import Texts, slices
-
-END = 255
-DEPTH_1, DEPTH_2, DEPTH_3 = 64, 32, 32
-CELLS = DEPTH_1 * DEPTH_2 * DEPTH_3 * 256
-
-
-def context_classes() -> tuple[np.ndarray, np.ndarray]:
-    """The class of each byte as the last one, and as one before it."""
-    near = np.full(256, 31)
-    far = np.full(256, 26)
-    for letter in range(26):
-        near[[65 + letter, 97 + letter]] = letter
-        far[[65 + letter, 97 + letter]] = letter
-    near[48:58] = 26
-    near[32], near[[9, 10, 11, 12, 13]] = 27, 28
-    near[[ord(c) for c in ".!?"]], near[[ord(c) for c in ",;:"]] = 29, 30
-    far[[9, 10, 11, 12, 13, 32]] = 27
-    far[[ord(c) for c in ".!?,;:"]] = 28
-    near[128:192] = 32 + np.arange(64) * 24 // 64
-    far[128:192] = 29
-    near[192:224] = 56 + np.arange(32) // 8
-    near[224:240], near[240:255], near[END] = 60, 61, 62
-    far[192:255], far[END] = 30, 31
-    return near, far
-
-
-def cells(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The cell (context, next byte) of every byte and end, text by text, and the texts' bounds."""
-    near, far = context_classes()
+from sendwave.llm.text import EXACT_CODES, WHITE_SPACE, Spans, Texts, arrays, mix, slices
+
+END = 255  # closes every text; no UTF-8 text contains it
+SENTENCE = 1  # stands for white space after a full stop, question or exclamation mark
+DEPTH = 7
+SPLIT = 2  # context bytes that name a subtree
+UNIT_BYTES = 24
+SUBTREE_ROWS = 500_000
+FREQUENT_BITS = 20
+
+_IS_SPACE = np.zeros(256, dtype=bool)
+_IS_SPACE[list(WHITE_SPACE)] = True
+_IS_STOP = np.zeros(256, dtype=bool)
+_IS_STOP[list(b".!?")] = True
+
+
+def units(texts: Texts) -> tuple[Texts, Spans, np.ndarray]:
+    """The texts with their ends, the units in them, and the byte that stands for what came before each."""
     bounds = texts.bounds + np.arange(len(texts.bounds))
-    data = np.full(len(texts.data) + len(texts) + 3, END, dtype=np.uint8)
-    inside = np.ones(len(texts.data) + len(texts), dtype=bool)
+    data = np.full(len(texts.data) + len(texts), END, dtype=np.uint8)
+    inside = np.ones(len(data), dtype=bool)
     inside[bounds[1:] - 1] = False
-    data[3:][inside] = texts.data
-    last, second, third = (near[data[2:-1]] << 18).astype(np.int32), (far[data[1:-2]] << 13).astype(np.int32), (far[data[:-3]] << 8).astype(np.int32)
-    # What lies before an end belongs to another text.
-    starts = bounds[:-1]
-    second[starts] = third[starts] = 0
-    second[starts], third[starts] = far[END] << 13, far[END] << 8
-    after = starts[np.diff(bounds) > 1] + 1
-    third[after] = far[END] << 8
-    return last + second + third + data[3:], bounds
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CELLS, dtype=np.int64)
-    for _, texts in slices(batches, "text"):
-        np.add.at(counts, cells(texts)[0], 1)
-    at = np.flatnonzero(counts)
-    for part in np.array_split(at, -(-len(at) // 100_000)) if len(at) else []:
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], names=["cell", "n"])
-
-
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """ln(gamma(x)) for x > 0, by Stirling's series above 8."""
-    shift = np.zeros_like(x)
-    for _ in range(8):
-        small = x < 8
-        shift[small] += np.log(x[small])
-        x = np.where(small, x + 1, x)
-    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - shift
-
-
-def decisions(counts: np.ndarray) -> np.ndarray:
-    """Zeros and ones counted at the 255 binary nodes of a byte; from (..., 256) to (..., 255, 2)."""
-    levels = [counts.reshape(*counts.shape[:-1], 2**k, 2, 2 ** (7 - k)).sum(axis=-1) for k in range(8)]
-    return np.concatenate(levels, axis=-2)
-
-
-def estimate(pairs: np.ndarray) -> np.ndarray:
+    data[inside] = texts.data
+    closed = _IS_SPACE[data] | ~inside
+    opens = data >= 0xE0
+    opens[1:] |= closed[:-1]
+    opens[:1] = True
+    opens &= inside | np.concatenate(([True], closed[:-1]))[: len(data)]
+    start = np.flatnonzero(opens)
+    length = np.diff(np.append(start, len(data)))
+    pieces = -(-length // UNIT_BYTES)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = np.repeat(start, pieces) + nth * UNIT_BYTES
+    before = data[start - 1]
+    before[_IS_SPACE[before] & _IS_STOP[data[start - 2]]] = SENTENCE
+    before[np.searchsorted(start, bounds[:-1])] = END
+    return Texts(data, bounds), Spans(start, np.append(start[1:], len(data)), np.searchsorted(start, bounds)), before
+
+
+def distinct_units(texts: Texts) -> tuple[np.ndarray, np.ndarray, Spans, Texts, np.ndarray]:
+    """Number of each unit's hash, the distinct hashes, and what ``units`` returns."""
+    closed, spans, before = units(texts)
+    hashes = closed.hashes(spans, EXACT_CODES) ^ mix(before.astype(np.uint64) + np.uint64(1))
+    number, distinct = pd.factorize(hashes)
+    return number, distinct, spans, closed, before
+
+
+def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, texts in slices(batches, "text"):
+        number, distinct, spans, closed, before = distinct_units(texts)
+        if not len(distinct):
+            continue
+        first = np.empty(len(distinct), dtype=np.int64)
+        first[number[::-1]] = np.arange(len(number))[::-1]
+        learned = np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), spans.counts)
+        size = spans.end[first] - spans.start[first] + 1
+        offset = np.concatenate(([0], np.cumsum(size)))
+        at = np.arange(offset[-1]) - np.repeat(offset[:-1] - spans.start[first] + 1, size)
+        spelled = closed.data[at]
+        spelled[offset[:-1]] = before[first]
+        spelled = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offset.astype(np.int32)), pa.py_buffer(spelled)])
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(distinct.view(np.int64)),
+                spelled,
+                pa.array(np.bincount(number, minlength=len(distinct))),
+                pa.array(np.bincount(number, weights=learned, minlength=len(distinct)).astype(np.int64)),
+            ],
+            names=["unit", "spelled", "uses", "n"],
+        )
+
+
+def codes(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Context and next byte of every byte of the units as one number, and the unit it belongs to.
+
+    The last context byte is the highest, so that contexts with the same end lie together.
+    """
+    _, offsets, data = spelled.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(spelled) + 1, spelled.offset * 4).astype(np.int64)
+    data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].astype(np.int64)
+    bounds = bounds - bounds[0]
+    size = np.diff(bounds)
+    place = np.arange(len(data)) - np.repeat(bounds[:-1], size)
+    code = data.copy()
+    for back in range(1, DEPTH + 1):
+        code[back:] |= np.where(place[back:] >= back, data[:-back], 0) << (8 * (DEPTH + 1 - back))
+    spelt = place > 0
+    return code[spelt], np.repeat(np.arange(len(size)), size)[spelt]
+
+
+def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        code, owner = codes(table["spelled"].chunk(0))
+        number, distinct = pd.factorize(code)
+        n = np.bincount(number, weights=table["n"].to_numpy()[owner], minlength=len(distinct)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(distinct), pa.array(n), pa.array(np.bincount(number, minlength=len(distinct)))], names=["code", "n", "uses"]
+        )
+
+    held, rows = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held, rows = [*held, batch], rows + batch.num_rows
+        if rows >= SUBTREE_ROWS:
+            yield from counted(held)
+            held, rows = [], 0
+    if held:
+        yield from counted(held)
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """ln(gamma(x)) for x >= 8, by Stirling's series."""
+    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3)
+
+
+def _log_gammas(first: float, n: int = 1 << 14) -> np.ndarray:
+    """ln(gamma(first + i)) for i below n."""
+    steps = np.cumsum(np.log(first + np.arange(n)))
+    start = _log_gamma(np.array([first + 8]))[0] - steps[7]
+    return start + np.concatenate(([0.0], steps[:-1]))
+
+
+_HALVES, _WHOLES = _log_gammas(0.5), _log_gammas(1.0)
+
+
+def _gamma_of(counts: np.ndarray, table: np.ndarray, first: float) -> np.ndarray:
+    out = table[np.minimum(counts, len(table) - 1)]
+    large = counts >= len(table)
+    out[large] = _log_gamma(counts[large] + first)
+    return out
+
+
+def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """ln of the Krichevsky-Trofimov probability of sequences with these counts of zeros and ones."""
-    zeros, ones = pairs[..., 0].astype(float), pairs[..., 1].astype(float)
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-def one_next(pairs: np.ndarray) -> np.ndarray:
-    """The estimate that the next decision is a one."""
-    return (pairs[..., 1] + 0.5) / (pairs.sum(axis=-1) + 1)
+    return _gamma_of(zeros, _HALVES, 0.5) + _gamma_of(ones, _HALVES, 0.5) - _gamma_of(zeros + ones, _WHOLES, 1.0) - np.log(np.pi)
 
 
 def weigh(own: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,84 +172,214 @@ def weigh(own: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, np.exp(own - np.log(2) - both)
 
 
-def subtree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted ln probability below one last byte's class, and next-one probabilities per deeper context.
+class Level:
+    """The nodes of one depth for one of the eight decisions, and which of them each code passes."""
 
-    ``counts`` is (DEPTH_2, DEPTH_3, 256); returns arrays of 255 and (DEPTH_2, DEPTH_3, 255).
-    """
-    leaf, middle, top = decisions(counts), decisions(counts.sum(axis=1)), decisions(counts.sum(axis=(0, 1)))
-    weighted, own = weigh(estimate(middle), estimate(leaf).sum(axis=1))
-    mixed = own[:, None] * one_next(middle)[:, None] + (1 - own[:, None]) * one_next(leaf)
-    weighted, own = weigh(estimate(top), weighted.sum(axis=0))
-    return weighted, own * one_next(top) + (1 - own) * mixed
-
-
-def byte_scores(one: np.ndarray) -> np.ndarray:
-    """log10 probability of each next byte from the 255 decisions; (..., 255) to (..., 256)."""
-    total = np.zeros((*one.shape[:-1], 256))
-    symbol = np.arange(256)
-    for level in range(8):
-        node = 2**level - 1 + (symbol >> (8 - level))
-        bit = symbol >> (7 - level) & 1
-        chance = one[..., node]
-        total += np.log10(np.where(bit, chance, 1 - chance))
-    return total
+    def __init__(self, code: np.ndarray, n: np.ndarray, depth: int, decision: int) -> None:
+        context = code >> (8 * (DEPTH + 1 - depth)) if depth else np.zeros_like(code)
+        known = (code & 255) >> (8 - decision)
+        self.node, self.key = pd.factorize((context << 8) | known)
+        ones = (code >> (7 - decision)) & 1
+        self.ones = np.bincount(self.node, weights=n * ones, minlength=len(self.key)).astype(np.int64)
+        self.zeros = np.bincount(self.node, weights=n, minlength=len(self.key)).astype(np.int64) - self.ones
 
+    def settle(self, deeper: Level | None, weighted: np.ndarray | None) -> np.ndarray:
+        """Set every node's share and estimate; return ln of its weighted probability."""
+        own = estimate(self.zeros, self.ones)
+        self.next_one = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        if deeper is None:
+            self.share = np.ones(len(own))
+            return own
+        parent = np.empty(len(deeper.key), dtype=np.int64)
+        parent[deeper.node] = self.node
+        total, self.share = weigh(own, np.bincount(parent, weights=weighted, minlength=len(own)))
+        return total
 
-def _counts(frame: pd.DataFrame) -> np.ndarray:
-    counts = np.zeros(CELLS // DEPTH_1, dtype=np.int64)
-    counts[frame["cell"].to_numpy() & (CELLS // DEPTH_1 - 1)] = frame["n"].to_numpy()
-    return counts.reshape(DEPTH_2, DEPTH_3, 256)
 
+def mixture(levels: list[Level], mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Chance of a one for every code: the levels' estimates, added to ``mixed`` while weight is ``left``.
+
+    A context that the corpus does not hold leaves the rest to the deepest one that
+    it does, whose estimate is ``last``.
+    """
+    for level in levels:
+        seen = (level.zeros + level.ones > 0)[level.node]
+        chance = level.next_one[level.node]
+        share = np.where(seen, level.share[level.node], 0.0)
+        mixed = mixed + left * share * chance
+        left = left * (1 - share)
+        last = np.where(seen, chance, last)
+    return mixed + left * last
+
+
+def _subtree_levels(code: np.ndarray, n: np.ndarray, decision: int) -> tuple[list[Level], np.ndarray]:
+    """The settled levels from ``SPLIT`` down, and ln of the weighted probability of the first one's nodes."""
+    levels = [Level(code, n, depth, decision) for depth in range(SPLIT, DEPTH + 1)]
+    deeper, weighted = None, None
+    for level in reversed(levels):
+        weighted = level.settle(deeper, weighted)
+        deeper = level
+    return levels, weighted
+
+
+def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted codes and their counts, a number of whole subtrees at a time."""
+    code, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    held: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows < SUBTREE_ROWS:
+            continue
+        code = np.concatenate([code, *(b.column("code").to_numpy() for b in held)])
+        n = np.concatenate([n, *(b.column("n").to_numpy() for b in held)])
+        held, rows = [], 0
+        subtree = code >> (8 * (DEPTH + 1 - SPLIT))
+        cut = np.searchsorted(subtree, subtree[-1])
+        if cut:
+            yield code[:cut], n[:cut]
+            code, n = code[cut:], n[cut:]
+    code = np.concatenate([code, *(b.column("code").to_numpy() for b in held)])
+    n = np.concatenate([n, *(b.column("n").to_numpy() for b in held)])
+    if len(code):
+        yield code, n
+
+
+def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per last context byte and decision: counts, and the weighted probabilities of the subtrees below."""
+    for code, n in _whole_subtrees(batches):
+        for decision in range(8):
+            levels, weighted = _subtree_levels(code, n, decision)
+            top = levels[0]
+            last, known = (top.key >> 16) & 255, top.key & 255
+            place, key = pd.factorize((last << 8) | (2**decision + known))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(key),
+                    pa.array(np.bincount(place, weights=top.zeros).astype(np.int64)),
+                    pa.array(np.bincount(place, weights=top.ones).astype(np.int64)),
+                    pa.array(np.bincount(place, weights=weighted)),
+                ],
+                names=["node", "zeros", "ones", "weighted"],
+            )
 
-def _below(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    counts = _counts(frame)
-    weighted, _ = subtree(counts)
-    return pd.DataFrame({"last": [key[0]], "weighted": [weighted], "counts": [counts.sum(axis=(0, 1))]})
+
+def _root(tops: pd.DataFrame) -> np.ndarray:
+    """Mixture so far, weight left and deepest estimate after depths 0 and 1, by last byte and decision."""
+    zeros, ones, below = np.zeros((256, 256), np.int64), np.zeros((256, 256), np.int64), np.zeros((256, 256))
+    at = tops["node"].to_numpy(np.int64)
+    for table, name in ((zeros, "zeros"), (ones, "ones"), (below, "weighted")):
+        table.ravel()[at] = tops[name]
+    weighted, share = weigh(estimate(zeros, ones), below)
+    chance = (ones + 0.5) / (zeros + ones + 1)
+    _, root_share = weigh(estimate(zeros.sum(axis=0), ones.sum(axis=0)), np.where(zeros + ones > 0, weighted, 0.0).sum(axis=0))
+    root_chance = (ones.sum(axis=0) + 0.5) / (zeros.sum(axis=0) + ones.sum(axis=0) + 1)
+    seen = zeros + ones > 0
+    mixed = np.where(seen, root_share * root_chance + (1 - root_share) * share * chance, root_chance)
+    left = np.where(seen, (1 - root_share) * (1 - share), 0.0)
+    return np.stack((mixed, left, np.where(seen, chance, root_chance)))
+
+
+def code_scores(code: np.ndarray, n: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """log10 probability of the next byte of every code; ``code`` holds whole subtrees."""
+    total = np.zeros(len(code))
+    last = (code >> (8 * DEPTH)) & 255
+    for decision in range(8):
+        levels, _ = _subtree_levels(code, n, decision)
+        one = mixture(levels, *root[:, last, 2**decision + ((code & 255) >> (8 - decision))])
+        total += np.log10(np.where((code >> (7 - decision)) & 1, one, 1 - one))
+    return total
 
 
-def _table(own: np.ndarray, root: np.ndarray) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        _, one = subtree(_counts(frame))
-        scores = byte_scores(own * root + (1 - own) * one).astype(np.float32)
-        return pd.DataFrame({"last": [key[0]], "scores": [scores.tobytes()]})
+def _score_codes(root: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, n in _whole_subtrees(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(code_scores(code, n, root))], names=["key", "score"])
 
     return run
 
 
-def learn(documents: DataFrame) -> np.ndarray:
-    """The table of log10 probabilities, counted over every text; at most CELLS floats (64 MB)."""
-    counted = documents.select("text").mapInArrow(_count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-    counted = keep(counted.withColumn("last", F.shiftright("cell", 18)), "context-counts").groupBy("last")
-    tops = counted.applyInPandas(_below, "last int, weighted array<double>, counts array<bigint>").collect()
-    counts = np.zeros(256, dtype=np.int64) + sum(np.array(r["counts"]) for r in tops)
-    root = decisions(counts)
-    _, own = weigh(estimate(root), np.zeros(255) + sum(np.array(r["weighted"]) for r in tops))
-    # A class that never came last says nothing of its own: its deeper estimates are even odds.
-    unseen = byte_scores(own * one_next(root) + (1 - own) * 0.5).astype(np.float32)
-    table = np.tile(unseen, CELLS // 256).reshape(DEPTH_1, -1)
-    for row in counted.applyInPandas(_table(own, one_next(root)), "last int, scores binary").toLocalIterator():
-        table[row["last"]] = np.frombuffer(row["scores"], np.float32)
-    return table.ravel()
+def _summed(keys: np.ndarray, bounds: np.ndarray, known: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Per row, the sum of the scores of its known keys, and the list of its other keys."""
+    at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+    found = known[at] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+    total = np.concatenate(([0.0], np.cumsum(np.where(found, scores[at] if len(known) else 0.0, 0.0))))
+    rest = np.concatenate(([0], np.cumsum(~found)))
+    return np.diff(total[bounds]), arrays(keys[~found], rest[bounds])
 
 
-def text_scores(texts: Texts, table: np.ndarray) -> np.ndarray:
-    """log10 probability of every text, its end included."""
-    at, bounds = cells(texts)
-    total = np.concatenate(([0.0], np.cumsum(table[at], dtype=np.float64)))
-    return np.diff(total[bounds])
+def _code_sums(known: np.ndarray, scores: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code, owner = codes(batch.column("spelled"))
+            part, rest = _summed(code, np.searchsorted(owner, np.arange(batch.num_rows + 1)), known, scores)
+            yield pa.RecordBatch.from_arrays([batch.column("unit"), batch.column("uses"), pa.array(part), rest], names=["row", "uses", "part", "rest"])
 
+    return run
 
-def score(documents: DataFrame, table: np.ndarray) -> DataFrame:
-    """The documents, text included, with ``score``: the text's log10 probability. Null texts count as empty."""
-    shared = documents.sparkSession.sparkContext.broadcast(table)
 
+def _unit_sums(known: np.ndarray, scores: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
-            others = [batch.column(i) for i in range(batch.num_columns)]
-            yield pa.RecordBatch.from_arrays(
-                [*others, pa.array(text_scores(texts, shared.value))], names=[*batch.schema.names, "score"]
-            )
+            number, distinct, spans, _, _ = distinct_units(texts)
+            part, rest = _summed(distinct.view(np.int64)[number], spans.bounds, known, scores)
+            own = [n for n in batch.schema.names if n != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in own), pa.array(part), rest], names=[*own, "part", "rest"])
+
+    return run
+
+
+def _completed(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """``rows`` (row, part, rest) with ``score``: part plus the scores, by key, of what rest lists."""
+    rest = rows.select("row", F.explode("rest").alias("key")).join(scores, "key").groupBy("row").agg(F.sum("score").alias("more"))
+    return rows.join(rest, "row", "left").withColumn("score", F.col("part") + F.coalesce("more", F.lit(0.0))).drop("part", "rest", "more")
+
 
-    rows = documents.select([c for c in documents.columns if c != "score"])
-    return rows.mapInArrow(run, rows.withColumn("score", F.lit(0.0)).schema)
+def _frequent(counted: DataFrame) -> DataFrame:
+    """The rows that make up more than one in 2**FREQUENT_BITS of all uses: 2**FREQUENT_BITS at most."""
+    total = counted.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
+    return counted.filter(F.col("uses") > (total >> FREQUENT_BITS))
+
+
+def _table(scores: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their scores, for tables of frequent rows."""
+    held = scores.select("key", "score").toPandas().sort_values("key")
+    return held["key"].to_numpy(np.int64), held["score"].to_numpy(float)
+
+
+def unit_scores(units: DataFrame) -> DataFrame:
+    """(key, uses, score) of every distinct unit, from a table of (unit, spelled, uses, n)."""
+    subtree = F.shiftright("code", 8 * (DEPTH + 1 - SPLIT))
+    counted = units.select("spelled", "n").mapInArrow(_count_codes, "code bigint, n bigint, uses bigint").withColumn("subtree", subtree)
+    # Grouping by a part of the key needs no second shuffle.
+    counted = counted.repartition("subtree").groupBy("subtree", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    counted = keep(counted.drop("subtree"), "context-counts")
+    subtrees = counted.select("code", "n").repartition(subtree).sortWithinPartitions("code")
+    tops = subtrees.mapInArrow(_tops, "node bigint, zeros bigint, ones bigint, weighted double").groupBy("node").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("weighted")
+    )
+    scored = keep(subtrees.mapInArrow(_score_codes(_root(tops.toPandas())), "key bigint, score double"), "context-scores")
+    frequent = _frequent(counted).select(F.col("code").alias("key"))
+    sums = _code_sums(*_table(scored.join(frequent, "key", "left_semi")))
+    rows = units.select("unit", "uses", "spelled").mapInArrow(sums, "row bigint, uses bigint, part double, rest array<bigint>")
+    return keep(_completed(keep(rows, "unit-parts"), scored).withColumnRenamed("row", "key"), "unit-scores")
+
+
+def score(documents: DataFrame, learned: Column) -> DataFrame:
+    """The documents without text, plus ``score``: the text's log10 probability, its end included.
+
+    The tree is learned from the rows for which ``learned`` holds. Null texts count
+    as empty. Every row is scored by itself; repeated rows get the same score up to
+    rounding. Columns named score, row, part or rest are left out.
+    """
+    counted = documents.select("text", F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(
+        _count_units, "unit bigint, spelled binary, uses bigint, n bigint"
+    )
+    units = keep(counted.groupBy("unit", "spelled").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")), "spelled-units")
+    scores = unit_scores(units)
+    own = [c for c in documents.columns if c not in ("text", "score", "row", "part", "rest")]
+    schema = documents.select(own).schema.add("part", DoubleType()).add("rest", ArrayType(LongType()))
+    rows = documents.select(*own, "text").mapInArrow(_unit_sums(*_table(_frequent(scores))), schema)
+    rows = keep(rows.withColumn("row", F.monotonically_increasing_id()), "text-parts")
+    return _completed(rows, scores.select("key", "score")).select(*own, "score")

@@ -65,10 +65,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Context-tree and add-one unigram log10 probabilities of every document, learned from six sevenths."""
-    documents = read(spark, folder, "documents").select("doc_id", "text")
-    training = documents.filter(fold(7) != 2)
-    scored = context_tree.score(documents, context_tree.learn(training))
-    return unigrams.score(scored, unigrams.word_counts(training)).select(
+    documents = read(spark, folder, "documents").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_id"))
+    tree = context_tree.score(documents, fold(7) != 2).dropDuplicates(["text_id"]).select("text_id", "score")
+    base = unigrams.score(documents, unigrams.word_counts(documents.filter(fold(7) != 2)))
+    return base.join(tree, "text_id").select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

@@ -29,7 +29,6 @@ from sendwave.llm import (
 )
 from sendwave.llm.labelled_pages import labelled_pages
 from sendwave.llm.queries import tokenizer_json
-from sendwave.llm.text import texts_of
 
 ODD_TEXTS = [None, "", " \n\t", "One", "it's  we'll\n\n <|endoftext|> é 日本 123", "word " * 5000, "same text here", "same text here"]
 
@@ -154,12 +153,32 @@ def test_nearest_vectors_equal_a_full_sort(spark):
     assert sorted(map(tuple, found)) == want
 
 
-def test_context_tree_is_a_distribution_and_beats_even_odds(spark):
-    docs = spark.createDataFrame([(i, "the cat sat on the mat. " * 20) for i in range(5)], "doc_id long, text string")
-    table = context_tree.learn(docs)
-    assert np.allclose((10.0 ** table.reshape(-1, 256)[:5000].astype(float)).sum(axis=1), 1, atol=1e-4)
-    known, empty = context_tree.text_scores(texts_of(pa.array(["the cat sat on the mat. ", None])), table)
-    assert known > -25 * np.log10(4) and empty < 0
+def test_context_tree_gives_a_distribution_for_every_context():
+    rng = np.random.default_rng(5)
+    spelled = pa.array([b" " + bytes(rng.choice(list(b"abc"), rng.integers(1, 9))) + b" " for _ in range(300)], pa.binary())
+    code, _ = context_tree.codes(spelled)
+    contexts = np.unique(code >> 8)
+    every = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    n = np.bincount(np.searchsorted(every, code), minlength=len(every))
+    n[rng.random(len(n)) < 0.3] = 0  # contexts and bytes that were not learned
+    root = np.stack((np.zeros((256, 256)), np.ones((256, 256)), np.full((256, 256), 0.5)))
+    chances = 10 ** context_tree.code_scores(every, n, root)
+    assert np.allclose(chances.reshape(-1, 256).sum(axis=1), 1)
+
+
+def test_context_tree_scores_learned_texts_higher(spark):
+    rng = random.Random(8)
+    words = vocabulary(rng, 50)
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(120)]
+    strange = "".join(rng.choices("qrstuvwxyz", k=len(texts[0])))
+    rows = [*enumerate(texts), (200, strange), (201, None), (202, ""), (203, texts[0]), (203, texts[0]), *((300 + i, t) for i, t in enumerate(ODD_TEXTS))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("kept apart"))
+    found = context_tree.score(docs, F.col("doc_id") < 100).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert len(found) == len(rows) and all(r.score < 0 for r in found)
+    assert scores[201] == pytest.approx(scores[202]) and scores[0] == pytest.approx(scores[203])
+    held_out = [scores[i] / len(texts[i]) for i in range(100, 120)]
+    assert min(held_out) > -0.6 > scores[200] / len(strange)
 
 
 def test_unigram_scores_equal_a_plain_count(spark):

@@ -8,7 +8,8 @@ from sendwave.llm.queries import tokenizer_json
 
 
 def likelihoods(docs):
-    return unigrams.score(context_tree.score(docs, context_tree.learn(docs)), unigrams.word_counts(docs))
+    scored = context_tree.score(docs, F.lit(True))
+    return unigrams.score(docs, unigrams.word_counts(docs)).join(scored, "doc_id")
 
 
 OPERATORS = {
