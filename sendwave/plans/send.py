@@ -165,10 +165,9 @@ def _results(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
 
 def _outcomes(spark: SparkSession, root: str, run: str | None = None):
     recipients, campaigns, rows = _in_flight(spark, root)
-    if run is not None:
-        # Written once, the placed wave feeds both the Resend join and the
-        # classification without being recomputed.
-        rows = materialize(spark, rows, f"{run}/wave")
+    # Written once, the placed wave feeds both the Resend join and the
+    # classification without being recomputed.
+    rows = materialize(spark, rows, f"{run or new_run_dir(spark, 'classify_outcomes')}/wave")
     return recipients, campaigns, outcomes.classify_outcomes(rows, _results(spark, root, rows), params.MAX_ATTEMPTS)
 
 
@@ -196,9 +195,10 @@ def classify_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Next state of the rows the outcomes change; writes the next recipients table."""
-    recipients, _, oc = _outcomes(spark, root)
-    nxt, _ = outcomes.apply_outcomes(recipients, oc, params.AS_OF)
     run = new_run_dir(spark, "apply_outcomes")
+    recipients, _, oc = _outcomes(spark, root, run)
+    oc = materialize(spark, oc, f"{run}/outcomes")
+    nxt, _ = outcomes.apply_outcomes(recipients, oc, params.AS_OF)
     state = materialize(spark, nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
     return state.join(oc.select(F.col("recipient_id").alias("id")), "id", "left_semi").filter(
         F.col("updated_at") == F.lit(params.AS_OF)
@@ -207,9 +207,9 @@ def apply_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_events(spark: SparkSession, root: str) -> DataFrame:
     """Fail events of the wave's invalid, permanent and exhausted outcomes; appended with fresh ids."""
-    _, _, oc = _outcomes(spark, root)
-    events = outcomes.failure_events(oc, params.AS_OF)
     run = new_run_dir(spark, "failure_events")
+    _, _, oc = _outcomes(spark, root, run)
+    events = outcomes.failure_events(oc, params.AS_OF)
     written = materialize(spark, events, f"{run}/fail_events")
     audit = read_table(spark, root, "audit_events")
     write_table(
@@ -247,7 +247,8 @@ def send_wave_record(spark: SparkSession, root: str) -> DataFrame:
     fails = outcomes.failure_events(oc, params.AS_OF)
     write_table(outcomes.with_fresh_ids(fails, audit).select(*audit.columns), f"{run}/audit_events_appended")
     write_table(outcomes.send_counter_deltas(oc), f"{run}/counter_deltas")
-    write_table(outcomes.retry_ranges(oc), f"{run}/retry_ranges")
+    _, reaped = lifecycle.reap_stale_claims(recipients, params.AS_OF, params.CLAIM_TIMEOUT_S, params.MAX_ATTEMPTS)
+    write_table(outcomes.retry_ranges(oc, reaped), f"{run}/retry_ranges")
     done = lifecycle.detect_completion(campaigns, state, params.AS_OF)
     write_table(lifecycle.set_campaign_status(campaigns, done), f"{run}/campaigns")
     return (
