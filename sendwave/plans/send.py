@@ -126,8 +126,11 @@ def outbox_export(spark: SparkSession, root: str) -> DataFrame:
     _, prepared, _ = _prepared(spark, root)
     run = new_run_dir(spark, "outbox_export")
     out = f"{run}/outbox"
-    write_table(wave.export_outbox(prepared), out, partition_by="provider")
-    return spark.read.parquet(out)
+    requests = wave.export_outbox(prepared)
+    write_table(requests, out, partition_by="provider")
+    # An empty wave leaves no file to infer the columns from.
+    written = requests.select(*[c for c in requests.columns if c != "provider"], "provider")
+    return spark.read.schema(written.schema).parquet(out)
 
 
 # --- recording the wave in flight -------------------------------------------------
