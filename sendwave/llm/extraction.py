@@ -34,6 +34,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Their content is never text of the page.
 OPAQUE = frozenset("script style noscript template svg math iframe object canvas textarea select option title head".split())
 RAW = frozenset("script style textarea title".split())
+# All that may stand in a head, whose closing tag may be left out: anything else begins the body.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # An opening tag of the first kind ends an open element of the second.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -67,12 +69,24 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        nonlocal hidden, links
+        for gone, _ in stack[depth:]:
+            hidden -= gone in OPAQUE
+            links -= gone == "a"
+        del stack[depth:]
+
+    def innermost(name: str) -> int | None:
+        return next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+
     at = 0
     while at < len(page):
         tag = TAG.search(page, at)
         while tag and not (tag[1] or tag[2] or tag[0].startswith("<!--")):
             tag = TAG.search(page, tag.start() + 1)  # a lone "<" is text
         end = tag.start() if tag else len(page)
+        if stack and stack[-1][0] == "head" and page[at:end].strip():
+            leave(len(stack) - 1)
         if end > at and not hidden:
             parts.append(page[at:end])
             linked += (end - at) * (links > 0)
@@ -85,13 +99,15 @@ def blocks(page: str) -> list[Block]:
         if name not in INLINE:
             close()
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            depth = innermost(name)
             if depth is not None:
-                for gone, _ in stack[depth:]:
-                    hidden -= gone in OPAQUE
-                    links -= gone == "a"
-                del stack[depth:]
-        elif name not in VOID and not tag[3].endswith("/"):
+                leave(depth)
+            continue
+        if hidden and name not in IN_HEAD:
+            head = innermost("head")
+            if head is not None and (name == "body" or head == len(stack) - 1):
+                leave(head)
+        if name not in VOID and not tag[3].endswith("/"):
             if name in CLOSED_BY and stack and stack[-1][0] in CLOSED_BY[name]:
                 stack.pop()
             if name in RAW:

@@ -213,6 +213,12 @@ def test_main_text_on_held_out_layouts():
     assert [extraction.main_text(p, weights, moves) for p in (None, "", "<p", "<article><p>A &amp; b<script>x<p>")] == ["", "", "", "A & b"]
 
 
+@pytest.mark.parametrize("opening", ["<body>", "<p>", "<img src=x>", "<noscript><body>", ""])
+def test_a_head_without_closing_tag_ends_where_the_body_begins(opening):
+    page = f"<html><head><meta charset=utf-8><title>Name</title><noscript><img src=y>No</noscript>\n{opening}Some text.<p>More."
+    assert [b.text for b in extraction.blocks(page)] == ["Some text.", "More."]
+
+
 def test_document_lengths_run_on_over_blocks_and_files(spark, tmp_path):
     stream = [5, 6, 9, 9, 1, 2, 3, 4, 5, 9, 7, 7]
     for name, part in (("a", stream[:5]), ("b", stream[5:6]), ("c", stream[6:])):
