@@ -225,3 +225,15 @@ def test_document_lengths_run_on_over_blocks_and_files(spark, tmp_path):
         (tmp_path / name).write_bytes(np.array(part, "<u2").tobytes())
     found = separators.document_lengths(spark, os.fspath(tmp_path), end_id=9, block=2).orderBy("document").collect()
     assert [tuple(r) for r in found] == [(0, 0, 2, True), (1, 3, 0, True), (2, 4, 5, True), (3, 10, 2, False)]
+
+
+def test_token_files_may_be_larger_than_a_row(spark, tmp_path):
+    (tmp_path / "a b%20c").write_bytes(np.array([1, 2, 9, 3, 4, 5, 9], "<u2").tobytes())
+    (tmp_path / "empty").write_bytes(b"")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "8")
+    try:
+        found = separators.document_lengths(spark, os.fspath(tmp_path), end_id=9, block=4).orderBy("document").collect()
+    finally:
+        spark.conf.unset(limit)
+    assert [tuple(r) for r in found] == [(0, 0, 2, True), (1, 3, 3, True)]
