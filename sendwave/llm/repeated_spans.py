@@ -5,9 +5,11 @@ from each sentence on, as many as are needed for ``min_words`` words, two at
 least. Runs are joined over all documents by hash. The first place of a run, by
 doc_id and position, stays; sentences that any other place of it covers go.
 
-A sentence ends at a word that ends in . ! or ?, at a line's end, or after
-``LONGEST`` words, so that texts without punctuation are cut as well. Words are
-compared with A-Z in lower case and white space ignored.
+A sentence ends at a word that ends in . ! or ?, or at a line's end. One of more
+than ``LONGEST`` words is cut further, where a hash of two neighbouring words is
+the smallest among ``LONGEST`` in a row. The words around a cut alone decide on
+it, so equal passages are cut alike wherever they begin. Words are compared with
+A-Z in lower case and white space ignored.
 
 Null texts stay null and empty ones empty; rows that repeat both doc_id and text
 count as one document, so both keep what one keeps. All columns are returned.
@@ -23,14 +25,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendwave.llm.storage import keep
-from sendwave.llm.text import LOWER_CODES, Spans, Texts, run_hashes, slices
+from sendwave.llm.text import LOWER_CODES, Spans, Texts, mix, run_hashes, slices
 
-LONGEST = 16
+LONGEST = 8
 ENDINGS = b".!?"
 
 
-def sentences(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every sentence, and the sentence bounds of each document."""
+def _smallest_nearby(values: np.ndarray) -> np.ndarray:
+    """Which values are the smallest of any ``LONGEST`` in a row; those with a zero among them do not count."""
+    if len(values) < LONGEST:
+        return np.zeros(len(values), dtype=bool)
+    low = np.lib.stride_tricks.sliding_window_view(values, LONGEST).min(axis=1)
+    low = np.pad(low, LONGEST - 1)
+    return (values > 0) & (np.lib.stride_tricks.sliding_window_view(low, LONGEST).max(axis=1) == values)
+
+
+def sentences(texts: Texts, words: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word of every sentence, and the sentence bounds of each document; ``hashes`` are the words'."""
     if not len(words):
         return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
     stop = np.isin(texts.data[words.end - 1], np.frombuffer(ENDINGS, np.uint8))
@@ -38,9 +49,9 @@ def sentences(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     begins = np.zeros(len(words), dtype=bool)
     begins[1:] = stop[:-1] | (newline[1:] > newline[:-1])
     begins[words.bounds[:-1][words.counts > 0]] = True
-    first = np.flatnonzero(begins)
-    since = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
-    first = np.flatnonzero(since % LONGEST == 0)
+    pairs = mix(hashes ^ (np.roll(hashes, 1) << np.uint64(1))) | np.uint64(1)
+    pairs[begins] = 0
+    first = np.flatnonzero(begins | _smallest_nearby(pairs))
     return first, np.searchsorted(first, words.bounds)
 
 
@@ -57,10 +68,11 @@ def _spans(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
             words = texts.spans()
-            first, bounds = sentences(texts, words)
+            hashes = texts.hashes(words, LOWER_CODES)
+            first, bounds = sentences(texts, words, hashes)
             at, end = runs(words, first, bounds, min_words)
             begin = np.append(first, len(words))
-            hashes = run_hashes(texts.hashes(words, LOWER_CODES), begin[at], begin[end])
+            hashes = run_hashes(hashes, begin[at], begin[end])
             doc = np.repeat(np.arange(len(texts)), np.diff(bounds))[at]
             # The text's id in the upper half keeps rows apart that share a doc_id.
             place = (np.asarray(batch.column("text_id"))[doc] << 32) | (at - bounds[doc])
@@ -76,7 +88,7 @@ def _without_spans(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
             words = texts.spans()
-            first, bounds = sentences(texts, words)
+            first, bounds = sentences(texts, words, texts.hashes(words, LOWER_CODES))
             at, end = runs(words, first, bounds, min_words)
             last = np.zeros(len(first), dtype=np.int64)
             last[at] = end

@@ -113,6 +113,16 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert found == {1: rows[1][1], 2: "Own start. Own end.", 3: rows[2][1], 4: None, 5: ""}
 
 
+def test_repeated_passage_without_punctuation_is_cut_wherever_it_begins(spark):
+    rng = random.Random(11)
+    passage = " ".join(vocabulary(rng, 120))
+    rows = [(0, passage)] + [(i, " ".join([*vocabulary(rng, i), passage, *vocabulary(rng, 5)])) for i in range(1, 17)]
+    found = repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {r.doc_id: len(r.text.split()) for r in found}
+    assert left.pop(0) == 120
+    assert all(i + 5 <= n <= i + 5 + 2 * repeated_spans.LONGEST for i, n in left.items())
+
+
 def test_automaton_gives_the_ids_of_the_tokenizers_library(spark):
     rng = random.Random(1)
     texts = ODD_TEXTS + ["".join(rng.choices(" '\n\tab1!réstvml d日", k=rng.randint(0, 60))) for _ in range(500)]
