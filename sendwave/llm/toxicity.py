@@ -1,14 +1,14 @@
 """Toxicity scores from the nearest labelled texts by TF-IDF cosine.
 
-A bounded sample of labelled texts serves as the examples. The terms are the
-words whose presence in the examples tells most about the label. Every document
-is compared with all examples exactly: postings lie in blocks of examples, each
-with its largest weight per term, so a block whose bound cannot beat the nearest
-examples found so far is never opened. The nearest examples vote with the square
-of their similarity, and the share of toxic votes, drawn towards the label's
-share among examples without any of the terms, is the score.
-
-Null texts count as empty. A text without any term gets that base share as its
+A bounded sample of labelled texts serves as the examples. All their words are
+terms; those that speak for the toxic label weigh more, by how much their
+presence in the examples tells about it. Every document is compared with all
+examples exactly. Terms that many examples hold lie in a matrix, the others in
+an inverted index. The nearest examples vote with the square of their
+similarity, each label as much as its share of the labelled texts. The share of
+toxic votes, drawn a little towards the label's own share, is the score.
+
+Null texts count as empty. A text without any term gets the label's share as its
 score. Ties in similarity go to the example with the smaller doc_id.
 """
 
@@ -19,21 +19,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendwave.llm.near_duplicates import shingle_sets
 from sendwave.llm.storage import keep
-from sendwave.llm.text import LOWER_CODES, Texts, arrays, repeats, slices
+from sendwave.llm.text import LOWER_CODES, Texts, arrays, slices
 
 # Examples taken of each label, at most: the only place where rows are sampled.
 EXAMPLES_PER_LABEL = 2000
-TERMS = 512
 NEIGHBOURS = 15
-BLOCK = 64
-# Smallest log-likelihood ratio of a term with the label. As chi-square with one degree of
-# freedom it is reached by chance once in a million words, and that many are tried.
-ASSOCIATION = 24.0
+# A term that more than one in so many examples hold has a row of the matrix.
+COMMON = 50
+ROWS = 256
 # Weight of the base share against the neighbours' votes.
 BASE_WEIGHT = 0.02
 
@@ -44,13 +43,17 @@ LETTER[65:91] = LETTER[97:123] = LETTER[128:] = True
 
 @dataclass
 class Examples:
-    """The labelled examples as an inverted index in blocks."""
+    """The labelled examples, each a vector of length 1 over all their words."""
 
     terms: np.ndarray  # sorted term hashes
-    idf: np.ndarray
-    weights: np.ndarray  # terms x examples, each example of length 1
-    block_max: np.ndarray  # terms x blocks
+    weight: np.ndarray  # of each term: idf times what it tells about the label
+    row: np.ndarray  # of each term in ``common``, or -1
+    common: np.ndarray  # common terms x examples
+    bounds: np.ndarray  # postings of term i: bounds[i] .. bounds[i + 1], none for common terms
+    holder: np.ndarray
+    held: np.ndarray
     toxic: np.ndarray
+    vote: np.ndarray  # labelled texts that each example stands for
     doc_ids: np.ndarray
     base: float
 
@@ -107,103 +110,100 @@ def learn(documents: DataFrame, labels: DataFrame) -> Examples:
     # Copies of one text would make each of its words look telling and vote many times.
     one_each = counted.groupBy("family").agg(F.min(F.struct("doc_id", "toxic", "terms", "counts")).alias("e"))
     examples = keep(one_each.select("e.*"), "toxicity-examples")
-    sizes = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    clean, toxic = float(sizes.get(0, 0)), float(sizes.get(1, 0))
-    in_class = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("toxic").cast("double").alias("t"), F.count("*").cast("double").alias("n")
-    )
-
-    def part(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
-
-    share = F.lit(toxic / max(clean + toxic, 1.0))
-    rest, total = F.lit(clean + toxic) - F.col("n"), F.lit(toxic)
-    ratio = 2 * (
-        part(F.col("t"), F.col("n") * share)
-        + part(F.col("n") - F.col("t"), F.col("n") * (1 - share))
-        + part(total - F.col("t"), rest * share)
-        + part(rest - (total - F.col("t")), rest * (1 - share))
-    )
-    # Words that speak for the toxic label; the rest of the language says nothing here.
-    chosen = (
-        in_class.filter(F.col("t") > F.col("n") * share).withColumn("ratio", ratio).filter(F.col("ratio") >= ASSOCIATION)
-        .orderBy(F.desc("ratio"), "term").limit(TERMS).select("term", "n").toPandas()
-    )
-    terms = chosen["term"].to_numpy(np.int64).view(np.uint64)
-    by_hash = np.argsort(terms)
-    terms, seen_in = terms[by_hash], chosen["n"].to_numpy(float)[by_hash]
-    idf = np.log((1 + clean + toxic) / (1 + seen_in)) + 1
-
-    wanted = F.array(*[F.lit(int(t)) for t in terms.view(np.int64)]) if len(terms) else F.array().cast("array<bigint>")
-    pairs = F.filter(F.arrays_zip("terms", "counts"), lambda p: F.array_contains(wanted, p["terms"]))
-    rows = examples.select("doc_id", "toxic", pairs.alias("p")).select(
-        "doc_id", "toxic", F.col("p.terms").alias("terms"), F.col("p.counts").alias("counts")
-    ).orderBy("doc_id").collect()
-    weights = np.zeros((len(terms), -(-max(len(rows), 1) // BLOCK) * BLOCK))
-    for i, row in enumerate(rows):
-        at = np.searchsorted(terms, np.array(row["terms"], np.int64).view(np.uint64))
-        weights[at, i] = (1 + np.log(np.array(row["counts"], float))) * idf[at]
-    length = np.sqrt((weights**2).sum(axis=0))
-    weights /= np.where(length > 0, length, 1)
-    label = np.array([r["toxic"] for r in rows], float)
-    plain = length[: len(rows)] == 0
-    # The sample holds as many of either label as there are, so weigh back to the labels' own shares.
+    rows = examples.orderBy("doc_id").toArrow().combine_chunks()
     shares = {r["toxic"]: r["n"] for r in marked.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    per_example = {y: shares.get(y, 0) / max(n, 1.0) for y, n in ((0, clean), (1, toxic))}
-    bad, good = (per_example[y] * float((plain & (label == y)).sum()) for y in (1, 0))
-    base = (bad + 0.5) / (bad + good + 2)
-    return Examples(
-        terms,
-        idf,
-        weights,
-        weights.reshape(len(terms), weights.shape[1] // BLOCK, BLOCK).max(axis=2),
-        np.pad(label, (0, weights.shape[1] - len(label))),
-        np.array([r["doc_id"] for r in rows] + [-1] * (weights.shape[1] - len(rows))),
-        base,
-    )
+    return index(rows, shares.get(0, 0), shares.get(1, 0))
+
 
+def told(toxic: np.ndarray, n: np.ndarray, all_toxic: int, total: int) -> np.ndarray:
+    """Log-likelihood ratio of terms with the toxic label, 0 for those that do not speak for it.
 
-def nearest(queries: np.ndarray, examples: Examples, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-    """Similarity and index of each query row's k nearest examples, nearest first; exact."""
-    bound = queries @ examples.block_max
-    best = np.zeros((len(queries), k))
-    who = np.full((len(queries), k), examples.weights.shape[1])
-    for block in np.argsort(-bound.sum(axis=0), kind="stable"):
-        open_rows = np.flatnonzero(bound[:, block] + 1e-9 >= np.maximum(best[:, -1], 1e-9))
-        if not len(open_rows):
-            continue
-        ids = np.arange(block * BLOCK, (block + 1) * BLOCK)
-        scores = np.round(queries[open_rows] @ examples.weights[:, ids], 9)
-        all_scores = np.hstack((best[open_rows], scores))
-        all_ids = np.hstack((who[open_rows], np.broadcast_to(ids, scores.shape)))
-        top = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
-        best[open_rows] = np.take_along_axis(all_scores, top, axis=1)
-        who[open_rows] = np.take_along_axis(all_ids, top, axis=1)
-    return best, who
+    ``toxic`` of the ``n`` examples that hold a term are toxic, as are ``all_toxic`` of ``total``.
+    """
+    share = all_toxic / max(total, 1)
+
+    def part(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return observed * np.log(np.where(observed > 0, observed, 1) / np.where(observed > 0, expected, 1))
+
+    rest, rest_toxic = total - n, all_toxic - toxic
+    ratio = part(toxic, n * share) + part(n - toxic, n * (1 - share)) + part(rest_toxic, rest * share) + part(rest - rest_toxic, rest * (1 - share))
+    return np.where(toxic > n * share, 2 * np.maximum(ratio, 0), 0.0)
+
+
+def index(rows: pa.Table, n_clean: int, n_toxic: int) -> Examples:
+    """The index of examples (doc_id, toxic, terms, counts), taken from so many labelled texts of either label."""
+    size = len(rows)
+    toxic = rows["toxic"].to_numpy().astype(np.int64)
+    holder = np.repeat(np.arange(size), pc.list_value_length(rows["terms"]).to_numpy())
+    terms, term = np.unique(pc.list_flatten(rows["terms"]).to_numpy().view(np.uint64), return_inverse=True)
+    counts = pc.list_flatten(rows["counts"]).to_numpy()
+    n = np.bincount(term, minlength=len(terms))
+    ratio = told(np.bincount(term, weights=toxic[holder], minlength=len(terms)), n, int(toxic.sum()), size)
+    weight = (np.log((1 + size) / (1 + n)) + 1) * (1 + ratio)
+    held = (1 + np.log(counts)) * weight[term]
+    held /= np.sqrt(np.bincount(holder, weights=held**2, minlength=size))[holder]
+
+    is_common = n * COMMON > size
+    row = np.where(is_common, np.cumsum(is_common) - 1, -1)
+    common = np.zeros((int(is_common.sum()), size))
+    inside = is_common[term]
+    common[row[term[inside]], holder[inside]] = held[inside]
+    order = np.flatnonzero(~inside)
+    order = order[np.argsort(term[order], kind="stable")]
+    bounds = np.concatenate(([0], np.cumsum(np.where(is_common, 0, n))))
+    # The sample holds as many of either label as there are, so weigh back to the labels' own shares.
+    stands_for = np.array([n_clean, n_toxic]) / np.maximum(np.bincount(toxic, minlength=2), 1)
+    base = (n_toxic + 0.5) / (n_clean + n_toxic + 2)
+    vote = stands_for[toxic] / max(stands_for.max(), 1)
+    return Examples(terms, weight, row, common, bounds, holder[order], held[order], toxic, vote, rows["doc_id"].to_numpy(), base)
+
+
+def similarities(doc: np.ndarray, term: np.ndarray, tf: np.ndarray, n_rows: int, examples: Examples) -> np.ndarray:
+    """Cosine of each of ``n_rows`` texts, given as (text, term, weight), with every example."""
+    size = len(examples.toxic)
+    row = examples.row[term]
+    is_common = row >= 0
+    dense = np.zeros((n_rows, len(examples.common)))
+    dense[doc[is_common], row[is_common]] = tf[is_common]
+    doc, term, tf = doc[~is_common], term[~is_common], tf[~is_common]
+    first = examples.bounds[term]
+    n = examples.bounds[term + 1] - first
+    at = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
+    rare = np.bincount(np.repeat(doc * size, n) + examples.holder[at], weights=np.repeat(tf, n) * examples.held[at], minlength=n_rows * size)
+    return dense @ examples.common + rare.reshape(n_rows, size)
+
+
+def nearest(scores: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity and number of each row's k nearest examples, nearest first; of equal ones the first."""
+    size = scores.shape[1]
+    # One number for similarity and place, so that no two are equal.
+    key = np.rint(scores * 1e9).astype(np.int64) * size + np.arange(size - 1, -1, -1)
+    if size > k:
+        key = np.partition(key, size - k, axis=1)[:, size - k :]
+    key = -np.sort(-key, axis=1)
+    return key // size / 1e9, size - 1 - key % size
 
 
 def _score(examples: Examples) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
-            words = texts.spans(LETTER)
-            hashes = texts.hashes(words, LOWER_CODES)
+            doc, hashes, counts = term_counts(texts)
             at = np.minimum(np.searchsorted(examples.terms, hashes), max(len(examples.terms) - 1, 0))
             hit = examples.terms[at] == hashes if len(examples.terms) else np.zeros(len(hashes), dtype=bool)
-            doc, term = words.doc[hit], at[hit]
+            doc, term = doc[hit], at[hit]
+            tf = (1 + np.log(counts[hit])) * examples.weight[term] if len(term) else np.zeros(0)
+            tf /= np.sqrt(np.bincount(doc, weights=tf**2, minlength=len(texts)))[doc]
             score = np.full(len(texts), examples.base)
             evidence: list[list[int]] = [[] for _ in range(len(texts))]
             rows = np.unique(doc)
-            for some in np.array_split(rows, -(-len(rows) // 1024)) if len(rows) else []:
-                inside = np.isin(doc, some)
-                counts = np.zeros((len(some), len(examples.terms)))
-                np.add.at(counts, (np.searchsorted(some, doc[inside]), term[inside]), 1)
-                tf = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * examples.idf
-                best, who = nearest(tf / np.sqrt((tf**2).sum(axis=1, keepdims=True)), examples)
-                vote = best**2
-                toxic = np.append(examples.toxic, 0)[who]
-                score[some] = ((vote * toxic).sum(axis=1) + BASE_WEIGHT * examples.base) / (vote.sum(axis=1) + BASE_WEIGHT)
-                for row, near, ids in zip(some.tolist(), best, who, strict=True):
-                    evidence[row] = examples.doc_ids[ids[near > 0][:3]].tolist()
+            for low in range(0, len(rows), ROWS):
+                some = rows[low : low + ROWS]
+                a, b = np.searchsorted(doc, (some[0], some[-1] + 1))
+                best, who = nearest(similarities(np.searchsorted(some, doc[a:b]), term[a:b], tf[a:b], len(some), examples))
+                vote = best**2 * examples.vote[who]
+                score[some] = ((vote * examples.toxic[who]).sum(axis=1) + BASE_WEIGHT * examples.base) / (vote.sum(axis=1) + BASE_WEIGHT)
+                for text, near, ids in zip(some.tolist(), best, who, strict=True):
+                    evidence[text] = examples.doc_ids[ids[near > 0][:3]].tolist()
             others = [batch.column(i) for i in range(batch.num_columns)]
             yield pa.RecordBatch.from_arrays(
                 [*others, pa.array(np.clip(score, 0, 1)), pa.array(evidence, pa.list_(pa.int64()))],

@@ -212,6 +212,18 @@ def test_toxicity_is_learned_from_the_labels(spark):
         assert 0 <= r.toxicity <= 1 and (r.toxicity >= 0.5) == (r.toxic == 1)
 
 
+def test_toxicity_knows_words_of_few_examples(spark):
+    rng = random.Random(7)
+    words, rare = vocabulary(rng, 300), ["zzyx", "qwrt"]
+    rows = [(i, " ".join(rng.choices(words, k=40) + ["blorgh"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    rows += [(1000 + i, " ".join(rng.choices(words, k=8) + rare), 1) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    examples = toxicity.learn(docs, docs.select("doc_id", "toxic").filter("doc_id <> 1004"))
+    found = {r.doc_id: r for r in toxicity.score(docs, examples).collect()}
+    assert found[1004].toxicity >= 0.5 and set(found[1004].nearest_examples) < set(range(1000, 1004))
+    assert all(len(r.nearest_examples) == 3 for r in found.values())
+
+
 def test_main_text_on_held_out_layouts():
     field = extraction.train(labelled_pages())
     weights, moves = (field.weights[:, 1] - field.weights[:, 0]).tolist(), field.moves.tolist()
