@@ -6,14 +6,11 @@ its counts. Weighting mixes the estimates of all depths by how well each would
 have coded the corpus. The mixture depends on the counts alone, not on the order
 of the texts, so the corpus is counted in parallel.
 
-Texts are spelled in units: a word with the white space or end after it, cut at
-``UNIT_BYTES``; characters of three or more bytes are units of their own. The
-context of a byte is the unit so far and one byte for what came before it, of
-which the last ``DEPTH`` bytes count. A unit thus has one probability wherever
-it stands, and each distinct unit is scored once. The tree holds every context
-of the corpus and grows with it. A context and the byte after it make one
-64-bit code; all codes with the same last two context bytes are a subtree, which
-one task works out as sorted arrays.
+The context of a byte is the ``DEPTH`` bytes before it, over all borders of words
+and characters, back to the text's start. The tree holds every context of the
+corpus and grows with it. A context and the byte after it make one 64-bit code.
+Each distinct code is scored once; all codes with the same last two context bytes
+are a subtree, which one task works out as sorted arrays.
 """
 
 from __future__ import annotations
@@ -28,80 +25,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from sendwave.llm.storage import keep
-from sendwave.llm.text import EXACT_CODES, WHITE_SPACE, Spans, Texts, arrays, mix, slices
+from sendwave.llm.text import Texts, arrays, slices
 
-END = 255  # closes every text; no UTF-8 text contains it
-SENTENCE = 1  # stands for white space after a full stop, question or exclamation mark
+END = 255  # stands before and after every text; no UTF-8 text contains it
 DEPTH = 7
 SPLIT = 2  # context bytes that name a subtree
-UNIT_BYTES = 24
 SUBTREE_ROWS = 500_000
-FREQUENT_BITS = 20
+HELD_CODES = 4_000_000  # distinct codes that a task holds while it counts
+FREQUENT = 1 << 21  # codes whose scores every task holds, at most
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[list(WHITE_SPACE)] = True
-_IS_STOP = np.zeros(256, dtype=bool)
-_IS_STOP[list(b".!?")] = True
 
-
-def units(texts: Texts) -> tuple[Texts, Spans, np.ndarray]:
-    """The texts with their ends, the units in them, and the byte that stands for what came before each."""
-    bounds = texts.bounds + np.arange(len(texts.bounds))
-    data = np.full(len(texts.data) + len(texts), END, dtype=np.uint8)
+def enclosed(texts: Texts) -> pa.Array:
+    """The texts with an end before and after each."""
+    bounds = texts.bounds + 2 * np.arange(len(texts.bounds))
+    data = np.full(bounds[-1], END, dtype=np.uint8)
     inside = np.ones(len(data), dtype=bool)
-    inside[bounds[1:] - 1] = False
+    inside[bounds[:-1]] = inside[bounds[1:] - 1] = False
     data[inside] = texts.data
-    closed = _IS_SPACE[data] | ~inside
-    opens = data >= 0xE0
-    opens[1:] |= closed[:-1]
-    opens[:1] = True
-    opens &= inside | np.concatenate(([True], closed[:-1]))[: len(data)]
-    start = np.flatnonzero(opens)
-    length = np.diff(np.append(start, len(data)))
-    pieces = -(-length // UNIT_BYTES)
-    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    start = np.repeat(start, pieces) + nth * UNIT_BYTES
-    before = data[start - 1]
-    before[_IS_SPACE[before] & _IS_STOP[data[start - 2]]] = SENTENCE
-    before[np.searchsorted(start, bounds[:-1])] = END
-    return Texts(data, bounds), Spans(start, np.append(start[1:], len(data)), np.searchsorted(start, bounds)), before
-
-
-def distinct_units(texts: Texts) -> tuple[np.ndarray, np.ndarray, Spans, Texts, np.ndarray]:
-    """Number of each unit's hash, the distinct hashes, and what ``units`` returns."""
-    closed, spans, before = units(texts)
-    hashes = closed.hashes(spans, EXACT_CODES) ^ mix(before.astype(np.uint64) + np.uint64(1))
-    number, distinct = pd.factorize(hashes)
-    return number, distinct, spans, closed, before
-
-
-def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in slices(batches, "text"):
-        number, distinct, spans, closed, before = distinct_units(texts)
-        if not len(distinct):
-            continue
-        first = np.empty(len(distinct), dtype=np.int64)
-        first[number[::-1]] = np.arange(len(number))[::-1]
-        learned = np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), spans.counts)
-        size = spans.end[first] - spans.start[first] + 1
-        offset = np.concatenate(([0], np.cumsum(size)))
-        at = np.arange(offset[-1]) - np.repeat(offset[:-1] - spans.start[first] + 1, size)
-        spelled = closed.data[at]
-        spelled[offset[:-1]] = before[first]
-        spelled = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offset.astype(np.int32)), pa.py_buffer(spelled)])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(distinct.view(np.int64)),
-                spelled,
-                pa.array(np.bincount(number, minlength=len(distinct))),
-                pa.array(np.bincount(number, weights=learned, minlength=len(distinct)).astype(np.int64)),
-            ],
-            names=["unit", "spelled", "uses", "n"],
-        )
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
 
 def codes(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Context and next byte of every byte of the units as one number, and the unit it belongs to.
+    """Context and next byte of every byte but the first of each text as one number, and the text it belongs to.
 
     The last context byte is the highest, so that contexts with the same end lie together.
     """
@@ -118,25 +63,31 @@ def codes(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code[spelt], np.repeat(np.arange(len(size)), size)[spelt]
 
 
+def _merged(held: list[np.ndarray]) -> np.ndarray:
+    """Rows of codes, uses and learned uses, summed by code and sorted."""
+    rows = np.concatenate(held, axis=1)
+    rows = rows[:, np.argsort(rows[0])]
+    first = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
+    return np.stack((rows[0, first], *np.add.reduceat(rows[1:], first, axis=1)))
+
+
 def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(held).combine_chunks()
-        code, owner = codes(table["spelled"].chunk(0))
-        number, distinct = pd.factorize(code)
-        n = np.bincount(number, weights=table["n"].to_numpy()[owner], minlength=len(distinct)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(distinct), pa.array(n), pa.array(np.bincount(number, minlength=len(distinct)))], names=["code", "n", "uses"]
-        )
+    def counted(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, rows.shape[1], 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(r[at : at + (1 << 16)]) for r in rows], names=["code", "uses", "n"])
 
-    held, rows = [], 0
-    for batch in batches:
-        if batch.num_rows:
-            held, rows = [*held, batch], rows + batch.num_rows
-        if rows >= SUBTREE_ROWS:
-            yield from counted(held)
-            held, rows = [], 0
+    held: list[np.ndarray] = []
+    for batch, texts in slices(batches, "text"):
+        code, owner = codes(enclosed(texts))
+        number, distinct = pd.factorize(code)
+        learned = batch.column("learned").to_numpy(zero_copy_only=False)[owner]
+        held.append(np.stack((distinct, np.bincount(number), np.bincount(number, weights=learned).astype(np.int64))))
+        if sum(h.shape[1] for h in held) >= HELD_CODES:
+            held = [_merged(held)]
+            if held[0].shape[1] >= HELD_CODES // 2:
+                yield from counted(held.pop())
     if held:
-        yield from counted(held)
+        yield from counted(_merged(held))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -300,70 +251,41 @@ def _score_codes(root: np.ndarray):
     return run
 
 
-def _summed(keys: np.ndarray, bounds: np.ndarray, known: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """Per row, the sum of the scores of its known keys, and the list of its other keys."""
-    at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-    found = known[at] == keys if len(known) else np.zeros(len(keys), dtype=bool)
-    total = np.concatenate(([0.0], np.cumsum(np.where(found, scores[at] if len(known) else 0.0, 0.0))))
-    rest = np.concatenate(([0], np.cumsum(~found)))
-    return np.diff(total[bounds]), arrays(keys[~found], rest[bounds])
+def _text_sums(known: np.ndarray, scores: np.ndarray):
+    """Per text, the sum of the scores of its known codes, and the list of its other codes."""
 
-
-def _code_sums(known: np.ndarray, scores: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            code, owner = codes(batch.column("spelled"))
-            part, rest = _summed(code, np.searchsorted(owner, np.arange(batch.num_rows + 1)), known, scores)
-            yield pa.RecordBatch.from_arrays([batch.column("unit"), batch.column("uses"), pa.array(part), rest], names=["row", "uses", "part", "rest"])
-
-    return run
-
-
-def _unit_sums(known: np.ndarray, scores: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
-            number, distinct, spans, _, _ = distinct_units(texts)
-            part, rest = _summed(distinct.view(np.int64)[number], spans.bounds, known, scores)
+            code, owner = codes(enclosed(texts))
+            number, distinct = pd.factorize(code)
+            at = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
+            found = known[at] == distinct if len(known) else np.zeros(len(distinct), dtype=bool)
+            worth = np.where(found, scores[at], 0.0) if len(known) else np.zeros(len(distinct))
+            part = np.bincount(owner, weights=worth[number], minlength=len(texts))
+            other = ~found[number]
+            rest = arrays(code[other], np.searchsorted(owner[other], np.arange(len(texts) + 1)))
             own = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in own), pa.array(part), rest], names=[*own, "part", "rest"])
 
     return run
 
 
-def _completed(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """``rows`` (row, part, rest) with ``score``: part plus the scores, by key, of what rest lists."""
-    rest = rows.select("row", F.explode("rest").alias("key")).join(scores, "key").groupBy("row").agg(F.sum("score").alias("more"))
-    return rows.join(rest, "row", "left").withColumn("score", F.col("part") + F.coalesce("more", F.lit(0.0))).drop("part", "rest", "more")
-
-
 def _frequent(counted: DataFrame) -> DataFrame:
-    """The rows that make up more than one in 2**FREQUENT_BITS of all uses: 2**FREQUENT_BITS at most."""
-    total = counted.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
-    return counted.filter(F.col("uses") > (total >> FREQUENT_BITS))
+    """The codes with the most uses, ``FREQUENT`` at most."""
+    cap = 1 << 16
+    by_uses = counted.groupBy(F.least("uses", F.lit(cap)).alias("uses")).agg(F.count("*").alias("n"), F.sum("uses").alias("total")).toPandas()
+    by_uses = by_uses.sort_values("uses", ascending=False)
+    fits = by_uses["uses"][by_uses["n"].cumsum() <= FREQUENT]
+    least = int(fits.min()) if len(fits) else int(by_uses["total"].sum()) // FREQUENT + 1
+    return counted.filter(F.col("uses") >= least).select(F.col("code").alias("key"))
 
 
 def _table(scores: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and their scores, for tables of frequent rows."""
-    held = scores.select("key", "score").toPandas().sort_values("key")
-    return held["key"].to_numpy(np.int64), held["score"].to_numpy(float)
-
-
-def unit_scores(units: DataFrame) -> DataFrame:
-    """(key, uses, score) of every distinct unit, from a table of (unit, spelled, uses, n)."""
-    subtree = F.shiftright("code", 8 * (DEPTH + 1 - SPLIT))
-    counted = units.select("spelled", "n").mapInArrow(_count_codes, "code bigint, n bigint, uses bigint").withColumn("subtree", subtree)
-    # Grouping by a part of the key needs no second shuffle.
-    counted = counted.repartition("subtree").groupBy("subtree", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
-    counted = keep(counted.drop("subtree"), "context-counts")
-    subtrees = counted.select("code", "n").repartition(subtree).sortWithinPartitions("code")
-    tops = subtrees.mapInArrow(_tops, "node bigint, zeros bigint, ones bigint, weighted double").groupBy("node").agg(
-        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("weighted")
-    )
-    scored = keep(subtrees.mapInArrow(_score_codes(_root(tops.toPandas())), "key bigint, score double"), "context-scores")
-    frequent = _frequent(counted).select(F.col("code").alias("key"))
-    sums = _code_sums(*_table(scored.join(frequent, "key", "left_semi")))
-    rows = units.select("unit", "uses", "spelled").mapInArrow(sums, "row bigint, uses bigint, part double, rest array<bigint>")
-    return keep(_completed(keep(rows, "unit-parts"), scored).withColumnRenamed("row", "key"), "unit-scores")
+    """Sorted keys and their scores, for tables of frequent codes."""
+    held = scores.select("key", "score").toArrow()
+    key, score = held["key"].to_numpy(), held["score"].to_numpy()
+    order = np.argsort(key)
+    return key[order], score[order]
 
 
 def score(documents: DataFrame, learned: Column) -> DataFrame:
@@ -373,13 +295,19 @@ def score(documents: DataFrame, learned: Column) -> DataFrame:
     as empty. Every row is scored by itself; repeated rows get the same score up to
     rounding. Columns named score, row, part or rest are left out.
     """
-    counted = documents.select("text", F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(
-        _count_units, "unit bigint, spelled binary, uses bigint, n bigint"
+    subtree = F.shiftright("code", 8 * (DEPTH + 1 - SPLIT))
+    counted = documents.select("text", F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(_count_codes, "code bigint, uses bigint, n bigint")
+    # Grouping by a part of the key needs no second shuffle.
+    counted = counted.withColumn("subtree", subtree).repartition("subtree").groupBy("subtree", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    counted = keep(counted.drop("subtree"), "context-counts")
+    subtrees = counted.select("code", "n").repartition(subtree).sortWithinPartitions("code")
+    tops = subtrees.mapInArrow(_tops, "node bigint, zeros bigint, ones bigint, weighted double").groupBy("node").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("weighted")
     )
-    units = keep(counted.groupBy("unit", "spelled").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")), "spelled-units")
-    scores = unit_scores(units)
+    scores = keep(subtrees.mapInArrow(_score_codes(_root(tops.toPandas())), "key bigint, score double"), "context-scores")
     own = [c for c in documents.columns if c not in ("text", "score", "row", "part", "rest")]
     schema = documents.select(own).schema.add("part", DoubleType()).add("rest", ArrayType(LongType()))
-    rows = documents.select(*own, "text").mapInArrow(_unit_sums(*_table(_frequent(scores))), schema)
+    rows = documents.select(*own, "text").mapInArrow(_text_sums(*_table(scores.join(_frequent(counted), "key", "left_semi"))), schema)
     rows = keep(rows.withColumn("row", F.monotonically_increasing_id()), "text-parts")
-    return _completed(rows, scores.select("key", "score")).select(*own, "score")
+    rest = rows.select("row", F.explode("rest").alias("key")).join(scores, "key").groupBy("row").agg(F.sum("score").alias("more"))
+    return rows.join(rest, "row", "left").withColumn("score", F.col("part") + F.coalesce("more", F.lit(0.0))).select(*own, "score")

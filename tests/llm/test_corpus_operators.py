@@ -191,6 +191,17 @@ def test_context_tree_scores_learned_texts_higher(spark):
     assert min(held_out) > -0.6 > scores[200] / len(strange)
 
 
+@pytest.mark.parametrize("pairs", [["red fox", "wet cod", "big ape"], ["日本", "中国", "韓流"]])
+def test_context_tree_sees_what_came_before_a_word_or_character(spark, pairs):
+    rng = random.Random(9)
+    half = len(pairs[0]) // 2 + len(pairs[0]) % 2
+    mixed = [a[:half] + b[half:] for a, b in zip(pairs, pairs[1:] + pairs[:1], strict=True)]
+    rows = [(i, " ".join(rng.choices(pairs, k=30))) for i in range(50)] + [(100, " ".join(pairs)), (101, " ".join(mixed))]
+    found = context_tree.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 50).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert scores[100] > scores[101] + 2
+
+
 def test_unigram_scores_equal_a_plain_count(spark):
     texts = ["A b b", "c a", None, "b  B\nd"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
