@@ -1,15 +1,13 @@
-"""Byte-pair encoding by a deterministic automaton over tokens.
-
-The automaton reads tokens, not bytes: its paths are exactly the token sequences
-that the merges produce. It starts with one arc per byte from every state, and a
-state is named by the token that led to it. Each merge (u, v) -> w in turn adds a
-gadget: w may follow wherever u may; after w comes whatever could follow v; and
-v may no longer follow u. After all merges, every byte string has exactly one
-path, so a word is encoded by walking the longest tokens that have an arc, and
-decoded by writing out the arcs' labels.
-
-Whether a gadget left an arc between two tokens is decided by unwinding the
-merges that made them, once per pair, and kept in the transition table.
+"""Byte-pair encoding by a backtracking search over a vocabulary's tokens.
+
+Of all ways to spell a word in tokens, the merges produce exactly one: that in
+which every two neighbours may stand side by side. Encoding tries the longest
+token first, then shorter ones, and takes the last token back where none fits.
+Decoding writes out the tokens' bytes.
+
+Two tokens may be neighbours if no merge would have joined across their border
+before they were made. That is found by unwinding the merges that made them, once
+per pair, and remembered.
 """
 
 from __future__ import annotations
@@ -38,7 +36,7 @@ def byte_symbols() -> dict[str, int]:
 
 
 class TokenAutomaton:
-    """The automaton of a byte-level BPE vocabulary in the ``tokenizers`` JSON format."""
+    """Which tokens of a byte-level BPE vocabulary, in the ``tokenizers`` JSON format, may follow which."""
 
     def __init__(self, tokenizer_json: str):
         held = json.loads(tokenizer_json)
@@ -60,11 +58,8 @@ class TokenAutomaton:
         self._arcs: dict[tuple[int, int], bool] = {}
         for step, merge in enumerate(held["model"]["merges"]):
             u, v = merge.split(" ") if isinstance(merge, str) else merge
-            self._add_gadget(step, vocabulary[u], vocabulary[v], vocabulary[u + v])
-
-    def _add_gadget(self, step: int, u: int, v: int, w: int) -> None:
-        self._step[u, v] = step
-        self._made.setdefault(w, (step, u, v))
+            self._step[vocabulary[u], vocabulary[v]] = step
+            self._made.setdefault(vocabulary[u + v], (step, vocabulary[u], vocabulary[v]))
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow the token that led to ``state``."""
@@ -90,7 +85,7 @@ class TokenAutomaton:
                 before, left = made_left[0], made_left[2]
 
     def encode(self, word: bytes) -> list[int]:
-        """The word's token ids: the only path through the automaton that spells it."""
+        """The word's token ids: the only spelling whose neighbours may all stand side by side."""
         if word in self.special:
             return [self.special[word]]
         ids, arcs, sizes_of = self._ids, self._arcs, self._sizes
@@ -110,7 +105,7 @@ class TokenAutomaton:
                             below = end + 1
                             break
             else:
-                # No arc leads on from here: take back the last token and try a shorter one.
+                # No token may follow here: take back the last token and try a shorter one.
                 below = len(self.labels[path.pop()])
                 at -= below
                 state = path[-1] if path else START
