@@ -36,3 +36,23 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.row_number().over(local)).cast("long"))
         .drop("_part", "_off")
     )
+
+
+def dense_numbers(df: DataFrame, name: str) -> DataFrame:
+    """Add consecutive numbers from 1, in no particular order, without sorting or moving rows.
+
+    The rows are written once, so that counting and numbering see the same
+    partitions; only one row per partition is combined globally.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of the place are the partition, the lower 33 the row within it.
+    part = F.shiftright("_place", 33)
+    counts = kept.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (
+        kept.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+        .withColumn(name, number.cast("long")).drop("_place", "_part", "_before")
+    )

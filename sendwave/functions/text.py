@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,10 +15,17 @@ def html_escape(col: Column) -> Column:
 
 
 def parse_json(text: Column) -> Column:
-    """The text as a variant; NULL unless it is one JSON value and nothing after it."""
-    # The parser stops after the first value, so the text is read as the only element of a list.
+    """The text as a variant; NULL unless it is one JSON value and nothing else.
+
+    Of a key that an object repeats, the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first complete value. Text that goes on after it, or closes the bracket around it
+    # early, cannot be read both as the only element of a list and as the member of an object.
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull() & F.try_parse_json(text).isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_string_member(doc: Column, member: str) -> Column:

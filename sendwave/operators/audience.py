@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sendwave import params
 from sendwave.functions.address import VALID_EMAIL_DUCKDB, is_valid_email
-from sendwave.functions.ordering import global_position
+from sendwave.functions.ordering import dense_numbers, global_position
 
 
 def validate_addresses(recipients: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -119,9 +119,7 @@ def load_recipients(
         recipients.select("campaign_id", "idempotency_key"), ["campaign_id", "idempotency_key"], "left_anti"
     )
     top = recipients.agg(F.max("id")).first()[0] or 0
-    numbered = global_position(
-        fresh, [F.col("campaign_id").asc(), F.col("idempotency_key").asc()], name="_n"
-    )
+    numbered = dense_numbers(fresh, "_n")
     new_rows = numbered.select(
         (F.lit(top) + F.col("_n")).cast("long").alias("id"),
         "campaign_id",

@@ -9,7 +9,6 @@ by how many messages were sent.
 from __future__ import annotations
 
 from collections.abc import Iterator
-import math
 
 import numpy as np
 import pandas as pd
@@ -110,28 +109,13 @@ def account_ceiling(account: Column) -> Column:
     )
 
 
-def _aimd_fold(start: int, floor: int, step: int, factor: float, fixed: bool):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("tick", kind="stable")
-        ceiling = int(pdf["ceiling"].iloc[0])
-        floor_rate = min(floor, ceiling)
-        rate = min(start, ceiling)
-        out = []
-        for throttled, slow, active in zip(pdf["throttled"].to_numpy(), pdf["slow_down"].to_numpy(), pdf["active"].to_numpy()):
-            if fixed:
-                rate = ceiling
-            elif slow:
-                rate = floor_rate
-            elif throttled > 0:
-                rate = max(floor_rate, int(math.floor(rate * factor)))
-            elif active:
-                rate = min(ceiling, rate + step)
-            out.append(rate)
-        return pd.DataFrame(
-            {"account": pdf["account"].to_numpy(), "tick": pdf["tick"].to_numpy(), "rate": out, "active": pdf["active"].to_numpy()}
-        )
-
-    return fold
+def _next_rates(rates: np.ndarray, tick, floor: int, ceiling: int, step: int, factor: float) -> np.ndarray:
+    """What one tick makes of each given rate."""
+    if tick.slow_down:
+        return np.full_like(rates, floor)
+    if tick.throttled:
+        return np.maximum(floor, np.floor(rates * factor).astype(np.int64))
+    return np.minimum(ceiling, rates + step) if tick.active else rates
 
 
 def send_rate_recommendation(
@@ -151,7 +135,12 @@ def send_rate_recommendation(
     the ceiling); idle ticks leave it unchanged, so only ticks with batches
     are folded. ``alerts`` (account, tick) rows are breaker slow-downs that
     reset the rate to the floor in that tick; ``fixed`` pins every account
-    to its ceiling. The log is first reduced to one row per account and tick.
+    to its ceiling.
+
+    The log is first reduced to one row per account and tick. Hours are then
+    worked on apart: each is summed up as a table from starting to final rate,
+    the tables of an account are followed from hour to hour, and every hour is
+    replayed from its true start.
     """
     ticks = throttle_ticks(batch_log, width_s).select(
         "account", "tick", "throttled", account_ceiling(F.col("account")).alias("ceiling"), F.lit(True).alias("active")
@@ -167,10 +156,49 @@ def send_rate_recommendation(
     else:
         ticks = ticks.withColumn("slow_down", F.lit(False))
     ticks = ticks.withColumn("slow_down", F.coalesce(F.col("slow_down"), F.lit(False)))
-    out = ticks.groupBy("account").applyInPandas(
-        _aimd_fold(start, floor, step, factor, fixed), "account string, tick timestamp, rate long, active boolean"
+    if fixed:
+        return ticks.filter("active").select("account", "tick", F.col("ceiling").cast("long").alias("rate"))
+    ticks = ticks.withColumn("hour", F.date_trunc("hour", "tick"))
+
+    def bounds(pdf: pd.DataFrame) -> tuple[int, int]:
+        ceiling = int(pdf["ceiling"].iloc[0])
+        return min(floor, ceiling), ceiling
+
+    def effect_of_hour(pdf: pd.DataFrame) -> pd.DataFrame:
+        """The hour as a table: the rate it ends with for every rate from 0 to the ceiling that it may start with."""
+        low, ceiling = bounds(pdf)
+        rates = np.arange(ceiling + 1)
+        for tick in pdf.sort_values("tick").itertuples():
+            rates = _next_rates(rates, tick, low, ceiling, step, factor)
+        return pd.DataFrame({"account": [pdf["account"].iloc[0]], "hour": [pdf["hour"].iloc[0]], "ends": [rates]})
+
+    def starts_of_hours(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Follow one account's tables from hour to hour."""
+        pdf = pdf.sort_values("hour")
+        rate, starts = min(start, len(pdf["ends"].iloc[0]) - 1), []
+        for ends in pdf["ends"]:
+            starts.append(rate)
+            rate = int(ends[rate])
+        return pd.DataFrame({"account": pdf["account"], "hour": pdf["hour"], "start": starts})
+
+    def rates_in_hour(key: tuple, ticks: pd.DataFrame, begin: pd.DataFrame) -> pd.DataFrame:
+        low, ceiling = bounds(ticks)
+        ticks = ticks.sort_values("tick")
+        rate, rates = begin["start"].to_numpy()[:1], []
+        for tick in ticks.itertuples():
+            rate = _next_rates(rate, tick, low, ceiling, step, factor)
+            rates.append(int(rate[0]))
+        return ticks[["account", "tick", "active"]].assign(rate=rates)
+
+    hourly = ticks.groupBy("account", "hour")
+    begins = (
+        hourly.applyInPandas(effect_of_hour, "account string, hour timestamp, ends array<long>")
+        .groupBy("account").applyInPandas(starts_of_hours, "account string, hour timestamp, start long")
+    )
+    out = hourly.cogroup(begins.groupBy("account", "hour")).applyInPandas(
+        rates_in_hour, "account string, tick timestamp, active boolean, rate long"
     )
-    return out.filter("active").drop("active")
+    return out.filter("active").select("account", "tick", "rate")
 
 
 def rate_limit_audit(batch_log: DataFrame, rate: int = 400, block_s: int = 3600) -> DataFrame:

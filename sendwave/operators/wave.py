@@ -75,25 +75,15 @@ def claim_pending(
 
 
 def screen_recipients(claimed: DataFrame, suppression: DataFrame) -> DataFrame:
-    """Add ``verdict``: 'invalid', else 'suppressed' (exact address match), else 'sendable'.
-
-    Only valid addresses take part in the suppression join; one left join with
-    a marker serves both the suppressed and the sendable side.
-    """
-    # Distinct on the address alone, so the de-duplication shuffle (when the
-    # list is too big to broadcast) already partitions it for the join.
-    sup = suppression.select(F.col("email").alias("_sup_email")).distinct().withColumn("_suppressed", F.lit(True))
-    valid = is_valid_email(F.col("email"))
-    staged = claimed.withColumn("_valid", valid).withColumn(
-        "_probe", F.when(F.col("_valid"), F.col("email"))
-    )
-    joined = staged.join(sup, staged["_probe"] == sup["_sup_email"], "left")
+    """Add ``verdict``: 'invalid', else 'suppressed' (exact address match), else 'sendable'."""
+    listed = suppression.select("email").distinct().withColumn("_suppressed", F.lit(True))
     verdict = (
-        F.when(~F.col("_valid"), "invalid")
-        .when(F.coalesce(F.col("_suppressed"), F.lit(False)), "suppressed")
+        F.when(~is_valid_email(F.col("email")), "invalid")
+        .when(F.col("_suppressed"), "suppressed")
         .otherwise("sendable")
     )
-    return joined.withColumn("verdict", verdict).drop("_valid", "_probe", "_sup_email", "_suppressed")
+    joined = claimed.join(listed, "email", "left").withColumn("verdict", verdict)
+    return joined.select(*claimed.columns, "verdict")
 
 
 def batch_size_of(provider: Column) -> Column:

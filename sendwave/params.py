@@ -41,6 +41,9 @@ MAX_GENERATED = 5_000_000
 # Early feedback is held this long for its send record to appear.
 FEEDBACK_GRACE_S = 30
 
+# A finished campaign settles after this long without feedback.
+QUIET_S = 24 * 3600
+
 DEFAULT_FROM_EMAIL = "news@mail.example"
 DEFAULT_BASE_URL = "https://u.example/unsub"
 

@@ -44,8 +44,9 @@ def parse_resend_feedback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, root: str, job: str = "resolve_feedback"):
-    parsed = _parsed(spark, root, job)
-    return fb.resolve_feedback(fb.feedback_rows(parsed), read_table(spark, root, "recipients"))
+    """(resolved, orphans), both read from the matched feedback, which is written once."""
+    matched = fb.match_feedback(fb.feedback_rows(_parsed(spark, root, job)), read_table(spark, root, "recipients"))
+    return fb.split_matched(materialize(spark, matched, f"{new_run_dir(spark, job)}/matched"))
 
 
 def resolve_feedback(spark: SparkSession, root: str) -> DataFrame:
@@ -56,17 +57,18 @@ def resolve_feedback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _new_events(spark: SparkSession, root: str, job: str = "append_feedback_events") -> DataFrame:
+    """New feedback events, written once for all that follows from them."""
     resolved, _ = _resolved(spark, root, job)
-    return fb.append_feedback_events(read_table(spark, root, "audit_events"), resolved)
+    events = fb.append_feedback_events(read_table(spark, root, "audit_events"), resolved)
+    return materialize(spark, events, f"{new_run_dir(spark, job)}/new_events")
 
 
 def append_feedback_events(spark: SparkSession, root: str) -> DataFrame:
     """Feedback events not yet in the audit log; appended with fresh ids."""
-    run = new_run_dir(spark, "append_feedback_events")
-    events = materialize(spark, _new_events(spark, root), f"{run}/new_events")
+    events = _new_events(spark, root)
     write_table(
         with_fresh_ids(fb.as_audit_rows(events), read_table(spark, root, "audit_events")),
-        f"{run}/audit_events_appended",
+        f"{new_run_dir(spark, 'append_feedback_events')}/audit_events_appended",
     )
     return events.select("provider_event_id", "seq", "campaign_id", "recipient_id", "type", "email", "created_at")
 
@@ -153,13 +155,13 @@ def ingest_batch(
     audit_events: DataFrame,
     suppression: DataFrame,
     run: str,
-) -> DataFrame:
-    """Run the whole webhook path once, writing every effect under ``run``.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run the whole webhook path once, writing its side effects under ``run``.
 
     Bodies are parsed once and new events are written before anything reads
-    them, so each later step starts from a written table. Delivery state is
-    written as a narrow (recipient, old, new) change table rather than a
-    rewrite of every recipient. Returns the change table read back.
+    them, so each later step starts from a written table. Returns the next
+    recipients (not written yet), the new audit events without ids, and the
+    new suppression rows.
     """
     parsed = materialize(spark, fb.parse_webhooks(raw_webhooks), f"{run}/parsed")
     write_table(fb.webhook_rejects(parsed), f"{run}/rejects")
@@ -167,26 +169,29 @@ def ingest_batch(
     resolved, orphans = fb.split_matched(matched)
     write_table(orphans, f"{run}/orphans")
     events = materialize(spark, fb.append_feedback_events(audit_events, resolved), f"{run}/new_events")
-    write_table(with_fresh_ids(fb.as_audit_rows(events), audit_events), f"{run}/audit_events_appended")
-    _, changes = fb.apply_delivery_feedback(recipients, events)
-    changes = materialize(spark, changes, f"{run}/delivery_changes")
+    nxt, changes = fb.apply_delivery_feedback(recipients, events)
+    write_table(changes, f"{run}/delivery_changes")
     write_table(fb.feedback_counter_deltas(events, recipients), f"{run}/counter_deltas")
     added = materialize(
         spark, fb.update_suppression(suppression, fb.suppression_candidates(events)), f"{run}/new_suppression"
     )
-    write_table(suppression.unionByName(added), f"{run}/suppression")
-    return changes
+    return nxt, fb.as_audit_rows(events), added
 
 
 def feedback_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all webhooks end to end; return recipients whose delivery status changed.
 
-    Writes the appended audit events, the delivery-state changes, new
-    suppression rows and the next list, per-campaign counter deltas, orphans
-    and rejected bodies. Running it again on its own outputs adds nothing.
+    Writes the next recipients table and suppression list, the appended audit
+    events, per-campaign counter deltas, orphans and rejected bodies. Running
+    it again on its own outputs adds nothing.
     """
     raw, recipients, audit, suppression = _read(spark, root, "raw_webhooks", "recipients", "audit_events", "suppression")
-    changes = ingest_batch(spark, raw, recipients, audit, suppression, new_run_dir(spark, "feedback_ingest_batch"))
+    run = new_run_dir(spark, "feedback_ingest_batch")
+    nxt, events, added = ingest_batch(spark, raw, recipients, audit, suppression, run)
+    write_table(nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
+    write_table(with_fresh_ids(events, audit), f"{run}/audit_events_appended")
+    write_table(suppression.unionByName(added), f"{run}/suppression")
+    changes = spark.read.parquet(f"{run}/delivery_changes")
     return changes.filter(F.col("old_status") != F.col("new_status")).select(
         "recipient_id", "campaign_id", F.col("new_status").alias("delivery_status")
     )

@@ -94,6 +94,11 @@ def send_wave_prepare(spark: SparkSession, root: str) -> DataFrame:
     nxt, prepared, _ = _prepared(spark, root)
     run = new_run_dir(spark, "send_wave_prepare")
     write_table(nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
+    return write_wave(spark, prepared, run).select(*PREPARE_COLUMNS)
+
+
+def write_wave(spark: SparkSession, prepared: DataFrame, run: str) -> DataFrame:
+    """Write a prepared wave, its outbox by provider, and its invalid and suppressed verdicts as outcomes."""
     wave_rows = materialize(spark, prepared, f"{run}/wave")
     write_table(wave.export_outbox(wave_rows), f"{run}/outbox", partition_by="provider")
     screened_out = wave_rows.filter(F.col("verdict").isin("invalid", "suppressed")).select(
@@ -106,7 +111,7 @@ def send_wave_prepare(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("string").alias("error"),
     )
     write_table(screened_out, f"{run}/outcomes")
-    return wave_rows.select(*PREPARE_COLUMNS)
+    return wave_rows
 
 
 def suppression_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -136,13 +141,12 @@ def outbox_export(spark: SparkSession, root: str) -> DataFrame:
 # --- recording the wave in flight -------------------------------------------------
 
 
-def _in_flight(spark: SparkSession, root: str):
+def in_flight(recipients: DataFrame, campaigns: DataFrame, suppression: DataFrame) -> DataFrame:
     """The wave in flight: 'sending' rows, screened and placed as when claimed."""
-    recipients, campaigns, suppression = _tables(spark, root, "recipients", "campaigns", "suppression")
     sending = recipients.filter(F.col("send_status") == "sending")
     placed = wave.assign_batches(wave.screen_recipients(sending, suppression), campaigns)
     providers = campaigns.select(F.col("id").alias("campaign_id"), "provider")
-    rows = placed.join(providers, "campaign_id", "left").select(
+    return placed.join(providers, "campaign_id", "left").select(
         F.col("id").alias("recipient_id"),
         "campaign_id",
         "chunk",
@@ -153,25 +157,40 @@ def _in_flight(spark: SparkSession, root: str):
         "idempotency_key",
         "provider",
     )
-    return recipients, campaigns, rows
 
 
-def _resend_results(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+def _resend_results(rows: DataFrame, responses: DataFrame) -> DataFrame:
     batched = rows.filter((F.col("verdict") == "sendable") & (F.col("provider") == "resend"))
-    return outcomes.normalize_resend_responses(batched, read_table(spark, root, "resend_responses"))
+    return outcomes.normalize_resend_responses(batched, responses)
 
 
-def _results(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    ses = outcomes.normalize_ses_responses(read_table(spark, root, "ses_responses"))
-    return outcomes.propagate_throttle(ses.unionByName(_resend_results(spark, root, rows)))
+def send_results(rows: DataFrame, ses_responses: DataFrame, resend_responses: DataFrame) -> DataFrame:
+    """Send results of the wave in flight, with throttling carried through each chunk."""
+    ses = outcomes.normalize_ses_responses(ses_responses)
+    return outcomes.propagate_throttle(ses.unionByName(_resend_results(rows, resend_responses)))
 
 
-def _outcomes(spark: SparkSession, root: str, run: str | None = None):
-    recipients, campaigns, rows = _in_flight(spark, root)
+def wave_outcomes(
+    spark: SparkSession, rows: DataFrame, ses_responses: DataFrame, resend_responses: DataFrame, run: str
+) -> DataFrame:
+    """Outcomes of the wave in flight, written under ``run``."""
     # Written once, the placed wave feeds both the Resend join and the
     # classification without being recomputed.
-    rows = materialize(spark, rows, f"{run or new_run_dir(spark, 'classify_outcomes')}/wave")
-    return recipients, campaigns, outcomes.classify_outcomes(rows, _results(spark, root, rows), params.MAX_ATTEMPTS)
+    rows = materialize(spark, rows, f"{run}/wave")
+    results = send_results(rows, ses_responses, resend_responses)
+    return materialize(spark, outcomes.classify_outcomes(rows, results, params.MAX_ATTEMPTS), f"{run}/outcomes")
+
+
+def _stored_wave(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    recipients, campaigns, suppression = _tables(spark, root, "recipients", "campaigns", "suppression")
+    return recipients, campaigns, in_flight(recipients, campaigns, suppression)
+
+
+def _outcomes(spark: SparkSession, root: str, run: str | None = None):
+    recipients, campaigns, rows = _stored_wave(spark, root)
+    responses = _tables(spark, root, "ses_responses", "resend_responses")
+    oc = wave_outcomes(spark, rows, *responses, run or new_run_dir(spark, "classify_outcomes"))
+    return recipients, campaigns, oc
 
 
 def normalize_ses_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -181,14 +200,14 @@ def normalize_ses_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_resend_responses(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch Resend responses as per-message send results."""
-    _, _, rows = _in_flight(spark, root)
-    return _resend_results(spark, root, rows)
+    _, _, rows = _stored_wave(spark, root)
+    return _resend_results(rows, read_table(spark, root, "resend_responses"))
 
 
 def propagate_throttle(spark: SparkSession, root: str) -> DataFrame:
     """Send results with throttling carried to every later batch of the chunk."""
-    _, _, rows = _in_flight(spark, root)
-    return _results(spark, root, rows)
+    _, _, rows = _stored_wave(spark, root)
+    return send_results(rows, *_tables(spark, root, "ses_responses", "resend_responses"))
 
 
 def classify_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +219,6 @@ def apply_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Next state of the rows the outcomes change; writes the next recipients table."""
     run = new_run_dir(spark, "apply_outcomes")
     recipients, _, oc = _outcomes(spark, root, run)
-    oc = materialize(spark, oc, f"{run}/outcomes")
     nxt, _ = outcomes.apply_outcomes(recipients, oc, params.AS_OF)
     state = materialize(spark, nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
     return state.join(oc.select(F.col("recipient_id").alias("id")), "id", "left_semi").filter(
@@ -243,7 +261,6 @@ def send_wave_record(spark: SparkSession, root: str) -> DataFrame:
     """
     run = new_run_dir(spark, "send_wave_record")
     recipients, campaigns, oc = _outcomes(spark, root, run)
-    oc = materialize(spark, oc, f"{run}/outcomes")
     nxt, changed = outcomes.apply_outcomes(recipients, oc, params.AS_OF)
     state = materialize(spark, nxt, f"{run}/recipients", sort_by=RECIPIENT_ORDER)
     audit = read_table(spark, root, "audit_events")

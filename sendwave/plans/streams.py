@@ -9,56 +9,61 @@ same functions keep running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
 
 from sendwave import schemas
+from sendwave.plans.send import send_counter_deltas
 from sendwave.sources.tables import new_run_dir, read_table
 from sendwave.streaming import feedback_stream as fs
 from sendwave.streaming import monitor_stream as ms
 from sendwave.streaming import progress_stream as ps
 from sendwave.streaming import unsubscribe_stream as us
-from sendwave.streaming.common import read_stream, run_available, table_stream
+from sendwave.streaming.common import table_stream
+
+
+def _ingest(spark: SparkSession, root: str, run: str) -> fs.FeedbackFolders:
+    """Read the stored webhook bodies as a stream until they are drained."""
+    recipients, audit = read_table(spark, root, "recipients"), read_table(spark, root, "audit_events")
+    folders = fs.FeedbackFolders(run)
+    fs.run_feedback_stream(spark, table_stream(spark, root, "raw_webhooks", schemas.RAW_WEBHOOKS), recipients, audit, folders)
+    return folders
 
 
 def feedback_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Webhook bodies ingested as a stream; recipients whose delivery status changed."""
-    recipients, audit, suppression = (read_table(spark, root, n) for n in ("recipients", "audit_events", "suppression"))
-    state = fs.FeedbackState(new_run_dir(spark, "feedback_ingest_stream"))
-    stream = table_stream(spark, root, "raw_webhooks", schemas.RAW_WEBHOOKS)
-    fs.run_feedback_stream(spark, stream, recipients, audit, suppression, state)
-    return fs.delivery_changes(spark, recipients, state)
+    return fs.delivery_changes(spark, _ingest(spark, root, new_run_dir(spark, "feedback_ingest_stream")))
 
 
 def live_counters_stream(spark: SparkSession, root: str) -> DataFrame:
     """Live delivery counters and progress per campaign as feedback streams in.
 
-    The ingest stream writes per-micro-batch counter deltas; a second stream
-    reads that table and keeps running sums per campaign in a streaming
-    aggregation, emitting a progress frame per micro-batch.
+    The ingest stream writes each micro-batch's counter increments; a second
+    stream adds them up per campaign and emits progress frames.
+    """
+    campaigns, stats = read_table(spark, root, "campaigns"), read_table(spark, root, "campaign_stats")
+    folders = _ingest(spark, root, new_run_dir(spark, "live_counters_stream"))
+    progress = f"{folders.folder}/progress"
+    ps.run_progress_stream(spark, folders.increments, campaigns, stats, progress)
+    live = ps.live_progress(spark, campaigns, stats, progress)
+    return live.select("campaign_id", "delivered", "bounced", "complained", "progress")
+
+
+def live_progress_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Live counters and progress per campaign from send waves and feedback together.
+
+    The recorded wave in flight and each micro-batch of feedback write their
+    increments to one folder, which the progress stream reads.
     """
-    recipients, audit, suppression, campaigns, stats = (
-        read_table(spark, root, n) for n in ("recipients", "audit_events", "suppression", "campaigns", "campaign_stats")
-    )
-    state = fs.FeedbackState(new_run_dir(spark, "live_counters_stream"))
-    stream = table_stream(spark, root, "raw_webhooks", schemas.RAW_WEBHOOKS)
-    fs.run_feedback_stream(spark, stream, recipients, audit, suppression, state)
-    deltas = read_stream(spark, state.deltas, StructType([*ps.DELTA_SCHEMA.fields, StructField("batch", LongType())]))
-    progress = f"{state.folder}/progress"
-    ps.run_progress_stream(spark, deltas.drop("batch"), campaigns, stats, progress)
-    return fs.live_counters(spark, campaigns, stats, progress)
+    campaigns, stats = read_table(spark, root, "campaigns"), read_table(spark, root, "campaign_stats")
+    folders = _ingest(spark, root, new_run_dir(spark, "live_progress_stream"))
+    ps.write_increments(send_counter_deltas(spark, root), folders.increments, "send", 0)
+    progress = f"{folders.folder}/progress"
+    ps.run_progress_stream(spark, folders.increments, campaigns, stats, progress)
+    return ps.live_progress(spark, campaigns, stats, progress)
 
 
 def early_feedback_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream feedback that never found its send record, with its expiry time."""
-    recipients = read_table(spark, root, "recipients")
-    folder = new_run_dir(spark, "early_feedback_stream")
-    stream = table_stream(spark, root, "raw_webhooks", schemas.RAW_WEBHOOKS)
-    run_available(
-        stream,
-        lambda b, i: fs.early_feedback_batch(spark, b, i, recipients, folder),
-        f"{folder}/_checkpoint",
-    )
-    return fs.never_matched(spark, folder)
+    return fs.never_matched(spark, _ingest(spark, root, new_run_dir(spark, "early_feedback_stream")))
 
 
 def unsubscribe_stream(spark: SparkSession, root: str) -> DataFrame:

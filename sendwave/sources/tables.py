@@ -93,8 +93,10 @@ def spread(df: DataFrame) -> DataFrame:
     A large file written as a single row group is read by one task; for
     expensive per-row work (JSON parsing) a round-robin repartition to the
     default parallelism pays for itself. Scans that already split well are
-    left alone.
+    left alone, as are streams.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -1,18 +1,21 @@
 """Stream plumbing shared by the streaming jobs.
 
-Micro-batch outputs are written as ``<table>/batch=<id>`` folders. A replayed
-micro-batch overwrites its own folder with the same rows, and later batches
-read only folders of earlier ids, so a restart from the checkpoint neither
-loses nor double-counts anything.
+Micro-batch outputs are written as ``<table>/batch=<id>`` folders, so a
+replayed micro-batch overwrites its own folder with the same rows. What a
+stream must remember between micro-batches lives in Spark's keyed state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(
     spark: SparkSession,
@@ -53,18 +56,37 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """Rows of all written micro-batches (only ids below ``before`` if given).
-
-    The ``batch`` partition column is pruned at listing time.
-    """
+def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Rows of all written micro-batches, with their ``batch`` id."""
     full = StructType([*schema.fields, StructField("batch", LongType(), True)])
     if not path_exists(spark, table):
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(table)
-    if before is not None:
-        df = df.filter(df["batch"] < before)
-    return df
+    return spark.read.schema(full).parquet(table)
+
+
+def read_batch(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows one micro-batch wrote, read from its own folder (no listing of the others)."""
+    return spark.read.schema(schema).parquet(batch_path(table, batch_id))
+
+
+@contextmanager
+def keyed_state(spark: SparkSession, drain: bool) -> Iterator[None]:
+    """Start a query with keyed state; other queries keep their settings.
+
+    Keyed state needs the RocksDB store. A query that only drains its input
+    runs no micro-batches without data: timers would ask for them for ever.
+    """
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    if drain:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def run_available(
@@ -72,77 +94,20 @@ def run_available(
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
-) -> None:
+    mode: str = "append",
+) -> StreamingQuery:
     """Run ``process`` over every micro-batch until the input is drained.
 
-    ``trigger`` defaults to ``availableNow``; pass e.g.
-    ``{"processingTime": "1 second"}`` for a long-running query.
+    ``trigger`` defaults to ``availableNow``; with another one, e.g.
+    ``{"processingTime": "1 second"}``, the query keeps running and is returned.
     """
     q = (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     if trigger is None:
         q.awaitTermination()
-
-
-def read_batch(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
-    """The rows one micro-batch wrote, read from its own folder (no listing of the others)."""
-    path = batch_path(table, batch_id)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _batches_between(spark: SparkSession, table: str, schema: StructType, lo: int, hi: int) -> DataFrame:
-    """Rows of batches lo..hi-1, read folder by folder (fewer than ``every`` of them)."""
-    paths = [batch_path(table, i) for i in range(lo, hi) if path_exists(spark, batch_path(table, i))]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _compacted(
-    spark: SparkSession, table: str, schema: StructType, upto: int, reduce: Callable[[DataFrame], DataFrame], every: int
-) -> DataFrame:
-    """The reduced output of batches below ``upto``, written once."""
-    path = f"{table}/_compact/upto={upto}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        prev = upto - every
-        parts = [_compacted(spark, table, schema, prev, reduce, every)] if prev > 0 else []
-        parts.append(reduce(_batches_between(spark, table, schema, max(prev, 0), upto)))
-        reduce(_union(parts)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def read_prior(
-    spark: SparkSession,
-    table: str,
-    schema: StructType,
-    before: int,
-    reduce: Callable[[DataFrame], DataFrame],
-    every: int = 16,
-) -> DataFrame:
-    """What micro-batches below ``before`` wrote to ``table``, reduced by ``reduce``.
-
-    Every ``every`` batches the earlier output is compacted once into
-    ``<table>/_compact/upto=<n>`` (built from the previous compaction plus
-    the batches since), so a micro-batch reads one compacted table and fewer
-    than ``every`` batch folders instead of the whole history. ``reduce``
-    must be idempotent over its own output (a distinct set or a per-key
-    maximum); compactions are deterministic, so a replay rewrites the same
-    files.
-    """
-    upto = (before // every) * every
-    parts = [_compacted(spark, table, schema, upto, reduce, every)] if upto > 0 else []
-    parts.append(reduce(_batches_between(spark, table, schema, upto, before)))
-    return reduce(_union(parts))
+    return q

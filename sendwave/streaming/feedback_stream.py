@@ -1,133 +1,302 @@
-"""Webhook feedback as a stream: ingest, live counters and early feedback.
+"""Webhook feedback as a stream: events, delivery state, suppression and counters, once each.
 
-Each micro-batch runs the batch path against the base tables plus what
-earlier micro-batches wrote: their logged event ids (for de-duplication),
-their delivery-state changes (kept as a narrow table rather than rewriting
-all recipients) and their suppression rows. No feedback is dropped for being
-late; the watermark-free design keeps arrival order out of the result.
+What the stream must remember about a message (its recipient, the delivery
+status reached, the event ids already logged, feedback that came before the
+send record) is Spark keyed state, seeded from the stored tables when the
+stream first starts. A micro-batch therefore touches the messages it brings
+feedback for and never reads ``recipients`` or ``audit_events``.
+
+Messages are spread over a fixed number of state keys by the hash of their id,
+about ``MESSAGES_PER_KEY`` to a key, because every key costs a call into
+Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from sendwave import params
 from sendwave.functions.status import delivery_rank, rank_status
 from sendwave.operators import feedback as fb
-from sendwave.operators import reporting
-from sendwave.streaming.common import read_batch, read_batches, read_prior, run_available, write_batch
-from sendwave.streaming.progress_stream import latest_frames
+from sendwave.streaming.common import keyed_state, path_exists, read_batch, read_batches, run_available, write_batch
+from sendwave.streaming.progress_stream import write_increments
+
+MESSAGES_PER_KEY = 64
 
+SUPPRESSION = StructType(
+    [StructField("email", StringType()), StructField("reason", StringType()), StructField("created_at", TimestampType())]
+)
+# audit_events rows, with the webhook's seq and the address.
 EVENTS = StructType(
     [
-        StructField("provider_event_id", StringType()),
-        StructField("seq", LongType()),
+        StructField("id", LongType()),
         StructField("campaign_id", StringType()),
         StructField("recipient_id", LongType()),
         StructField("type", StringType()),
-        StructField("email", StringType()),
-        StructField("created_at", TimestampType()),
+        StructField("provider_event_id", StringType()),
         StructField("payload", StringType()),
+        StructField("created_at", TimestampType()),
+        StructField("seq", LongType()),
+        StructField("email", StringType()),
     ]
 )
 DELIVERY = StructType(
-    [StructField("recipient_id", LongType()), StructField("campaign_id", StringType()), StructField("rank", IntegerType())]
+    [StructField("recipient_id", LongType()), StructField("campaign_id", StringType()),
+     StructField("old_rank", IntegerType()), StructField("rank", IntegerType())]
 )
-SUPPRESSION = StructType(
-    [StructField("email", StringType()), StructField("reason", StringType()), StructField("created_at", TimestampType())]
+# One feedback row: what comes in, what waits for its send record, what never finds it.
+HELD = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("provider", StringType()),
+        StructField("provider_message_id", StringType()),
+        StructField("type", StringType()),
+        StructField("provider_event_id", StringType()),
+        StructField("received_at", TimestampType()),
+    ]
 )
-DELTAS = StructType(
-    [StructField("campaign_id", StringType())] + [StructField(c, LongType()) for c in ("delivered", "bounced", "complained")]
+OUTPUT = StructType(
+    [
+        StructField("kind", StringType()),
+        *HELD.fields,
+        StructField("cause", StringType()),
+        StructField("recipient_id", LongType()),
+        StructField("campaign_id", StringType()),
+        StructField("email", StringType()),
+        StructField("old_rank", IntegerType()),
+        StructField("rank", IntegerType()),
+    ]
+)
+OWNER = StructType(
+    [
+        StructField("message", StringType()),
+        StructField("id", LongType()),
+        StructField("campaign_id", StringType()),
+        StructField("email", StringType()),
+        StructField("rank", IntegerType()),
+    ]
+)
+STATE = StructType(
+    [
+        StructField("owners", ArrayType(OWNER)),
+        StructField("seen", ArrayType(StringType())),
+        StructField("held", ArrayType(HELD)),
+    ]
 )
 
-
-def _event_ids(df: DataFrame) -> DataFrame:
-    return df.select("provider_event_id").distinct()
-
-
-def _top_rank(df: DataFrame) -> DataFrame:
-    return df.groupBy("recipient_id").agg(F.max("rank").alias("rank"))
-
-
-def _latest(df: DataFrame) -> DataFrame:
-    return df.agg(F.max("clock").alias("clock")).filter(F.col("clock").isNotNull())
-
-
-def _emails(df: DataFrame) -> DataFrame:
-    return df.select("email").distinct()
+_RANKS = {"delivered": 1, "bounce": 2, "complaint": 3}
 
 
-class FeedbackState:
-    """Where a feedback stream keeps its per-micro-batch outputs."""
+class FeedbackFolders:
+    """Where a feedback stream keeps its outputs and its checkpoint."""
 
-    def __init__(self, folder: str, compact_every: int = 16):
+    def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
-        self.compact_every = compact_every
+        self.start = f"{self.folder}/start"
+        self.outcomes = f"{self.folder}/outcomes"
         self.events = f"{self.folder}/events"
         self.delivery = f"{self.folder}/delivery"
         self.suppression = f"{self.folder}/suppression"
-        self.deltas = f"{self.folder}/counter_deltas"
-        self.snapshots = f"{self.folder}/snapshots"
+        self.increments = f"{self.folder}/increments"
         self.orphans = f"{self.folder}/orphans"
         self.rejects = f"{self.folder}/rejects"
-        self.parsed = f"{self.folder}/parsed"
-        self.matched = f"{self.folder}/matched"
         self.checkpoint = f"{self.folder}/_checkpoint"
 
 
-def _current_status(spark: SparkSession, recipients: DataFrame, state: FeedbackState, before: int | None, ids: DataFrame) -> DataFrame:
-    """Delivery status of the recipients in ``ids`` after earlier micro-batches."""
-    stored = recipients.select("id", "campaign_id", "delivery_status").join(
-        ids.select(F.col("recipient_id").alias("id")), "id", "left_semi"
+def _state_key(event_id: Column, keys: int) -> Column:
+    """State key of a provider event id: its message's part, up to the first event type, hashed.
+
+    ``<message id>:<type>`` gives the same key as every event id of that message.
+    """
+    message = F.regexp_extract(event_id, r"(?s)\A(.*?):(?:delivered|bounce|complaint)", 1)
+    return F.pmod(F.xxhash64(message), F.lit(keys)).cast("long")
+
+
+def _known_messages(recipients: DataFrame, audit_events: DataFrame, keys: int) -> DataFrame:
+    """Per state key, the messages sent so far and the event ids logged so far.
+
+    When several recipients carry one message id, the lowest recipient id owns it.
+    """
+    message = F.col("provider_message_id")
+    owner = F.struct("id", "campaign_id", "email", delivery_rank(F.col("delivery_status")).alias("rank"))
+    owners = (
+        recipients.filter(message.isNotNull()).groupBy("provider_message_id").agg(F.min(owner).alias("o"))
+        .select(
+            _state_key(F.concat(message, F.lit(":delivered")), keys).alias("key"),
+            F.struct(message.alias("message"), "o.*").alias("owner"),
+            F.lit(None).cast("string").alias("event_id"),
+        )
     )
-    prior = read_prior(spark, state.delivery, DELIVERY, before, _top_rank, state.compact_every).select(
-        "recipient_id", F.col("rank").alias("_r")
+    logged = audit_events.filter(F.col("provider_event_id").isNotNull()).select(
+        _state_key(F.col("provider_event_id"), keys).alias("key"),
+        F.lit(None).cast(owners.schema["owner"].dataType).alias("owner"),
+        F.col("provider_event_id").alias("event_id"),
     )
-    joined = stored.join(prior, stored["id"] == prior["recipient_id"], "left")
-    rank = F.greatest(delivery_rank(F.col("delivery_status")), F.coalesce(F.col("_r"), F.lit(-1)))
-    return joined.select(
-        "id",
-        "campaign_id",
-        F.when(F.col("_r").isNull(), F.col("delivery_status")).otherwise(rank_status(rank)).alias("delivery_status"),
+    return owners.unionByName(logged).groupBy("key").agg(
+        F.collect_list("owner").alias("owners"), F.collect_set("event_id").alias("seen")
     )
 
 
-def feedback_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    recipients: DataFrame,
-    audit_events: DataFrame,
-    suppression: DataFrame,
-    state: FeedbackState,
-) -> None:
-    """Apply one micro-batch of raw webhook rows; write its outputs idempotently."""
-    write_batch(fb.parse_webhooks(batch), state.parsed, batch_id)
-    parsed = spark.read.parquet(f"{state.parsed}/batch={batch_id}")
-    write_batch(fb.webhook_rejects(parsed), state.rejects, batch_id)
-    write_batch(fb.match_feedback(fb.feedback_rows(parsed), recipients), state.matched, batch_id)
-    resolved, orphans = fb.split_matched(spark.read.parquet(f"{state.matched}/batch={batch_id}"))
-    write_batch(orphans, state.orphans, batch_id)
-    logged = audit_events.select("provider_event_id").unionByName(
-        read_prior(spark, state.events, EVENTS, batch_id, _event_ids, state.compact_every)
-    )
-    new_events = fb.append_feedback_events(logged, resolved)
-    write_batch(new_events, state.events, batch_id)
-    events = read_batch(spark, state.events, EVENTS, batch_id)
-    current = _current_status(spark, recipients, state, batch_id, events.select("recipient_id").distinct())
-    _, changes = fb.apply_delivery_feedback(current, events)
+class MessageFeedback(StatefulProcessor):
+    """Matches feedback to sent messages and lets each provider event count once.
+
+    Feedback without a send record waits ``grace_s`` from its receipt and then
+    comes out as an orphan. ``sends`` tells that send records arrive in the
+    same stream; rows then wait for the end of their micro-batch, so one
+    micro-batch's unmatched rows of a key are held in memory.
+    """
+
+    def __init__(self, grace_s: int, sends: bool):
+        self.grace = timedelta(seconds=grace_s)
+        self.sends = sends
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("messages", STATE)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.state.update((initialState["owners"], initialState["seen"], []))
+
+    def _load(self) -> tuple[dict, set, list]:
+        owners, seen, held = self.state.get() or ([], [], [])
+        return {o[0]: list(o) for o in owners}, set(seen), [tuple(h) for h in held]
+
+    def _save(self, owners: dict, seen: set, held: list) -> None:
+        self.state.update(([tuple(o) for o in owners.values()], sorted(seen), held))
+
+    def _now(self, timerValues) -> datetime:
+        ms = timerValues.getCurrentProcessingTimeInMs()
+        return datetime.fromtimestamp(ms / 1000, timezone.utc)
+
+    def _over(self, row: tuple, now: datetime) -> bool:
+        return row[5] is None or row[5].astimezone(timezone.utc) + self.grace <= now
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if key[0] < 0:  # bodies without feedback pass through
+            for r in rows:
+                yield _out("reject", _feedback(r), cause=r["cause"])
+            return
+        owners, seen, held = self._load()
+        now = self._now(timerValues)
+        first: dict[str, tuple] = {}
+
+        def note(row: tuple) -> None:
+            event = row[4]
+            if event not in seen and (event not in first or row[0] < first[event][0]):
+                first[event] = row
+
+        waiting = held
+        for r in rows:
+            if r["cause"] == "send":
+                known = owners.get(r["provider_message_id"])
+                if known is None or r["recipient_id"] < known[1]:
+                    owners[r["provider_message_id"]] = [
+                        r["provider_message_id"], r["recipient_id"], r["campaign_id"], r["email"], r["rank"]
+                    ]
+                continue
+            row = _feedback(r)
+            if row[2] in owners:
+                note(row)
+            elif not self.sends and self._over(row, now):
+                yield _out("orphan", row)
+            else:
+                waiting.append(row)
+        held = []
+        for row in waiting:
+            if row[2] in owners:
+                note(row)
+            elif self._over(row, now):
+                yield _out("orphan", row)
+            else:
+                held.append(row)
+        for row in sorted(first.values(), key=lambda r: r[0]):
+            owner = owners[row[2]]
+            old, new = owner[4], max(owner[4], _RANKS[row[3]])
+            owner[4] = new
+            seen.add(row[4])
+            yield _out("event", row, owner=owner, old=old, new=new)
+        for at in {row[5] for row in held}:
+            self.handle.registerTimer(int((at.astimezone(timezone.utc) + self.grace).timestamp() * 1000) + 1)
+        self._save(owners, seen, held)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        owners, seen, held = self._load()
+        now = self._now(timerValues)
+        for row in held:
+            if self._over(row, now):
+                yield _out("orphan", row)
+        self._save(owners, seen, [row for row in held if not self._over(row, now)])
+
+    def close(self) -> None:
+        pass
+
+
+def _feedback(r: Row) -> tuple:
+    return tuple(r[c] for c in HELD.fieldNames())
+
+
+def _out(kind: str, row: tuple, cause=None, owner=(None,) * 5, old=None, new=None) -> Row:
+    return Row(*OUTPUT.fieldNames())(kind, *row, cause, owner[1], owner[2], owner[3], old, new)
+
+
+def _started(spark: SparkSession, recipients: DataFrame, audit_events: DataFrame, folders: FeedbackFolders) -> tuple[int, int]:
+    """(first free audit id, number of state keys), fixed when the stream first starts."""
+    if not path_exists(spark, f"{folders.start}/_SUCCESS"):
+        top = audit_events.agg(F.max("id").alias("top"))
+        sent = recipients.agg(F.count("provider_message_id").alias("sent"))
+        top.join(sent).select(
+            (F.coalesce(F.col("top"), F.lit(0)) + 1).alias("first_id"),
+            F.greatest(F.ceil(F.col("sent") / MESSAGES_PER_KEY), F.lit(1)).cast("long").alias("keys"),
+        ).write.mode("overwrite").parquet(folders.start)
+    row = spark.read.parquet(folders.start).first()
+    return row["first_id"], row["keys"]
+
+
+def _write_effects(spark: SparkSession, batch: DataFrame, batch_id: int, first_id: int, folders: FeedbackFolders) -> None:
+    """Write one micro-batch's outcomes, then each effect they have, under the micro-batch's id."""
+    write_batch(batch, folders.outcomes, batch_id)
+    rows = read_batch(spark, folders.outcomes, OUTPUT, batch_id)
+    write_batch(rows.filter("kind = 'reject'").select("seq", "provider", "cause"), folders.rejects, batch_id)
+    write_batch(rows.filter("kind = 'orphan'").select(*HELD.fieldNames()), folders.orphans, batch_id)
+    events = rows.filter("kind = 'event'")
     write_batch(
-        changes.select("recipient_id", "campaign_id", delivery_rank(F.col("new_status")).alias("rank")),
-        state.delivery,
+        events.select(
+            (F.lit(first_id) + F.col("seq")).alias("id"),
+            "campaign_id",
+            "recipient_id",
+            "type",
+            "provider_event_id",
+            F.to_json(F.struct("email")).alias("payload"),
+            F.col("received_at").alias("created_at"),
+            "seq",
+            "email",
+        ),
+        folders.events,
         batch_id,
     )
-    write_batch(fb.feedback_counter_deltas(events, current), state.deltas, batch_id)
-    listed = suppression.select("email").unionByName(
-        read_prior(spark, state.suppression, SUPPRESSION, batch_id, _emails, state.compact_every)
+    moved = events.filter("rank > old_rank").groupBy("recipient_id", "campaign_id")
+    write_batch(moved.agg(F.min("old_rank").alias("old_rank"), F.max("rank").alias("rank")), folders.delivery, batch_id)
+    candidates = fb.suppression_candidates(events.withColumn("created_at", F.col("received_at")))
+    write_batch(_earliest(candidates), folders.suppression, batch_id)
+    counted = events.select(
+        "campaign_id",
+        ((F.col("type") == "delivered") & (F.col("old_rank") == 0)).cast("long").alias("delivered"),
+        ((F.col("type") == "bounce") & (F.col("old_rank") != 3)).cast("long").alias("bounced"),
+        (F.col("type") == "complaint").cast("long").alias("complained"),
+    )
+    write_increments(counted, folders.increments, "feedback", batch_id)
+
+
+def _earliest(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("email").agg(F.min(F.struct("created_at", "reason")).alias("_w")).select(
+        "email", "_w.reason", "_w.created_at"
     )
-    write_batch(fb.update_suppression(listed, fb.suppression_candidates(events)), state.suppression, batch_id)
 
 
 def run_feedback_stream(
@@ -135,99 +304,86 @@ def run_feedback_stream(
     raw_stream: DataFrame,
     recipients: DataFrame,
     audit_events: DataFrame,
-    suppression: DataFrame,
-    state: FeedbackState,
+    folders: FeedbackFolders,
+    sends: DataFrame | None = None,
+    grace_s: int = params.FEEDBACK_GRACE_S,
     trigger: dict | None = None,
-    on_batch=None,
-) -> None:
-    """Ingest webhook bodies continuously into ``state``; restartable."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        feedback_batch(spark, batch, batch_id, recipients, audit_events, suppression, state)
-        if on_batch is not None:
-            on_batch(batch_id)
-
-    run_available(raw_stream, process, state.checkpoint, trigger)
+) -> StreamingQuery:
+    """Ingest webhook bodies continuously; restartable.
+
+    ``recipients`` and ``audit_events`` are read when the stream first starts.
+    ``sends``, an optional second stream of recipients rows, adds the send
+    records of later waves; feedback that came before them is then matched.
+    New events get ids above the stored ones: the first free id plus the
+    webhook's seq, so a replay gives the same ids. No feedback is dropped for
+    being late.
+    """
+    first_id, keys = _started(spark, recipients, audit_events, folders)
+    parsed = fb.parse_webhooks(raw_stream)
+    # Bodies without feedback have keys of their own, so that they spread over the tasks.
+    key = F.when(F.col("cause").isNull(), _state_key(F.col("provider_event_id"), keys)).otherwise(
+        -1 - F.pmod(F.col("seq"), F.lit(keys))
+    )
+    none = {c: F.lit(None).cast(OUTPUT[c].dataType).alias(c) for c in OUTPUT.fieldNames()}
+    rows = parsed.select(
+        key.alias("key"), *HELD.fieldNames(), "cause", *[none[c] for c in ("recipient_id", "campaign_id", "email", "rank")]
+    )
+    if sends is not None:
+        message = F.col("provider_message_id")
+        rows = rows.unionByName(
+            sends.filter(message.isNotNull()).select(
+                _state_key(F.concat(message, F.lit(":delivered")), keys).alias("key"),
+                message,
+                F.lit("send").alias("cause"),
+                F.col("id").alias("recipient_id"),
+                "campaign_id",
+                "email",
+                delivery_rank(F.col("delivery_status")).alias("rank"),
+                *[none[c] for c in HELD.fieldNames() if c != "provider_message_id"],
+            )
+        )
+    outcomes = rows.groupBy("key").transformWithState(
+        MessageFeedback(grace_s, sends is not None),
+        OUTPUT,
+        "Append",
+        "ProcessingTime",
+        initialState=_known_messages(recipients, audit_events, keys).groupBy("key"),
+    )
+    with keyed_state(spark, drain=trigger is None):
+        return run_available(
+            outcomes,
+            lambda batch, i: _write_effects(batch.sparkSession, batch, i, first_id, folders),
+            folders.checkpoint,
+            trigger,
+        )
 
 
-def delivery_changes(spark: SparkSession, recipients: DataFrame, state: FeedbackState) -> DataFrame:
+def delivery_changes(spark: SparkSession, folders: FeedbackFolders) -> DataFrame:
     """Recipients whose delivery status the stream changed, with the final status."""
-    top = read_batches(spark, state.delivery, DELIVERY).groupBy("recipient_id").agg(F.max("rank").alias("_r"))
-    stored = recipients.select(F.col("id").alias("recipient_id"), "campaign_id", "delivery_status")
-    new = rank_status(F.greatest(delivery_rank(F.col("delivery_status")), F.col("_r")))
     return (
-        stored.join(top, "recipient_id")
-        .withColumn("_new", new)
-        .filter(F.col("_new") != F.col("delivery_status"))
-        .select("recipient_id", "campaign_id", F.col("_new").alias("delivery_status"))
+        read_batches(spark, folders.delivery, DELIVERY)
+        .groupBy("recipient_id", "campaign_id")
+        .agg(F.max("rank").alias("rank"))
+        .select("recipient_id", "campaign_id", rank_status(F.col("rank")).alias("delivery_status"))
     )
 
 
-def live_counters(spark: SparkSession, campaigns: DataFrame, stats: DataFrame, progress_folder: str) -> DataFrame:
-    """Every campaign's live delivery counters and progress.
-
-    Campaigns with feedback take their newest progress frame; the others keep
-    their stored counters.
-    """
-    frames = latest_frames(spark, progress_folder).select(
-        "campaign_id", *[F.col(c).alias(f"_f_{c}") for c in ("delivered", "bounced", "complained")]
-    )
-    stored = reporting.campaign_progress(campaigns, stats)
-    out = stored.join(frames, "campaign_id", "left")
-    for c in ("delivered", "bounced", "complained"):
-        out = out.withColumn(c, F.coalesce(F.col(f"_f_{c}"), F.col(c)))
-    return out.select("campaign_id", "delivered", "bounced", "complained", "progress")
-
-
-HELD = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("provider_message_id", StringType()),
-        StructField("type", StringType()),
-        StructField("received_at", TimestampType()),
-    ]
-)
-
+def new_suppression(spark: SparkSession, suppression: DataFrame, folders: FeedbackFolders) -> DataFrame:
+    """One row per address that the stream's bounces and complaints add to the list."""
+    return fb.update_suppression(suppression, read_batches(spark, folders.suppression, SUPPRESSION).drop("batch"))
 
-def early_feedback_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    recipients: DataFrame,
-    folder: str,
-    grace_s: int = params.FEEDBACK_GRACE_S,
-) -> None:
-    """Match held and new feedback against recipients; expire what waited too long.
 
-    Held rows are those of the previous micro-batch's ``held`` folder; the
-    clock is the latest receipt time seen so far.
-    """
-    held_path, expired_path, clock_path = f"{folder}/held", f"{folder}/expired", f"{folder}/clock"
-    new = fb.feedback_rows(fb.parse_webhooks(batch)).select(*HELD.fieldNames())
-    prev_held = read_batch(spark, held_path, HELD, batch_id - 1)
-    clock_schema = StructType([StructField("clock", TimestampType())])
-    prev_clock = read_prior(spark, clock_path, clock_schema, batch_id, _latest)
-    clock = prev_clock.unionByName(new.select(F.col("received_at").alias("clock"))).agg(F.max("clock").alias("clock"))
-    write_batch(clock, clock_path, batch_id)
-    now = read_batch(spark, clock_path, clock_schema, batch_id).select("clock")
-    waiting = prev_held.unionByName(new)
-    _, unmatched = fb.resolve_feedback(waiting, recipients)
-    deadline = F.col("received_at") + F.expr(f"INTERVAL {grace_s} SECONDS")
-    staged = unmatched.select(*HELD.fieldNames()).join(F.broadcast(now), how="left")
-    write_batch(staged.filter(deadline <= F.col("clock")).drop("clock"), expired_path, batch_id)
-    write_batch(staged.filter(~(deadline <= F.col("clock"))).drop("clock"), held_path, batch_id)
-
-
-def never_matched(spark: SparkSession, folder: str, grace_s: int = params.FEEDBACK_GRACE_S) -> DataFrame:
-    """Feedback that expired, plus what is still held after the last micro-batch."""
-    expired = read_batches(spark, f"{folder}/expired", HELD).drop("batch")
-    held = read_batches(spark, f"{folder}/held", HELD)
-    last = held.agg(F.max("batch").alias("_last"))
-    still = held.join(last, held["batch"] == last["_last"]).select(*HELD.fieldNames())
-    return expired.unionByName(still).select(
+def never_matched(spark: SparkSession, folders: FeedbackFolders, grace_s: int = params.FEEDBACK_GRACE_S) -> DataFrame:
+    """Feedback that found no send record: what expired, and what still waits when the stream has stopped."""
+    expired = read_batches(spark, folders.orphans, HELD).drop("batch")
+    state = (
+        spark.read.format("statestore").option("path", folders.checkpoint).option("operatorId", 0)
+        .option("stateVarName", "messages").load()
+    )
+    waiting = state.select(F.explode("value.held").alias("h")).select("h.*")
+    return expired.unionByName(waiting).select(
         "seq",
         "provider_message_id",
         "type",
         (F.col("received_at") + F.expr(f"INTERVAL {grace_s} SECONDS")).alias("expires_at"),
     )
-

@@ -121,3 +121,16 @@ def test_unknown_stored_status_ranks_lowest(spark):
         1: ("weird", "delivered"), 2: ("complained", "complained")}
     d = fb.feedback_counter_deltas(events, recipients).collect()[0]
     assert (d.delivered, d.bounced, d.complained) == (0, 0, 0)
+
+
+def test_bodies_must_be_one_json_object(spark):
+    """Made-up bodies: junk after the value or brackets closed early are rejected, a repeated key keeps its last value."""
+    good = '{"type":"email.delivered","data":{"email_id":"m"}}'
+    bodies = {
+        good: None, f" {good} ": None, f"{good}] junk": "not_json", f"{good}}} junk": "not_json", f"{good}, {good}": "not_json",
+        f"{good}]": "not_json", f'{good},"v":{good}': "not_json", f"[{good}]": "not_json", "": "not_json",
+        '{"type":"x",' + good[1:]: None, '{"data":{"email_id":"m"},"type":"email.bounced","type":"open"}': "other_kind",
+    }
+    raw = _raw(spark, [("resend", b) for b in bodies])
+    got = {r.seq: r.cause for r in fb.parse_webhooks(raw).select("seq", "cause").collect()}
+    assert got == dict(enumerate(bodies.values(), 1))

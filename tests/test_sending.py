@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from sendwave.operators import lifecycle, outcomes
-from sendwave.schemas import RECIPIENTS
+from sendwave.schemas import RECIPIENTS, TABLES
 
 AS_OF = datetime(2026, 3, 30, tzinfo=timezone.utc)
 
@@ -161,6 +161,16 @@ def test_integrity_checks(spark):
     }
 
 
+def test_integrity_counts_nulls_only_as_nulls(spark):
+    columns = [f.simpleString().replace(":", " ") for f in TABLES["recipients"].fields]
+    rec = spark.createDataFrame(
+        [(i, None, "x@y.z", "", None, "unknown", 0, None, "k", None, None, AS_OF) for i in (1, 2)], ", ".join(columns)
+    )
+    others = [spark.createDataFrame([], TABLES[n]) for n in ("campaigns", "audit_events", "campaign_stats", "suppression")]
+    found = lifecycle.audit_integrity(others[0], rec, *others[1:]).collect()
+    assert {(r.check_name, r.violations) for r in found} == {("null_campaign_id", 2), ("null_send_status", 2)}
+
+
 def test_wave_record_writes_its_side_tables(spark, root):
     import glob
     import os

@@ -1,7 +1,9 @@
 """Streams equal their batch jobs across several micro-batches and a restart."""
 
+import json
 import os
 import tempfile
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,11 +12,14 @@ from sendwave import schemas
 from sendwave.operators import feedback as fb
 from sendwave.operators import monitoring
 from sendwave.plans import feedback as feedback_jobs
+from sendwave.plans import streams
 from sendwave.sources.tables import read_table
 from sendwave.streaming import feedback_stream as fs
 from sendwave.streaming import monitor_stream as ms
+from sendwave.streaming import progress_stream as ps
 from sendwave.streaming import unsubscribe_stream as us
 from sendwave.streaming.common import read_stream
+from tests.conftest import assert_matches_sql, ts
 
 
 def _split(df, order_col, parts, folder):
@@ -36,29 +41,78 @@ def _arrive(spark, chunks, landing, upto):
                     os.link(f"{c}/{f}", target)
 
 
+def _drain(spark, landing, recipients, audit, folders, **kw):
+    """Run the feedback stream over the files that have landed, one per micro-batch."""
+    stream = read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1)
+    fs.run_feedback_stream(spark, stream, recipients, audit, folders, **kw)
+
+
 def test_feedback_stream_equals_batch_across_restart(spark, root):
     raw, recipients, audit, suppression = (read_table(spark, root, n) for n in ("raw_webhooks", "recipients", "audit_events", "suppression"))
     folder = tempfile.mkdtemp(prefix="sendwave-stream-")
-    chunks = _split(raw, "seq", 5, folder)
+    chunks = _split(raw, "seq", 3, folder)
     landing = f"{folder}/landing"
     os.makedirs(landing)
-    # Compacting every two micro-batches exercises the compacted history too.
-    state = fs.FeedbackState(f"{folder}/state", compact_every=2)
-    _arrive(spark, chunks, landing, 2)
-    stream = read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1)
-    fs.run_feedback_stream(spark, stream, recipients, audit, suppression, state)
-    # Restart from the checkpoint after more files land.
-    _arrive(spark, chunks, landing, 5)
-    stream = read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1)
-    fs.run_feedback_stream(spark, stream, recipients, audit, suppression, state)
-    got = {(r.recipient_id, r.delivery_status) for r in fs.delivery_changes(spark, recipients, state).collect()}
+    folders = fs.FeedbackFolders(f"{folder}/state")
+    # Two files, a stop, then the third.
+    for upto in (2, 3):
+        _arrive(spark, chunks, landing, upto)
+        _drain(spark, landing, recipients, audit, folders)
+    got = {(r.recipient_id, r.delivery_status) for r in fs.delivery_changes(spark, folders).collect()}
     want = {(r.recipient_id, r.delivery_status) for r in feedback_jobs.feedback_ingest_batch(spark, root).collect()}
     assert got == want and len(got) > 0
-    events = fs.read_batches(spark, state.events, fs.EVENTS)
-    assert events.count() == events.select("provider_event_id").distinct().count()
-    batch_events = fb.append_feedback_events(audit, fb.resolve_feedback(fb.feedback_rows(fb.parse_webhooks(raw)), recipients)[0])
-    assert events.count() == batch_events.count()
-    assert os.path.exists(f"{state.events}/_compact/upto=4")
+
+    resolved, unmatched = fb.resolve_feedback(fb.feedback_rows(fb.parse_webhooks(raw)), recipients)
+    expected = fb.append_feedback_events(audit, resolved)
+    columns = ["provider_event_id", "seq", "campaign_id", "recipient_id", "type", "email", "created_at", "payload"]
+    events = fs.read_batches(spark, folders.events, fs.EVENTS)
+    assert sorted(map(tuple, events.select(*columns).collect())) == sorted(map(tuple, expected.select(*columns).collect()))
+    ids = [r.id for r in events.collect()]
+    assert len(ids) == len(set(ids)) and min(ids) > audit.agg(F.max("id")).first()[0]
+
+    listed = fb.update_suppression(suppression, fb.suppression_candidates(expected))
+    got = sorted(map(tuple, fs.new_suppression(spark, suppression, folders).collect()))
+    assert got == sorted(map(tuple, listed.collect()))
+
+    # Each row that never found its send record comes out once.
+    got = sorted((r.seq, r.expires_at) for r in fs.never_matched(spark, folders).collect())
+    assert got == sorted((r.seq, r.received_at + timedelta(seconds=30)) for r in unmatched.collect()) and len(got) > 0
+
+
+def _webhook(seq, message, kind, at):
+    """A made-up Resend webhook."""
+    body = json.dumps({"type": kind, "created_at": str(seq), "data": {"email_id": message}})
+    return (seq, "resend", body, at)
+
+
+def _recipient(i, message):
+    """A made-up sent recipient of campaign c."""
+    at = ts("2026-03-01 00:00:00")
+    return (i, "c", f"r{i}@x.example", "", "sent", "unknown", 1, None, f"k{i}", message, None, at)
+
+
+def test_early_feedback_waits_for_its_send_record(spark):
+    folder = tempfile.mkdtemp(prefix="sendwave-early-")
+    recipients = spark.createDataFrame([_recipient(1, "m1")], schemas.RECIPIENTS)
+    audit = spark.createDataFrame([], schemas.AUDIT_EVENTS)
+    now = datetime.now(timezone.utc)
+    old, ahead = now - timedelta(hours=1), now + timedelta(hours=1)
+    batches = [
+        # m2 is sent later, m3 never; m3's first feedback has waited long enough when it arrives.
+        [_webhook(1, "m1", "email.delivered", old), _webhook(2, "m2", "email.bounced", ahead),
+         _webhook(3, "m3", "email.delivered", old), _webhook(4, "m3", "email.delivered", ahead)],
+        [_webhook(5, "m1", "email.complained", old)],
+    ]
+    sends = [[], [_recipient(2, "m2")]]
+    folders = fs.FeedbackFolders(f"{folder}/state")
+    for i, (hooks, sent) in enumerate(zip(batches, sends)):
+        spark.createDataFrame(hooks, schemas.RAW_WEBHOOKS).coalesce(1).write.mode("append").parquet(f"{folder}/hooks")
+        spark.createDataFrame(sent, schemas.RECIPIENTS).coalesce(1).write.mode("append").parquet(f"{folder}/sends")
+        _drain(spark, f"{folder}/hooks", recipients, audit, folders, sends=read_stream(spark, f"{folder}/sends", schemas.RECIPIENTS))
+        # What waits after the first run is matched in the second.
+        assert sorted(r.seq for r in fs.never_matched(spark, folders).collect()) == [[2, 3, 4], [3, 4]][i]
+    events = {(r.seq, r.recipient_id) for r in fs.read_batches(spark, folders.events, fs.EVENTS).collect()}
+    assert events == {(1, 1), (2, 2), (5, 1)}
 
 
 def test_unsubscribe_stream_equals_batch(spark, root):
@@ -91,74 +145,31 @@ def test_breaker_stream_equals_batch(spark, root):
     assert got == want and len(want) > 0
 
 
-def test_prior_reads_compact_history(spark):
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    from sendwave.streaming.common import read_prior, write_batch
-
-    table = tempfile.mkdtemp(prefix="sendwave-compact-") + "/t"
-    schema = StructType([StructField("k", LongType())])
-    for b in range(11):
-        write_batch(spark.createDataFrame([(b,), (b % 3,)], schema), table, b)
-
-    def distinct(df):
-        return df.select("k").distinct()
-
-    for before in (0, 3, 4, 9, 11):
-        got = sorted(r.k for r in read_prior(spark, table, schema, before, distinct, every=4).collect())
-        want = sorted({x for b in range(before) for x in (b, b % 3)})
-        assert got == want, before
-    assert os.path.exists(f"{table}/_compact/upto=8")
-
-
-def test_early_feedback_stream_holds_and_expires(spark, root):
-    raw, recipients = read_table(spark, root, "raw_webhooks"), read_table(spark, root, "recipients")
-    folder = tempfile.mkdtemp(prefix="sendwave-early-")
-    chunks = _split(raw, "seq", 3, folder)
-    landing = f"{folder}/landing"
-    os.makedirs(landing)
-    from sendwave.streaming.common import run_available
-
-    # Two files, a stop, then the third: held rows survive the restart.
-    for upto in (2, 3):
-        _arrive(spark, chunks, landing, upto)
-        run_available(
-            read_stream(spark, landing, schemas.RAW_WEBHOOKS, max_files_per_trigger=1),
-            lambda b, i: fs.early_feedback_batch(spark, b, i, recipients, f"{folder}/state"),
-            f"{folder}/_checkpoint",
-        )
-    got = {r.seq: r.expires_at for r in fs.never_matched(spark, f"{folder}/state").collect()}
-    _, orphans = fb.resolve_feedback(fb.feedback_rows(fb.parse_webhooks(raw)), recipients)
-    want = {r.seq: r.received_at for r in orphans.collect()}
-    assert set(got) == set(want) and len(want) > 0
-    assert all((got[s] - want[s]).total_seconds() == 30 for s in want)
-
-
-def test_progress_stream_sums_deltas_across_restart(spark):
-    from sendwave.schemas import CAMPAIGN_STATS, COUNTERS
-    from sendwave.streaming import progress_stream as ps
-
-    folder = tempfile.mkdtemp(prefix="sendwave-progress-")
-    landing = f"{folder}/landing"
-    camps = spark.createDataFrame([("a", "running", 10), ("b", "running", 4)], "id string, status string, total_recipients long")
-    from datetime import datetime, timezone
-
-    stats = spark.createDataFrame([("a", *([1] * 10), datetime(2026, 3, 1, tzinfo=timezone.utc))], CAMPAIGN_STATS)
-    waves = [[("a", 2, 1), ("b", 1, 0)], [("a", 3, 0)], [("b", 0, 2)]]
-    for i, rows in enumerate(waves):
-        df = spark.createDataFrame(rows, "campaign_id string, sent long, bounced long")
-        df.coalesce(1).write.parquet(f"{landing}/w{i}")
-    stream = read_stream(spark, f"{landing}/w0", ps.DELTA_SCHEMA)
-    ps.run_progress_stream(spark, stream, camps, stats, f"{folder}/p0")
-    # One folder of arrivals, fed twice with a restart in between.
-    import shutil
-
-    os.makedirs(f"{folder}/all")
-    for i in range(3):
-        for f in os.listdir(f"{landing}/w{i}"):
-            if f.endswith(".parquet"):
-                shutil.copy(f"{landing}/w{i}/{f}", f"{folder}/all/w{i}.parquet")
-        ps.run_progress_stream(spark, read_stream(spark, f"{folder}/all", ps.DELTA_SCHEMA, max_files_per_trigger=1), camps, stats, f"{folder}/p")
-    got = {r.campaign_id: (r.sent, r.bounced, r.processed, r.progress) for r in ps.latest_frames(spark, f"{folder}/p").collect()}
-    assert got == {"a": (6, 2, 8, 0.8), "b": (1, 2, 1, 0.25)}
-    assert set(COUNTERS) <= set(ps.FRAME_SCHEMA.fieldNames())
+def _increments(spark, rows, folder, source, batch):
+    ps.write_increments(spark.createDataFrame(rows, "campaign_id string, sent long, bounced long"), folder, source, batch)
+
+
+def test_progress_counts_each_batch_of_each_source_once(spark):
+    camps = spark.createDataFrame([("a", "running", 10), ("b", "running", 4), ("c", "paused", 0)], "id string, status string, total_recipients long")
+    stats = spark.createDataFrame([("a", *([1] * 10), ts("2026-03-01 00:00:00"))], schemas.CAMPAIGN_STATS)
+    send = [[("a", 2, 0), ("b", 1, 0), ("unknown", 9, 9)], [("a", 3, 0), ("a", 1, None)]]
+    feedback = [[("a", 0, 1)], [("b", 0, 2)]]
+    orders = [
+        [("send", 0), ("send", 1), ("feedback", 0), ("feedback", 1)],
+        [("feedback", 0), ("send", 0), ("feedback", 1), ("send", 1)],
+    ]
+    for order in orders:
+        folder = tempfile.mkdtemp(prefix="sendwave-progress-")
+        for source, batch in order:
+            rows = (send if source == "send" else feedback)[batch]
+            _increments(spark, rows, f"{folder}/in", source, batch)
+            ps.run_progress_stream(spark, f"{folder}/in", camps, stats, f"{folder}/p")
+            # The same batch once more, in files of another name.
+            _increments(spark, rows, f"{folder}/in", source, batch)
+        ps.run_progress_stream(spark, f"{folder}/in", camps, stats, f"{folder}/p")
+        got = {r.campaign_id: (r.sent, r.bounced, r.processed, r.progress) for r in ps.live_progress(spark, camps, stats, f"{folder}/p").collect()}
+        assert got == {"a": (7, 2, 9, 0.9), "b": (1, 2, 1, 0.25), "c": (0, 0, 0, 0.0)}
+
+
+def test_live_progress_matches_sql(spark, root):
+    assert_matches_sql(streams.live_progress_stream(spark, root), ps.LIVE_PROGRESS_SQL, root)
