@@ -14,6 +14,7 @@ from sendwave.llm import (
     packing,
     quality_rules,
     repeated_spans,
+    retrieval_packing,
     token_automaton,
     toxicity,
     unigrams,
@@ -108,3 +109,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return packing.pack(read(spark, folder, "documents"), tokenizer_json())
+
+
+def sequences_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens, next to the texts most like them."""
+    return retrieval_packing.pack(read(spark, folder, "documents"), tokenizer_json())
