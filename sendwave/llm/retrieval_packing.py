@@ -42,7 +42,7 @@ PLACED = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequ
 Batches = Iterator[pa.RecordBatch]
 
 
-def _tokenize(tokenizer_json: str, end_id: int) -> Callable[[Batches], Batches]:
+def _tokenize(tokenizer_json: str, end_id: int, kept_as: str) -> Callable[[Batches], Batches]:
     """Token ids of every text with its end id, and the least hash of its pieces."""
 
     def run(batches: Batches) -> Batches:
@@ -53,10 +53,10 @@ def _tokenize(tokenizer_json: str, end_id: int) -> Callable[[Batches], Batches]:
 
         def encode(word: bytes) -> bytes:
             ids = [special[word]] if word in special else [t.id for t in model.tokenize(word.decode("latin-1").translate(printable))]
-            return np.array(ids, "<u4").tobytes()
+            return np.array(ids, kept_as).tobytes()
 
         encoder = PieceEncoder(encode, next(iter(special), None))
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], kept_as).tobytes()
         for batch, texts in slices(batches, "text"):
             values, codes, bounds = encoder(texts)
             hashes = np.array([zlib.crc32(v) for v in values] + [0xFFFFFFFF], dtype=np.int64)
@@ -169,9 +169,11 @@ def fill(lengths: list[int], scores: Callable[[int], np.ndarray], capacity: int)
     return sequences
 
 
-def _pack(starts: bytes, capacity: int, shard_tokens: int) -> Callable[[Batches], Batches]:
+def _pack(starts: bytes, capacity: int, shard_tokens: int, kept_as: str) -> Callable[[Batches], Batches]:
+    width = np.dtype(kept_as).itemsize
+
     def packed(documents: pa.Table, number: int) -> pa.RecordBatch:
-        ids = [np.frombuffer(i.as_buffer(), "<u4") for i in documents.column("ids")]
+        ids = [np.frombuffer(i.as_buffer(), kept_as).astype("<u4") for i in documents.column("ids")]
         lengths = [len(i) for i in ids]
         rows = [
             (doc, start, length, zlib.crc32(ids[doc][start : start + length].tobytes()), lengths[doc], number + n, offset)
@@ -188,7 +190,7 @@ def _pack(starts: bytes, capacity: int, shard_tokens: int) -> Callable[[Batches]
     def run(batches: Batches) -> Batches:
         number, held, tokens = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
-            sizes = np.asarray([len(i.as_buffer()) // 4 for i in batch.column("ids")])
+            sizes = np.asarray([len(i.as_buffer()) // width for i in batch.column("ids")])
             start = 0
             for stop, size in enumerate(sizes.tolist(), 1):
                 tokens += size
@@ -210,13 +212,16 @@ def pack(
 ) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset."""
     kind = documents.schema["doc_id"].dataType.simpleString()
+    starts = word_starts(tokenizer_json)
+    # Two bytes an id halve what is written and shuffled, where the vocabulary allows it.
+    kept_as = "<u2" if max(len(starts), end_id + 1) <= 1 << 16 else "<u4"
     tokens = documents.select("doc_id", "text").mapInArrow(
-        _tokenize(tokenizer_json, end_id), f"doc_id {kind}, likeness bigint, ids binary"
+        _tokenize(tokenizer_json, end_id, kept_as), f"doc_id {kind}, likeness bigint, ids binary"
     )
     tokens = keep(tokens.withColumn("row", F.monotonically_increasing_id()), "tokens")
-    total = tokens.agg(F.sum(F.length("ids") / 4)).first()[0] or 0
+    total = tokens.agg(F.sum(F.length("ids") / np.dtype(kept_as).itemsize)).first()[0] or 0
     # The row number splits texts of one likeness, such as thousands of copies, over several tasks.
     order = ["likeness", "row"]
     tasks = max(1, round(total / (4 * shard_tokens)))
     spread = tokens.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("doc_id", "ids")
-    return spread.mapInArrow(_pack(word_starts(tokenizer_json), capacity, shard_tokens), f"doc_id {kind}, {PLACED}")
+    return spread.mapInArrow(_pack(starts, capacity, shard_tokens, kept_as), f"doc_id {kind}, {PLACED}")
