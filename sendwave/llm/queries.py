@@ -19,6 +19,7 @@ from sendwave.llm import (
     toxicity,
     unigrams,
     vector_search,
+    whitening,
 )
 from sendwave.sources.tables import table_path
 
@@ -114,3 +115,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def sequences_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens, next to the texts most like them."""
     return retrieval_packing.pack(read(spark, folder, "documents"), tokenizer_json())
+
+
+def whitened_rows(vectors: DataFrame, limit: int = 32) -> DataFrame:
+    """One row per vector and component, by falling variance, with what the fit says of them."""
+    rows, found = whitening.whiten(vectors, limit)
+    explained = F.array(*[F.lit(float(e)) for e in found.explained]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along its 32 main components, decorrelated and of equal variance."""
+    return whitened_rows(read(spark, folder, "embeddings"))
