@@ -15,8 +15,9 @@ per flipped bit instead of its long, mostly empty bit string.
 Documents with equal sets count as one node, so exact copies cost nothing. All
 remaining documents are first compared with the smallest node of each of their
 sketch words; then only pairs whose ends are still in different components are
-compared. A short second sketch sifts the pairs before their sets are fetched. Every pair that shares a word is thereby
-either verified or already connected, and no link between components is lost.
+compared. A short second sketch sifts the pairs before their sets are fetched.
+Every pair that shares a rare word is thereby either verified or already
+connected, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendwave.llm.components import components
@@ -92,8 +93,12 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(doc, np.arange(len(texts) + 1))
 
 
-def sketch_words(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The join keys of every set and their bounds: one per sketch word, band and position included."""
+def sketch_words(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The join keys of every set, one per sketch word, band and position included; their bounds; and their bands.
+
+    With the band comes the number of words that the set can do without there:
+    ``band << 32 | number``.
+    """
     sizes = np.diff(bounds)
     limits = size_bands(percent, int(sizes.max(initial=1)))
     home = np.searchsorted(limits, sizes, side="right") - 1
@@ -112,6 +117,7 @@ def sketch_words(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     bands.append(np.zeros(len(below), dtype=np.int64))
     doc, band = np.concatenate(docs), np.concatenate(bands)
     words, spare = (x[band] for x in band_words(limits, percent))
+    linked_differ = words - 1 - spare
     offset = np.concatenate(([0], np.cumsum(words)))
     size = sizes[doc]
     row = np.repeat(np.arange(len(doc)), size)
@@ -121,13 +127,17 @@ def sketch_words(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     np.bitwise_xor.at(sketch, place, mix(item))
     empty = np.bincount(place, minlength=offset[-1]) == 0
     owner = np.repeat(np.arange(len(doc)), words)
-    many_empty = np.bincount(owner[empty], minlength=len(doc)) > spare
+    empties = np.bincount(owner[empty], minlength=len(doc))
+    many_empty = empties > spare
     use = ~empty | many_empty[owner]
+    # Linked sets differ in so many words at most; a set that counts its empty words needs them all.
+    needless = np.where(many_empty, 0, words - empties - linked_differ - 1)
+    places = (band << 32 | needless)[owner]
     position = np.arange(offset[-1]) - offset[owner]
     keys = mix(sketch ^ mix((band[owner].astype(np.uint64) << _U(40)) + position.astype(np.uint64) + _U(1)))
     owner_doc = doc[owner][use]
     order = np.argsort(owner_doc, kind="stable")
-    return keys[use][order], np.searchsorted(owner_doc[order], np.arange(len(sizes) + 1))
+    return keys[use][order], np.searchsorted(owner_doc[order], np.arange(len(sizes) + 1)), places[use][order]
 
 
 def set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -175,9 +185,10 @@ def _keys(width: int, percent: int) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches, "text"):
             values, bounds = shingle_sets(texts, width)
-            keys, key_bounds = sketch_words(values, bounds, percent)
+            keys, key_bounds, places = sketch_words(values, bounds, percent)
             node = np.repeat(set_ids(values, bounds), np.diff(key_bounds))
-            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(keys.view(np.int64))], names=["node", "key"])
+            columns = [pa.array(node.view(np.int64)), pa.array(keys.view(np.int64)), pa.array(places)]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "key", "place"])
 
     return run
 
@@ -235,9 +246,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     filled = signed.filter("n_shingles > 0")
     # The sketch words are many, so they are made anew for each use rather than stored.
-    words = texts.mapInArrow(_keys(width, percent), "node bigint, key bigint")
-    shared = words.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    found = keep(words.join(shared.select("key", "low"), "key").distinct(), "sketch-words")
+    words = texts.mapInArrow(_keys(width, percent), "node bigint, key bigint, place bigint")
+    shared = words.groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("often")
+    ).filter("low < high")
+    found = keep(words.join(shared.select("key", "often"), "key").distinct(), "sketch-words")
+    # A set leaves out the most common of its words, as many as it can do without. Linked sets still share the rarest
+    # word that they have in common, so texts that share no more than a common passage don't meet.
+    common = Window.partitionBy("node", "place").orderBy(F.desc("often"), "key")
+    rare = found.withColumn("rank", F.row_number().over(common)).filter(F.col("rank") > F.col("place").bitwiseAND((1 << 32) - 1))
+    rare = keep(rare.select("node", "key"), "rare-words")
+    shared = rare.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    found = rare.join(shared.select("key", "low"), "key")
     nodes = keep(
         filled.select("node", "text_id", F.col("n_shingles").alias("n"), "sift")
         .join(found.select("node").distinct(), "node", "left_semi")
