@@ -13,7 +13,7 @@ equality of sketch words matters, a word is kept as the XOR of one 64-bit code
 per flipped bit instead of its long, mostly empty bit string.
 
 Documents with equal sets count as one node, so exact copies cost nothing. All
-remaining documents are first compared with the smallest node of each of their
+remaining documents are first compared with the node at the centre of each of their
 sketch words; then only pairs whose ends are still in different components are
 compared. A short second sketch sifts the pairs before their sets are fetched.
 Every pair that shares a rare word is thereby either verified or already
@@ -39,6 +39,8 @@ BAND_RATIO = 1.25
 # every set, and a long one for the sets of candidates.
 SIFT_LONGS = 8
 FINE_LONGS = 64
+# Orders by which sketch words choose their centres.
+CENTRES = 8
 
 _U = np.uint64
 
@@ -256,8 +258,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     common = Window.partitionBy("node", "place").orderBy(F.desc("often"), "key")
     rare = found.withColumn("rank", F.row_number().over(common)).filter(F.col("rank") > F.col("place").bitwiseAND((1 << 32) - 1))
     rare = keep(rare.select("node", "key"), "rare-words")
-    shared = rare.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    found = rare.join(shared.select("key", "low"), "key")
+    # Each sketch word has one node as its centre. Words differ in the order by which they choose it, so that the nodes
+    # of a large group meet several centres.
+    turn = F.struct(F.xxhash64("node", F.pmod("key", F.lit(CENTRES))), "node")
+    shared = rare.groupBy("key").agg(F.min(turn).alias("low"), F.max(turn).alias("high")).filter("low < high")
+    found = rare.join(shared.select("key", F.col("low.node").alias("low")), "key")
     nodes = keep(
         filled.select("node", "text_id", F.col("n_shingles").alias("n"), "sift")
         .join(found.select("node").distinct(), "node", "left_semi")
@@ -269,9 +274,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("key", *[F.col(c).alias(c + name) for c in rows.columns if c != "key"])
 
-    # First each node against the smallest node of each of its sketch words.
-    near = side(members.filter("node = low").drop("low"), "a").join(side(members.filter("node > low").drop("low"), "b"), "key")
-    near = near.filter(_may_link(percent)).select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")).distinct()
+    # First each node against the centres of its sketch words.
+    near = side(members.filter("node = low").drop("low"), "a").join(side(members.filter("node <> low").drop("low"), "b"), "key")
+    near = near.filter(_may_link(percent)).select(F.least("nodea", "nodeb").alias("a"), F.greatest("nodea", "nodeb").alias("b")).distinct()
     links = _verified(near, nodes, texts, width, percent)
     roots = components(links)
 
