@@ -32,7 +32,8 @@ EXAMPLES_PER_LABEL = 2000
 NEIGHBOURS = 15
 # A term that more than one in so many examples hold has a row of the matrix.
 COMMON = 50
-ROWS = 256
+# Texts compared with all examples at once.
+ROWS = 64
 # Weight of the base share against the neighbours' votes.
 BASE_WEIGHT = 0.02
 
