@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 
 from sendwave.llm.labelled_pages import labelled_pages
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*)?((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+# A quote opens a value only after "=", and only if it is closed; a tag ends at the first ">" outside such values.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*)?((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+")
 
@@ -38,6 +39,12 @@ RAW = frozenset("script style textarea title".split())
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # An opening tag of the first kind ends an open element of the second.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# An open paragraph ends where one of these begins, unless a cell or the like lies between.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+LIMITS_PARAGRAPHS = frozenset("p applet button caption html marquee object table td template th".split())
 
 N_FEATURES = 1 << 14
 
@@ -45,7 +52,8 @@ N_FEATURES = 1 << 14
 @dataclass
 class Block:
     text: str
-    path: tuple[str, ...]  # tags and class words above the block
+    above: frozenset[str]  # tags and class words above the block
+    parent: str  # the last of them
     linked: int  # characters inside links
 
 
@@ -57,7 +65,8 @@ def _context(tag: str, attributes: str) -> tuple[str, ...]:
 def blocks(page: str) -> list[Block]:
     """The page's leaf blocks in order, character references decoded and white space made single."""
     out: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    # Open elements: tag, all names from the top down to it, the last name, and where the nearest paragraph or limit is.
+    stack: list[tuple[str, frozenset[str], str, int]] = []
     parts: list[str] = []
     linked = hidden = links = 0
 
@@ -65,13 +74,14 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(text, tuple(w for _, names in stack for w in names), linked))
+            _, above, parent, _ = stack[-1] if stack else ("", frozenset(), "", -1)
+            out.append(Block(text, above, parent, linked))
         parts.clear()
         linked = 0
 
     def leave(depth: int) -> None:
         nonlocal hidden, links
-        for gone, _ in stack[depth:]:
+        for gone, *_ in stack[depth:]:
             hidden -= gone in OPAQUE
             links -= gone == "a"
         del stack[depth:]
@@ -108,13 +118,19 @@ def blocks(page: str) -> list[Block]:
             if head is not None and (name == "body" or head == len(stack) - 1):
                 leave(head)
         if name not in VOID and not tag[3].endswith("/"):
+            if name in ENDS_PARAGRAPH and stack and stack[-1][3] >= 0 and stack[stack[-1][3]][0] == "p":
+                leave(stack[-1][3])
             if name in CLOSED_BY and stack and stack[-1][0] in CLOSED_BY[name]:
                 stack.pop()
             if name in RAW:
                 closing = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = closing.end() if closing else len(page)
                 continue
-            stack.append((name, _context(name, tag[3])))
+            names = _context(name, tag[3])
+            above = stack[-1][1] if stack else frozenset()
+            # Elements that add no name share one set, so deep pages take no more memory than flat ones.
+            near = len(stack) if name in LIMITS_PARAGRAPHS else stack[-1][3] if stack else -1
+            stack.append((name, above if above.issuperset(names) else above.union(names), names[-1], near))
             hidden += name in OPAQUE
             links += name == "a"
     close()
@@ -135,8 +151,9 @@ def features(page: list[Block]) -> list[list[int]]:
     for block in page:
         text, size = block.text, len(block.text)
         names = {"always", f"size {min(size.bit_length(), 9)}", f"linked {block.linked * 4 // max(size, 1)}"}
-        names |= {f"above {w}" for w in block.path}
-        names |= {f"parent {w}" for w in block.path[-1:]}
+        names |= {f"above {w}" for w in block.above}
+        if block.parent:
+            names.add(f"parent {block.parent}")
         if text[-1] in ".!?:;\"'”»":
             names.add("ends a sentence")
         if "©" in text[:3]:
