@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendwave import params
-from sendwave.operators import lifecycle, outcomes, wave
+from sendwave.operators import lifecycle, outcomes, planning, wave
 from sendwave.sources.tables import RECIPIENT_ORDER, materialize, new_run_dir, read_table, write_table
 
 
@@ -49,6 +49,22 @@ def assign_batches(spark: SparkSession, root: str) -> DataFrame:
     return placed.filter(F.col("verdict") == "sendable").select("id", "campaign_id", "chunk", "batch", "pos")
 
 
+def send_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """When each batch of the next wave may leave; writes when each campaign is through."""
+    _, claimed, campaigns, suppression = _claimed(spark, root)
+    placed = wave.assign_batches(wave.screen_recipients(claimed, suppression), campaigns)
+    run = new_run_dir(spark, "send_schedule")
+    schedule = materialize(spark, planning.send_schedule(placed, campaigns), f"{run}/schedule")
+    write_table(planning.campaign_ends(schedule), f"{run}/campaign_ends")
+    return schedule
+
+
+def audience_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Bounce and complaint rates to expect of each draft campaign's audience."""
+    recipients, campaigns, suppression = _tables(spark, root, "recipients", "campaigns", "suppression")
+    return planning.audience_risk(campaigns, recipients, suppression)
+
+
 def unsubscribe_links(spark: SparkSession, root: str) -> DataFrame:
     """Every recipient's one-click unsubscribe link."""
     return wave.unsubscribe_links(read_table(spark, root, "recipients"), params.DEFAULT_BASE_URL)
