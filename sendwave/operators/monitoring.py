@@ -137,9 +137,9 @@ def send_rate_recommendation(
     reset the rate to the floor in that tick; ``fixed`` pins every account
     to its ceiling.
 
-    The log is first reduced to one row per account and tick. Hours are then
+    The log is first reduced to one row per account and tick. Days are then
     worked on apart: each is summed up as a table from starting to final rate,
-    the tables of an account are followed from hour to hour, and every hour is
+    the tables of an account are followed from day to day, and every day is
     replayed from its true start.
     """
     ticks = throttle_ticks(batch_log, width_s).select(
@@ -158,30 +158,30 @@ def send_rate_recommendation(
     ticks = ticks.withColumn("slow_down", F.coalesce(F.col("slow_down"), F.lit(False)))
     if fixed:
         return ticks.filter("active").select("account", "tick", F.col("ceiling").cast("long").alias("rate"))
-    ticks = ticks.withColumn("hour", F.date_trunc("hour", "tick"))
+    ticks = ticks.withColumn("day", F.date_trunc("day", "tick"))
 
     def bounds(pdf: pd.DataFrame) -> tuple[int, int]:
         ceiling = int(pdf["ceiling"].iloc[0])
         return min(floor, ceiling), ceiling
 
-    def effect_of_hour(pdf: pd.DataFrame) -> pd.DataFrame:
-        """The hour as a table: the rate it ends with for every rate from 0 to the ceiling that it may start with."""
+    def effect_of_day(pdf: pd.DataFrame) -> pd.DataFrame:
+        """The day as a table: the rate it ends with for every rate from 0 to the ceiling that it may start with."""
         low, ceiling = bounds(pdf)
         rates = np.arange(ceiling + 1)
         for tick in pdf.sort_values("tick").itertuples():
             rates = _next_rates(rates, tick, low, ceiling, step, factor)
-        return pd.DataFrame({"account": [pdf["account"].iloc[0]], "hour": [pdf["hour"].iloc[0]], "ends": [rates]})
+        return pd.DataFrame({"account": [pdf["account"].iloc[0]], "day": [pdf["day"].iloc[0]], "ends": [rates]})
 
-    def starts_of_hours(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Follow one account's tables from hour to hour."""
-        pdf = pdf.sort_values("hour")
+    def starts_of_days(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Follow one account's tables from day to day."""
+        pdf = pdf.sort_values("day")
         rate, starts = min(start, len(pdf["ends"].iloc[0]) - 1), []
         for ends in pdf["ends"]:
             starts.append(rate)
             rate = int(ends[rate])
-        return pd.DataFrame({"account": pdf["account"], "hour": pdf["hour"], "start": starts})
+        return pd.DataFrame({"account": pdf["account"], "day": pdf["day"], "start": starts})
 
-    def rates_in_hour(key: tuple, ticks: pd.DataFrame, begin: pd.DataFrame) -> pd.DataFrame:
+    def rates_in_day(key: tuple, ticks: pd.DataFrame, begin: pd.DataFrame) -> pd.DataFrame:
         low, ceiling = bounds(ticks)
         ticks = ticks.sort_values("tick")
         rate, rates = begin["start"].to_numpy()[:1], []
@@ -190,13 +190,13 @@ def send_rate_recommendation(
             rates.append(int(rate[0]))
         return ticks[["account", "tick", "active"]].assign(rate=rates)
 
-    hourly = ticks.groupBy("account", "hour")
+    daily = ticks.groupBy("account", "day")
     begins = (
-        hourly.applyInPandas(effect_of_hour, "account string, hour timestamp, ends array<long>")
-        .groupBy("account").applyInPandas(starts_of_hours, "account string, hour timestamp, start long")
+        daily.applyInPandas(effect_of_day, "account string, day timestamp, ends array<long>")
+        .groupBy("account").applyInPandas(starts_of_days, "account string, day timestamp, start long")
     )
-    out = hourly.cogroup(begins.groupBy("account", "hour")).applyInPandas(
-        rates_in_hour, "account string, tick timestamp, active boolean, rate long"
+    out = daily.cogroup(begins.groupBy("account", "day")).applyInPandas(
+        rates_in_day, "account string, tick timestamp, active boolean, rate long"
     )
     return out.filter("active").select("account", "tick", "rate")
 

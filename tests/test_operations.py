@@ -155,12 +155,12 @@ def test_operations_cycle_keeps_every_row(spark, root, tmp_path):
     assert new[0] > 0 and new[1] == 0
 
 
-def test_rate_rule_hours_are_worked_on_apart(spark):
+def test_rate_rule_days_are_worked_on_apart(spark):
     rng = random.Random(3)
     start = ts("2026-03-02 00:00:00")
     rows = []
     for i in range(3000):
-        at = start + timedelta(seconds=rng.randrange(6 * 3600))
+        at = start + timedelta(seconds=rng.randrange(5 * 86_400))
         rows.append((i, rng.choice(["dryrun:local", "ses:eu-west"]), at, 10, rng.random() < 0.2))
     log = spark.createDataFrame(rows, schemas.BATCH_LOG)
     got = {(r.account, r.tick): r.rate for r in monitoring.send_rate_recommendation(log).collect()}
