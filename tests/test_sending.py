@@ -120,6 +120,14 @@ def test_backlog_ranges_keep_empty_strides(spark):
     assert got == [(7, 506, 1), (507, 1006, 0), (1007, 1207, 1)]
 
 
+def test_backlog_ranges_shuffle_no_empty_strides(spark):
+    rec = _recipients(spark, [(1, "c", "pending", 0, None, None), (500 * 40_000, "c", "pending", 0, None, None)])
+    ranges = lifecycle.backlog_ranges(rec, 500)
+    assert (ranges.count(), ranges.filter("open_rows > 0").count()) == (40_000, 2)
+    plan = ranges._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_completion_includes_empty_running_campaigns(spark):
     camps = spark.createDataFrame([("a", "running"), ("b", "running"), ("c", "paused")], "id string, status string")
     rec = _recipients(spark, [(1, "a", "pending", 0, None, None), (2, "c", "sent", 1, None, None)])
