@@ -7,14 +7,16 @@ stream first starts. A micro-batch therefore touches the messages it brings
 feedback for and never reads ``recipients`` or ``audit_events``.
 
 Messages are spread over a fixed number of state keys by the hash of their id,
-about ``MESSAGES_PER_KEY`` to a key, because every key costs a call into
-Python.
+about ``MESSAGES_PER_KEY`` to a key, because every key costs several round trips
+between Spark and Python, which take longer than reading that many messages.
+Every column of a row and every field of nested state adds to the cost as well;
+feedback, send records and state therefore go to Python and back as JSON texts.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from sendwave.operators import feedback as fb
 from sendwave.streaming.common import keyed_state, path_exists, read_batch, read_batches, run_available, write_batch
 from sendwave.streaming.progress_stream import write_increments
 
-MESSAGES_PER_KEY = 64
+MESSAGES_PER_KEY = 512
 
 SUPPRESSION = StructType(
     [StructField("email", StringType()), StructField("reason", StringType()), StructField("created_at", TimestampType())]
@@ -73,24 +75,28 @@ OUTPUT = StructType(
         StructField("rank", IntegerType()),
     ]
 )
-OWNER = StructType(
-    [
-        StructField("message", StringType()),
-        StructField("id", LongType()),
-        StructField("campaign_id", StringType()),
-        StructField("email", StringType()),
-        StructField("rank", IntegerType()),
-    ]
-)
+# What goes into the state's Python code and comes out: a kind and a JSON text.
+MESSAGE = StructType([StructField("kind", StringType()), StructField("row", StringType())])
+# A key's send records and logged event ids, each one JSON list, and the feedback that waits.
 STATE = StructType(
-    [
-        StructField("owners", ArrayType(OWNER)),
-        StructField("seen", ArrayType(StringType())),
-        StructField("held", ArrayType(HELD)),
-    ]
+    [StructField("owners", StringType()), StructField("seen", StringType()), StructField("held", ArrayType(StringType()))]
 )
 
 _RANKS = {"delivered": 1, "bounce": 2, "complaint": 3}
+_OWNER = ("id", "campaign_id", "email")
+
+
+def _feedback_json() -> Column:
+    """A feedback row as JSON text, with its time in microseconds."""
+    columns = [F.unix_micros(c).alias(c) if c == "received_at" else c for c in HELD.fieldNames()]
+    return F.to_json(F.struct(*columns, "cause"))
+
+
+def _from_json(rows: DataFrame, schema: StructType, *own: str) -> DataFrame:
+    """The columns ``own`` and those of ``schema``, read from the JSON texts in ``row``."""
+    written = StructType([StructField(f.name, LongType() if f.name == "received_at" else f.dataType) for f in schema])
+    read = rows.select(*own, F.from_json("row", written).alias("_r")).select(*own, "_r.*")
+    return read.withColumn("received_at", F.timestamp_micros("received_at"))
 
 
 class FeedbackFolders:
@@ -124,12 +130,12 @@ def _known_messages(recipients: DataFrame, audit_events: DataFrame, keys: int) -
     When several recipients carry one message id, the lowest recipient id owns it.
     """
     message = F.col("provider_message_id")
-    owner = F.struct("id", "campaign_id", "email", delivery_rank(F.col("delivery_status")).alias("rank"))
+    owner = F.struct(*_OWNER, delivery_rank(F.col("delivery_status")).alias("rank"))
     owners = (
         recipients.filter(message.isNotNull()).groupBy("provider_message_id").agg(F.min(owner).alias("o"))
         .select(
             _state_key(F.concat(message, F.lit(":delivered")), keys).alias("key"),
-            F.struct(message.alias("message"), "o.*").alias("owner"),
+            F.struct("provider_message_id", "o.*").alias("owner"),
             F.lit(None).cast("string").alias("event_id"),
         )
     )
@@ -139,7 +145,7 @@ def _known_messages(recipients: DataFrame, audit_events: DataFrame, keys: int) -
         F.col("provider_event_id").alias("event_id"),
     )
     return owners.unionByName(logged).groupBy("key").agg(
-        F.collect_list("owner").alias("owners"), F.collect_set("event_id").alias("seen")
+        F.to_json(F.collect_list("owner")).alias("owners"), F.to_json(F.collect_set("event_id")).alias("seen")
     )
 
 
@@ -153,7 +159,7 @@ class MessageFeedback(StatefulProcessor):
     """
 
     def __init__(self, grace_s: int, sends: bool):
-        self.grace = timedelta(seconds=grace_s)
+        self.grace = grace_s * 1_000_000
         self.sends = sends
 
     def init(self, handle) -> None:
@@ -164,85 +170,76 @@ class MessageFeedback(StatefulProcessor):
         self.state.update((initialState["owners"], initialState["seen"], []))
 
     def _load(self) -> tuple[dict, set, list]:
-        owners, seen, held = self.state.get() or ([], [], [])
-        return {o[0]: list(o) for o in owners}, set(seen), [tuple(h) for h in held]
+        owners, seen, held = self.state.get() or ("[]", "[]", [])
+        return {o["provider_message_id"]: o for o in json.loads(owners)}, set(json.loads(seen)), [json.loads(h) for h in held]
 
     def _save(self, owners: dict, seen: set, held: list) -> None:
-        self.state.update(([tuple(o) for o in owners.values()], sorted(seen), held))
+        self.state.update((json.dumps(list(owners.values())), json.dumps(sorted(seen)), [json.dumps(h) for h in held]))
 
-    def _now(self, timerValues) -> datetime:
-        ms = timerValues.getCurrentProcessingTimeInMs()
-        return datetime.fromtimestamp(ms / 1000, timezone.utc)
-
-    def _over(self, row: tuple, now: datetime) -> bool:
-        return row[5] is None or row[5].astimezone(timezone.utc) + self.grace <= now
+    def _over(self, row: dict, timerValues) -> bool:
+        at = row.get("received_at")
+        return at is None or at + self.grace <= timerValues.getCurrentProcessingTimeInMs() * 1000
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        if key[0] < 0:  # bodies without feedback pass through
-            for r in rows:
-                yield _out("reject", _feedback(r), cause=r["cause"])
-            return
-        owners, seen, held = self._load()
-        now = self._now(timerValues)
-        first: dict[str, tuple] = {}
+        loaded = None
+        first: dict[str, dict] = {}
 
-        def note(row: tuple) -> None:
-            event = row[4]
-            if event not in seen and (event not in first or row[0] < first[event][0]):
+        def note(row: dict) -> None:
+            event = row["provider_event_id"]
+            if event not in seen and (event not in first or row["seq"] < first[event]["seq"]):
                 first[event] = row
 
-        waiting = held
         for r in rows:
-            if r["cause"] == "send":
-                known = owners.get(r["provider_message_id"])
-                if known is None or r["recipient_id"] < known[1]:
-                    owners[r["provider_message_id"]] = [
-                        r["provider_message_id"], r["recipient_id"], r["campaign_id"], r["email"], r["rank"]
-                    ]
+            if r["kind"] == "reject":  # bodies without feedback pass through
+                yield _out("reject", r["row"])
                 continue
-            row = _feedback(r)
-            if row[2] in owners:
+            if loaded is None:
+                loaded = owners, seen, waiting = self._load()
+            row = json.loads(r["row"])
+            message = row["provider_message_id"]
+            if r["kind"] == "send":
+                if message not in owners or row["id"] < owners[message]["id"]:
+                    owners[message] = row
+            elif message in owners:
                 note(row)
-            elif not self.sends and self._over(row, now):
-                yield _out("orphan", row)
+            elif not self.sends and self._over(row, timerValues):
+                yield _out("orphan", r["row"])
             else:
                 waiting.append(row)
+        if loaded is None:
+            return
         held = []
         for row in waiting:
-            if row[2] in owners:
+            if row["provider_message_id"] in owners:
                 note(row)
-            elif self._over(row, now):
-                yield _out("orphan", row)
+            elif self._over(row, timerValues):
+                yield _out("orphan", json.dumps(row))
             else:
                 held.append(row)
-        for row in sorted(first.values(), key=lambda r: r[0]):
-            owner = owners[row[2]]
-            old, new = owner[4], max(owner[4], _RANKS[row[3]])
-            owner[4] = new
-            seen.add(row[4])
-            yield _out("event", row, owner=owner, old=old, new=new)
-        for at in {row[5] for row in held}:
-            self.handle.registerTimer(int((at.astimezone(timezone.utc) + self.grace).timestamp() * 1000) + 1)
+        for row in sorted(first.values(), key=lambda r: r["seq"]):
+            owner = owners[row["provider_message_id"]]
+            old, new = owner["rank"], max(owner["rank"], _RANKS[row["type"]])
+            owner["rank"] = new
+            seen.add(row["provider_event_id"])
+            to = {"recipient_id": owner["id"], "campaign_id": owner.get("campaign_id"), "email": owner.get("email")}
+            yield _out("event", json.dumps({**row, **to, "old_rank": old, "rank": new}))
+        for at in {row["received_at"] for row in held}:
+            self.handle.registerTimer((at + self.grace) // 1000 + 1)
         self._save(owners, seen, held)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         owners, seen, held = self._load()
-        now = self._now(timerValues)
-        for row in held:
-            if self._over(row, now):
-                yield _out("orphan", row)
-        self._save(owners, seen, [row for row in held if not self._over(row, now)])
+        over = [self._over(row, timerValues) for row in held]
+        for row, late in zip(held, over):
+            if late:
+                yield _out("orphan", json.dumps(row))
+        self._save(owners, seen, [row for row, late in zip(held, over) if not late])
 
     def close(self) -> None:
         pass
 
 
-def _feedback(r: Row) -> tuple:
-    return tuple(r[c] for c in HELD.fieldNames())
-
-
-def _out(kind: str, row: tuple, cause=None, owner=(None,) * 5, old=None, new=None) -> Row:
-    return Row(*OUTPUT.fieldNames())(kind, *row, cause, owner[1], owner[2], owner[3], old, new)
+_out = Row(*MESSAGE.fieldNames())
 
 
 def _started(spark: SparkSession, recipients: DataFrame, audit_events: DataFrame, folders: FeedbackFolders) -> tuple[int, int]:
@@ -320,38 +317,32 @@ def run_feedback_stream(
     """
     first_id, keys = _started(spark, recipients, audit_events, folders)
     parsed = fb.parse_webhooks(raw_stream)
-    # Bodies without feedback have keys of their own, so that they spread over the tasks.
-    key = F.when(F.col("cause").isNull(), _state_key(F.col("provider_event_id"), keys)).otherwise(
-        -1 - F.pmod(F.col("seq"), F.lit(keys))
-    )
-    none = {c: F.lit(None).cast(OUTPUT[c].dataType).alias(c) for c in OUTPUT.fieldNames()}
+    # Bodies without feedback need no state; they are spread over the keys.
+    fed = F.col("cause").isNull()
     rows = parsed.select(
-        key.alias("key"), *HELD.fieldNames(), "cause", *[none[c] for c in ("recipient_id", "campaign_id", "email", "rank")]
+        F.when(fed, _state_key(F.col("provider_event_id"), keys)).otherwise(F.pmod(F.xxhash64("seq"), F.lit(keys))).alias("key"),
+        F.when(fed, "feedback").otherwise("reject").alias("kind"),
+        _feedback_json().alias("row"),
     )
     if sends is not None:
         message = F.col("provider_message_id")
         rows = rows.unionByName(
             sends.filter(message.isNotNull()).select(
                 _state_key(F.concat(message, F.lit(":delivered")), keys).alias("key"),
-                message,
-                F.lit("send").alias("cause"),
-                F.col("id").alias("recipient_id"),
-                "campaign_id",
-                "email",
-                delivery_rank(F.col("delivery_status")).alias("rank"),
-                *[none[c] for c in HELD.fieldNames() if c != "provider_message_id"],
+                F.lit("send").alias("kind"),
+                F.to_json(F.struct(message, *_OWNER, delivery_rank(F.col("delivery_status")).alias("rank"))).alias("row"),
             )
         )
     outcomes = rows.groupBy("key").transformWithState(
         MessageFeedback(grace_s, sends is not None),
-        OUTPUT,
+        MESSAGE,
         "Append",
         "ProcessingTime",
         initialState=_known_messages(recipients, audit_events, keys).groupBy("key"),
     )
     with keyed_state(spark, drain=trigger is None):
         return run_available(
-            outcomes,
+            _from_json(outcomes, StructType(OUTPUT.fields[1:]), "kind"),
             lambda batch, i: _write_effects(batch.sparkSession, batch, i, first_id, folders),
             folders.checkpoint,
             trigger,
@@ -380,7 +371,7 @@ def never_matched(spark: SparkSession, folders: FeedbackFolders, grace_s: int =
         spark.read.format("statestore").option("path", folders.checkpoint).option("operatorId", 0)
         .option("stateVarName", "messages").load()
     )
-    waiting = state.select(F.explode("value.held").alias("h")).select("h.*")
+    waiting = _from_json(state.select(F.explode("value.held").alias("row")), HELD)
     return expired.unionByName(waiting).select(
         "seq",
         "provider_message_id",

@@ -91,6 +91,13 @@ def _recipient(i, message):
     return (i, "c", f"r{i}@x.example", "", "sent", "unknown", 1, None, f"k{i}", message, None, at)
 
 
+def test_feedback_state_has_few_keys(spark):
+    recipients = spark.createDataFrame([_recipient(i, f"m{i}") for i in range(1000)], schemas.RECIPIENTS)
+    audit = spark.createDataFrame([], schemas.AUDIT_EVENTS)
+    folders = fs.FeedbackFolders(tempfile.mkdtemp(prefix="sendwave-keys-"))
+    assert fs._started(spark, recipients, audit, folders) == (1, 2)
+
+
 def test_early_feedback_waits_for_its_send_record(spark):
     folder = tempfile.mkdtemp(prefix="sendwave-early-")
     recipients = spark.createDataFrame([_recipient(1, "m1")], schemas.RECIPIENTS)
