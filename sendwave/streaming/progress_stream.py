@@ -22,7 +22,7 @@ from sendwave.operators.feedback import FEEDBACK_COUNTER_DELTAS_SQL
 from sendwave.operators.outcomes import SEND_COUNTER_DELTAS_SQL
 from sendwave.operators.reporting import campaign_progress
 from sendwave.schemas import COUNTERS
-from sendwave.streaming.common import keyed_state, read_batches, read_stream, run_available, write_batch
+from sendwave.streaming.common import keyed_state, read_batch, read_batches, read_stream, run_available, write_batch
 
 SUMS = StructType([StructField("campaign_id", StringType())] + [StructField(c, LongType()) for c in COUNTERS])
 INCREMENTS = StructType([*SUMS.fields, StructField("source", StringType()), StructField("batch", LongType())])
@@ -90,7 +90,10 @@ def run_progress_stream(
     sums = rows.groupBy("campaign_id").transformWithState(RunningCounters(), SUMS, "Update", "None")
 
     def emit(changed: DataFrame, batch_id: int) -> None:
-        frames = progress_frames(campaigns, stats, changed).withColumn("ts", F.current_timestamp())
+        # The frames use the sums twice; unwritten, they would be added up twice.
+        write_batch(changed, f"{folder}/sums", batch_id)
+        sums = read_batch(changed.sparkSession, f"{folder}/sums", SUMS, batch_id)
+        frames = progress_frames(campaigns, stats, sums).withColumn("ts", F.current_timestamp())
         write_batch(frames, f"{folder}/snapshots", batch_id)
 
     with keyed_state(spark, drain=trigger is None):

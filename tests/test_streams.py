@@ -178,5 +178,13 @@ def test_progress_counts_each_batch_of_each_source_once(spark):
         assert got == {"a": (7, 2, 9, 0.9), "b": (1, 2, 1, 0.25), "c": (0, 0, 0, 0.0)}
 
 
+def test_progress_adds_up_a_batch_in_one_pass(spark):
+    camps = spark.createDataFrame([("a", "running", 10), ("b", "running", 4)], "id string, status string, total_recipients long")
+    folder = tempfile.mkdtemp(prefix="sendwave-progress-")
+    _increments(spark, [("a", 2, 0), ("b", 1, 0)], f"{folder}/in", "send", 0)
+    done = ps.run_progress_stream(spark, f"{folder}/in", camps, spark.createDataFrame([], schemas.CAMPAIGN_STATS), f"{folder}/p")
+    assert [p.stateOperators[0].numRowsUpdated for p in done.recentProgress] == [2]
+
+
 def test_live_progress_matches_sql(spark, root):
     assert_matches_sql(streams.live_progress_stream(spark, root), ps.LIVE_PROGRESS_SQL, root)
