@@ -12,10 +12,14 @@ every link. Set sizes fall into bands that share one number of words. As only
 equality of sketch words matters, a word is kept as the XOR of one 64-bit code
 per flipped bit instead of its long, mostly empty bit string.
 
-Documents with equal sets count as one node, so exact copies cost nothing. All
-remaining documents are first compared with the node at the centre of each of their
-sketch words; then only pairs whose ends are still in different components are
-compared. A short second sketch sifts the pairs before their sets are fetched.
+The words are many and most occur once. They are shuffled once, packed into blocks
+of a few bytes a word, and only those that several sets share become rows.
+
+Documents with equal sets count as one node, so exact copies cost nothing. In
+rounds, nodes are compared with one node of another component per sketch word, the
+word's centre, as long as that connects much. Then only pairs whose ends are still
+in different components are compared. A short second sketch sifts the pairs before
+their sets are fetched.
 Every pair that shares a rare word is thereby either verified or already
 connected, and no link between components is lost.
 """
@@ -41,6 +45,12 @@ SIFT_LONGS = 8
 FINE_LONGS = 64
 # Orders by which sketch words choose their centres.
 CENTRES = 8
+# Sketch words are shuffled in blocks. The first BLOCK_BITS bits of its key name a word's block; it holds 32 more bits
+# of the key, the first 40 of the node and 16 for the place. Words or nodes taken for equal only make more candidates.
+BLOCK_BITS = 12
+WORD_BYTES = 11
+HELD_WORDS = 1 << 20
+NODE_SHIFT = 24
 
 _U = np.uint64
 
@@ -183,18 +193,77 @@ def _signatures(width: int) -> Batches:
     return run
 
 
-def _keys(width: int, percent: int) -> Batches:
+def pack_words(keys: np.ndarray, nodes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Sketch words as one row per block: its number and its words, ``WORD_BYTES`` each."""
+    order = np.argsort(keys)
+    keys, nodes, places = keys[order], nodes[order], places[order]
+    block = (keys >> _U(64 - BLOCK_BITS)).astype(np.int32)
+    first = np.flatnonzero(np.diff(block, prepend=-1))
+    # A set may always leave out fewer words than it can do without.
+    place = ((places >> 32 & 63) << 10 | np.minimum(places & 0xFFFFFFFF, 1023)).astype("<u2")
+    words = np.empty((len(keys), WORD_BYTES), dtype=np.uint8)
+    words[:, :4] = (keys >> _U(32 - BLOCK_BITS)).astype("<u4").view(np.uint8).reshape(-1, 4)
+    words[:, 4:9] = nodes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, NODE_SHIFT // 8 :]
+    words[:, 9:] = place.view(np.uint8).reshape(-1, 2)
+    offsets = (np.append(first, len(keys)) * WORD_BYTES).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(words)])
+    return pa.RecordBatch.from_arrays([pa.array(block[first]), packed], names=["block", "words"])
+
+
+def unpack_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, shortened node and place of every word in the blocks; the key includes the block's number."""
+    _, offsets, data = batch.column("words").buffers()
+    bounds = np.frombuffer(offsets, np.int32, batch.num_rows + 1, batch.column("words").offset * 4)
+    words = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].reshape(-1, WORD_BYTES)
+    wide = np.zeros((len(words), 3, 8), dtype=np.uint8)
+    wide[:, 0, :4], wide[:, 1, :5], wide[:, 2, :2] = words[:, :4], words[:, 4:9], words[:, 9:]
+    key, node, place = wide.view("<i8")[:, :, 0].T
+    return np.repeat(batch.column("block").to_numpy().astype(np.int64) << 32, np.diff(bounds) // WORD_BYTES) | key, node, place
+
+
+def _packed_words(width: int, percent: int) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for _, texts in slices(batches, "text"):
             values, bounds = shingle_sets(texts, width)
             keys, key_bounds, places = sketch_words(values, bounds, percent)
-            node = np.repeat(set_ids(values, bounds), np.diff(key_bounds))
-            columns = [pa.array(node.view(np.int64)), pa.array(keys.view(np.int64)), pa.array(places)]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "key", "place"])
+            held.append((keys, np.repeat(set_ids(values, bounds), np.diff(key_bounds)), places))
+            if sum(len(h[0]) for h in held) >= HELD_WORDS:
+                yield pack_words(*map(np.concatenate, zip(*held, strict=True)))
+                held = []
+        if held:
+            yield pack_words(*map(np.concatenate, zip(*held, strict=True)))
 
     return run
 
 
+def _shared_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words that several nodes have, and how many do; blocks of one number follow each other."""
+
+    def shared(key: np.ndarray, node: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((place, node, key))
+        key, node, place = key[order], node[order], place[order]
+        new_key = np.diff(key, prepend=-1) != 0
+        new = new_key | (np.diff(node, prepend=-1) != 0)
+        key, node, place, new_key = key[new], node[new], place[new], new_key[new]
+        first = np.flatnonzero(new_key)
+        often = np.repeat(np.diff(np.append(first, len(key))), np.diff(np.append(first, len(key))))
+        use = often > 1
+        return pa.RecordBatch.from_arrays([pa.array(x[use]) for x in (key, node, place, often)], names=["key", "short", "place", "often"])
+
+    left = tuple(np.zeros(0, np.int64) for _ in range(3))
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        words = tuple(np.concatenate(x) for x in zip(left, unpack_words(batch), strict=True))
+        whole = words[0] >> 32 != words[0][-1] >> 32
+        left = tuple(x[~whole] for x in words)
+        if whole.any():
+            yield shared(*(x[whole] for x in words))
+    if len(left[0]):
+        yield shared(*left)
+
+
 def _sets(width: int) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches, "text"):
@@ -228,6 +297,41 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
     return keep(linked.select("a", "b"), "links")
 
 
+def _unconnected(words: DataFrame) -> DataFrame:
+    """The rows (key, node, root) of sketch words whose nodes are in several components."""
+    apart = words.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    return words.join(apart.select("key"), "key")
+
+
+def _pairs_left(words: DataFrame) -> int:
+    """How often two nodes of different components share a sketch word."""
+    each = words.groupBy("key", "root").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("key")
+    pairs = each.agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return int(pairs.agg(F.sum("pairs")).first()[0] or 0)
+
+
+def _pairs_with_centres(words: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each node and its sketch words' centres in other components that may link.
+
+    Words differ in the order by which they choose their centre, so that the nodes of a large group meet several.
+    """
+    turn = F.struct(F.xxhash64("node", "root", F.pmod("key", F.lit(CENTRES))), "node", "root")
+    centres = words.groupBy("key").agg(F.min(turn).alias("centre"))
+    ends = F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")
+    pairs = words.join(centres, "key").filter("root <> centre.root").select(*ends).distinct()
+    for end in "ab":
+        pairs = pairs.join(nodes.select(*[F.col(c).alias(name + end) for c, name in (("node", ""), ("n", "n"), ("sift", "sift"))]), end)
+    return pairs.filter(_may_link(percent)).select("a", "b")
+
+
+def _all_pairs(words: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes in different components that share a sketch word and may link."""
+    rows = words.join(nodes.select("node", "n", "sift"), "node")
+    left, right = (rows.select("key", *[F.col(c).alias(c + end) for c in rows.columns if c != "key"]) for end in "ab")
+    pairs = left.join(right, "key").filter("nodea < nodeb and roota <> rootb").filter(_may_link(percent))
+    return pairs.select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, text_id, n_shingles and component_id.
 
@@ -247,48 +351,39 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "signatures",
     )
     filled = signed.filter("n_shingles > 0")
-    # The sketch words are many, so they are made anew for each use rather than stored.
-    words = texts.mapInArrow(_keys(width, percent), "node bigint, key bigint, place bigint")
-    shared = words.groupBy("key").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("often")
-    ).filter("low < high")
-    found = keep(words.join(shared.select("key", "often"), "key").distinct(), "sketch-words")
+    blocks = texts.mapInArrow(_packed_words(width, percent), "block int, words binary").repartition("block").sortWithinPartitions("block")
+    found = keep(blocks.mapInArrow(_shared_words, "key bigint, short bigint, place bigint, often bigint"), "sketch-words")
     # A set leaves out the most common of its words, as many as it can do without. Linked sets still share the rarest
     # word that they have in common, so texts that share no more than a common passage don't meet.
-    common = Window.partitionBy("node", "place").orderBy(F.desc("often"), "key")
-    rare = found.withColumn("rank", F.row_number().over(common)).filter(F.col("rank") > F.col("place").bitwiseAND((1 << 32) - 1))
-    rare = keep(rare.select("node", "key"), "rare-words")
-    # Each sketch word has one node as its centre. Words differ in the order by which they choose it, so that the nodes
-    # of a large group meet several centres.
-    turn = F.struct(F.xxhash64("node", F.pmod("key", F.lit(CENTRES))), "node")
-    shared = rare.groupBy("key").agg(F.min(turn).alias("low"), F.max(turn).alias("high")).filter("low < high")
-    found = rare.join(shared.select("key", F.col("low.node").alias("low")), "key")
+    common = Window.partitionBy("short", "place").orderBy(F.desc("often"), "key")
+    rare = found.withColumn("rank", F.row_number().over(common)).filter(F.col("rank") > F.col("place").bitwiseAND(1023))
+    rare = keep(rare.select("short", "key"), "rare-words")
+    short = F.shiftrightunsigned("node", NODE_SHIFT).alias("short")
     nodes = keep(
-        filled.select("node", "text_id", F.col("n_shingles").alias("n"), "sift")
-        .join(found.select("node").distinct(), "node", "left_semi")
+        filled.select("node", short, "text_id", F.col("n_shingles").alias("n"), "sift")
+        .join(rare.select("short").distinct(), "short", "left_semi")
         .dropDuplicates(["node"]),
         "candidates",
     )
-    members = keep(found.join(nodes.drop("text_id"), "node"), "members")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("key", *[F.col(c).alias(c + name) for c in rows.columns if c != "key"])
-
-    # First each node against the centres of its sketch words.
-    near = side(members.filter("node = low").drop("low"), "a").join(side(members.filter("node <> low").drop("low"), "b"), "key")
-    near = near.filter(_may_link(percent)).select(F.least("nodea", "nodeb").alias("a"), F.greatest("nodea", "nodeb").alias("b")).distinct()
-    links = _verified(near, nodes, texts, width, percent)
-    roots = components(links)
-
-    # Then whatever shares a sketch word and is still unconnected.
-    rooted = members.drop("low").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    rest = keep(rooted.join(apart.select("key"), "key"), "unconnected")
-    pairs = side(rest, "a").join(side(rest, "b"), "key").filter("nodea < nodeb and roota <> rootb")
-    pairs = pairs.filter(_may_link(percent)).select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")).distinct()
-    more = _verified(pairs, nodes, texts, width, percent)
-    if not more.isEmpty():
-        roots = components(links.unionByName(more))
+    rest = keep(_unconnected(rare.join(nodes.select("short", "node"), "short").select("key", "node", F.col("node").alias("root"))), "unconnected")
+
+    links, roots, left = None, None, _pairs_left(rest)
+    while left:
+        linked = _verified(_pairs_with_centres(rest, nodes, percent), nodes, texts, width, percent)
+        links = linked if links is None else links.unionByName(linked)
+        roots = components(links)
+        joined = rest.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rest = keep(_unconnected(joined), "unconnected")
+        before, left = left, _pairs_left(rest)
+        # Another round is worth its while if there are far more pairs than words, and the last one saved some of them.
+        if left <= 4 * rest.count() or left > 0.9 * before:
+            break
+    if left:
+        more = _verified(_all_pairs(rest, nodes, percent), nodes, texts, width, percent)
+        if not more.isEmpty():
+            roots = components(links.unionByName(more))
+    if roots is None:
+        roots = rest.select("node", "root")
 
     ids = filled.groupBy("node").agg(F.min("doc_id").alias("low_id"))
     grouped = ids.join(roots, "node", "left").select("node", "low_id", F.coalesce("root", "node").alias("root"))

@@ -81,6 +81,19 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows, width, percent)
 
 
+def test_sketch_words_take_few_bytes_in_the_shuffle_and_shared_ones_are_found():
+    rng = np.random.default_rng(4)
+    keys = rng.integers(0, 1 << 64, 20_000, dtype=np.uint64)
+    keys[10_000:10_500] = keys[:500]
+    nodes = np.repeat(rng.integers(0, 1 << 64, 200, dtype=np.uint64), 100)
+    blocks = near_duplicates.pack_words(keys, nodes, np.full(len(keys), 3 << 32 | 5))
+    assert blocks.column("words").nbytes < 12 * len(keys) + 4 * blocks.num_rows + 8
+    found = pa.Table.from_batches(near_duplicates._shared_words(iter([blocks.slice(0, 700), blocks.slice(700)]))).to_pydict()
+    both = np.concatenate((np.arange(500), np.arange(10_000, 10_500)))
+    assert set(zip(found["key"], found["short"], strict=True)) == {(int(keys[i]) >> 20, int(nodes[i]) >> 24) for i in both}
+    assert set(found["often"]) == {2} and set(found["place"]) == {3 << 10 | 5}
+
+
 def test_quality_measurements_equal_a_plain_count(spark):
     rng = random.Random(5)
     words = ["a#", "Bé", "c", "d|", "e"]
