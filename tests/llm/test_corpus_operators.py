@@ -81,6 +81,23 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows, width, percent)
 
 
+def test_a_large_group_of_near_copies_is_joined_through_its_centres(spark, monkeypatch):
+    rng = random.Random(12)
+    words = vocabulary(rng, 500)
+    first, rows = rng.choices(words, k=60), []
+    for i in range(150):
+        copy = list(first)
+        for at in rng.sample(range(60), rng.randint(0, 3)):
+            copy[at] = rng.choice(words)
+        rows.append((i, " ".join(copy)))
+    left = []
+    all_pairs = near_duplicates._all_pairs
+    monkeypatch.setattr(near_duplicates, "_all_pairs", lambda *given: left.append(all_pairs(*given)) or left[-1])
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows, 3, 80)
+    assert sum(pairs.count() for pairs in left) < len(rows)
+
+
 def test_sketch_words_take_few_bytes_in_the_shuffle_and_shared_ones_are_found():
     rng = np.random.default_rng(4)
     keys = rng.integers(0, 1 << 64, 20_000, dtype=np.uint64)
