@@ -10,22 +10,26 @@ The context of a byte is the ``DEPTH`` bytes before it, over all borders of word
 and characters, back to the text's start. The tree holds every context of the
 corpus and grows with it. A context and the byte after it make one 64-bit code.
 Each distinct code is scored once; all codes with the same last two context bytes
-are a subtree, which one task works out as sorted arrays.
+are a subtree, which one task works out as sorted arrays. Between tasks, codes and
+what belongs to them travel as packed blocks, one or more for each subtree: sorted
+codes differ little, so that a block takes few bytes a code.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import BinaryType, DoubleType, LongType
 
 from sendwave.llm.storage import keep
-from sendwave.llm.text import Texts, arrays, slices
+from sendwave.llm.text import Texts, slices
 
 END = 255  # stands before and after every text; no UTF-8 text contains it
 DEPTH = 7
@@ -33,6 +37,8 @@ SPLIT = 2  # context bytes that name a subtree
 SUBTREE_ROWS = 500_000
 HELD_CODES = 4_000_000  # distinct codes that a task holds while it counts
 FREQUENT = 1 << 21  # codes whose scores every task holds, at most
+MANY_USES = 1 << 16
+BLOCK = "subtree bigint, size bigint, block binary"
 
 
 def enclosed(texts: Texts) -> pa.Array:
@@ -52,42 +58,84 @@ def codes(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     _, offsets, data = spelled.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(spelled) + 1, spelled.offset * 4).astype(np.int64)
-    data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].astype(np.int64)
+    # Seven bytes before the first one, so that eight end at every byte.
+    data = np.concatenate((np.zeros(DEPTH, np.uint8), np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]))
     bounds = bounds - bounds[0]
     size = np.diff(bounds)
-    place = np.arange(len(data)) - np.repeat(bounds[:-1], size)
-    code = data.copy()
-    for back in range(1, DEPTH + 1):
-        code[back:] |= np.where(place[back:] >= back, data[:-back], 0) << (8 * (DEPTH + 1 - back))
-    spelt = place > 0
+    eight = np.ndarray(bounds[-1], "<u8", data, strides=(1,)).copy()
+    for place in range(DEPTH):  # what stands before the text is no context
+        at = bounds[:-1][size > place] + place
+        eight[at] &= np.uint64((1 << 64) - (1 << (8 * (DEPTH - place))))
+    code = (eight << np.uint64(8) | eight >> np.uint64(56)).view(np.int64)
+    spelt = np.ones(len(code), dtype=bool)
+    spelt[bounds[:-1][size > 0]] = False
     return code[spelt], np.repeat(np.arange(len(size)), size)[spelt]
 
 
+def pack(subtree: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per subtree with its part of the columns, 64-bit numbers each; ``subtree`` is sorted."""
+    first = np.flatnonzero(np.diff(subtree, prepend=subtree[:1] - 1))
+    last = np.append(first[1:], len(subtree))
+    planes = np.stack([c.view(np.uint8).reshape(-1, 8).T for c in columns])
+    packed = [pa.compress(planes[:, :, a:b].tobytes(), codec="zstd", asbytes=True) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(subtree[first]), pa.array(last - first), pa.array(packed, pa.binary())], names=["subtree", "size", "block"]
+    )
+
+
+def unpack(size: int, block: bytes, columns: int) -> np.ndarray:
+    """The columns of one packed block as 64-bit integers."""
+    planes = np.frombuffer(pa.decompress(block, 8 * columns * size, codec="zstd"), np.uint8).reshape(columns, 8, size)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 64):
+            yield from batch.slice(at, 64).to_pylist()
+
+
+def subtree_of(code: np.ndarray) -> np.ndarray:
+    return code >> (8 * (DEPTH + 1 - SPLIT))
+
+
 def _merged(held: list[np.ndarray]) -> np.ndarray:
     """Rows of codes, uses and learned uses, summed by code and sorted."""
     rows = np.concatenate(held, axis=1)
-    rows = rows[:, np.argsort(rows[0])]
+    rows = rows[:, np.argsort(rows[0], kind="stable")]  # quick for parts that are sorted
     first = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
     return np.stack((rows[0, first], *np.add.reduceat(rows[1:], first, axis=1)))
 
 
 def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for at in range(0, rows.shape[1], 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(r[at : at + (1 << 16)]) for r in rows], names=["code", "uses", "n"])
-
     held: list[np.ndarray] = []
     for batch, texts in slices(batches, "text"):
         code, owner = codes(enclosed(texts))
-        number, distinct = pd.factorize(code)
         learned = batch.column("learned").to_numpy(zero_copy_only=False)[owner]
-        held.append(np.stack((distinct, np.bincount(number), np.bincount(number, weights=learned).astype(np.int64))))
+        for part, learns in ((code[learned], 1), (code[~learned], 0)):
+            distinct, uses = np.unique(part, return_counts=True)
+            held.append(np.stack((distinct, uses, uses * learns)))
         if sum(h.shape[1] for h in held) >= HELD_CODES:
             held = [_merged(held)]
             if held[0].shape[1] >= HELD_CODES // 2:
-                yield from counted(held.pop())
+                rows = held.pop()
+                yield pack(subtree_of(rows[0]), list(rows))
     if held:
-        yield from counted(_merged(held))
+        rows = _merged(held)
+        if rows.shape[1]:
+            yield pack(subtree_of(rows[0]), list(rows))
+
+
+def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block per subtree from blocks sorted by subtree."""
+    for subtree, blocks in groupby(_blocks(batches), itemgetter("subtree")):
+        held: list[np.ndarray] = []
+        for block in blocks:
+            held.append(unpack(block["size"], block["block"], 3))
+            if sum(h.shape[1] for h in held[1:]) >= max(SUBTREE_ROWS, held[0].shape[1]):
+                held = [_merged(held)]
+        rows = _merged(held)
+        yield pack(np.full(rows.shape[1], subtree), list(rows))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -173,33 +221,21 @@ def _subtree_levels(code: np.ndarray, n: np.ndarray, decision: int) -> tuple[lis
     return levels, weighted
 
 
-def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted codes and their counts, a number of whole subtrees at a time."""
-    code, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    held: list[pa.RecordBatch] = []
-    rows = 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows < SUBTREE_ROWS:
-            continue
-        code = np.concatenate([code, *(b.column("code").to_numpy() for b in held)])
-        n = np.concatenate([n, *(b.column("n").to_numpy() for b in held)])
-        held, rows = [], 0
-        subtree = code >> (8 * (DEPTH + 1 - SPLIT))
-        cut = np.searchsorted(subtree, subtree[-1])
-        if cut:
-            yield code[:cut], n[:cut]
-            code, n = code[cut:], n[cut:]
-    code = np.concatenate([code, *(b.column("code").to_numpy() for b in held)])
-    n = np.concatenate([n, *(b.column("n").to_numpy() for b in held)])
-    if len(code):
-        yield code, n
+def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Sorted codes, their uses and learned uses, a number of whole subtrees at a time."""
+    held: list[np.ndarray] = []
+    for block in _blocks(batches):
+        held.append(unpack(block["size"], block["block"], 3))
+        if sum(h.shape[1] for h in held) >= SUBTREE_ROWS:
+            yield np.concatenate(held, axis=1)
+            held = []
+    if held:
+        yield np.concatenate(held, axis=1)
 
 
 def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per last context byte and decision: counts, and the weighted probabilities of the subtrees below."""
-    for code, n in _whole_subtrees(batches):
+    for code, _, n in _whole_subtrees(batches):
         for decision in range(8):
             levels, weighted = _subtree_levels(code, n, decision)
             top = levels[0]
@@ -245,8 +281,8 @@ def code_scores(code: np.ndarray, n: np.ndarray, root: np.ndarray) -> np.ndarray
 
 def _score_codes(root: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for code, n in _whole_subtrees(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(code_scores(code, n, root))], names=["key", "score"])
+        for code, uses, n in _whole_subtrees(batches):
+            yield pack(subtree_of(code), [code, uses, code_scores(code, n, root)])
 
     return run
 
@@ -257,27 +293,94 @@ def _text_sums(known: np.ndarray, scores: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
             code, owner = codes(enclosed(texts))
-            number, distinct = pd.factorize(code)
-            at = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
-            found = known[at] == distinct if len(known) else np.zeros(len(distinct), dtype=bool)
-            worth = np.where(found, scores[at], 0.0) if len(known) else np.zeros(len(distinct))
-            part = np.bincount(owner, weights=worth[number], minlength=len(texts))
-            other = ~found[number]
-            rest = arrays(code[other], np.searchsorted(owner[other], np.arange(len(texts) + 1)))
+            order = np.argsort(code)
+            at = np.empty(len(code), dtype=np.int64)
+            at[order] = np.minimum(np.searchsorted(known, code[order]), max(len(known) - 1, 0))
+            found = known[at] == code if len(known) else np.zeros(len(code), dtype=bool)
+            part = np.bincount(owner[found], weights=scores[at[found]], minlength=len(texts))
+            other = ~found
+            bounds = np.searchsorted(owner[other], np.arange(len(texts) + 1))
+            rest = [pa.compress(c.tobytes(), codec="zstd", asbytes=True) for c in np.split(np.ascontiguousarray(code[other]), bounds[1:-1])]
             own = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in own), pa.array(part), rest], names=[*own, "part", "rest"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in own), pa.array(part), pa.array(np.diff(bounds)), pa.array(rest, pa.binary())], names=[*own, "part", "size", "rest"])
 
     return run
 
 
-def _frequent(counted: DataFrame) -> DataFrame:
-    """The codes with the most uses, ``FREQUENT`` at most."""
-    cap = 1 << 16
-    by_uses = counted.groupBy(F.least("uses", F.lit(cap)).alias("uses")).agg(F.count("*").alias("n"), F.sum("uses").alias("total")).toPandas()
+def _other_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of the codes that texts were left with, and the rows of these texts."""
+
+    def packed(codes_held: list[np.ndarray], rows_held: list[np.ndarray]) -> pa.RecordBatch:
+        code, row = np.concatenate(codes_held), np.concatenate(rows_held)
+        order = np.argsort(code, kind="stable")
+        return pack(subtree_of(code[order]), [code[order], row[order]])
+
+    codes_held: list[np.ndarray] = []
+    rows_held: list[np.ndarray] = []
+    held = 0
+    for text in _blocks(batches):
+        if text["size"]:
+            codes_held.append(np.frombuffer(pa.decompress(text["rest"], 8 * text["size"], codec="zstd"), np.int64))
+            rows_held.append(np.full(text["size"], text["row"]))
+            held += text["size"]
+        if held >= HELD_CODES:
+            yield packed(codes_held, rows_held)
+            codes_held, rows_held, held = [], [], 0
+    if held:
+        yield packed(codes_held, rows_held)
+
+
+def _other_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums by row of the codes' scores; each subtree's scores stand before its texts' codes."""
+    sums = pd.Series(dtype=np.float64)
+    held: list[pd.Series] = []
+    known, worth = np.zeros(0, np.int64), np.zeros(0)
+    for block in _blocks(batches):
+        if block["scored"]:
+            known, _, bits = unpack(block["size"], block["block"], 3)
+            worth = bits.view(np.float64)
+            continue
+        code, row = unpack(block["size"], block["block"], 2)
+        held.append(pd.Series(worth[np.searchsorted(known, code)], index=row))
+        if sum(map(len, held)) >= HELD_CODES // 2:
+            more = pd.concat(held)
+            sums, held = pd.concat([sums, more.groupby(level=0).sum()]).groupby(level=0).sum(), []
+            if len(sums) >= HELD_CODES // 2:
+                yield _sum_rows(sums)
+                sums = sums[:0]
+    if held:
+        sums = pd.concat([sums, *held]).groupby(level=0).sum()
+    if len(sums):
+        yield _sum_rows(sums)
+
+
+def _sum_rows(sums: pd.Series) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(sums.index.to_numpy(np.int64)), pa.array(sums.to_numpy())], names=["row", "more"])
+
+
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many codes have each number of uses; numbers above ``MANY_USES`` count as that."""
+    for _, uses, _ in _whole_subtrees(batches):
+        number, n = np.unique(np.minimum(uses, MANY_USES), return_counts=True)
+        total = np.bincount(np.searchsorted(number, np.minimum(uses, MANY_USES)), weights=uses).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(n), pa.array(total)], names=["uses", "n", "total"])
+
+
+def _least_uses(counted: DataFrame) -> int:
+    """The uses from which on a code belongs to the ``FREQUENT`` most used ones."""
+    by_uses = counted.mapInArrow(_uses, "uses bigint, n bigint, total bigint").groupBy("uses").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).toPandas()
     by_uses = by_uses.sort_values("uses", ascending=False)
     fits = by_uses["uses"][by_uses["n"].cumsum() <= FREQUENT]
-    least = int(fits.min()) if len(fits) else int(by_uses["total"].sum()) // FREQUENT + 1
-    return counted.filter(F.col("uses") >= least).select(F.col("code").alias("key"))
+    return int(fits.min()) if len(fits) else int(by_uses["total"].sum()) // FREQUENT + 1
+
+
+def _frequent(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, uses, bits in _whole_subtrees(batches):
+            often = uses >= least
+            yield pa.RecordBatch.from_arrays([pa.array(code[often]), pa.array(bits.view(np.float64)[often])], names=["key", "score"])
+
+    return run
 
 
 def _table(scores: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -293,21 +396,21 @@ def score(documents: DataFrame, learned: Column) -> DataFrame:
 
     The tree is learned from the rows for which ``learned`` holds. Null texts count
     as empty. Every row is scored by itself; repeated rows get the same score up to
-    rounding. Columns named score, row, part or rest are left out.
+    rounding. Columns named score, row, part, size or rest are left out.
     """
-    subtree = F.shiftright("code", 8 * (DEPTH + 1 - SPLIT))
-    counted = documents.select("text", F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(_count_codes, "code bigint, uses bigint, n bigint")
-    # Grouping by a part of the key needs no second shuffle.
-    counted = counted.withColumn("subtree", subtree).repartition("subtree").groupBy("subtree", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
-    counted = keep(counted.drop("subtree"), "context-counts")
-    subtrees = counted.select("code", "n").repartition(subtree).sortWithinPartitions("code")
-    tops = subtrees.mapInArrow(_tops, "node bigint, zeros bigint, ones bigint, weighted double").groupBy("node").agg(
+    learning = documents.select("text", F.coalesce(learned, F.lit(False)).alias("learned"))
+    counted = learning.mapInArrow(_count_codes, BLOCK).repartition("subtree").sortWithinPartitions("subtree")
+    counted = keep(counted.mapInArrow(_merge_counts, BLOCK), "context-counts")
+    tops = counted.mapInArrow(_tops, "node bigint, zeros bigint, ones bigint, weighted double").groupBy("node").agg(
         F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("weighted")
     )
-    scores = keep(subtrees.mapInArrow(_score_codes(_root(tops.toPandas())), "key bigint, score double"), "context-scores")
-    own = [c for c in documents.columns if c not in ("text", "score", "row", "part", "rest")]
-    schema = documents.select(own).schema.add("part", DoubleType()).add("rest", ArrayType(LongType()))
-    rows = documents.select(*own, "text").mapInArrow(_text_sums(*_table(scores.join(_frequent(counted), "key", "left_semi"))), schema)
+    scores = keep(counted.mapInArrow(_score_codes(_root(tops.toPandas())), BLOCK), "context-scores")
+    own = [c for c in documents.columns if c not in ("text", "score", "row", "part", "size", "rest")]
+    schema = documents.select(own).schema.add("part", DoubleType()).add("size", LongType()).add("rest", BinaryType())
+    frequent = scores.mapInArrow(_frequent(_least_uses(counted)), "key bigint, score double")
+    rows = documents.select(*own, "text").mapInArrow(_text_sums(*_table(frequent)), schema)
     rows = keep(rows.withColumn("row", F.monotonically_increasing_id()), "text-parts")
-    rest = rows.select("row", F.explode("rest").alias("key")).join(scores, "key").groupBy("row").agg(F.sum("score").alias("more"))
+    others = rows.select("row", "size", "rest").mapInArrow(_other_codes, BLOCK).withColumn("scored", F.lit(False))
+    met = scores.withColumn("scored", F.lit(True)).unionByName(others).repartition("subtree").sortWithinPartitions("subtree", F.desc("scored"))
+    rest = met.mapInArrow(_other_sums, "row bigint, more double").groupBy("row").agg(F.sum("more").alias("more"))
     return rows.join(rest, "row", "left").withColumn("score", F.col("part") + F.coalesce("more", F.lit(0.0))).select(*own, "score")

@@ -221,6 +221,19 @@ def test_context_tree_scores_learned_texts_higher(spark):
     assert min(held_out) > -0.6 > scores[200] / len(strange)
 
 
+def test_context_counts_travel_in_small_blocks():
+    rng = random.Random(10)
+    words = vocabulary(rng, 2000)
+    texts = [" ".join(rng.choices(words, k=200)) for _ in range(200)]
+    given = [pa.RecordBatch.from_pydict({"text": texts[k::2], "learned": [k == 0] * 100}) for k in (0, 1)]
+    parts = [pa.Table.from_batches(context_tree._count_codes(iter([batch]))) for batch in given]
+    blocks = pa.concat_tables(parts).sort_by("subtree").combine_chunks()
+    assert sum(map(len, blocks["block"].to_pylist())) < 8 * sum(blocks["size"].to_pylist())
+    merged = np.concatenate(list(context_tree._whole_subtrees(context_tree._merge_counts(iter(blocks.to_batches())))), axis=1)
+    expected = [Counter(context_tree.codes(pa.array([b"\xff" + t.encode() + b"\xff" for t in texts[k::2]], pa.binary()))[0].tolist()) for k in (0, 1)]
+    assert {c: (u, n) for c, u, n in merged.T.tolist()} == {c: (u, expected[0][c]) for c, u in (expected[0] + expected[1]).items()}
+
+
 @pytest.mark.parametrize("pairs", [["red fox", "wet cod", "big ape"], ["日本", "中国", "韓流"]])
 def test_context_tree_sees_what_came_before_a_word_or_character(spark, pairs):
     rng = random.Random(9)
