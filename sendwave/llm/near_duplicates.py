@@ -16,9 +16,9 @@ The words are many and most occur once. They are shuffled once, packed into bloc
 of a few bytes a word, and only those that several sets share become rows.
 
 Documents with equal sets count as one node, so exact copies cost nothing. In
-rounds, nodes are compared with one node of another component per sketch word, the
-word's centre, as long as that connects much. Then only pairs whose ends are still
-in different components are compared. A short second sketch sifts the pairs before
+rounds, nodes are compared with nodes of other components that are their sketch
+words' centres, those they share most words with, as long as that connects much.
+Then only pairs whose ends are still in different components are compared. A short second sketch sifts the pairs before
 their sets are fetched.
 Every pair that shares a rare word is thereby either verified or already
 connected, and no link between components is lost.
@@ -43,7 +43,7 @@ BAND_RATIO = 1.25
 # every set, and a long one for the sets of candidates.
 SIFT_LONGS = 8
 FINE_LONGS = 64
-# Orders by which sketch words choose their centres.
+# Orders by which sketch words choose their centres, and centres that a node is compared with in a round.
 CENTRES = 8
 # Sketch words are shuffled in blocks. The first BLOCK_BITS bits of its key name a word's block; it holds 32 more bits
 # of the key, the first 40 of the node and 16 for the place. Words or nodes taken for equal only make more candidates.
@@ -129,9 +129,11 @@ def sketch_words(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     bands.append(np.zeros(len(below), dtype=np.int64))
     doc, band = np.concatenate(docs), np.concatenate(bands)
     words, spare = (x[band] for x in band_words(limits, percent))
-    linked_differ = words - 1 - spare
-    offset = np.concatenate(([0], np.cumsum(words)))
+    # A linked set is neither larger than the band allows nor than this set's own size does.
     size = sizes[doc]
+    partner = np.minimum(limits[band + 1] - 1, size * 100 // percent)
+    linked_differ = (size + partner) * (100 - percent) // (100 + percent)
+    offset = np.concatenate(([0], np.cumsum(words)))
     row = np.repeat(np.arange(len(doc)), size)
     item = values[np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(bounds[doc], size)]
     place = ((item >> _U(32)) * words[row].astype(np.uint64) >> _U(32)).astype(np.int64) + offset[row]
@@ -314,11 +316,14 @@ def _pairs_with_centres(words: DataFrame, nodes: DataFrame, percent: int) -> Dat
     """Pairs of each node and its sketch words' centres in other components that may link.
 
     Words differ in the order by which they choose their centre, so that the nodes of a large group meet several.
+    A node meets the ``CENTRES`` of them that it shares most words with: pairs grow with the nodes, not with their words.
     """
     turn = F.struct(F.xxhash64("node", "root", F.pmod("key", F.lit(CENTRES))), "node", "root")
     centres = words.groupBy("key").agg(F.min(turn).alias("centre"))
-    ends = F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")
-    pairs = words.join(centres, "key").filter("root <> centre.root").select(*ends).distinct()
+    met = words.join(centres, "key").filter("root <> centre.root").groupBy("node", F.col("centre.node").alias("other")).count()
+    nearest = Window.partitionBy("node").orderBy(F.desc("count"), "other")
+    met = met.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= CENTRES)
+    pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     for end in "ab":
         pairs = pairs.join(nodes.select(*[F.col(c).alias(name + end) for c, name in (("node", ""), ("n", "n"), ("sift", "sift"))]), end)
     return pairs.filter(_may_link(percent)).select("a", "b")

@@ -98,6 +98,16 @@ def test_a_large_group_of_near_copies_is_joined_through_its_centres(spark, monke
     assert sum(pairs.count() for pairs in left) < len(rows)
 
 
+def test_a_node_meets_a_bounded_number_of_centres_however_many_words_it_shares(spark):
+    rng = random.Random(5)
+    rows = [(node, key, node) for key in range(200) for node in rng.sample(range(100), 20)]
+    words = spark.createDataFrame(rows, "node long, key long, root long")
+    nodes = spark.range(100).select(F.col("id").alias("node"), F.lit(50).alias("n"), F.array_repeat(F.lit(0).cast("long"), near_duplicates.SIFT_LONGS).alias("sift"))
+    pairs = near_duplicates._pairs_with_centres(words, nodes, 80).collect()
+    assert {node for pair in pairs for node in pair} == set(range(100))
+    assert len(pairs) <= near_duplicates.CENTRES * 100
+
+
 def test_sketch_words_take_few_bytes_in_the_shuffle_and_shared_ones_are_found():
     rng = np.random.default_rng(4)
     keys = rng.integers(0, 1 << 64, 20_000, dtype=np.uint64)
