@@ -36,6 +36,8 @@ DEPTH = 7
 SPLIT = 2  # context bytes that name a subtree
 SUBTREE_ROWS = 500_000
 HELD_CODES = 4_000_000  # distinct codes that a task holds while it counts
+MERGE_RANGES = 16  # parts in which they are merged, chosen by every MERGE_STEP-th code
+MERGE_STEP = 256
 FREQUENT = 1 << 21  # codes whose scores every task holds, at most
 MANY_USES = 1 << 16
 BLOCK = "subtree bigint, size bigint, block binary"
@@ -107,22 +109,34 @@ def _merged(held: list[np.ndarray]) -> np.ndarray:
     return np.stack((rows[0, first], *np.add.reduceat(rows[1:], first, axis=1)))
 
 
+def _merged_ranges(held: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """What ``_merged`` returns, in ranges of whole subtrees, so that only one range is copied and sorted at a time."""
+    some = np.sort(np.concatenate([h[0, ::MERGE_STEP] for h in held]))
+    limits = np.unique(subtree_of(some[:: len(some) // MERGE_RANGES + 1]))[1:] << (8 * (DEPTH + 1 - SPLIT))
+    cuts = [np.concatenate(([0], np.searchsorted(h[0], limits), [h.shape[1]])) for h in held]
+    for at in range(len(limits) + 1):
+        rows = [h[:, c[at] : c[at + 1]] for h, c in zip(held, cuts, strict=True) if c[at] < c[at + 1]]
+        if rows:
+            yield _merged(rows)
+
+
 def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
     for batch, texts in slices(batches, "text"):
         code, owner = codes(enclosed(texts))
         learned = batch.column("learned").to_numpy(zero_copy_only=False)[owner]
         for part, learns in ((code[learned], 1), (code[~learned], 0)):
-            distinct, uses = np.unique(part, return_counts=True)
-            held.append(np.stack((distinct, uses, uses * learns)))
+            if len(part):
+                distinct, uses = np.unique(part, return_counts=True)
+                held.append(np.stack((distinct, uses, uses * learns)))
         if sum(h.shape[1] for h in held) >= HELD_CODES:
-            held = [_merged(held)]
-            if held[0].shape[1] >= HELD_CODES // 2:
-                rows = held.pop()
-                yield pack(subtree_of(rows[0]), list(rows))
+            held = list(_merged_ranges(held))
+            if sum(h.shape[1] for h in held) >= HELD_CODES // 2:
+                while held:
+                    rows = held.pop()
+                    yield pack(subtree_of(rows[0]), list(rows))
     if held:
-        rows = _merged(held)
-        if rows.shape[1]:
+        for rows in _merged_ranges(held):
             yield pack(subtree_of(rows[0]), list(rows))
 
 
@@ -171,37 +185,75 @@ def weigh(own: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, np.exp(own - np.log(2) - both)
 
 
+class Contexts:
+    """The distinct contexts of one depth with their next bytes, sorted, and how often each pair was learned.
+
+    ``place`` tells where each of the ``keys`` it was made from stands in them.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray) -> None:
+        order = np.argsort(keys)
+        ordered = keys[order]
+        first = _starts(ordered)
+        self.key = ordered[first]
+        self.n = np.add.reduceat(n[order], first)
+        self.place = np.empty(len(keys), dtype=np.int64)
+        self.place[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+
+    def shorter(self) -> Contexts:
+        """The same without the first byte of each context."""
+        return Contexts(self.key >> 16 << 8 | self.key & 255, self.n)
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct number of a sorted array begins."""
+    new = np.ones(len(ordered), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
+def context_depths(code: np.ndarray, n: np.ndarray) -> list[Contexts]:
+    """The contexts of all depths from ``SPLIT`` down to ``DEPTH``."""
+    depths = [Contexts(code, n)]
+    for _ in range(SPLIT, DEPTH):
+        depths.insert(0, depths[0].shorter())
+    return depths
+
+
 class Level:
-    """The nodes of one depth for one of the eight decisions, and which of them each code passes."""
-
-    def __init__(self, code: np.ndarray, n: np.ndarray, depth: int, decision: int) -> None:
-        context = code >> (8 * (DEPTH + 1 - depth)) if depth else np.zeros_like(code)
-        known = (code & 255) >> (8 - decision)
-        self.node, self.key = pd.factorize((context << 8) | known)
-        ones = (code >> (7 - decision)) & 1
-        self.ones = np.bincount(self.node, weights=n * ones, minlength=len(self.key)).astype(np.int64)
-        self.zeros = np.bincount(self.node, weights=n, minlength=len(self.key)).astype(np.int64) - self.ones
-
-    def settle(self, deeper: Level | None, weighted: np.ndarray | None) -> np.ndarray:
-        """Set every node's share and estimate; return ln of its weighted probability."""
+    """The nodes of one depth for one of the eight decisions, and which of them each context and next byte passes."""
+
+    def __init__(self, contexts: Contexts, decision: int) -> None:
+        self.first = _starts(contexts.key >> (8 - decision))
+        self.node = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(contexts.key))))
+        self.ones = np.add.reduceat(contexts.n * (contexts.key >> (7 - decision) & 1), self.first)
+        self.zeros = np.add.reduceat(contexts.n, self.first) - self.ones
+
+    def settle(self, below: np.ndarray | None) -> np.ndarray:
+        """Set every node's share and estimate; return ln of its weighted probability.
+
+        ``below`` is the sum of that of the nodes one byte deeper.
+        """
         own = estimate(self.zeros, self.ones)
         self.next_one = (self.ones + 0.5) / (self.zeros + self.ones + 1)
-        if deeper is None:
+        if below is None:
             self.share = np.ones(len(own))
             return own
-        parent = np.empty(len(deeper.key), dtype=np.int64)
-        parent[deeper.node] = self.node
-        total, self.share = weigh(own, np.bincount(parent, weights=weighted, minlength=len(own)))
+        total, self.share = weigh(own, below)
         return total
 
 
-def mixture(levels: list[Level], mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Chance of a one for every code: the levels' estimates, added to ``mixed`` while weight is ``left``.
+def mixture(depths: list[Contexts], levels: list[Level], mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Chance of a one for every longest context and next byte.
 
-    A context that the corpus does not hold leaves the rest to the deepest one that
-    it does, whose estimate is ``last``.
+    The levels' estimates are added to ``mixed`` while weight is ``left``; all three
+    arrays are given for the shortest contexts. A context that the corpus does not
+    hold leaves the rest to the deepest one that it does, whose estimate is ``last``.
     """
-    for level in levels:
+    for contexts, level in zip(depths, levels, strict=True):
+        if contexts is not depths[0]:
+            mixed, left, last = mixed[up], left[up], last[up]
+        up = contexts.place
         seen = (level.zeros + level.ones > 0)[level.node]
         chance = level.next_one[level.node]
         share = np.where(seen, level.share[level.node], 0.0)
@@ -211,13 +263,13 @@ def mixture(levels: list[Level], mixed: np.ndarray, left: np.ndarray, last: np.n
     return mixed + left * last
 
 
-def _subtree_levels(code: np.ndarray, n: np.ndarray, decision: int) -> tuple[list[Level], np.ndarray]:
+def _subtree_levels(depths: list[Contexts], decision: int) -> tuple[list[Level], np.ndarray]:
     """The settled levels from ``SPLIT`` down, and ln of the weighted probability of the first one's nodes."""
-    levels = [Level(code, n, depth, decision) for depth in range(SPLIT, DEPTH + 1)]
-    deeper, weighted = None, None
-    for level in reversed(levels):
-        weighted = level.settle(deeper, weighted)
-        deeper = level
+    levels = [Level(contexts, decision) for contexts in depths]
+    weighted = levels[-1].settle(None)
+    for at in range(len(levels) - 2, -1, -1):
+        parent = levels[at].node[depths[at].place[levels[at + 1].first]]
+        weighted = levels[at].settle(np.bincount(parent, weights=weighted, minlength=len(levels[at].first)))
     return levels, weighted
 
 
@@ -236,10 +288,12 @@ def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per last context byte and decision: counts, and the weighted probabilities of the subtrees below."""
     for code, _, n in _whole_subtrees(batches):
+        depths = context_depths(code, n)
         for decision in range(8):
-            levels, weighted = _subtree_levels(code, n, decision)
+            levels, weighted = _subtree_levels(depths, decision)
             top = levels[0]
-            last, known = (top.key >> 16) & 255, top.key & 255
+            key = depths[0].key[top.first]
+            last, known = (key >> 16) & 255, (key & 255) >> (8 - decision)
             place, key = pd.factorize((last << 8) | (2**decision + known))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -270,13 +324,14 @@ def _root(tops: pd.DataFrame) -> np.ndarray:
 
 def code_scores(code: np.ndarray, n: np.ndarray, root: np.ndarray) -> np.ndarray:
     """log10 probability of the next byte of every code; ``code`` holds whole subtrees."""
-    total = np.zeros(len(code))
-    last = (code >> (8 * DEPTH)) & 255
+    depths = context_depths(code, n)
+    top, spelled = depths[0].key, depths[-1].key
+    total = np.zeros(len(spelled))
     for decision in range(8):
-        levels, _ = _subtree_levels(code, n, decision)
-        one = mixture(levels, *root[:, last, 2**decision + ((code & 255) >> (8 - decision))])
-        total += np.log10(np.where((code >> (7 - decision)) & 1, one, 1 - one))
-    return total
+        levels, _ = _subtree_levels(depths, decision)
+        one = mixture(depths, levels, *root[:, (top >> 16) & 255, 2**decision + ((top & 255) >> (8 - decision))])
+        total += np.log10(np.where((spelled >> (7 - decision)) & 1, one, 1 - one))
+    return total[depths[-1].place]
 
 
 def _score_codes(root: np.ndarray):

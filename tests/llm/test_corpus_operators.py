@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -244,6 +245,20 @@ def test_context_counts_travel_in_small_blocks():
     assert {c: (u, n) for c, u, n in merged.T.tolist()} == {c: (u, expected[0][c]) for c, u in (expected[0] + expected[1]).items()}
 
 
+def test_counting_contexts_copies_only_a_part_of_the_held_codes_at_a_time():
+    rng = np.random.default_rng(11)
+    texts = [rng.integers(97, 123, 500_000, dtype=np.uint8).tobytes().decode() for _ in range(9)]
+    batches = [pa.RecordBatch.from_pydict({"text": [text], "learned": [True]}) for text in texts]
+    tracemalloc.start()
+    try:
+        sizes = [sum(blocks.column("size").to_pylist()) for blocks in context_tree._count_codes(iter(batches))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) > context_tree.HELD_CODES
+    assert peak < 64 * context_tree.HELD_CODES
+
+
 @pytest.mark.parametrize("pairs", [["red fox", "wet cod", "big ape"], ["日本", "中国", "韓流"]])
 def test_context_tree_sees_what_came_before_a_word_or_character(spark, pairs):
     rng = random.Random(9)
