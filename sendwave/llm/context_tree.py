@@ -365,30 +365,33 @@ def _text_sums(known: np.ndarray, scores: np.ndarray):
 def _other_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of the codes that texts were left with, and the rows of these texts."""
 
-    def packed(codes_held: list[np.ndarray], rows_held: list[np.ndarray]) -> pa.RecordBatch:
-        code, row = np.concatenate(codes_held), np.concatenate(rows_held)
-        order = np.argsort(code, kind="stable")
-        return pack(subtree_of(code[order]), [code[order], row[order]])
+    def packed() -> Iterator[pa.RecordBatch]:
+        code, row = np.concatenate(codes_held), np.repeat(rows_held, [len(c) for c in codes_held])
+        codes_held.clear()
+        rows_held.clear()
+        # Sorted and packed a part at a time: a subtree may be in several blocks.
+        for part in np.array_split(np.argsort(code, kind="stable"), MERGE_RANGES):
+            if len(part):
+                yield pack(subtree_of(code[part]), [code[part], row[part]])
 
     codes_held: list[np.ndarray] = []
-    rows_held: list[np.ndarray] = []
+    rows_held: list[int] = []
     held = 0
     for text in _blocks(batches):
         if text["size"]:
             codes_held.append(np.frombuffer(pa.decompress(text["rest"], 8 * text["size"], codec="zstd"), np.int64))
-            rows_held.append(np.full(text["size"], text["row"]))
+            rows_held.append(text["row"])
             held += text["size"]
         if held >= HELD_CODES:
-            yield packed(codes_held, rows_held)
-            codes_held, rows_held, held = [], [], 0
+            yield from packed()
+            held = 0
     if held:
-        yield packed(codes_held, rows_held)
+        yield from packed()
 
 
 def _other_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums by row of the codes' scores; each subtree's scores stand before its texts' codes."""
-    sums = pd.Series(dtype=np.float64)
-    held: list[pd.Series] = []
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     known, worth = np.zeros(0, np.int64), np.zeros(0)
     for block in _blocks(batches):
         if block["scored"]:
@@ -396,21 +399,26 @@ def _other_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             worth = bits.view(np.float64)
             continue
         code, row = unpack(block["size"], block["block"], 2)
-        held.append(pd.Series(worth[np.searchsorted(known, code)], index=row))
-        if sum(map(len, held)) >= HELD_CODES // 2:
-            more = pd.concat(held)
-            sums, held = pd.concat([sums, more.groupby(level=0).sum()]).groupby(level=0).sum(), []
-            if len(sums) >= HELD_CODES // 2:
-                yield _sum_rows(sums)
-                sums = sums[:0]
+        held.append((row, worth[np.searchsorted(known, code)]))
+        if sum(len(row) for row, _ in held) >= HELD_CODES // 2:
+            held = [_sum_by_row(held)]
+            if len(held[0][0]) >= HELD_CODES // 4:
+                yield _sum_rows(*held.pop())
     if held:
-        sums = pd.concat([sums, *held]).groupby(level=0).sum()
-    if len(sums):
-        yield _sum_rows(sums)
+        yield _sum_rows(*_sum_by_row(held))
+
+
+def _sum_by_row(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    row, worth = (np.concatenate(x) for x in zip(*held, strict=True))
+    held.clear()
+    order = np.argsort(row)
+    row = row[order]
+    first = _starts(row)
+    return row[first], np.add.reduceat(worth[order], first)
 
 
-def _sum_rows(sums: pd.Series) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(sums.index.to_numpy(np.int64)), pa.array(sums.to_numpy())], names=["row", "more"])
+def _sum_rows(row: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(row), pa.array(more)], names=["row", "more"])
 
 
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -259,6 +259,21 @@ def test_counting_contexts_copies_only_a_part_of_the_held_codes_at_a_time():
     assert peak < 64 * context_tree.HELD_CODES
 
 
+def test_looking_up_other_codes_sorts_and_packs_them_in_parts():
+    rng = np.random.default_rng(12)
+    codes = [rng.integers(-(1 << 62), 1 << 62, 100_000) for _ in range(41)]
+    rest = [pa.compress(c.tobytes(), codec="zstd", asbytes=True) for c in codes]
+    texts = pa.RecordBatch.from_pydict({"row": list(range(41)), "size": [100_000] * 41, "rest": rest})
+    tracemalloc.start()
+    try:
+        sizes = [sum(blocks.column("size").to_pylist()) for blocks in context_tree._other_codes(iter([texts]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 4_100_000
+    assert peak < 48 * context_tree.HELD_CODES
+
+
 @pytest.mark.parametrize("pairs", [["red fox", "wet cod", "big ape"], ["日本", "中国", "韓流"]])
 def test_context_tree_sees_what_came_before_a_word_or_character(spark, pairs):
     rng = random.Random(9)
