@@ -2,8 +2,9 @@
 
 Texts are cut into sentences, and every run of consecutive sentences is hashed:
 from each sentence on, as many as are needed for ``min_words`` words, two at
-least. Runs are joined over all documents by hash. The first place of a run, by
-doc_id and position, stays; sentences that any other place of it covers go.
+least. Runs of all documents are brought together by hash, in one shuffle. The first
+place of a run, by doc_id and position, stays; sentences that any other place of it
+covers go.
 
 A sentence ends at a word that ends in . ! or ?, or at a line's end. One of more
 than ``LONGEST`` words is cut further, where a hash of two neighbouring words is
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendwave.llm.storage import keep
@@ -120,17 +121,18 @@ def _without_spans(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
+def later_places(spans: DataFrame) -> DataFrame:
+    """All places of each span but its first by (doc_id, place); rows that repeat a place rank like it."""
+    order = Window.partitionBy("span").orderBy("doc_id", "place")
+    return spans.withColumn("rank", F.rank().over(order)).filter("rank > 1").drop("rank")
+
+
 def remove_repeated_spans(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """The documents with repeated passages cut out of ``text``, and ``n_removed``, the sentences cut."""
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").bitwiseAND(F.lit(0x7FFFFFFF)).alias("text_id"), "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     spans = texts.mapInArrow(_spans(min_words), f"span bigint, doc_id {kind}, place bigint")
-    # (doc_id, place) orders all places; the struct's minimum is combined before the shuffle.
-    places = F.struct("doc_id", "place")
-    firsts = spans.groupBy("span").agg(F.min(places).alias("least"), F.max(places).alias("most"), F.count("*").alias("n"))
-    firsts = firsts.filter("n > 1 and least <> most").select("span", "least")
-    again = spans.join(firsts, "span").filter(~F.struct("doc_id", "place").eqNullSafe(F.col("least")))
-    cuts = again.select(
+    cuts = later_places(spans).select(
         F.col("doc_id").alias("cut_doc"),
         F.shiftright("place", 32).alias("cut_text"),
         F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).alias("at"),

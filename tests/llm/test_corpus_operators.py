@@ -164,6 +164,13 @@ def test_repeated_passage_without_punctuation_is_cut_wherever_it_begins(spark):
     assert all(i + 5 <= n <= i + 5 + 2 * repeated_spans.LONGEST for i, n in left.items())
 
 
+def test_places_of_spans_are_shuffled_once(spark):
+    rows = [(1, None, 5), (1, 2, 0), (1, None, 5), (1, None, 6), (2, 3, 1), (3, 4, 1), (3, 4, 1), (None, 9, 9)]
+    later = repeated_spans.later_places(spark.createDataFrame(rows, "span long, doc_id long, place long"))
+    assert sorted(tuple(r) for r in later.select("span", "place", "doc_id").collect()) == [(1, 0, 2), (1, 6, None)]
+    assert later._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
+
+
 def test_automaton_gives_the_ids_of_the_tokenizers_library(spark):
     rng = random.Random(1)
     texts = ODD_TEXTS + ["".join(rng.choices(" '\n\tab1!réstvml d日", k=rng.randint(0, 60))) for _ in range(500)]
