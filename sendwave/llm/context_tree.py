@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType
 
 from sendwave.llm.storage import keep
-from sendwave.llm.text import Texts, slices
+from sendwave.llm.text import Texts, mix, slices
 
 END = 255  # stands before and after every text; no UTF-8 text contains it
 DEPTH = 7
@@ -39,7 +39,10 @@ HELD_CODES = 4_000_000  # distinct codes that a task holds while it counts
 MERGE_RANGES = 16  # parts in which they are merged, chosen by every MERGE_STEP-th code
 MERGE_STEP = 256
 FREQUENT = 1 << 21  # codes whose scores every task holds, at most
+SLOT_BITS = 21
+NO_CODE = -1  # eight ends in a row
 MANY_USES = 1 << 16
+ROWS = 1 << 12  # texts whose sums travel in one block
 BLOCK = "subtree bigint, size bigint, block binary"
 
 
@@ -78,8 +81,11 @@ def pack(subtree: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row per subtree with its part of the columns, 64-bit numbers each; ``subtree`` is sorted."""
     first = np.flatnonzero(np.diff(subtree, prepend=subtree[:1] - 1))
     last = np.append(first[1:], len(subtree))
-    planes = np.stack([c.view(np.uint8).reshape(-1, 8).T for c in columns])
-    packed = [pa.compress(planes[:, :, a:b].tobytes(), codec="zstd", asbytes=True) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+    planes = np.empty((len(columns), 8, len(subtree)), np.uint8)
+    for plane, column in zip(planes, columns, strict=True):
+        for place in range(8):  # one by one: many times faster than a transposed copy
+            plane[place] = column.view(np.uint8)[place::8]
+    packed = [pa.compress(np.ascontiguousarray(planes[:, :, a:b]), codec="zstd", asbytes=True) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
     return pa.RecordBatch.from_arrays(
         [pa.array(subtree[first]), pa.array(last - first), pa.array(packed, pa.binary())], names=["subtree", "size", "block"]
     )
@@ -342,18 +348,37 @@ def _score_codes(root: np.ndarray):
     return run
 
 
-def _text_sums(known: np.ndarray, scores: np.ndarray):
-    """Per text, the sum of the scores of its known codes, and the list of its other codes."""
+def slot_of(code: np.ndarray) -> np.ndarray:
+    """One of ``2**SLOT_BITS`` slots for each code; similar codes are spread evenly."""
+    return (mix(code.view(np.uint64)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def places_of(code: np.ndarray, known: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where each code stands in ``known``, which is sorted by slot; the last place, which is no code's, for others.
+
+    ``first`` tells where each slot begins. Most codes are found at once, without sorting them.
+    """
+    slot = slot_of(code)
+    at, end = first[slot], first[slot + 1]
+    left = np.flatnonzero(known[at] != code)
+    while len(left):
+        at[left] += 1
+        over = at[left] >= end[left]
+        at[left[over]] = len(known) - 1
+        left = left[~over]
+        left = left[known[at[left]] != code[left]]
+    return at
+
+
+def _text_sums(known: np.ndarray, scores: np.ndarray, first: np.ndarray):
+    """Per text, the sum of the scores of its known codes, and the list of its other codes; for tables of ``_table``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
             code, owner = codes(enclosed(texts))
-            order = np.argsort(code)
-            at = np.empty(len(code), dtype=np.int64)
-            at[order] = np.minimum(np.searchsorted(known, code[order]), max(len(known) - 1, 0))
-            found = known[at] == code if len(known) else np.zeros(len(code), dtype=bool)
-            part = np.bincount(owner[found], weights=scores[at[found]], minlength=len(texts))
-            other = ~found
+            at = places_of(code, known, first)
+            part = np.bincount(owner, weights=scores[at], minlength=len(texts))
+            other = at == len(known) - 1
             bounds = np.searchsorted(owner[other], np.arange(len(texts) + 1))
             rest = [pa.compress(c.tobytes(), codec="zstd", asbytes=True) for c in np.split(np.ascontiguousarray(code[other]), bounds[1:-1])]
             own = [n for n in batch.schema.names if n != "text"]
@@ -390,7 +415,7 @@ def _other_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _other_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums by row of the codes' scores; each subtree's scores stand before its texts' codes."""
+    """Blocks of rows and sums of their codes' scores; each subtree's scores stand before its texts' codes."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     known, worth = np.zeros(0, np.int64), np.zeros(0)
     for block in _blocks(batches):
@@ -403,9 +428,9 @@ def _other_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(len(row) for row, _ in held) >= HELD_CODES // 2:
             held = [_sum_by_row(held)]
             if len(held[0][0]) >= HELD_CODES // 4:
-                yield _sum_rows(*held.pop())
+                yield _pack_sums(*held.pop())
     if held:
-        yield _sum_rows(*_sum_by_row(held))
+        yield _pack_sums(*_sum_by_row(held))
 
 
 def _sum_by_row(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -417,8 +442,22 @@ def _sum_by_row(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return row[first], np.add.reduceat(worth[order], first)
 
 
-def _sum_rows(row: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(row), pa.array(more)], names=["row", "more"])
+def _pack_sums(row: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+    """One block for each ``ROWS`` neighbouring rows."""
+    return pack(row // ROWS, [row, more]).rename_columns(["rows", "size", "block"])
+
+
+def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One sum per row from blocks sorted by ``rows``."""
+    for _, blocks in groupby(_blocks(batches), itemgetter("rows")):
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for block in blocks:
+            row, bits = unpack(block["size"], block["block"], 2)
+            held.append((row, bits.view(np.float64)))
+            if sum(len(row) for row, _ in held) >= SUBTREE_ROWS:
+                held = [_sum_by_row(held)]
+        row, more = _sum_by_row(held)
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(more)], names=["row", "more"])
 
 
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -446,12 +485,14 @@ def _frequent(least: int):
     return run
 
 
-def _table(scores: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and their scores, for tables of frequent codes."""
+def _table(scores: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Frequent codes by slot and their scores, at the end a number that no code has, with zero; and where each slot begins."""
     held = scores.select("key", "score").toArrow()
     key, score = held["key"].to_numpy(), held["score"].to_numpy()
-    order = np.argsort(key)
-    return key[order], score[order]
+    slot = slot_of(key)
+    order = np.argsort(slot)
+    first = np.searchsorted(slot[order], np.arange((1 << SLOT_BITS) + 1)).astype(np.int32)
+    return np.append(key[order], NO_CODE), np.append(score[order], 0.0), first
 
 
 def score(documents: DataFrame, learned: Column) -> DataFrame:
@@ -475,5 +516,6 @@ def score(documents: DataFrame, learned: Column) -> DataFrame:
     rows = keep(rows.withColumn("row", F.monotonically_increasing_id()), "text-parts")
     others = rows.select("row", "size", "rest").mapInArrow(_other_codes, BLOCK).withColumn("scored", F.lit(False))
     met = scores.withColumn("scored", F.lit(True)).unionByName(others).repartition("subtree").sortWithinPartitions("subtree", F.desc("scored"))
-    rest = met.mapInArrow(_other_sums, "row bigint, more double").groupBy("row").agg(F.sum("more").alias("more"))
+    sums = met.mapInArrow(_other_sums, "rows bigint, size bigint, block binary").repartition("rows").sortWithinPartitions("rows")
+    rest = sums.mapInArrow(_row_sums, "row bigint, more double")
     return rows.join(rest, "row", "left").withColumn("score", F.col("part") + F.coalesce("more", F.lit(0.0))).select(*own, "score")

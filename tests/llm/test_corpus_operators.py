@@ -281,6 +281,28 @@ def test_looking_up_other_codes_sorts_and_packs_them_in_parts():
     assert peak < 48 * context_tree.HELD_CODES
 
 
+def test_codes_are_found_in_the_table_of_frequent_ones():
+    rng = np.random.default_rng(3)
+    code = np.unique(rng.integers(-(1 << 62), 1 << 62, 300_000))
+    for held in (code[::2], code[:0]):
+        held = held[np.argsort(context_tree.slot_of(held))]
+        first = np.searchsorted(context_tree.slot_of(held), np.arange((1 << context_tree.SLOT_BITS) + 1))
+        at = context_tree.places_of(code, np.append(held, context_tree.NO_CODE), first)
+        known = np.isin(code, held)
+        assert (held[at[known]] == code[known]).all() and (at[~known] == len(held)).all()
+
+
+def test_sums_of_rare_codes_travel_in_blocks_of_texts():
+    code, texts, tasks = np.arange(5000) << 8, 3000, 20
+    scored = context_tree.pack(np.zeros(5000, np.int64), [code, code, np.full(5000, -0.5)])
+    used = context_tree.pack(np.zeros(texts, np.int64), [code[:texts], np.arange(texts)])
+    given = [b.append_column("scored", pa.array([known])) for b, known in ((scored, True), (used, False))]
+    sums = [block for _ in range(tasks) for block in context_tree._other_sums(iter(given))]
+    assert sum(b.num_rows for b in sums) == tasks
+    row, more = pa.Table.from_batches(context_tree._row_sums(iter(sums))).columns
+    assert row.to_pylist() == list(range(texts)) and set(more.to_pylist()) == {-0.5 * tasks}
+
+
 @pytest.mark.parametrize("pairs", [["red fox", "wet cod", "big ape"], ["日本", "中国", "韓流"]])
 def test_context_tree_sees_what_came_before_a_word_or_character(spark, pairs):
     rng = random.Random(9)
